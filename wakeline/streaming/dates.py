@@ -1,0 +1,21 @@
+"""The dates that a batch can affect."""
+
+from collections.abc import Iterable
+from datetime import date
+
+
+def widen(dates: Iterable[date], before: int, after: int) -> list[date]:
+    """The dates with some days before and after each, sorted, within the limits of the calendar."""
+    days = {day.toordinal() + shift for day in dates for shift in range(-before, after + 1)}
+    return [date.fromordinal(day) for day in sorted(days) if 1 <= day <= date.max.toordinal()]
+
+
+def stretches(dates: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run of dates."""
+    runs: list[tuple[date, date]] = []
+    for day in sorted(dates):
+        if runs and (day - runs[-1][1]).days <= 1:
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
