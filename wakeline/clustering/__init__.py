@@ -1 +1 @@
-"""K-means over vessel movements: scaling, training, labelling and judging the result."""
+"""K-means over vessel movements: scaling, training, labelling and measuring the fit."""

@@ -1,13 +1,13 @@
 """A clustering model: a handful of numbers that label rows through plain SQL arithmetic."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.session import local_frame
-from wakeline.storage.folders import literal_path
+from wakeline.storage.tables import read_parquet
 
 Point = tuple[float, ...]
 
@@ -19,11 +19,6 @@ _MODEL_SCHEMA = (
 )
 
 
-def sql_number(value: float) -> str:
-    """An SQL literal for exactly this double."""
-    return f"({float(value)!r}D)"
-
-
 @dataclass(frozen=True)
 class Scaling:
     """Standardises features. One whose deviation is 0 always becomes 0."""
@@ -50,10 +45,10 @@ class Scaling:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the standardised features."""
         scores = (
-            f"({name} - {sql_number(mean)}) / {sql_number(deviation)}" if deviation else "0D"
+            f"({name} - {_literal(mean)}) / {_literal(deviation)}" if deviation else "0D"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         )
-        return rows.withColumns(dict(zip(self.columns, map(F.expr, scores))))
+        return rows.selectExpr("*", *(f"{z} AS {name}" for z, name in zip(scores, self.columns)))
 
     def restore(self, point: Point) -> Point:
         """A standardised point in the original units."""
@@ -62,9 +57,13 @@ class Scaling:
             for score, mean, deviation in zip(point, self.means, self.deviations)
         )
 
-    def squared_distance(self, point: Point) -> str:
-        """SQL for the squared distance from a standardised row to a standardised point."""
-        gaps = (f"({column} - {sql_number(score)})" for column, score in zip(self.columns, point))
+    def coordinates(self, name: str, point: Point) -> dict[str, float]:
+        """A standardised point as named constants."""
+        return {f"{name}_{feature}": score for feature, score in zip(self.features, point)}
+
+    def squared_distance(self, name: str) -> str:
+        """SQL for a standardised row's squared distance to the point with these `coordinates`."""
+        gaps = (f"(z_{feature} - {name}_{feature})" for feature in self.features)
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
@@ -78,22 +77,9 @@ class ClusterModel:
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the standardised features, the nearest `vessel_cluster` and the `distance` to it.
 
-        A tie goes to the lowest cluster.
+        A tie goes to the lowest cluster. No feature may be null.
         """
-        squares = {
-            f"square_{number}": F.expr(self.scaling.squared_distance(centre))
-            for number, centre in enumerate(self.centres)
-        }
-        cases = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(squares))
-        return (
-            self.scaling.apply(rows)
-            .withColumns(squares)
-            .withColumn("nearest", F.expr(f"least({', '.join(squares)}, double('inf'))"))
-            .withColumns(
-                {"vessel_cluster": F.expr(f"CASE nearest {cases} END"), "distance": F.sqrt("nearest")}
-            )
-            .drop("nearest", *squares)
-        )
+        return label_under_each(rows, [self]).drop("model")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per `vessel_cluster`, with its centre in original units as `centre_<feature>`."""
@@ -109,17 +95,61 @@ class ClusterModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
         """The model that `save` stored."""
-        row = spark.read.schema(_MODEL_SCHEMA).parquet(literal_path(path)).first()
+        row = read_parquet(spark, path, _MODEL_SCHEMA).first()
         scaling = Scaling(tuple(row.features), tuple(row.means), tuple(row.deviations))
         return cls(scaling, tuple(map(tuple, row.centres)))
 
 
+def label_under_each(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """Label every row once per `model`, numbered from 0. The models must share their scaling."""
+    scaling = models[0].scaling
+    numbers = range(max(len(model.centres) for model in models))
+
+    def centres(model: ClusterModel) -> dict[str, float]:
+        # A model with fewer clusters repeats its last centre, which then loses every tie.
+        values = {}
+        for n, centre in zip_longest(numbers, model.centres, fillvalue=model.centres[-1]):
+            values |= scaling.coordinates(f"centre_{n}", centre)
+        return values
+
+    squares = {f"square_{n}": scaling.squared_distance(f"centre_{n}") for n in numbers}
+    cases = " ".join(f"WHEN square_{n} THEN {n}" for n in numbers)
+    return (
+        scaling.apply(rows)
+        .selectExpr("*", f"posexplode({constant_sets(map(centres, models))}) AS (model, centres)")
+        .selectExpr("*", "inline(array(centres))")
+        .selectExpr("*", *(f"{square} AS {name}" for name, square in squares.items()))
+        .selectExpr("*", f"least({', '.join(squares)}, double('inf')) AS nearest")
+        .selectExpr(
+            *rows.columns,
+            *scaling.columns,
+            "model",
+            f"CASE nearest {cases} ELSE 0 END AS vessel_cluster",
+            "sqrt(nearest) AS distance",
+        )
+    )
+
+
+def constant_sets(sets: Iterable[Mapping[str, float]]) -> str:
+    """SQL for an array with one struct per set of named numbers.
+
+    Unlike plain literals, these are not written into the generated code. So the JVM compiles and
+    optimises that code once, not again for every new set of centres.
+    """
+    structs = (", ".join(f"{_literal(x)} AS {name}" for name, x in each.items()) for each in sets)
+    return f"array({', '.join(f'struct({fields})' for fields in structs)})"
+
+
+def _literal(value: float) -> str:
+    return f"({float(value)!r}D)"
+
+
 # Four standing centres in standardised longitude, latitude, speed and course. Labels made with
 # them need no training and mean the same from run to run.
 STANDARD_CENTRES = ((-1, -1, 0, -1), (1, -1, 0, 1), (-1, 1, 0, 1), (0, 0, 1, 0))
 
 # The standing centres with a standing scale, for labelling reports before any have been seen.
 STANDARD_MODEL = ClusterModel(
-    Scaling(MOVEMENT_FEATURES, means=(-87.3, 32.9, 6.7, 191.3), deviations=(61.7, 12.3, 7.1, 109.9)),
+    Scaling(MOVEMENT_FEATURES, (-87.3, 32.9, 6.7, 191.3), (61.7, 12.3, 7.1, 109.9)),
     STANDARD_CENTRES,
 )

@@ -1,20 +1,24 @@
-"""How well a clustering fits."""
+"""How well clusterings fit. Any number of models is measured in the same two passes over the rows."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.clustering.model import ClusterModel, Point, sql_number
-from wakeline.session import local_frame, map_concurrently
+from wakeline.clustering.model import ClusterModel, Point, constant_sets, label_under_each
+from wakeline.session import local_frame
 
 ALL_CLUSTERS = -1
 
+# The variance given to a cluster without members, so that it is no row's nearest other cluster.
+_FAR = sys.float_info.max
+
 
 @dataclass(frozen=True)
 class ClusterMoments:
-    """What a cluster's members have in common, in standardised units."""
+    """A cluster's members in standardised units; `cost` is their squared distance to its centre."""
 
     size: int
     mean: Point
@@ -22,55 +26,62 @@ class ClusterMoments:
     cost: float
 
 
-def cluster_moments(rows: DataFrame, model: ClusterModel) -> dict[int, ClusterMoments]:
-    """The moments of each cluster that has members."""
-    columns = model.scaling.columns
-    moments = (
-        model.label(rows)
-        .groupBy("vessel_cluster")
-        .agg(
-            F.count("*"),
-            F.expr(f"array({', '.join(f'avg({column})' for column in columns)})"),
-            F.expr(" + ".join(f"var_pop({column})" for column in columns)),
-            F.expr("sum(distance * distance)"),
-        )
+def cluster_moments(rows: DataFrame, models: Sequence[ClusterModel]) -> list[list[ClusterMoments]]:
+    """For each model, the moments of as many clusters as the largest model has."""
+    columns = models[0].scaling.columns
+    empty = ClusterMoments(0, (0.0,) * len(columns), _FAR, 0.0)
+    moments = [[empty] * max(len(model.centres) for model in models) for _ in models]
+    clusters = label_under_each(rows, models).groupBy("model", "vessel_cluster")
+    measured = clusters.agg(
+        F.count("*"),
+        F.expr(f"array({', '.join(f'avg({column})' for column in columns)})"),
+        F.expr(" + ".join(f"var_pop({column})" for column in columns)),
+        F.expr("sum(distance * distance)"),
     )
-    return {
-        number: ClusterMoments(size, tuple(mean), variance, cost)
-        for number, size, mean, variance, cost in moments.collect()
-    }
+    for model, number, size, mean, variance, cost in measured.collect():
+        moments[model][number] = ClusterMoments(size, tuple(mean), variance, cost)
+    return moments
 
 
 def with_silhouette(
-    rows: DataFrame, model: ClusterModel, moments: dict[int, ClusterMoments]
+    rows: DataFrame, models: Sequence[ClusterModel], moments: list[list[ClusterMoments]]
 ) -> DataFrame:
-    """Label the rows and add each one's `silhouette` under squared Euclidean distance.
+    """Label the rows under each model and add their `silhouette` by squared Euclidean distance.
 
     The mean squared distance from a point to a cluster's members is its squared distance to their
-    mean plus their variance. So the score is exact without comparing any two rows.
+    mean plus their variance. So the score is exact without comparing any two rows. It is 0 for a
+    row that is alone in its cluster, and null where there is no other cluster.
     """
-    labelled = model.label(rows)
-    if len(moments) < 2:
-        return labelled.withColumn("silhouette", F.expr("double(NULL)"))
-    to_members, own, others = {}, [], []
-    for number, cluster in moments.items():
-        name = f"to_members_{number}"
-        square = model.scaling.squared_distance(cluster.mean)
-        to_members[name] = F.expr(f"{square} + {sql_number(cluster.variance)}")
-        others.append(f"IF(vessel_cluster = {number}, NULL, {name})")
-        if cluster.size > 1:
-            own.append(f"WHEN {number} THEN {name} * {sql_number(cluster.size / (cluster.size - 1))}")
+    scaling = models[0].scaling
+    numbers = range(len(moments[0]))
+
+    def constants(clusters: list[ClusterMoments]) -> dict[str, float]:
+        values = {}
+        for n, cluster in enumerate(clusters):
+            values |= scaling.coordinates(f"mean_{n}", cluster.mean)
+            values |= {f"variance_{n}": cluster.variance, f"size_{n}": cluster.size}
+        return values
+
+    def of_own_cluster(name: str) -> str:
+        return f"CASE vessel_cluster {' '.join(f'WHEN {n} THEN {name}_{n}' for n in numbers)} END"
+
+    to_members = (f"{scaling.squared_distance(f'mean_{n}')} + variance_{n} AS to_{n}" for n in numbers)
+    to_others = ", ".join(f"IF(vessel_cluster = {n}, NULL, to_{n})" for n in numbers)
     return (
-        labelled.withColumns(to_members)
-        .withColumns(
-            {
-                "own": F.expr(f"CASE vessel_cluster {' '.join(own)} END" if own else "double(NULL)"),
-                "other": F.expr(f"least({', '.join(others)})"),
-            }
+        label_under_each(rows, models)
+        .selectExpr("*", f"inline(slice({constant_sets(map(constants, moments))}, model + 1, 1))")
+        .selectExpr("*", *to_members, f"{of_own_cluster('size')} AS members")
+        .selectExpr(
+            "*",
+            f"{of_own_cluster('to')} * try_divide(members, members - 1) AS own",
+            f"least({to_others}, {_FAR}D) AS other",
         )
         .selectExpr(
-            *labelled.columns,
-            "coalesce(try_divide(other - own, greatest(own, other)), 0D) AS silhouette",
+            *rows.columns,
+            "model",
+            "vessel_cluster",
+            f"""IF(other < {_FAR}D, coalesce(try_divide(other - own, greatest(own, other)), 0), NULL)
+                AS silhouette""",
         )
     )
 
@@ -78,7 +89,7 @@ def with_silhouette(
 def describe_clusters(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """Size, mean silhouette and mean features of each cluster, and of all rows as cluster -1."""
     means = {"silhouette": "silhouette", **{f"avg_{name}": name for name in model.scaling.features}}
-    scored = with_silhouette(rows, model, cluster_moments(rows, model))
+    scored = with_silhouette(rows, [model], cluster_moments(rows, [model]))
     sums = [f"sum({name}) AS {name}" for name in means.values()]
     clusters = scored.groupBy("vessel_cluster").agg(F.expr("count(*) AS size"), *map(F.expr, sums))
     whole = clusters.selectExpr(
@@ -96,27 +107,21 @@ def compare_models(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame
 
     `is_best` marks the model with the highest silhouette; a tie goes to the earlier one.
     """
-
-    def judge(model: ClusterModel) -> tuple[dict[int, ClusterMoments], float | None]:
-        moments = cluster_moments(rows, model)
-        return moments, with_silhouette(rows, model, moments).agg(F.avg("silhouette")).first()[0]
-
-    verdicts = map_concurrently(rows.sparkSession, judge, models)
-    scores = [float("-inf") if score is None else score for _, score in verdicts]
-    best = scores.index(max(scores))
+    moments = cluster_moments(rows, models)
+    scores = dict(with_silhouette(rows, models, moments).groupBy("model").avg("silhouette").collect())
+    best = max(sorted(scores), key=lambda place: _or_worst(scores[place]), default=None)
     table = [
         (
-            len(model.centres),
+            len(models[place].centres),
             number,
-            *model.scaling.restore(centre),
-            moments[number].size if number in moments else 0,
-            moments[number].cost if number in moments else 0.0,
+            *models[place].scaling.restore(centre),
+            moments[place][number].size,
+            moments[place][number].cost,
             score,
             place == best,
         )
-        for place, (model, (moments, score)) in enumerate(zip(models, verdicts))
-        for number, centre in enumerate(model.centres)
-        if moments
+        for place, score in sorted(scores.items())
+        for number, centre in enumerate(models[place].centres)
     ]
     centres = ", ".join(f"centre_{name} double" for name in models[0].scaling.features)
     return local_frame(
@@ -125,3 +130,7 @@ def compare_models(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame
         f"k int, vessel_cluster int, {centres}, observation_count bigint, cost double,"
         " silhouette double, is_best boolean",
     )
+
+
+def _or_worst(silhouette: float | None) -> float:
+    return -1.0 if silhouette is None else silhouette

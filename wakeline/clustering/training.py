@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.clustering.model import ClusterModel, Scaling
+from wakeline.clustering.model import ClusterModel, Point, Scaling
 from wakeline.functions.sampling import SEED, is_drawn
 from wakeline.schema import REPORT_KEY
 from wakeline.session import map_concurrently
@@ -75,11 +75,19 @@ def refine(
     Returns the model and the number of iterations run. Each is one aggregation whose tasks send one
     row per cluster. A centre without members stays where it is.
     """
+    points = rows.select(*start.scaling.features).persist()
     model, iterations, shift = start, 0, math.inf
-    while iterations < max_iterations and shift > tolerance:
-        members = model.label(rows).groupBy("vessel_cluster").avg(*model.scaling.columns)
-        means = {number: tuple(mean) for number, *mean in members.collect()}
-        centres = tuple(means.get(number, centre) for number, centre in enumerate(model.centres))
-        shift = max(map(math.dist, centres, model.centres))
-        model, iterations = ClusterModel(model.scaling, centres), iterations + 1
+    try:
+        while iterations < max_iterations and shift > tolerance:
+            centres = _member_means(points, model)
+            shift = max(map(math.dist, centres, model.centres))
+            model, iterations = ClusterModel(model.scaling, centres), iterations + 1
+    finally:
+        points.unpersist()
     return model, iterations
+
+
+def _member_means(points: DataFrame, model: ClusterModel) -> tuple[Point, ...]:
+    members = model.label(points).groupBy("vessel_cluster").avg(*model.scaling.columns)
+    means = {number: tuple(mean) for number, *mean in members.collect()}
+    return tuple(means.get(number, centre) for number, centre in enumerate(model.centres))

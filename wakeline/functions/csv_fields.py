@@ -3,11 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.schema import CSV_HEADER
+from wakeline.schema import CSV_HEADER, REPORT_TYPES
 
 # A comma, then a quoted part that ends at its closing quote or with the line, then plain text.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
 
+# The usual ways to write a field of each type, all of which are certain to be readable.
+_PLAIN_FIELDS = {"string": '[^,"]*+', "double": r"(?:-?\d++\.?\d*+)?", "int": r"\d{0,9}+"}
+
+
+def is_plainly_well_formed(line: str = "line") -> Column:
+    """A quick test that most good lines pass, and no bad one."""
+    fields = ",".join(_PLAIN_FIELDS[kind] for kind in REPORT_TYPES.values())
+    return F.expr(rf"{line} RLIKE r'\A{fields}\z'")
+
 
 def is_record(line: str = "line") -> Column:
     """False for blank lines and for the header, wherever in a file it stands."""

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.csv_fields import is_record, split_fields
+from wakeline.functions.columns import computed_once
+from wakeline.functions.csv_fields import is_plainly_well_formed, is_record, split_fields
 from wakeline.functions.numbers import parse_number, rounded_ratio
 from wakeline.functions.rules import (
     NOT_AVAILABLE,
@@ -16,7 +17,8 @@ from wakeline.functions.rules import (
 )
 from wakeline.functions.times import first_date_in
 from wakeline.operators.cleaning import clean, with_event_time
-from wakeline.schema import NUMBER_COLUMNS, REPORT_COLUMNS, REPORT_KEY, REPORT_TYPES
+from wakeline.operators.repeats import without_lone_keys
+from wakeline.schema import NUMBER_COLUMNS, REPORT_COLUMNS, REPORT_KEY, REPORT_TYPES, VALUE_COLUMNS
 
 CODE_COLUMNS = (
     "mmsi",
@@ -72,53 +74,45 @@ def removal_account(before: DataFrame, cleaned: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines with too few or too many fields, or with an unreadable number."""
     width = len(REPORT_COLUMNS)
-    # The generator keeps the last filter from being pushed down and splitting each line again.
-    split = lines.where(is_record()).withColumn("fields", F.explode(F.array(split_fields())))
-    texts = split.withColumns(
+    suspects = lines.where(~is_plainly_well_formed() & is_record())
+    texts = suspects.withColumn("fields", split_fields()).withColumns(
         {name: F.expr(f"get(fields, {REPORT_COLUMNS.index(name)})") for name in NUMBER_COLUMNS}
     )
     unreadable = (
         F.when(F.expr(f"{name} != ''") & F.isnull(parse_number(name, REPORT_TYPES[name])), name)
         for name in NUMBER_COLUMNS
     )
-    checked = texts.withColumns(
-        {"field_count": F.size("fields"), "bad_columns": F.concat_ws(",", *unreadable)}
+    findings = computed_once(
+        F.size("fields").alias("field_count"), F.concat_ws(",", *unreadable).alias("bad_columns")
     )
-    return checked.where(f"field_count != {width} OR bad_columns != ''").selectExpr(
-        "line_id",
-        "delivery_id",
-        f"""CASE WHEN field_count < {width} THEN 'short'
-                 WHEN field_count > {width} THEN 'long'
-                 ELSE 'number' END AS problem""",
-        "field_count",
-        "bad_columns",
-        "line",
+    return (
+        texts.select("*", findings)
+        .where(f"field_count != {width} OR bad_columns != ''")
+        .selectExpr(
+            "line_id",
+            "delivery_id",
+            f"""CASE WHEN field_count < {width} THEN 'short'
+                     WHEN field_count > {width} THEN 'long'
+                     ELSE 'number' END AS problem""",
+            "field_count",
+            "bad_columns",
+            "line",
+        )
     )
 
 
 def repeated_keys(reports: DataFrame) -> DataFrame:
     """The keys of more than one valid report, with their versions and the files they span.
 
-    Each count first groups by the thing it counts, which spreads a hot key over many tasks.
+    Spark shuffles a distinct count by the thing counted, which spreads a hot key over many tasks.
     """
-    valid = reports.where(is_valid())
-    files = (
-        valid.groupBy(*REPORT_KEY, "source_file")
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr(*REPORT_KEY, "source_file", "copies", "0L AS versions")
-    )
-    versions = (
-        valid.select(*REPORT_COLUMNS)
-        .distinct()
-        .selectExpr(*REPORT_KEY, "string(NULL) AS source_file", "0L AS copies", "1L AS versions")
-    )
     return (
-        files.unionByName(versions)
+        without_lone_keys(reports.where(is_valid()), REPORT_KEY)
         .groupBy(*REPORT_KEY)
         .agg(
-            F.expr("sum(copies) AS copies"),
-            F.expr("sum(versions) AS versions"),
-            F.expr("count(source_file) AS file_count"),
+            F.expr("count(*) AS copies"),
+            F.expr(f"count(DISTINCT struct({', '.join(VALUE_COLUMNS)})) AS versions"),
+            F.expr("count(DISTINCT source_file) AS file_count"),
             F.expr("min(source_file) AS first_file"),
             F.expr("max(source_file) AS last_file"),
         )

@@ -16,10 +16,20 @@ def join_on_key(old: DataFrame, new: DataFrame, key: Sequence[str], how: str) ->
     return old.alias("old").join(new.alias("new"), F.expr(same_key), how)
 
 
-def upsert(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new rows, and the old ones whose key is not among them, in the old rows' columns."""
-    kept = join_on_key(old, new.select(*key), key, "left_anti")
-    return kept.unionByName(new, allowMissingColumns=True).select(*old.columns)
+def upsert(
+    old: DataFrame, new: DataFrame, key: Sequence[str], when: str = "true", **values: str
+) -> DataFrame:
+    """SQL's MERGE, in one join: new rows replace the old ones of their key, or are added.
+
+    An old row gives way only `when` that holds. A new row fills the old rows' columns from the SQL
+    in `values`, else from its own columns, else with null. Each side must have a key only once.
+    """
+    taken = {**{name: f"new.{name}" for name in new.columns}, **values}
+    marked = (old.withColumn("is_old", F.lit(True)), new.withColumn("is_new", F.lit(True)))
+    paired = join_on_key(*marked, key, "full")
+    return paired.withColumn("is_taken", F.expr(f"is_new AND (is_old IS NULL OR {when})")).selectExpr(
+        *(f"IF(is_taken, {taken.get(name, 'NULL')}, old.{name}) AS {name}" for name in old.columns)
+    )
 
 
 def newest_corrections(resent: DataFrame, through: str | None = None) -> DataFrame:
@@ -39,14 +49,14 @@ def merge_reports(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     whose `resend_id` is not above the stored one's is passed over, so merging is repeatable and
     corrections may come in any order.
     """
-    known = stored.select(*REPORT_KEY, "resend_id", "action")
-    paired = join_on_key(known, incoming, REPORT_KEY, "right")
-    if "resend_id" in incoming.columns:
-        paired = paired.where("old.resend_id IS NULL OR new.resend_id > old.resend_id")
-    winners = paired.selectExpr(
-        "new.*", "IF(old.mmsi IS NULL OR old.action <=> 'inserted', 'inserted', 'updated') AS action"
+    is_newer = "old.resend_id IS NULL OR new.resend_id > old.resend_id"
+    return upsert(
+        stored,
+        incoming,
+        REPORT_KEY,
+        when=is_newer if "resend_id" in incoming.columns else "true",
+        action="IF(old.mmsi IS NULL OR old.action <=> 'inserted', 'inserted', 'updated')",
     )
-    return upsert(stored, winners, REPORT_KEY)
 
 
 def changed_reports(old: DataFrame, new: DataFrame) -> DataFrame:

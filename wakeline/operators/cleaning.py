@@ -9,6 +9,7 @@ columns instead of eighteen, and gets the same values.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import computed_once
 from wakeline.functions.numbers import parse_number
 from wakeline.functions.rules import UNKNOWN_STATUS, failed_rule, is_movement, is_valid
 from wakeline.functions.times import is_written_as_time, parse_time
@@ -64,10 +65,8 @@ def retype(text_reports: DataFrame, through: str | None = None) -> DataFrame:
     )
     columns = (f"parsed_{name} AS {name}" if name in numbers else name for name in names)
     unreadable = (f"IF(parsed_{name} IS NULL AND trim({name}) != '', 1, 0)" for name in numbers)
-    # The generator keeps later filters from being pushed down and parsing each number again.
-    return parsed.selectExpr(
-        f"inline(array(struct({', '.join(columns)}, {' + '.join(unreadable)} AS unreadable_count)))"
-    )
+    count = f"{' + '.join(unreadable)} AS unreadable_count"
+    return parsed.select(computed_once(*map(F.expr, (*columns, count))))
 
 
 def timed_reports(reports: DataFrame) -> DataFrame:

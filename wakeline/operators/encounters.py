@@ -28,9 +28,8 @@ def close_encounters(
     """
     grid = CubeGrid(max_nm)
     slot_seconds = max(2 * max_seconds, 1)
-    moving = fixes.where(is_moving()).withColumns(
-        {"second": epoch_seconds("event_ts"), **earth_centred()}
-    )
+    moving = fixes.where(is_moving()).withColumn("second", epoch_seconds("event_ts")).select(*_FIX)
+    moving = materialize(moving, "moving-fixes").withColumns(earth_centred())
     homes = moving.withColumns(
         {"cube": grid.home("x", "y", "z"), "slot": F.expr(f"floor(second / {slot_seconds})")}
     )
@@ -75,7 +74,7 @@ def _crowded_buckets(homes: DataFrame, crowd_fixes: int) -> DataFrame:
     """Into how many `shares` to split each crowded bucket. An estimate: it only spreads work."""
     fraction = min(1.0, _SIGHTINGS_OF_A_CROWD / crowd_fixes)
     return (
-        homes.where(is_drawn(("mmsi", "event_ts"), fraction))
+        homes.where(is_drawn(("mmsi", "second"), fraction))
         .groupBy(*_BUCKET)
         .agg(F.expr(f"ceil(count(*) / {fraction * crowd_fixes!r}D) AS shares"))
         .where("shares > 1")

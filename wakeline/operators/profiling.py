@@ -1,5 +1,6 @@
-"""Profiles of any flat table. Each reads its input once, however many columns there are."""
+"""Profiles of any flat table. Each reads every column once, however many there are."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import finite
 from wakeline.schema import MEASURED_COLUMNS
-from wakeline.session import local_frame
+from wakeline.session import local_frame, union_all
 
 # 2^12 registers give a standard error of 1.6%.
 _SKETCH_BITS = 12
@@ -38,31 +39,27 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per column: its type and its exact numbers of nulls and of distinct values.
 
-    Several `count(DISTINCT ...)` in one query copy the whole row for each. Here each cell becomes a
-    narrow row with one slot per data type, and equal cells are counted before the shuffle.
+    Several `count(DISTINCT ...)` in one query would copy the whole row for each. Here the columns
+    of one type are stacked into a single one, and equal cells are counted before the shuffle.
     """
-    kinds = sorted({kind for _, kind in rows.dtypes})
-    slots = [f"slot_{number}" for number in range(len(kinds))]
-    cells = (
-        ", ".join([str(position), *(f"`{name}`" if kind == slot else "NULL" for slot in kinds)])
-        for position, (name, kind) in enumerate(rows.dtypes, 1)
-    )
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
-    counts = (
-        rows.selectExpr(
-            f"stack({len(rows.columns)}, {', '.join(cells)}) AS (position, {', '.join(slots)})"
-        )
-        .groupBy("position", *slots)
-        .agg(F.expr("count(*) AS n"))
+    by_type = defaultdict(list)
+    for position, (name, kind) in enumerate(rows.dtypes, 1):
+        by_type[kind].append(f"{position}, `{name}`")
+    counts = union_all(
+        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, value)")
+        .groupBy("position", "value")
+        .count()
         .groupBy("position")
         .agg(
-            F.expr("sum(n) AS total_rows"),
-            F.expr(f"sum(IF({is_null}, n, 0)) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+            F.expr("sum(count) AS total_rows"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
         )
+        for cells in by_type.values()
     )
     schema = describe_schema(rows)
-    return schema.join(counts, "position", "left").fillna(0).select(*schema.columns, *counts.columns[1:])
+    profile = schema.join(counts, "position", "left").fillna(0)
+    return profile.select(*schema.columns, *counts.columns[1:])
 
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str] = MEASURED_COLUMNS) -> DataFrame:

@@ -1,16 +1,11 @@
-"""Choosing one row per key, also where a single key holds a large share of all rows."""
+"""Rows that share a key, also where a single key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.sampling import SEED
-
-HOT_KEY_ROWS = 200_000
-
-_SIGHTINGS_OF_A_HOT_KEY = 20
-_KEY_BUCKETS = 1 << 16
+from wakeline.storage.scratch import materialize
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,29 +13,33 @@ def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     Every task reduces its own rows before the shuffle, so a hot key sends one row per task.
     """
-    return rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("least")).select(*key, "least.*")
+    least = F.expr(f"min(struct({', '.join(order)})) AS least")
+    return rows.groupBy(*key).agg(least).select(*key, "least.*")
+
+
+def without_lone_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of all keys that occur more than once, and hardly any others.
+
+    Keys are counted by their hash, which reads only the key and shuffles eight bytes of it. A lone
+    key stays if its hash happens to be another's. Adaptive execution splits a hot key in the join.
+    """
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    return hashed.join(materialize(repeated, "repeated-keys"), "key_hash", "semi").drop("key_hash")
 
 
-def surplus_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def surplus_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Every row except the one per key that `least_per_key` chooses.
 
-    These rows cannot be reduced before the shuffle. So a key with about `hot_key_rows` rows or more
-    is ranked within each input split first, and only the leaders of the splits meet in one task.
+    These rows cannot be reduced before a shuffle. So a key is ranked within each input split first,
+    and only the leaders of the splits meet in one task.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
-    sightings = rows.sample(min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows), SEED)
-    hot = sightings.groupBy(*key).count().where(F.col("count") >= _SIGHTINGS_OF_A_HOT_KEY)
-    hot_buckets = [number for (number,) in hot.select(bucket).distinct().collect()]
-
-    def ranked(frame: DataFrame, *group: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return frame.withColumn("place", place)
-
-    if not hot_buckets:
-        return ranked(rows, *key).where("place > 1").drop("place")
-    split = F.when(bucket.isin(hot_buckets), F.spark_partition_id())
-    within_splits = ranked(rows.withColumn("split", split), *key, "split")
-    leaders = ranked(within_splits.where("split IS NOT NULL AND place = 1"), *key)
-    return within_splits.unionByName(leaders).where("place > 1").drop("place", "split")
+    in_split = Window.partitionBy(*key, "split").orderBy(*order)
+    return (
+        without_lone_keys(rows, key)
+        .withColumn("split", F.spark_partition_id())
+        .withColumn("split", F.when(F.row_number().over(in_split) > 1, F.col("split")))
+        .withColumn("place", F.row_number().over(in_split))
+        .where("split IS NOT NULL OR place > 1")
+        .drop("split", "place")
+    )

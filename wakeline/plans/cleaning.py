@@ -11,8 +11,8 @@ from wakeline.operators.cleaning import clean, rejected
 from wakeline.schema import CLEANED_SCHEMA
 from wakeline.session import local_frame
 from wakeline.sources.raw_files import list_daily_files, parse_records, read_record_lines
-from wakeline.storage.folders import Folder, literal_path
-from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.folders import Folder
+from wakeline.storage.tables import PartitionedTable, read_parquet
 
 _COMPLETE = "_COMPLETE"
 _ACCOUNT = "_account/files"
@@ -69,7 +69,7 @@ def clean_raw_folder(raw_dir: str, table: PartitionedTable) -> None:
 
 def cleaning_account(table: PartitionedTable) -> DataFrame:
     """Rows before and after `clean_raw_folder`, per file; a null `source_file` holds the totals."""
-    return table.spark.read.schema(_ACCOUNT_SCHEMA).parquet(literal_path(f"{table.path}/{_ACCOUNT}"))
+    return read_parquet(table.spark, f"{table.path}/{_ACCOUNT}", _ACCOUNT_SCHEMA)
 
 
 def quarantine_rejected(reports: DataFrame, path: str) -> PartitionedTable:

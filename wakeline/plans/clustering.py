@@ -10,8 +10,8 @@ from wakeline.console import show
 from wakeline.functions.times import parse_time
 from wakeline.schema import REPORT_KEY
 from wakeline.storage.csv_export import read_csv, write_csv
-from wakeline.storage.folders import literal_path
 from wakeline.storage.scratch import materialize
+from wakeline.storage.tables import read_parquet
 
 RESULTS = "kmeans_results"
 SUMMARY = "kmeans_summary"
@@ -44,7 +44,7 @@ def cluster_and_store(movements: DataFrame, ml_dir: str, k: int = CLUSTER_COUNT)
 
 def read_labels(spark: SparkSession, ml_dir: str) -> DataFrame:
     """Every movement with its `vessel_cluster`, as stored."""
-    return spark.read.schema(RESULTS_SCHEMA).parquet(literal_path(f"{ml_dir}/{RESULTS}"))
+    return read_parquet(spark, f"{ml_dir}/{RESULTS}", RESULTS_SCHEMA)
 
 
 def read_cluster_sizes(spark: SparkSession, ml_dir: str) -> DataFrame:

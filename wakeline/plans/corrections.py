@@ -54,13 +54,8 @@ def refresh_daily_report(
     # A report whose time is cut short still has a date part, but lies in the null partition.
     before = table.read([*partitions, None]).select("*", date_text()).join(touched, "date", "semi")
     days = _by_real_date(daily_traffic(merge_reports(before.drop("date"), corrections), exact=True))
-
-    def replace_days(stored: DataFrame) -> DataFrame:
-        known = days.join(stored.select("date", "records_before"), "date", "left")
-        fresh = known.fillna(0, ["records_before"]).withColumn("refreshed", F.lit(True))
-        return upsert(stored, fresh, ["date"])
-
-    report.rewrite(partitions, replace_days)
+    marks = {"records_before": "coalesce(old.records_before, 0)", "refreshed": "true"}
+    report.rewrite(partitions, lambda stored: upsert(stored, days, ["date"], **marks))
 
 
 def _by_real_date(days: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def inspect_cleaned(table: PartitionedTable) -> DataFrame:
     rows = read_cleaned(table).select(*REPORT_COLUMNS, "event_ts")
     show("Cleaned reports", rows, 10)
     tell(
-        f"{len(table.partition_folders())} date partitions,"
+        f"{len(table.usage())} date partitions,"
         f" read as {rows.rdd.getNumPartitions()} Spark partitions"
     )
     return exact_profile(rows)

@@ -18,7 +18,7 @@ def publish_tables(
     With a shared metastore, every SQL client of the cluster sees them.
     """
     spark, schema = table.spark, read_cleaned(table).schema
-    table.finish_pending()
+    table.restore()
     create_database(spark, database, database_dir)
     register_table(spark, database, CLEANED_REPORTS, table.path, schema, table.partition_column)
     for name, report in REPORTS.items():

@@ -13,8 +13,7 @@ from wakeline.operators.traffic import daily_traffic, hourly_traffic
 from wakeline.plans.cleaning import read_cleaned
 from wakeline.session import map_concurrently, union_all
 from wakeline.storage.csv_export import read_csv, read_header, write_csv
-from wakeline.storage.folders import literal_path
-from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.tables import PartitionedTable, read_parquet
 
 TRAFFIC_SCHEMA = "total_records bigint, unique_vessels bigint, avg_speed_knots double"
 
@@ -75,7 +74,7 @@ def store_reports(
 
 def read_report(spark: SparkSession, analytics_dir: str, name: str) -> DataFrame:
     """A stored report."""
-    return spark.read.schema(REPORTS[name].schema).parquet(literal_path(f"{analytics_dir}/{name}"))
+    return read_parquet(spark, f"{analytics_dir}/{name}", REPORTS[name].schema)
 
 
 def export_reports(

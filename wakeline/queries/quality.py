@@ -36,7 +36,7 @@ def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rejected(position_reports(spark, data_dir), path).read()
 
 
-_JUDGED_REPORTS = f"""(
+_REPORTS_WITH_REASON = f"""(
     SELECT *, CASE WHEN NOT {GOOD_POSITION} THEN 'position'
                    WHEN NOT {GOOD_SPEED} THEN 'speed'
                    WHEN NOT {GOOD_MMSI} THEN 'mmsi'
@@ -45,7 +45,7 @@ _JUDGED_REPORTS = f"""(
                    THEN 'duplicate' END AS reason
     FROM position_reports)"""
 
-REJECTED_REPORTS_SQL = f"SELECT * FROM {_JUDGED_REPORTS} WHERE reason IS NOT NULL"
+REJECTED_REPORTS_SQL = f"SELECT * FROM {_REPORTS_WITH_REASON} WHERE reason IS NOT NULL"
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ SELECT source_file, count(*) AS rows_before,
        count(*) FILTER (reason = 'duplicate') AS duplicates,
        count(*) - count(reason) AS rows_after, count(reason) AS removed,
        ((20000 * removed + rows_before) // (2 * nullif(rows_before, 0))) / 100 AS removed_pct
-FROM {_JUDGED_REPORTS} GROUP BY ROLLUP (source_file)"""
+FROM {_REPORTS_WITH_REASON} GROUP BY ROLLUP (source_file)"""
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

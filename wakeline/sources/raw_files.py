@@ -10,6 +10,7 @@ header in mid-file for a record, and it accepts spellings such as "1d" as number
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import computed_once
 from wakeline.functions.csv_fields import is_record, split_fields
 from wakeline.functions.numbers import parse_number
 from wakeline.schema import REPORT_TYPES
@@ -68,9 +69,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         (F.expr(f"nullif({name}, '')") if kind == "string" else parse_number(name, kind)).alias(name)
         for name, kind in REPORT_TYPES.items()
     ]
-    # Filters are not pushed through a generator. Pushed through a plain projection, each of their
-    # conditions would split and parse the line anew.
-    return texts.select(F.inline(F.array(F.struct(*typed))), *others)
+    return texts.select(computed_once(*typed), *others)
 
 
 def _daily_files_in(raw_dir: str) -> str:

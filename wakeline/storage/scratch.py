@@ -4,7 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.storage.folders import WorkFolder, literal_path
+from wakeline.storage.folders import WorkFolder
+from wakeline.storage.tables import read_parquet
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -23,7 +24,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_dir(spark, label)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return read_parquet(spark, path, rows.schema)
 
 
 def _shared_root(spark: SparkSession) -> str:

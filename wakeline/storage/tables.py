@@ -7,23 +7,29 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.session import empty_frame
 from wakeline.storage.folders import Folder, WorkFolder, literal_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_TYPES = {"date": date.fromisoformat, "integer": int, "string": str}
-_STAGED = "_staged"
-_PENDING = "_PENDING"
-_PUBLISHED = "_PUBLISHED"
+_BACKUP = "_backup"
+_IN_FORCE = "_IN_FORCE"
+_OBSOLETE = "_OBSOLETE"
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet folder whose schema is known, which saves the job that would infer it."""
+    return spark.read.schema(schema).parquet(literal_path(path))
 
 
 class PartitionedTable:
     """Plain Parquet divided by a column of dates, integers or words. One writer at a time.
 
-    Spark's dynamic partition overwrite does the replacing. It drops a partition just before it
-    moves the new one in, so `rewrite`, whose rows come from the table itself, keeps a complete copy
-    of them until the overwrite is through.
+    Spark's dynamic partition overwrite does the replacing. It drops each partition just before it
+    moves the new one in, so a stop at that moment loses rows. `rewrite`, whose rows exist nowhere
+    else, therefore keeps a backup in force until the overwrite is through.
     """
 
     def __init__(
@@ -56,35 +62,25 @@ class PartitionedTable:
         """Those of the rows that belong to these partitions."""
         return self._in_folders(self._folders_of(partitions), rows)
 
-    def partition_folders(self) -> set[str]:
-        """The folder names of the stored partitions."""
-        return {name for name in self.folder.names() if name.startswith(self._folder_of(""))}
-
     def usage(self) -> dict:
         """The number of files and of bytes in each stored partition."""
-        usage = {}
-        for name in sorted(self.partition_folders()):
-            text = name.partition("=")[2]
-            kind = self.schema[self.partition_column].dataType.typeName()
-            value = None if text == _NULL_PARTITION else _PARTITION_TYPES[kind](text)
-            usage[value] = self.folder.usage(name)
-        return usage
+        folders = sorted(self._stored_folders())
+        return {self._partition_of(name): self.folder.usage(name) for name in folders}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. No other partition is even listed.
 
-        A rewrite that was stopped after its copy was complete already counts as done.
+        A rewrite that was stopped counts as never begun.
         """
         wanted = None if partitions is None else self._folders_of(partitions)
-        stored = self.partition_folders() if wanted is None else self.partition_folders() & wanted
-        pending = self._pending()
-        if pending is None:
-            return self._scan(stored).select(*self.schema.names)
-        staging, replaced = pending
-        staged = self._staged_rows(staging)
-        if wanted is not None:
-            staged = self._in_folders(wanted, staged)
-        return staged.unionByName(self._scan(stored - replaced))
+        stored = self._stored_folders() if wanted is None else self._stored_folders() & wanted
+        in_force = self._backup_in_force()
+        if in_force is None:
+            return self._scan(stored)
+        backup, covered = in_force
+        saved = self._saved_rows(backup)
+        saved = saved if wanted is None else self._in_folders(wanted, saved)
+        return self._scan(stored - covered).unionByName(saved)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -93,12 +89,12 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self.finish_pending()
+        self.restore()
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, partitions: Iterable, rows: DataFrame) -> None:
-        """Make `rows` the content of these partitions. The rows must not come from this table."""
-        self.finish_pending()
+        """Make `rows` the content of these partitions. For rows that can be made again."""
+        self.restore()
         self._replace_folders(self._folders_of(partitions), rows)
 
     def rewrite(
@@ -108,56 +104,67 @@ class PartitionedTable:
 
         `arrange` decides which rows share a file.
         """
-        self.finish_pending()
-        partitions = list(partitions)
-        if not partitions:
-            return
+        self.restore()
         folders = self._folders_of(partitions)
-        staging = WorkFolder(self.spark, self.path, _STAGED)
+        if not folders:
+            return
+        backup = self._back_up(folders)
+        self._replace_folders(folders, change(self._saved_rows(backup)), arrange)
+        backup.move(_IN_FORCE, backup, _OBSOLETE)
+        backup.discard()
+
+    def restore(self) -> None:
+        """Undo the rewrite that an earlier run left unfinished, if there is one.
+
+        That run's backup folder stays, marked obsolete.
+        """
+        if in_force := self._backup_in_force():
+            backup, covered = in_force
+            self._replace_folders(covered, self._saved_rows(backup))
+            backup.move(_IN_FORCE, backup, _OBSOLETE)
+
+    def _back_up(self, folders: set[str]) -> WorkFolder:
+        backup = WorkFolder(self.spark, self.path, _BACKUP)
         try:
-            change(self.read(partitions)).write.parquet(f"{staging.path}/rows")
+            if stored := self._stored_folders() & folders:
+                self._scan(stored).write.parquet(f"{backup.path}/rows")
         except Exception:
-            staging.discard()
+            backup.discard()
             raise
-        staging.write_marker(_PENDING, "\n".join(sorted(folders)))
-        self._publish(staging, folders, arrange)
-        staging.discard()
+        backup.write_marker(_IN_FORCE, "\n".join(sorted(folders)))
+        return backup
 
-    def finish_pending(self) -> None:
-        """Complete the rewrite that an earlier run left unfinished, if there is one."""
-        if pending := self._pending():
-            self._publish(*pending)
-
-    def _scan(self, folders: set[str]) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        paths = (literal_path(f"{self.path}/{name}") for name in sorted(folders))
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-
-    def _pending(self) -> tuple[Folder, set[str]] | None:
+    def _backup_in_force(self) -> tuple[Folder, set[str]] | None:
         for name in self.folder.names():
-            if name.startswith(_STAGED) and (text := self.folder.read_marker(f"{name}/{_PENDING}")):
-                return Folder(self.spark, f"{self.path}/{name}"), set(text.splitlines())
+            if name.startswith(_BACKUP) and self.folder.exists(f"{name}/{_IN_FORCE}"):
+                backup = Folder(self.spark, f"{self.path}/{name}")
+                return backup, set(backup.read_marker(_IN_FORCE).splitlines())
         return None
 
-    def _publish(self, staging: Folder, folders: set[str], arrange: Transform | None = None):
-        self._replace_folders(folders, self._staged_rows(staging), arrange)
-        staging.move(_PENDING, staging, _PUBLISHED)
+    def _saved_rows(self, backup: Folder) -> DataFrame:
+        if not backup.exists("rows"):
+            return empty_frame(self.spark, self.schema)
+        return read_parquet(self.spark, f"{backup.path}/rows", self.schema)
 
-    def _staged_rows(self, staging: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(literal_path(f"{staging.path}/rows"))
+    def _scan(self, folders: set[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        paths = (literal_path(f"{self.path}/{name}") for name in sorted(folders))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
-    def _replace_folders(self, folders: set[str], rows: DataFrame, arrange: Transform | None = None):
+    def _replace_folders(
+        self, folders: set[str], rows: DataFrame, arrange: Transform | None = None
+    ) -> None:
         if not folders:
             return
-        files_before = {name: self.folder.names(name) for name in folders}
+        files_before = {name: self.folder.names(name) for name in self._stored_folders() & folders}
         writer = self._writer(rows, arrange).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         # A dynamic overwrite passes over the partitions for which no row is left.
         for name, files in files_before.items():
             if files and self.folder.names(name) == files:
-                nothing = self._scan(set()).drop(self.partition_column)
+                nothing = empty_frame(self.spark, self.schema).drop(self.partition_column)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def _writer(self, rows: DataFrame, arrange: Transform | None = None) -> DataFrameWriter:
@@ -169,8 +176,14 @@ class PartitionedTable:
         value = f"coalesce(string({self.partition_column}), '{_NULL_PARTITION}')"
         return rows.where(F.expr(value).isin([name.partition("=")[2] for name in sorted(folders)]))
 
+    def _stored_folders(self) -> set[str]:
+        return {name for name in self.folder.names() if name.startswith(f"{self.partition_column}=")}
+
     def _folders_of(self, partitions: Iterable) -> set[str]:
-        return {self._folder_of(value) for value in partitions}
+        texts = (_NULL_PARTITION if value is None else value for value in partitions)
+        return {f"{self.partition_column}={text}" for text in texts}
 
-    def _folder_of(self, value) -> str:
-        return f"{self.partition_column}={_NULL_PARTITION if value is None else value}"
+    def _partition_of(self, folder: str):
+        text = folder.partition("=")[2]
+        kind = self.schema[self.partition_column].dataType.typeName()
+        return None if text == _NULL_PARTITION else _PARTITION_TYPES[kind](text)

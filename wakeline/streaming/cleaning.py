@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.rules import is_valid
+from wakeline.operators.changes import upsert
 from wakeline.operators.cleaning import NORMALISED, normalise, with_event_time
 from wakeline.operators.repeats import least_per_key
 from wakeline.schema import (
@@ -38,13 +39,18 @@ class LiveCleanedTable(MergingJob):
         return reports.where(is_valid()).select(*REPORT_COLUMNS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        def with_batch(stored: DataFrame) -> DataFrame:
-            received = stored.withColumns({name: F.col(f"as_received.{name}") for name in NORMALISED})
-            rivals = received.select(*REPORT_COLUMNS).unionByName(batch)
-            least = least_per_key(rivals, REPORT_KEY, VALUE_COLUMNS)
-            return with_event_time(normalise(least.withColumn("as_received", F.struct(*NORMALISED))))
-
-        self.table.rewrite(self.table.partitions_of(with_event_time(batch)), with_batch)
+        least = least_per_key(batch, REPORT_KEY, VALUE_COLUMNS)
+        cleaned = with_event_time(normalise(least.withColumn("as_received", F.struct(*NORMALISED))))
+        is_lesser = f"{_received_values('new')} < {_received_values('old')}"
+        self.table.rewrite(
+            self.table.partitions_of(cleaned),
+            lambda stored: upsert(stored, cleaned, REPORT_KEY, when=is_lesser),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read().select(*REPORT_COLUMNS, "event_ts")
+
+
+def _received_values(side: str) -> str:
+    names = (f"as_received.{name}" if name in NORMALISED else name for name in VALUE_COLUMNS)
+    return f"struct({', '.join(f'{side}.{name}' for name in names)})"

@@ -65,11 +65,4 @@ class MergingJob(StreamJob):
         """Apply a batch. After a stop Spark offers the same batch again, which must do no harm."""
 
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode(self.output_mode).foreachBatch(self._merge_cached)
-
-    def _merge_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+        return writer.outputMode(self.output_mode).foreachBatch(self.merge)

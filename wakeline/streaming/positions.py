@@ -47,8 +47,13 @@ class LivePositions(MergingJob):
         return normalise(vessels.select(*self.table.schema.names))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = self.table.partitions_of(batch)
-        self.table.rewrite(buckets, lambda stored: upsert(stored, batch, ["mmsi"]))
+        # Each use of an uncached batch would load and update the state again.
+        batch.persist()
+        try:
+            buckets = self.table.partitions_of(batch)
+            self.table.rewrite(buckets, lambda stored: upsert(stored, batch, ["mmsi"]))
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.table.read().drop("vessel_bucket")
