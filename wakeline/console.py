@@ -1,20 +1,19 @@
 """What a job tells the person running it. It goes to standard error, beside Spark's own log."""
 
 import sys
-from contextlib import redirect_stdout
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 MAX_CELL_WIDTH = 40
 
 
 def tell(message: str) -> None:
-    """Print one line."""
+    """Print a message."""
     print(message, file=sys.stderr)
 
 
 def show(title: str, frame: DataFrame, rows: int = 20) -> None:
     """Print the first rows of a frame under a title."""
-    tell(title)
-    with redirect_stdout(sys.stderr):
-        frame.show(rows, truncate=MAX_CELL_WIDTH)
+    head = pd.DataFrame(frame.take(rows), columns=frame.columns, dtype=object)
+    tell(f"{title}\n{head.to_string(index=False, max_colwidth=MAX_CELL_WIDTH)}\n")
