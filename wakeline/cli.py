@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.cleaning import cleaned_table
 from wakeline.plans.compaction import compact
-from wakeline.plans.corrections import apply_corrections
+from wakeline.plans.merging import merge_into
 from wakeline.plans.profiling import inspect_cleaned
 from wakeline.plans.publishing import publish_tables
 from wakeline.plans.workflow import STAGES, Layout, Workflow
@@ -68,7 +68,7 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge resent reports into the cleaned table."""
     resent = read_parquet(spark, options.resent, RESENT_SCHEMA)
-    apply_corrections(cleaned_table(spark, options.root.cleaned), resent)
+    merge_into(cleaned_table(spark, options.root.cleaned), resent)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.functions.numbers import as_decimal, exact_mean, rounded_ratio
+from wakeline.functions.numbers import exact_mean, exact_sum, rounded_ratio
 
 SPEED_PLACES = 2
 POSITION_PLACES = 4
@@ -30,7 +30,7 @@ def mean_speed() -> Column:
 
 def speed_totals() -> list[Column]:
     """`speed_sum` and `speed_count`: a mean speed in a form that coarser groups can add up."""
-    return [F.sum(as_decimal("sog")).alias("speed_sum"), F.expr("count(sog) AS speed_count")]
+    return [exact_sum("sog").alias("speed_sum"), F.expr("count(sog) AS speed_count")]
 
 
 def mean_of_speed_totals() -> Column:

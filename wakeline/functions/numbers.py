@@ -9,15 +9,30 @@ NUMBER_PATTERNS = {
     "int": r"\A *+[+-]?\d++ *+\z",
 }
 
+# The decimal places with which the receivers write these measures.
+USUAL_PLACES = {"sog": 1, "latitude": 5, "longitude": 5}
+
+# Wide enough for the sum of 10^13 speeds or coordinates.
+SUM_TYPE = "decimal(34, 18)"
+
 
 def parse_number(text: str, kind: str) -> Column:
     """The text as a "double" or an "int"; null, never an error, where it is not one."""
     return F.expr(f"try_cast(IF({text} RLIKE r'{NUMBER_PATTERNS[kind]}', {text}, NULL) AS {kind})")
 
 
-def as_decimal(measure: str) -> Column:
-    """A speed or coordinate as the decimal it was written as, wide enough to add 10^13 of them."""
-    return F.expr(f"CAST({measure} AS DECIMAL(24, 18))")
+def exact_sum(measure: str) -> Column:
+    """Aggregate: the sum of a speed or coordinate, each taken as the decimal it was written as.
+
+    Values with the usual number of places are added as whole steps. Only the others take the much
+    slower way through a wide decimal.
+    """
+    places = USUAL_PLACES[measure]
+    steps = f"rint({measure} * {10**places})"
+    is_usual = f"{steps} / {10**places} = {measure}"
+    usual = f"sum(IF({is_usual}, bigint({steps}), 0)) * 1e-{places}BD"
+    others = f"sum(CAST(IF({is_usual}, NULL, {measure}) AS DECIMAL(24, 18)))"
+    return F.expr(f"CAST(CAST({usual} AS {SUM_TYPE}) + coalesce({others}, 0) AS {SUM_TYPE})")
 
 
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
@@ -27,13 +42,13 @@ def rounded_ratio(total: Column, count: Column, places: int) -> Column:
     does not, and that digit alone decides the rounding.
     """
     scale = 10 ** (places + 1)
-    scaled = total.cast("decimal(34, 18)") * scale
+    scaled = total.cast(SUM_TYPE) * scale
     return F.round(F.call_function("div", scaled, F.nullif(count, F.lit(0))), -1) / scale
 
 
 def exact_mean(measure: str, places: int) -> Column:
     """Aggregate: the rounded decimal mean of the non-null values."""
-    return rounded_ratio(F.sum(as_decimal(measure)), F.count(measure), places)
+    return rounded_ratio(exact_sum(measure), F.count(measure), places)
 
 
 def finite(measure: str) -> Column:

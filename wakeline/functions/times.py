@@ -36,14 +36,14 @@ def hour_text() -> Column:
     return F.expr("substring(base_date_time, 12, 2) AS hour")
 
 
-def seconds_between(earlier: str, later: str) -> Column:
-    """Whole seconds from one time to another."""
-    return F.expr(f"CAST({later} - {earlier} AS BIGINT)")
-
-
 def epoch_seconds(time: str) -> Column:
     """Seconds since the start of 1970; negative before it."""
-    return seconds_between(_EPOCH, time)
+    return F.expr(f"to_unix_timestamp({time})")
+
+
+def seconds_between(earlier: str, later: str) -> Column:
+    """Whole seconds from one time to another."""
+    return epoch_seconds(later) - epoch_seconds(earlier)
 
 
 def from_epoch_seconds(seconds: str) -> Column:

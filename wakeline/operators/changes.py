@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.rules import is_valid
-from wakeline.operators.cleaning import normalise, tie_order, with_event_time
+from wakeline.operators.cleaning import as_received, normalise_reversibly, with_event_time
+from wakeline.operators.repeats import by_key
 from wakeline.schema import REPORT_KEY, VALUE_COLUMNS
 
 
@@ -16,47 +17,50 @@ def join_on_key(old: DataFrame, new: DataFrame, key: Sequence[str], how: str) ->
     return old.alias("old").join(new.alias("new"), F.expr(same_key), how)
 
 
-def upsert(
-    old: DataFrame, new: DataFrame, key: Sequence[str], when: str = "true", **values: str
-) -> DataFrame:
+def upsert(old: DataFrame, new: DataFrame, key: Sequence[str], **values: str) -> DataFrame:
     """SQL's MERGE, in one join: new rows replace the old ones of their key, or are added.
 
-    An old row gives way only `when` that holds. A new row fills the old rows' columns from the SQL
-    in `values`, else from its own columns, else with null. Each side must have a key only once.
+    A new row fills the old rows' columns from the SQL in `values`, else from its own columns. Each
+    side must have a key only once.
     """
-    taken = {**{name: f"new.{name}" for name in new.columns}, **values}
-    marked = (old.withColumn("is_old", F.lit(True)), new.withColumn("is_new", F.lit(True)))
-    paired = join_on_key(*marked, key, "full")
-    return paired.withColumn("is_taken", F.expr(f"is_new AND (is_old IS NULL OR {when})")).selectExpr(
-        *(f"IF(is_taken, {taken.get(name, 'NULL')}, old.{name}) AS {name}" for name in old.columns)
+    paired = join_on_key(old, new.withColumn("is_new", F.lit(True)), key, "full")
+    return paired.selectExpr(
+        *(f"IF(is_new, {values.get(name, f'new.{name}')}, old.{name}) AS {name}" for name in old.columns)
     )
 
 
-def newest_corrections(resent: DataFrame, through: str | None = None) -> DataFrame:
-    """The valid resent report with the highest `resend_id` of each key, cleaned."""
-    newest = (
-        resent.where(is_valid())
-        .groupBy(*REPORT_KEY)
-        .agg(F.max(F.struct("resend_id", *tie_order(resent, through))).alias("newest"))
-    )
-    return with_event_time(normalise(newest.select(*REPORT_KEY, "newest.*")))
-
+def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False) -> DataFrame:
+    """Rows of a cleaned table together with further reports as received; again one row per key.
 
-def merge_reports(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let incoming reports replace the stored ones of their key. Each side has a key once.
+    The highest `resend_id` wins, and without one the least row, as in cleaning. So the outcome is
+    the same in whatever order and however often reports are merged. With `replace`, any incoming
+    report wins over the stored one.
 
-    Their `action` is 'updated' if the key was there before any merge, else 'inserted'. A report
-    whose `resend_id` is not above the stored one's is passed over, so merging is repeatable and
-    corrections may come in any order.
+    A correction or replacement gets the `action` 'updated' if its key also came as an ordinary
+    report, else 'inserted'.
     """
-    is_newer = "old.resend_id IS NULL OR new.resend_id > old.resend_id"
-    return upsert(
-        stored,
-        incoming,
-        REPORT_KEY,
-        when=is_newer if "resend_id" in incoming.columns else "true",
-        action="IF(old.mmsi IS NULL OR old.action <=> 'inserted', 'inserted', 'updated')",
+    overrides = replace or "resend_id" in incoming.columns
+    old = as_received(stored).withColumn("gives_way", F.lit(replace))
+    new = incoming.where(is_valid()).withColumns(
+        {"gives_way": F.lit(False), "action": F.lit("inserted" if overrides else None)}
+    )
+    precedence = ("gives_way", F.isnull("resend_id"), F.bitwise_not("resend_id"))
+    row = F.struct(*precedence, *VALUE_COLUMNS, "source_file", "resend_id", "action")
+    winners = (
+        by_key(old.unionByName(new, allowMissingColumns=True), REPORT_KEY)
+        .agg(F.min(row).alias("winner"), F.expr("bool_and(action <=> 'inserted') AS is_new_key"))
+        .select(*REPORT_KEY, "winner.*", "is_new_key")
+        .withColumn("action", F.expr("IF(action IS NULL OR is_new_key, action, 'updated')"))
     )
+    return with_event_time(normalise_reversibly(winners)).select(*stored.columns)
+
+
+def corrected_speeds(stored: DataFrame, resent: DataFrame) -> DataFrame:
+    """Key and `sog` as `merge_reports` would give them, without reading any other value."""
+    columns = (*REPORT_KEY, "resend_id", "sog")
+    both = stored.select(*columns).unionByName(resent.where(is_valid()).select(*columns))
+    newest = F.expr("max(struct(resend_id, sog)).sog AS sog")
+    return by_key(both, REPORT_KEY).agg(newest).select(*REPORT_KEY, "sog")
 
 
 def changed_reports(old: DataFrame, new: DataFrame) -> DataFrame:

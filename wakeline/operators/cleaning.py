@@ -29,8 +29,12 @@ def clean(reports: DataFrame, through: str | None = None) -> DataFrame:
 
     A report whose time cannot be read stays, with null in both.
     """
-    valid = reports.where(is_valid())
-    return with_event_time(normalise(least_per_key(valid, REPORT_KEY, tie_order(reports, through))))
+    return with_event_time(normalise(_survivors(reports, through)))
+
+
+def clean_reversibly(reports: DataFrame) -> DataFrame:
+    """`clean` with `as_received`, so that later repeats can be compared with the result."""
+    return with_event_time(normalise_reversibly(_survivors(reports)))
 
 
 def fixes(reports: DataFrame, through: str = "sog") -> DataFrame:
@@ -84,6 +88,19 @@ def normalise(reports: DataFrame) -> DataFrame:
     return reports.withColumns(present)
 
 
+def normalise_reversibly(reports: DataFrame) -> DataFrame:
+    """`normalise`, keeping the former values in `as_received` wherever that changes one."""
+    values = F.struct(*NORMALISED)
+    normalised = normalise(reports.withColumn("as_received", values))
+    return normalised.withColumn("as_received", F.nullif("as_received", values))
+
+
+def as_received(cleaned: DataFrame) -> DataFrame:
+    """Undo `normalise_reversibly`."""
+    former = {name: F.expr(f"nvl2(as_received, as_received.{name}, {name})") for name in NORMALISED}
+    return cleaned.withColumns(former).drop("as_received")
+
+
 def with_event_time(reports: DataFrame) -> DataFrame:
     """Add `event_ts` and `event_date`; both are null where the time cannot be read."""
     timed = reports.withColumn("event_ts", parse_time())
@@ -95,3 +112,7 @@ def tie_order(reports: DataFrame, through: str | None = None) -> tuple[str, ...]
     if through:
         return VALUE_COLUMNS[: VALUE_COLUMNS.index(through) + 1]
     return (*VALUE_COLUMNS, "source_file") if "source_file" in reports.columns else VALUE_COLUMNS
+
+
+def _survivors(reports: DataFrame, through: str | None = None) -> DataFrame:
+    return least_per_key(reports.where(is_valid()), REPORT_KEY, tie_order(reports, through))

@@ -1,23 +1,41 @@
-"""Rows that share a key, also where a single key holds a large share of all rows."""
+"""Reports that share a vessel and a time, also where one such key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.times import epoch_seconds
 from wakeline.storage.scratch import materialize
 
+# The names of the vessel's column and of the time's, as text or parsed.
+Key = tuple[str, str]
 
-def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+_FINAL = -1
+
+
+def by_key(rows: DataFrame, key: Key) -> GroupedData:
+    """Group by the key, behind a number `track_order` that lines the keys up by vessel and time.
+
+    Spark sorts to find a least struct, and sorts fastest when the first eight bytes decide. Rows in
+    this order also compress well when they are stored.
+    """
+    vessel, time = key
+    second = F.coalesce(epoch_seconds(f"try_cast({time} AS TIMESTAMP_NTZ)"), F.hash(time))
+    track_order = F.shiftleft(F.hash(vessel).cast("bigint"), 32).bitwiseXOR(second)
+    return rows.groupBy(track_order.alias("track_order"), *key)
+
+
+def least_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """The `key` and `order` columns of each key's least row: nulls first, NaN last.
 
     Every task reduces its own rows before the shuffle, so a hot key sends one row per task.
     """
     least = F.expr(f"min(struct({', '.join(order)})) AS least")
-    return rows.groupBy(*key).agg(least).select(*key, "least.*")
+    return by_key(rows, key).agg(least).select(*key, "least.*")
 
 
-def without_lone_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def without_lone_keys(rows: DataFrame, key: Key) -> DataFrame:
     """The rows of all keys that occur more than once, and hardly any others.
 
     Keys are counted by their hash, which reads only the key and shuffles eight bytes of it. A lone
@@ -28,18 +46,18 @@ def without_lone_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return hashed.join(materialize(repeated, "repeated-keys"), "key_hash", "semi").drop("key_hash")
 
 
-def surplus_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def surplus_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """Every row except the one per key that `least_per_key` chooses.
 
-    These rows cannot be reduced before a shuffle. So a key is ranked within each input split first,
-    and only the leaders of the splits meet in one task.
+    These rows cannot be reduced before a shuffle. So they compete in heats, one per key and input
+    split, and only the winners of a key's heats meet in one task, for its final.
     """
-    in_split = Window.partitionBy(*key, "split").orderBy(*order)
+    wins = F.row_number().over(Window.partitionBy(*key, "heat").orderBy(*order)) == 1
     return (
         without_lone_keys(rows, key)
-        .withColumn("split", F.spark_partition_id())
-        .withColumn("split", F.when(F.row_number().over(in_split) > 1, F.col("split")))
-        .withColumn("place", F.row_number().over(in_split))
-        .where("split IS NOT NULL OR place > 1")
-        .drop("split", "place")
+        .withColumn("heat", F.spark_partition_id())
+        .withColumn("heat", F.when(wins, _FINAL).otherwise(F.col("heat")))
+        .withColumn("survives", wins & (F.col("heat") == _FINAL))
+        .where("NOT survives")
+        .drop("heat", "survives")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.operators.cleaning import clean, retype, with_event_time
 from wakeline.plans.cleaning import store_cleaned
-from wakeline.plans.corrections import merge_into
+from wakeline.plans.merging import merge_into
 from wakeline.storage.tables import PartitionedTable
 
 
@@ -20,4 +20,4 @@ def start_history(text_reports: DataFrame, path: str) -> PartitionedTable:
 
 def add_period(history: PartitionedTable, reports: DataFrame) -> None:
     """Add a period's reports to the history. Where both have a key, the new report wins."""
-    merge_into(history, clean(reports))
+    merge_into(history, reports, replace=True)

@@ -1,30 +1,42 @@
-"""The cleaned table, which every later job reads, and the quarantine beside it."""
+"""The cleaned table, which every later job reads, and the quarantine beside it.
+
+Each load of the table ends by noting, in a small file under `_loads`, which daily files it took in.
+A table without such a note was never written to the end.
+"""
 
 import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.console import show, tell
 from wakeline.operators.audits import removal_account
-from wakeline.operators.cleaning import clean, rejected
+from wakeline.operators.cleaning import clean_reversibly, rejected
+from wakeline.plans.merging import merge_into
 from wakeline.schema import CLEANED_SCHEMA
 from wakeline.session import local_frame
 from wakeline.sources.raw_files import list_daily_files, parse_records, read_record_lines
 from wakeline.storage.folders import Folder
-from wakeline.storage.tables import PartitionedTable, read_parquet
+from wakeline.storage.scratch import materialize
+from wakeline.storage.tables import PartitionedTable
 
-_COMPLETE = "_COMPLETE"
-_ACCOUNT = "_account/files"
-_ACCOUNT_SCHEMA = (
-    "source_file string, rows_before bigint, rows_after bigint, removed bigint, removed_pct double"
-)
+_LOADS = "_loads"
 
 
 class IncompleteTableError(RuntimeError):
     """The cleaned table is missing, or the job that wrote it did not finish."""
 
 
+@dataclass(frozen=True)
+class LoadedFile:
+    """A daily file that the table holds. `version` changes when another file takes its name."""
+
+    name: str
+    version: str
+    records: int
+
+
 def cleaned_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The cleaned table at this path, divided by `event_date`."""
     return PartitionedTable(spark, path, CLEANED_SCHEMA)
@@ -32,44 +44,59 @@ def cleaned_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def read_cleaned(table: PartitionedTable) -> DataFrame:
     """All cleaned reports. Refuses a table that was not written to the end."""
-    if not table.folder.exists(_COMPLETE):
+    if not table.folder.names(_LOADS):
         raise IncompleteTableError(f"{table.path} is incomplete; run the cleaning job")
-    return table.read()
+    return table.read().drop("as_received")
 
 
 def store_cleaned(cleaned: DataFrame, path: str) -> PartitionedTable:
     """Make these cleaned reports the whole table at this path."""
     table = cleaned_table(cleaned.sparkSession, path)
     table.overwrite(cleaned)
-    table.folder.write_marker(_COMPLETE, "")
+    _note_load(table, [])
     return table
 
 
 def clean_raw_folder(raw_dir: str, table: PartitionedTable) -> None:
-    """Build the cleaned table from all daily files at once, and show what was removed per file.
+    """Bring the cleaned table in line with the daily files, and show what was removed per file.
 
-    The last step marks the table complete and notes the files it came from. A table that is marked
-    for the same files is left alone; any other, finished or not, is replaced.
+    Files that have come since the last run are merged into the dates they touch, and no other file
+    is read. The table is built anew if it is incomplete or one of its files has changed or gone.
     """
-    spark = table.spark
-    files = list_daily_files(spark, raw_dir)
-    if not files:
+    spark, raw = table.spark, Folder(table.spark, raw_dir)
+    versions = {name: _version(raw, name) for name in list_daily_files(spark, raw_dir)}
+    if not versions:
         raise FileNotFoundError(f"no daily .csv file in {raw_dir}")
-    inputs = _identify(Folder(spark, raw_dir), files)
-    if table.folder.read_marker(_COMPLETE) == inputs:
-        tell(f"{table.path} already holds these {len(files)} files")
-    else:
-        lines = read_record_lines(spark, raw_dir)
-        table.overwrite(clean(parse_records(lines)))
-        _store_account(table, files, lines)
-        table.folder.write_marker(_COMPLETE, inputs)
+    held = {file.name: file.version for file in loaded_files(table)}
+    if not held.items() <= versions.items():
+        held = {}
+    new = [name for name in versions if name not in held]
+    tell(f"{len(versions)} daily files, {len(new)} of them to clean")
+    if new:
+        lines = read_record_lines(spark, raw_dir, new)
+        if held:
+            merge_into(table, materialize(parse_records(lines), "new-records"))
+        else:
+            table.overwrite(clean_reversibly(parse_records(lines)))
+        # Lines are counted in a pass of their own, without parsing. Counters riding along with the
+        # cleaning pass would count twice whatever is recomputed after the loss of an executor.
+        counts = dict(lines.groupBy("source_file").count().collect())
+        _note_load(table, [LoadedFile(name, versions[name], counts.get(name, 0)) for name in new])
     account = cleaning_account(table).orderBy(F.asc_nulls_last("source_file"))
-    show("Rows before and after cleaning", account.fillna("total"), len(files) + 1)
+    show("Rows before and after cleaning", account.fillna("total"), len(versions) + 1)
+
+
+def loaded_files(table: PartitionedTable) -> list[LoadedFile]:
+    """The daily files that `clean_raw_folder` has taken into the table."""
+    notes = (table.folder.read_marker(f"{_LOADS}/{name}") for name in table.folder.names(_LOADS))
+    return [LoadedFile(**file) for note in notes for file in json.loads(note)]
 
 
 def cleaning_account(table: PartitionedTable) -> DataFrame:
     """Rows before and after `clean_raw_folder`, per file; a null `source_file` holds the totals."""
-    return read_parquet(table.spark, f"{table.path}/{_ACCOUNT}", _ACCOUNT_SCHEMA)
+    counts = [(file.name, file.records) for file in loaded_files(table)]
+    before = local_frame(table.spark, counts, "source_file string, rows_before bigint")
+    return removal_account(before, table.read().where("source_file IS NOT NULL"))
 
 
 def quarantine_rejected(reports: DataFrame, path: str) -> PartitionedTable:
@@ -77,19 +104,12 @@ def quarantine_rejected(reports: DataFrame, path: str) -> PartitionedTable:
     return PartitionedTable.create(rejected(reports), path, "reason")
 
 
-def _identify(raw: Folder, files: list[str]) -> str:
+def _version(raw: Folder, name: str) -> str:
     # Landed pieces never change, but a plain file may have been put in the place of another.
-    return json.dumps(
-        [(name, *raw.usage(name), raw.is_file(name) and raw.modified_at(name)) for name in files]
-    )
-
-
-def _store_account(table: PartitionedTable, files: list[str], lines: DataFrame) -> None:
-    # Lines are counted in a pass of their own, without parsing. Counters riding along with the
-    # cleaning pass would count twice whatever is recomputed after the loss of an executor.
-    counted = lines.groupBy("source_file").agg(F.expr("count(*) AS rows_before"))
-    listed = local_frame(
-        table.spark, [(name, 0) for name in files], "source_file string, rows_before bigint"
-    )
-    account = removal_account(counted.unionByName(listed), table.read())
-    account.write.mode("overwrite").parquet(f"{table.path}/{_ACCOUNT}")
+    pieces, size = raw.usage(name)
+    return f"{size} bytes at {raw.modified_at(name)}" if raw.is_file(name) else f"{size} bytes in {pieces}"
+
+
+def _note_load(table: PartitionedTable, files: list[LoadedFile]) -> None:
+    number = len(table.folder.names(_LOADS))
+    table.folder.write_marker(f"{_LOADS}/{number:06d}.json", json.dumps(list(map(asdict, files))))

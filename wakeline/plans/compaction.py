@@ -31,7 +31,7 @@ def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES)
     fragmented = [(day, files) for day, files in wanted.items() if 0 < files < before[day][0]]
     for first in range(0, len(fragmented), DATES_PER_PASS):
         files = dict(fragmented[first : first + DATES_PER_PASS])
-        table.rewrite(files, lambda rows: rows, _into_files(files))
+        table.rewrite(files, _into_files(files), rebalance=False)
     return describe_layout(table, before)
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.rules import is_valid
 from wakeline.functions.times import date_text, first_date_in
-from wakeline.operators.changes import merge_reports, newest_corrections, upsert
+from wakeline.operators.changes import corrected_speeds, upsert
 from wakeline.operators.traffic import daily_traffic
+from wakeline.plans.merging import merge_into
 from wakeline.plans.reports import TRAFFIC_SCHEMA
 from wakeline.storage.tables import PartitionedTable
 
@@ -14,20 +16,10 @@ DAILY_REPORT_SCHEMA = (
 )
 
 
-def merge_into(table: PartitionedTable, cleaned: DataFrame) -> None:
-    """Merge cleaned reports into a cleaned table, rewriting only the dates that they have."""
-    table.rewrite(table.partitions_of(cleaned), lambda stored: merge_reports(stored, cleaned))
-
-
-def apply_corrections(table: PartitionedTable, resent: DataFrame) -> None:
-    """Merge resent reports. The highest `resend_id` of a key wins, whenever it arrives."""
-    merge_into(table, newest_corrections(resent))
-
-
 def apply_batches(table: PartitionedTable, resent: DataFrame) -> None:
-    """Merge resent reports one `batch_no` after the other."""
+    """Merge resent reports one `batch_no` after the other. The highest `resend_id` of a key wins."""
     for (batch_no,) in sorted(resent.select("batch_no").distinct().collect()):
-        apply_corrections(table, resent.where(F.col("batch_no") == batch_no))
+        merge_into(table, resent.where(F.col("batch_no") == batch_no))
 
 
 def daily_report_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -48,12 +40,13 @@ def refresh_daily_report(
 
     Each day keeps the `records_before` that it had when the report was built.
     """
-    corrections = newest_corrections(resent.where("base_date_time IS NOT NULL"), through="sog")
+    corrections = resent.where(is_valid()).where("base_date_time IS NOT NULL")
     touched = _by_real_date(corrections.select(date_text()).distinct())
     partitions = report.partitions_of(touched)
     # A report whose time is cut short still has a date part, but lies in the null partition.
-    before = table.read([*partitions, None]).select("*", date_text()).join(touched, "date", "semi")
-    days = _by_real_date(daily_traffic(merge_reports(before.drop("date"), corrections), exact=True))
+    undated = table.read([None]).select("*", date_text()).join(touched, "date", "semi").drop("date")
+    before = table.read(day for day in partitions if day is not None).unionByName(undated)
+    days = _by_real_date(daily_traffic(corrected_speeds(before, corrections), exact=True))
     marks = {"records_before": "coalesce(old.records_before, 0)", "refreshed": "true"}
     report.rewrite(partitions, lambda stored: upsert(stored, days, ["date"], **marks))
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from wakeline.console import show, tell
 from wakeline.operators.cleaning import movements
-from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, cleaning_account, read_cleaned
+from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, loaded_files, read_cleaned
 from wakeline.plans.clustering import SUMMARY, cluster_and_store, read_cluster_sizes, read_labels
 from wakeline.plans.landing import Landing, land_deliveries
 from wakeline.plans.profiling import profile_raw_folder
 from wakeline.plans.reports import REPORTS, build_reports, export_reports, read_export, read_report
-from wakeline.session import union_all
+from wakeline.session import local_frame, union_all
 from wakeline.sources.deliveries import DeliverySource
 from wakeline.storage.csv_export import write_csv
 from wakeline.storage.folders import Folder
@@ -98,7 +98,7 @@ class Workflow:
         show("Columns of the raw files", profile_raw_folder(self.spark, self.layout.raw))
 
     def clean(self) -> None:
-        """Build the cleaned table, unless it is complete for the same files."""
+        """Clean the daily files that the cleaned table lacks."""
         clean_raw_folder(self.layout.raw, self.cleaned)
 
     def cluster(self) -> None:
@@ -119,9 +119,9 @@ class Workflow:
     def account(self) -> DataFrame:
         """One `measure` and its `value` for each output of a whole run, counted from storage."""
         spark, layout = self.spark, self.layout
-        files = cleaning_account(self.cleaned).where("source_file IS NOT NULL")
+        files = loaded_files(self.cleaned)
+        noted = {"files": len(files), "raw_records": sum(file.records for file in files)}
         counted = {
-            "files": files,
             "cleaned_records": read_cleaned(self.cleaned),
             "clustered_records": read_labels(spark, layout.ml),
             **{
@@ -133,9 +133,8 @@ class Workflow:
                 for name in self.reports
             ),
         }
-        raw_records = files.selectExpr("'raw_records' AS measure", "sum(rows_before) AS value")
         counts = (
             rows.agg(F.lit(measure).alias("measure"), F.expr("count(*) AS value"))
             for measure, rows in counted.items()
         )
-        return union_all([raw_records, *counts])
+        return union_all([local_frame(spark, noted.items(), "measure string, value bigint"), *counts])

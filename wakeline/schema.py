@@ -42,5 +42,9 @@ REPORT_SCHEMA = ddl(REPORT_TYPES)
 RECEIVED_SCHEMA = f"{REPORT_SCHEMA}, source_file string"
 DATED_SCHEMA = f"{RECEIVED_SCHEMA}, event_ts timestamp_ntz, event_date date"
 
-# resend_id and action stay null until a merge changes the row.
-CLEANED_SCHEMA = f"{DATED_SCHEMA}, resend_id bigint, action string"
+# What later merges need. `as_received` is null unless normalising changed one of its fields;
+# `resend_id` and `action` are null until a correction or a newer period takes over the row.
+CLEANED_SCHEMA = (
+    f"{DATED_SCHEMA}, as_received struct<vessel_name string, call_sign string, status int>,"
+    " resend_id bigint, action string"
+)

@@ -7,6 +7,8 @@ The files are read as lines and then typed by the declared schema. Spark's CSV r
 header in mid-file for a record, and it accepts spellings such as "1d" as numbers.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +48,17 @@ def read_raw_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     return parse_records(read_record_lines(spark, raw_dir))
 
 
-def read_record_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """`source_file` and `line` of every record, in one scan over all daily files."""
-    if not any(map(is_daily_file, Folder(spark, raw_dir).names())):
+def read_record_lines(spark: SparkSession, raw_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """`source_file` and `line` of every record, in one scan over the named daily files or all."""
+    names = list_daily_files(spark, raw_dir) if names is None else names
+    if not names:
         return local_frame(spark, [], "source_file string, line string")
-    return _record_lines(spark.read.text(_daily_files_in(raw_dir)), raw_dir)
+    return _record_lines(spark.read.text([literal_path(f"{raw_dir}/{name}") for name in names]), raw_dir)
 
 
 def stream_raw_reports(spark: SparkSession, raw_dir: str, **options: str) -> DataFrame:
     """The records of daily files as these appear. `options` go to Spark's file stream source."""
-    text = file_stream(spark, **options).text(_daily_files_in(raw_dir))
+    text = file_stream(spark, **options).text(f"{literal_path(raw_dir)}/{_DAILY_FILES}")
     return parse_records(_record_lines(text, raw_dir))
 
 
@@ -72,25 +75,18 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return texts.select(computed_once(*typed), *others)
 
 
-def _daily_files_in(raw_dir: str) -> str:
-    return f"{literal_path(raw_dir.rstrip('/'))}/{_DAILY_FILES}"
-
-
 def _record_lines(text: DataFrame, raw_dir: str) -> DataFrame:
-    lines = text.selectExpr(
-        "_metadata.file_name AS leaf",
-        "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS parent",
-        "value AS line",
-    )
-    in_subfolder = F.expr("parent ILIKE '%.csv'") & (
-        F.col("parent") != raw_dir.rstrip("/").rpartition("/")[2]
-    )
-    encoded = F.when(in_subfolder, F.col("parent")).otherwise(F.col("leaf"))
+    """Name each record's daily file: the file read, or the folder of which that is a piece."""
+    # Spark gives paths as they stand in a URL.
+    raw = Folder(text.sparkSession, raw_dir).encoded_path().rstrip("/")
+    within_raw = F.substring_index("_metadata.file_path", f"{raw}/", -1)
     return (
-        lines.where((~in_subfolder | F.col("leaf").startswith(PIECE_PREFIX)) & is_record())
-        .select(encoded.alias("name"), "line")
+        text.select(computed_once(within_raw.alias("path")), "_metadata.file_name", "value")
+        .withColumn("entry", F.substring_index("path", "/", 1))
+        .where(f"path = entry OR (path = entry || '/' || file_name AND file_name LIKE '{PIECE_PREFIX}%')")
+        .where(is_record("value"))
         .selectExpr(
-            "IF(contains(name, '%'), url_decode(replace(name, '+', '%2B')), name) AS source_file",
-            "line",
+            "IF(contains(entry, '%'), url_decode(replace(entry, '+', '%2B')), entry) AS source_file",
+            "value AS line",
         )
     )

@@ -40,13 +40,16 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reports(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Typed reports from the Parquet files that appear anywhere under a folder."""
-    reader = file_stream(spark, recursiveFileLookup="true", **options)
-    return reader.schema(RECEIVED_SCHEMA).parquet(folder)
+    return file_stream(spark, **options).schema(RECEIVED_SCHEMA).parquet(folder)
 
 
 def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
-    """A file stream that, unlike Spark's default, also takes files much older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d").options(**options)
+    """A stream that takes every file once.
+
+    By default Spark passes over files a week older than the newest. And unless the lookup is
+    recursive, one name with a wildcard character makes it read the rest of that batch twice.
+    """
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true", **options)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:

@@ -43,7 +43,7 @@ class Folder:
         """When a file last changed, in milliseconds since 1970."""
         return self._fs.getFileStatus(self._entry(name)).getModificationTime()
 
-    def encoded_path(self, name: str) -> str:
+    def encoded_path(self, name: str = "") -> str:
         """The absolute path of the entry as it stands in a URL."""
         return self._fs.makeQualified(self._entry(name)).toUri().getRawPath()
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,34 +82,36 @@ class PartitionedTable:
         saved = saved if wanted is None else self._in_folders(wanted, saved)
         return self._scan(stored - covered).unionByName(saved)
 
+    def rebalance(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out for writing: a small partition in one file, a large one over many tasks."""
+        return rows.hint("rebalance", self.partition_column)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(self.rebalance(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.restore()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(self.rebalance(rows), "append")
 
     def replace(self, partitions: Iterable, rows: DataFrame) -> None:
         """Make `rows` the content of these partitions. For rows that can be made again."""
         self.restore()
-        self._replace_folders(self._folders_of(partitions), rows)
+        self._replace_folders(self._folders_of(partitions), self.rebalance(rows))
 
-    def rewrite(
-        self, partitions: Iterable, change: Transform, arrange: Transform | None = None
-    ) -> None:
+    def rewrite(self, partitions: Iterable, change: Transform, rebalance: bool = True) -> None:
         """Replace these partitions by `change(their rows)`: after a stop, all of them or none.
 
-        `arrange` decides which rows share a file.
+        Without `rebalance`, the rows go into files as `change` has laid them out.
         """
         self.restore()
         folders = self._folders_of(partitions)
         if not folders:
             return
         backup = self._back_up(folders)
-        self._replace_folders(folders, change(self._saved_rows(backup)), arrange)
+        rows = change(self._saved_rows(backup))
+        self._replace_folders(folders, self.rebalance(rows) if rebalance else rows)
         backup.move(_IN_FORCE, backup, _OBSOLETE)
         backup.discard()
 
@@ -120,7 +122,7 @@ class PartitionedTable:
         """
         if in_force := self._backup_in_force():
             backup, covered = in_force
-            self._replace_folders(covered, self._saved_rows(backup))
+            self._replace_folders(covered, self.rebalance(self._saved_rows(backup)))
             backup.move(_IN_FORCE, backup, _OBSOLETE)
 
     def _back_up(self, folders: set[str]) -> WorkFolder:
@@ -153,24 +155,19 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
-    def _replace_folders(
-        self, folders: set[str], rows: DataFrame, arrange: Transform | None = None
-    ) -> None:
+    def _replace_folders(self, folders: set[str], rows: DataFrame) -> None:
         if not folders:
             return
         files_before = {name: self.folder.names(name) for name in self._stored_folders() & folders}
-        writer = self._writer(rows, arrange).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over the partitions for which no row is left.
         for name, files in files_before.items():
             if files and self.folder.names(name) == files:
                 nothing = empty_frame(self.spark, self.schema).drop(self.partition_column)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-    def _writer(self, rows: DataFrame, arrange: Transform | None = None) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        arranged = arrange(rows) if arrange else rows.hint("rebalance", self.partition_column)
-        return arranged.write.partitionBy(self.partition_column)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition_column)
 
     def _in_folders(self, folders: set[str], rows: DataFrame) -> DataFrame:
         value = f"coalesce(string({self.partition_column}), '{_NULL_PARTITION}')"

@@ -1,56 +1,30 @@
 """Keeping a cleaned table current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.functions.rules import is_valid
-from wakeline.operators.changes import upsert
-from wakeline.operators.cleaning import NORMALISED, normalise, with_event_time
-from wakeline.operators.repeats import least_per_key
-from wakeline.schema import (
-    REPORT_COLUMNS,
-    REPORT_KEY,
-    REPORT_SCHEMA,
-    REPORT_TYPES,
-    VALUE_COLUMNS,
-    ddl,
-)
-from wakeline.storage.tables import PartitionedTable
+from wakeline.plans.cleaning import cleaned_table
+from wakeline.plans.merging import merge_into
+from wakeline.schema import REPORT_COLUMNS
 from wakeline.streaming.job import MergingJob
 
-_AS_RECEIVED = ddl({name: REPORT_TYPES[name] for name in NORMALISED})
-_SCHEMA = (
-    f"{REPORT_SCHEMA}, event_ts timestamp_ntz, as_received struct<{_AS_RECEIVED}>, event_date date"
-)
-
 
 class LiveCleanedTable(MergingJob):
     """Ends equal to cleaning all reports at once, in whatever order and batches they come.
 
-    Repeats are compared as they were received, so each stored row also keeps, in `as_received`, the
-    values that normalising has changed.
+    Spark's `dropDuplicates` would keep the first row of a key, not the least, and would have to hold
+    every key ever seen. Here the table itself is the memory.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = PartitionedTable(spark, f"{folder}/table", _SCHEMA)
+        self.table = cleaned_table(spark, f"{folder}/table")
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        return reports.where(is_valid()).select(*REPORT_COLUMNS)
+        return reports.where(is_valid())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        least = least_per_key(batch, REPORT_KEY, VALUE_COLUMNS)
-        cleaned = with_event_time(normalise(least.withColumn("as_received", F.struct(*NORMALISED))))
-        is_lesser = f"{_received_values('new')} < {_received_values('old')}"
-        self.table.rewrite(
-            self.table.partitions_of(cleaned),
-            lambda stored: upsert(stored, cleaned, REPORT_KEY, when=is_lesser),
-        )
+        merge_into(self.table, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*REPORT_COLUMNS, "event_ts")
-
-
-def _received_values(side: str) -> str:
-    names = (f"as_received.{name}" if name in NORMALISED else name for name in VALUE_COLUMNS)
-    return f"struct({', '.join(f'{side}.{name}' for name in names)})"

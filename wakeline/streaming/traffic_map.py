@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import map_cell
 from wakeline.functions.measures import mean_of_speed_totals, speed_totals, vessel_sketch
+from wakeline.functions.numbers import SUM_TYPE
 from wakeline.functions.rules import is_valid
 from wakeline.operators.changes import upsert
 from wakeline.operators.cleaning import with_event_time
+from wakeline.operators.repeats import by_key
 from wakeline.schema import CELL, REPORT_KEY
 from wakeline.storage.tables import PartitionedTable
 from wakeline.streaming.job import MergingJob
@@ -35,7 +37,7 @@ class LiveTrafficMap(MergingJob):
         self.cell_days = PartitionedTable(
             spark,
             f"{folder}/cell_days",
-            f"{_CELL_SCHEMA}, reports bigint, vessels binary, speed_sum decimal(34, 18),"
+            f"{_CELL_SCHEMA}, reports bigint, vessels binary, speed_sum {SUM_TYPE},"
             " speed_count bigint, changed boolean, event_date date",
         )
         self.cells = PartitionedTable(
@@ -77,7 +79,8 @@ class LiveTrafficMap(MergingJob):
 
 def _cell_days(log: DataFrame, batch_id: int) -> DataFrame:
     """Totals per day and cell, `changed` where this batch brought a report or took one away."""
-    keys = log.groupBy("event_date", *REPORT_KEY).agg(
+    keys = by_key(log, REPORT_KEY).agg(
+        F.expr("min(event_date) AS event_date"),
         F.expr(f"min({_READING}) AS now"),
         F.expr(f"min({_READING}) FILTER (WHERE batch_id < {batch_id}) AS before"),
     )
