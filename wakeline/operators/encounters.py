@@ -1,6 +1,10 @@
-"""Vessels that came close to each other."""
+"""Vessels that came close to each other.
 
-from pyspark.sql import DataFrame
+Every fix lies in one bucket of space and time, and looks for later fixes in the few buckets within
+its reach. An equi-join on the bucket so finds each contact exactly once.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import earth_centred, great_circle_nm
@@ -12,7 +16,6 @@ from wakeline.storage.scratch import materialize
 
 CROWD_FIXES = 2000
 
-_BUCKET = ("cube", "slot")
 _SIGHTINGS_OF_A_CROWD = 20
 _FIX = ("mmsi", "second", "latitude", "longitude")
 
@@ -22,38 +25,16 @@ def close_encounters(
 ) -> DataFrame:
     """Per pair of moving vessels: how often, when and how nearly their fixes coincided.
 
-    Every fix lies in one bucket of space and time, and looks for later fixes in the few buckets
-    within its reach. An equi-join on the bucket so finds each contact exactly once. A bucket with
-    more than about `crowd_fixes` fixes is split over several tasks; nothing is capped.
+    A bucket with more than about `crowd_fixes` fixes is split over several tasks; nothing is capped.
     """
-    grid = CubeGrid(max_nm)
-    slot_seconds = max(2 * max_seconds, 1)
     moving = fixes.where(is_moving()).withColumn("second", epoch_seconds("event_ts")).select(*_FIX)
-    moving = materialize(moving, "moving-fixes").withColumns(earth_centred())
-    homes = moving.withColumns(
-        {"cube": grid.home("x", "y", "z"), "slot": F.expr(f"floor(second / {slot_seconds})")}
-    )
-    slots = f"sequence(floor(second / {slot_seconds}), floor((second + {max_seconds}) / {slot_seconds}))"
-    seekers = grid.cubes_in_reach(moving, "cube", "x", "y", "z").withColumn(
-        "slot", F.explode(F.expr(slots))
-    )
+    homes, seekers = _in_buckets(materialize(moving, "moving-fixes"), max_nm, max_seconds)
+    homes, seekers = _with_crowds_split(homes, seekers, crowd_fixes)
 
-    bucket = list(_BUCKET)
-    crowds = _crowded_buckets(homes, crowd_fixes)
-    if not crowds.isEmpty():
-        crowds = materialize(crowds, "crowded-buckets")
-        homes = homes.join(crowds, bucket, "left").withColumn(
-            "share", F.expr("pmod(xxhash64(second, mmsi), coalesce(shares, 1))")
-        )
-        seekers = seekers.join(crowds, bucket, "left").withColumn(
-            "share", F.expr("explode(sequence(0L, coalesce(shares, 1) - 1))")
-        )
-        bucket.append("share")
-
-    earlier = seekers.selectExpr(*bucket, *(f"{name} AS from_{name}" for name in _FIX))
-    later = homes.selectExpr(*bucket, *(f"{name} AS to_{name}" for name in _FIX))
+    earlier = seekers.withColumnsRenamed({name: f"from_{name}" for name in _FIX})
+    later = homes.withColumnsRenamed({name: f"to_{name}" for name in _FIX})
     contacts = (
-        earlier.join(later, bucket)
+        earlier.join(later, [name for name in homes.columns if name not in _FIX])
         .where(f"to_second - from_second BETWEEN 0 AND {max_seconds} AND from_mmsi != to_mmsi")
         .where("from_second < to_second OR from_mmsi < to_mmsi")
         .withColumn("distance_nm", great_circle_nm())
@@ -70,12 +51,43 @@ def close_encounters(
     )
 
 
-def _crowded_buckets(homes: DataFrame, crowd_fixes: int) -> DataFrame:
-    """Into how many `shares` to split each crowded bucket. An estimate: it only spreads work."""
+def _in_buckets(fixes: DataFrame, max_nm: float, max_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The fixes with the `bucket` they lie in, and again with each bucket they must look in."""
+    grid, slot = CubeGrid(max_nm, side_in_reaches=8), max(2 * max_seconds, 1)
+    placed = fixes.withColumns({**earth_centred(), "slot": F.expr(f"floor(second / {slot})")})
+    homes = placed.withColumn("cube", grid.home("x", "y", "z"))
+    seekers = grid.cubes_in_reach(placed, "cube", "x", "y", "z").withColumn(
+        "slot", F.expr(f"explode(sequence(slot, floor((second + {max_seconds}) / {slot})))")
+    )
+    return homes.select(_bucket(), *_FIX), seekers.select(_bucket(), *_FIX)
+
+
+def _bucket() -> Column:
+    """`cube` and `slot` as one number, which sorts fast. Only buckets far apart can share it."""
+    return F.expr(f"pmod(cube, {2**42}) * {2**21} + pmod(slot, {2**21}) AS bucket")
+
+
+def _with_crowds_split(homes: DataFrame, seekers: DataFrame, crowd_fixes: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the fixes of each crowded bucket out to shares, and let its seekers look in every `share`.
+
+    Crowds are found in a sample. That can only misjudge how to spread the work, not lose a contact.
+    """
     fraction = min(1.0, _SIGHTINGS_OF_A_CROWD / crowd_fixes)
-    return (
+    crowds = (
         homes.where(is_drawn(("mmsi", "second"), fraction))
-        .groupBy(*_BUCKET)
-        .agg(F.expr(f"ceil(count(*) / {fraction * crowd_fixes!r}D) AS shares"))
+        .groupBy("bucket")
+        .agg(F.ceil(F.count("*") / (fraction * crowd_fixes)).alias("shares"))
         .where("shares > 1")
     )
+    if crowds.isEmpty():
+        return homes, seekers
+    crowds = materialize(crowds, "crowded-buckets")
+
+    def with_share(rows: DataFrame, share: str) -> DataFrame:
+        counted = rows.join(crowds, "bucket", "left").fillna({"shares": 1})
+        return counted.selectExpr(*rows.columns, f"{share} AS share")
+
+    return (
+        with_share(homes, "pmod(xxhash64(second, mmsi), shares)"),
+        with_share(seekers, "explode(sequence(0L, shares - 1))"),
+    )

@@ -16,12 +16,13 @@ class CubeGrid:
     """Numbered cubes over earth-centred coordinates.
 
     Two points within `reach_nm` of each other meet exactly once: the home cube of either is among
-    the cubes in reach of the other. A side of four reaches makes that about three cubes per point.
+    the cubes in reach of the other. A side of four reaches makes that about three cubes per point;
+    a side of eight makes it two, but lets more far points meet.
     """
 
-    def __init__(self, reach_nm: float):
+    def __init__(self, reach_nm: float, side_in_reaches: int = 4):
         self._reach = reach_nm + _ROUNDING_MARGIN_NM
-        self._side = max(4 * self._reach, _MIN_SIDE_NM)
+        self._side = max(side_in_reaches * self._reach, _MIN_SIDE_NM)
         self._width = 2 * math.ceil(EARTH_RADIUS_NM / self._side) + 3
 
     def home(self, *axes: str) -> Column:

@@ -1,6 +1,6 @@
 """Starting a Spark session, and small conveniences on top of one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
@@ -16,15 +16,23 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-
-def start_session(app_name: str = "wakeline") -> SparkSession:
-    """A session for the jobs. Master, memory and shuffle width are left to `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+# Results are the same without these settings.
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # A whole run has several hundred generated classes; the default keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task may hold this many sketches before it sorts its input instead; the default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Master, memory and shuffle width come from `settings` or `spark-submit`."""
+    builder = SparkSession.builder.appName("wakeline")
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
