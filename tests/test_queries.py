@@ -16,6 +16,7 @@ EXACT = {
     quality.cleaning_reconciliation: quality.CLEANING_RECONCILIATION_SQL,
     quality.duplicate_key_audit: quality.DUPLICATE_KEYS_SQL,
     quality.report_time_audit: quality.REPORT_TIMES_SQL,
+    quality.hourly_file_coverage: quality.HOURLY_COVERAGE_SQL,
     quality.unavailable_values: quality.UNAVAILABLE_VALUES_SQL,
     quality.numeric_summary: quality.NUMERIC_SUMMARY_SQL,
     quality.frequent_values: quality.FREQUENT_VALUES_SQL,
@@ -31,6 +32,7 @@ EXACT = {
     fleet.vessel_activity: fleet.VESSEL_ACTIVITY_SQL,
     fleet.vessel_register: fleet.VESSEL_REGISTER_SQL,
     fleet.fleet_turnover: fleet.FLEET_TURNOVER_SQL,
+    fleet.station_kind_traffic: fleet.STATION_KINDS_SQL,
     dashboards.export_dashboard_csv: dashboards.EXPORT_ACCOUNT_SQL,
     dashboards.publish_sql_tables: dashboards.TOP_VESSEL_SHARES_SQL,
     clusters.standardize_movements: clusters.STANDARDISED_MOVEMENTS_SQL,
@@ -45,6 +47,9 @@ EXACT = {
     tracks.stop_and_trip_segments: tracks.SEGMENTS_SQL,
     tracks.cell_transitions: tracks.CELL_TRANSITIONS_SQL,
     tracks.close_encounters: tracks.CLOSE_ENCOUNTERS_SQL,
+    tracks.traffic_density: tracks.TRAFFIC_DENSITY_SQL,
+    tracks.voyage_flows: tracks.VOYAGE_FLOWS_SQL,
+    tracks.draft_changes: tracks.DRAFT_CHANGES_SQL,
     maintenance.merge_resent_reports: maintenance.MERGED_REPORTS_SQL,
     maintenance.refresh_daily_traffic: maintenance.REFRESHED_DAILY_TRAFFIC_SQL,
     maintenance.retype_archive: maintenance.TYPED_ARCHIVE_SQL,

@@ -14,13 +14,31 @@ from wakeline.plans.publishing import publish_tables
 from wakeline.plans.workflow import STAGES, Layout, Workflow
 from wakeline.queries import clusters, dashboards, files, fleet, maintenance, maps, quality, tracks, traffic
 from wakeline.session import start_session
-from wakeline.sources.deliveries import CompressedInbox, LineLog
-from wakeline.sources.tables import DELIVERY_SCHEMA, LINE_SCHEMA, RESENT_SCHEMA
+from wakeline.sources.deliveries import CompressedInbox, DownloadFolder, LineLog
+from wakeline.sources.raw_files import stream_raw_reports
+from wakeline.sources.tables import DELIVERY_SCHEMA, LINE_SCHEMA, RESENT_SCHEMA, stream_reports
 from wakeline.storage.catalog import quote_name
 from wakeline.storage.tables import read_parquet
+from wakeline.streaming.cleaning import LiveCleanedTable
+from wakeline.streaming.ingest import RawIngest
+from wakeline.streaming.positions import LivePositions
+from wakeline.streaming.scoring import LiveClusterLabels
+from wakeline.streaming.sessions import LiveSessions
+from wakeline.streaming.traffic_map import LiveTrafficMap
+from wakeline.streaming.windows import LiveTrafficWindows
 
 QUERY_MODULES = (files, quality, traffic, maps, fleet, dashboards, clusters, tracks, maintenance)
 
+STREAM_JOBS = {
+    "raw": RawIngest,
+    "cleaned": LiveCleanedTable,
+    "windows": LiveTrafficWindows,
+    "map": LiveTrafficMap,
+    "positions": LivePositions,
+    "sessions": LiveSessions,
+    "clusters": LiveClusterLabels,
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. What it returns is printed, or stored as Parquet with `--output`."""
@@ -56,6 +74,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         source = CompressedInbox(spark, options.inbox)
     elif options.lines:
         source = LineLog(read_parquet(spark, options.lines, LINE_SCHEMA))
+    elif options.downloads:
+        source = DownloadFolder(spark, options.downloads)
+        deliveries = source.deliveries()
     workflow = Workflow(spark, options.root, deliveries, source, exact_vessel_counts=options.exact)
     workflow.run(options.stages)
 
@@ -86,6 +107,14 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
     return spark.sql(options.sql)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a result current from the files that appear in a folder."""
+    read = stream_reports if options.parquet else stream_raw_reports
+    job = STREAM_JOBS[options.job](spark, options.folder)
+    job.start(read(spark, options.source), options.every).awaitTermination()
+    return job.result()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return named_queries()[options.name](spark, options.data_dir)
@@ -109,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--exact", action="store_true", help="count vessels instead of estimating")
     run.add_argument("--deliveries", help="Parquet listing of the file transfers")
     content = run.add_mutually_exclusive_group()
-    content.add_argument("--inbox", help="folder with the delivered, compressed files")
+    content.add_argument("--downloads", help="folder of .csv.zst, .csv.gz or .csv.bz2 files")
+    content.add_argument("--inbox", help="folder with a subfolder delivery_id=<id> per transfer")
     content.add_argument("--lines", help="Parquet table with the delivered lines")
 
     add(_inspect)
@@ -120,6 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--database", default="wakeline")
     publish.add_argument("--sql", help="a statement to run on the published tables")
 
+    stream = add(_stream, on_root=False)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("source", help="the folder to watch for daily CSV files")
+    stream.add_argument("folder", help="where the job keeps its tables and its checkpoint")
+    stream.add_argument("--parquet", action="store_true", help="watch for typed reports in Parquet instead")
+    stream.add_argument("--every", help='keep running at this interval, such as "10 minutes"')
+
     query = add(_query, on_root=False)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder of input tables")

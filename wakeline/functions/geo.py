@@ -31,6 +31,11 @@ def degree_cell() -> list[Column]:
     return [grid_index(axis, 0).alias(f"{axis}_zone") for axis in ("latitude", "longitude")]
 
 
+def wrapped_longitude(degrees: str) -> Column:
+    """A longitude, or a difference of two, brought back to within 180 degrees of zero."""
+    return F.expr(f"IF(abs({degrees}) > 180, ({degrees}) - 360 * sign({degrees}), {degrees})")
+
+
 def great_circle_nm(start: str = "from_", end: str = "to_") -> Column:
     """Haversine distance between the positions whose column names have these prefixes."""
     haversine = (

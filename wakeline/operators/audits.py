@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import computed_once
@@ -139,6 +139,25 @@ def time_forms(reports: DataFrame) -> DataFrame:
     )
 
 
+def hourly_coverage(reports: DataFrame, thin_share: float = 0.25) -> DataFrame:
+    """Per daily file and hour of its own date: its reports, beside the median of all files.
+
+    An hour `is_thin` below `thin_share` of that median, as after a receiver outage or in a file that
+    was cut short. The median is over one row per file.
+    """
+    heard = with_event_time(reports).groupBy("source_file", "event_date", F.hour("event_ts").alias("hour"))
+    dated = heard.count().withColumn("file_date", first_date_in("source_file"))
+    counts = (f"sum(IF(event_date = file_date AND hour = {hour}, count, 0))" for hour in range(24))
+    return (
+        dated.where("file_date IS NOT NULL")
+        .groupBy("source_file")
+        .agg(F.expr(f"array({', '.join(counts)}) AS counts"))
+        .selectExpr("source_file", "posexplode(counts) AS (hour, report_count)")
+        .withColumn("usual_count", F.median("report_count").over(Window.partitionBy("hour")))
+        .withColumn("is_thin", F.col("report_count") < thin_share * F.col("usual_count"))
+    )
+
+
 def unavailable_values(reports: DataFrame) -> DataFrame:
     """Per file, transceiver class and navigation field: missing, not available, usable or wrong."""
     per_field = (

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import mean_longitude
-from wakeline.functions.measures import POSITION_PLACES, SPEED_PLACES, mean_speed
+from wakeline.functions.measures import (
+    POSITION_PLACES,
+    SPEED_PLACES,
+    mean_of_speed_totals,
+    mean_speed,
+    speed_totals,
+)
 from wakeline.functions.numbers import exact_mean
 from wakeline.functions.rules import has_realistic_speed, is_moving
 
@@ -18,6 +24,18 @@ KNOWN_PARTICULARS = {
     "width": "width IS NOT NULL AND NOT isnan(width)",
 }
 
+# How the id of each kind of station begins, after Recommendation ITU-R M.585.
+STATION_PREFIXES = {
+    "ship": "[2-7]",
+    "group of ships": "0[2-7]",
+    "coast station": "00[2-7]",
+    "rescue aircraft": "111[2-7]",
+    "handheld radio": "8[2-7]",
+    "distress beacon": "97[024]",
+    "craft of a parent ship": "98[2-7]",
+    "aid to navigation": "99[2-7]",
+}
+
 
 def most_active_vessels(cleaned: DataFrame, top: int = 20) -> DataFrame:
     """The `top` vessels by number of reports, with their speeds and plain mean position."""
@@ -68,6 +86,16 @@ def vessel_register(fixes: DataFrame) -> DataFrame:
     )
 
 
+def traffic_by_station_kind(cleaned: DataFrame) -> DataFrame:
+    """Traffic by what the station id stands for. Cleaning checks only its length."""
+    kinds = (F.when(F.col("mmsi").rlike(f"^{prefix}"), kind) for kind, prefix in STATION_PREFIXES.items())
+    kind = F.coalesce(F.when(F.col("mmsi").rlike(r"\D"), "not a number"), *kinds, F.lit("unassigned"))
+    stations = cleaned.groupBy("mmsi").agg(F.expr("count(*) AS reports"), *speed_totals())
+    return stations.groupBy(kind.alias("station_kind")).agg(
+        F.expr("sum(reports) AS total_records"), F.expr("count(*) AS unique_vessels"), mean_of_speed_totals()
+    )
+
+
 def speed_behaviour(cleaned: DataFrame, min_reports: int = 10) -> DataFrame:
     """How each vessel with enough realistic reports moves: mean, top, spread and share at rest."""
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators import fleet
 from wakeline.operators.cleaning import timed_reports
 from wakeline.queries.inputs import cleaned_reports, track_fixes
-from wakeline.queries.sql_parts import CLEANED, FIXES, as_written, mean
+from wakeline.queries.sql_parts import CLEANED, FIXES, TRAFFIC, as_written, mean
 from wakeline.sources.tables import position_reports
 
 
@@ -74,3 +74,23 @@ days AS (
 SELECT today.*, today.active_vessels - today.new_vessels - today.staying_vessels AS returning_vessels,
        coalesce(yesterday.active_vessels, 0) - today.staying_vessels AS gone_vessels
 FROM days today LEFT JOIN days yesterday ON yesterday.event_date = today.event_date - 1"""
+
+
+def station_kind_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the cleaned traffic comes from ships, and how much from buoys, shore or bad ids."""
+    return fleet.traffic_by_station_kind(cleaned_reports(spark, data_dir))
+
+
+STATION_KINDS_SQL = f"""
+SELECT CASE WHEN id IS NULL THEN 'not a number'
+            WHEN id // 1000000 BETWEEN 200 AND 799 THEN 'ship'
+            WHEN id // 100000 BETWEEN 200 AND 799 THEN 'group of ships'
+            WHEN id // 10000 BETWEEN 200 AND 799 THEN 'coast station'
+            WHEN id // 1000 BETWEEN 111200 AND 111799 THEN 'rescue aircraft'
+            WHEN id // 100000 BETWEEN 8200 AND 8799 THEN 'handheld radio'
+            WHEN id // 1000000 IN (970, 972, 974) THEN 'distress beacon'
+            WHEN id // 10000 BETWEEN 98200 AND 98799 THEN 'craft of a parent ship'
+            WHEN id // 10000 BETWEEN 99200 AND 99799 THEN 'aid to navigation'
+            ELSE 'unassigned' END AS station_kind, {TRAFFIC}
+FROM (SELECT *, IF(regexp_full_match(mmsi, '[0-9]+'), try_cast(mmsi AS INT), NULL) AS id FROM {CLEANED})
+GROUP BY 1"""

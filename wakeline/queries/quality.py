@@ -91,6 +91,25 @@ SELECT source_file,
 FROM (SELECT *, {EVENT_TS} AS event_ts FROM position_reports) GROUP BY 1, 2, 3"""
 
 
+def hourly_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily file's reports per hour against the usual number, to find outages and short files."""
+    return audits.hourly_coverage(position_reports(spark, data_dir))
+
+
+HOURLY_COVERAGE_SQL = rf"""
+WITH dated AS (
+    SELECT source_file, {EVENT_TS} AS event_ts,
+           try_cast(regexp_extract(source_file, '\d{{4}}-\d\d-\d\d') AS DATE) AS file_date
+    FROM position_reports WHERE file_date IS NOT NULL),
+hours AS (SELECT source_file, unnest(range(24))::INT AS hour FROM (SELECT DISTINCT source_file FROM dated))
+SELECT source_file, hour, count(event_ts) AS report_count,
+       median(count(event_ts)) OVER (PARTITION BY hour) AS usual_count,
+       4 * report_count < usual_count AS is_thin
+FROM hours LEFT JOIN (SELECT *, hour(event_ts) AS hour FROM dated WHERE event_ts::DATE = file_date)
+     USING (source_file, hour)
+GROUP BY 1, 2"""
+
+
 def unavailable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, not-available and out-of-range navigation values per file and transceiver class."""
     return audits.unavailable_values(position_reports(spark, data_dir))

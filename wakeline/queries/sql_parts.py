@@ -75,6 +75,20 @@ def cleaned(reports: str, last_tie_break: str = "source_file") -> str:
                                          ORDER BY {IN_COLUMN_ORDER}, {last_tie_break}) = 1))"""
 
 
+def legs(fixes: str) -> str:
+    """Every two consecutive fixes of a vessel, with their distance and speed."""
+    ends = ", ".join(
+        f"lag({name}) OVER track AS from_{name}, {name} AS to_{name}"
+        for name in ("latitude", "longitude", "sog", "draft")
+    )
+    return f"""(
+        SELECT *, date_diff('second', from_ts, to_ts) AS seconds,
+               {distance_nm("from_", "to_")} AS distance_nm, distance_nm / (seconds / 3600) AS knots
+        FROM (SELECT mmsi, event_date, lag(event_ts) OVER track AS from_ts, event_ts AS to_ts, {ends}
+              FROM {fixes} WINDOW track AS (PARTITION BY mmsi ORDER BY event_ts))
+        WHERE from_ts IS NOT NULL)"""
+
+
 def delivered_records(pick: str = "min") -> str:
     """The typed records of each daily file's first ("min") or last ("max") complete delivery."""
     typed = ", ".join(
@@ -108,12 +122,4 @@ FIXES = f"""(
           WHERE {VALID} AND event_ts IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY mmsi, event_ts ORDER BY {IN_COLUMN_ORDER}) = 1))"""
 
-LEGS = f"""(
-    SELECT *, date_diff('second', from_ts, to_ts) AS seconds,
-           {distance_nm("from_", "to_")} AS distance_nm, distance_nm / (seconds / 3600) AS knots
-    FROM (SELECT mmsi, event_date, lag(event_ts) OVER track AS from_ts, event_ts AS to_ts,
-                 lag(latitude) OVER track AS from_latitude, latitude AS to_latitude,
-                 lag(longitude) OVER track AS from_longitude, longitude AS to_longitude,
-                 lag(sog) OVER track AS from_sog
-          FROM {FIXES} WINDOW track AS (PARTITION BY mmsi ORDER BY event_ts))
-    WHERE from_ts IS NOT NULL)"""
+LEGS = legs(FIXES)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import encounters, lanes, segments, tracks
+from wakeline.operators import encounters, lanes, segments, tracks, voyages
 from wakeline.queries.inputs import track_fixes
-from wakeline.queries.sql_parts import FIXES, LEGS, cell, distance_nm
+from wakeline.queries.sql_parts import FIXES, LEGS, cell, distance_nm, legs
 
 
 def vessel_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,55 @@ WHERE IF(a.mmsi < b.mmsi, {distance_nm("a.", "b.")} <= 0.1, false) GROUP BY 1, 2
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lanes found by clustering whole trips of similar shape, with centre line and traffic."""
     return lanes.shipping_lanes(track_fixes(spark, data_dir))
+
+
+def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that vessels spent in each cell, whether they report every minute or every ten."""
+    return voyages.traffic_density(track_fixes(spark, data_dir, through="latitude"))
+
+
+TRAFFIC_DENSITY_SQL = f"""
+WITH minutes AS (
+    SELECT *, unnest(range(date_trunc('minute', from_ts), to_ts, INTERVAL 1 MINUTE)) AS minute,
+           to_longitude - from_longitude AS east
+    FROM {LEGS} WHERE seconds < 1800 AND knots <= 50),
+placed AS (
+    SELECT mmsi, knots, date_diff('second', from_ts, minute) / seconds AS part,
+           from_latitude + (to_latitude - from_latitude) * part AS latitude,
+           from_longitude + IF(abs(east) > 180, east - 360 * sign(east), east) * part AS unwrapped,
+           IF(abs(unwrapped) > 180, unwrapped - 360 * sign(unwrapped), unwrapped) AS longitude
+    FROM minutes WHERE minute >= from_ts)
+SELECT {cell()}, count(*) / 60 AS vessel_hours, count(*) FILTER (knots >= 0.5) / 60 AS moving_hours,
+       count(DISTINCT mmsi) AS unique_vessels
+FROM placed GROUP BY 1, 2"""
+
+
+def voyage_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins and destinations: how many voyages link the cells of two calls, and how long they take."""
+    return voyages.voyage_flows(stop_and_trip_segments(spark, data_dir))
+
+
+VOYAGE_FLOWS_SQL = f"""
+WITH calls AS (FROM ({SEGMENTS_SQL}) WHERE kind = 'stop' AND end_ts >= start_ts + INTERVAL 15 MINUTE),
+voyages AS (
+    SELECT mmsi, end_latitude AS from_latitude, end_longitude AS from_longitude,
+           lead(start_latitude) OVER vessel AS to_latitude,
+           lead(start_longitude) OVER vessel AS to_longitude,
+           date_diff('second', end_ts, lead(start_ts) OVER vessel) / 3600 AS hours
+    FROM calls WINDOW vessel AS (PARTITION BY mmsi ORDER BY start_ts))
+FROM (SELECT {cell(prefix="from_")}, {cell(prefix="to_")}, count(*) AS voyage_count,
+             count(DISTINCT mmsi) AS unique_vessels, min(hours) AS min_hours, avg(hours) AS avg_hours
+      FROM voyages WHERE {distance_nm("from_", "to_")} <= 50 * hours GROUP BY 1, 2, 3, 4)
+WHERE from_latitude_zone <> to_latitude_zone OR from_longitude_zone <> to_longitude_zone"""
+
+
+def draft_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where vessels were loaded or unloaded, as their reported draft shows."""
+    return voyages.draft_changes(track_fixes(spark, data_dir, through="draft"))
+
+
+DRAFT_CHANGES_SQL = f"""
+SELECT mmsi, from_ts, to_ts, to_latitude AS latitude, to_longitude AS longitude, from_draft, to_draft,
+       IF(to_draft > from_draft, 'loaded', 'unloaded') AS change
+FROM {legs(f"(FROM {FIXES} WHERE draft > 0 AND isfinite(draft))")}
+WHERE abs(to_draft - from_draft) >= 0.4995 AND knots <= 50"""

@@ -8,9 +8,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.session import local_frame
 from wakeline.sources.raw_files import PIECE_PREFIX
+from wakeline.sources.tables import DELIVERY_SCHEMA
 from wakeline.storage.folders import Folder, literal_path
 
+COMPRESSED_SUFFIXES = (".zst", ".gz", ".bz2")
+
+_BLOCKS = "blocks"
+
 
 def delivery_folder(delivery_id: int) -> str:
     """The name of the folder that holds the pieces of one delivery."""
@@ -58,36 +64,85 @@ class CompressedInbox:
     path: str
 
     def unpack(self, delivery_ids: Sequence[int], target: str) -> None:
-        """The task that reads a piece also writes its text, so nothing is shuffled."""
+        """Decompress the pieces of all these deliveries in one job."""
         wanted = set(map(delivery_folder, delivery_ids))
         if missing := wanted - set(Folder(self.spark, self.path).names()):
             raise FileNotFoundError(f"{self.path} lacks {', '.join(sorted(missing))}")
-        (
+        text = (
             self.spark.read.schema("value string, delivery_id bigint")
             .option("basePath", self.path)
             .text([literal_path(f"{self.path}/{name}") for name in sorted(wanted)])
-            .selectExpr(
-                "delivery_id",
-                "_metadata.file_name AS piece",
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS position",
-                "value",
-            )
-            .sortWithinPartitions("delivery_id", "piece", "block", "position")
-            .drop("position")
-            .write.partitionBy("delivery_id", "piece", "block")
-            .text(f"{target}/blocks")
         )
-        unpacked = Folder(self.spark, target)
+        unpacked = _write_blocks(text, target, "delivery_id")
         for delivery in wanted:
-            for number, file in enumerate(_files_in_order(unpacked, f"blocks/{delivery}")):
-                unpacked.move(file, unpacked, f"{delivery}/{piece_name(number)}")
+            pieces = sorted(unpacked.names(f"{_BLOCKS}/{delivery}"), key=_name_of_piece)
+            _line_up(unpacked, [f"{_BLOCKS}/{delivery}/{piece}" for piece in pieces], delivery)
+
+
+class DownloadFolder:
+    """Daily files as they are published: `<file name>.zst`, `.gz` or `.bz2`, side by side.
+
+    A download that broke off cannot be decompressed, so it fails the landing instead of passing for
+    a short day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        if not self._folder.exists():
+            raise FileNotFoundError(path)
+        names = (name for name in self._folder.names() if not name.startswith((".", "_")))
+        self._names = [name for name in names if name.endswith(COMPRESSED_SUFFIXES)]
+
+    def deliveries(self) -> DataFrame:
+        """The listing of the files, each as one complete delivery."""
+        rows = [
+            (number, name.rpartition(".")[0], self._folder.modified_at(name), True)
+            for number, name in enumerate(self._names)
+        ]
+        return local_frame(self.spark, rows, DELIVERY_SCHEMA)
+
+    def unpack(self, delivery_ids: Sequence[int], target: str) -> None:
+        """Decompress all these files in one job."""
+        wanted = {self._names[number]: number for number in delivery_ids}
+        text = self.spark.read.text([literal_path(f"{self._folder.path}/{name}") for name in wanted])
+        unpacked = _write_blocks(text, target)
+        for piece in unpacked.names(_BLOCKS):
+            if piece.startswith("piece="):
+                _line_up(unpacked, [f"{_BLOCKS}/{piece}"], delivery_folder(wanted[_name_of_piece(piece)]))
+
+
+def _write_blocks(text: DataFrame, target: str, *folders: str) -> Folder:
+    """Write each block of each file read as plain text, in the task that read it: no shuffle."""
+    place = (*folders, "piece", "block")
+    (
+        text.selectExpr(
+            *folders,
+            "_metadata.file_name AS piece",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS position",
+            "value",
+        )
+        .sortWithinPartitions(*place, "position")
+        .drop("position")
+        .write.partitionBy(*place)
+        .text(f"{target}/{_BLOCKS}")
+    )
+    return Folder(text.sparkSession, target)
+
+
+def _name_of_piece(folder: str) -> str:
+    # The name was escaped twice: for a URL, and for a partition folder.
+    return unquote(unquote(folder.partition("=")[2]))
 
 
-def _files_in_order(folder: Folder, delivery: str) -> list[str]:
+def _line_up(unpacked: Folder, pieces: Sequence[str], delivery: str) -> None:
+    """Move the blocks of these pieces into the delivery's folder, numbered in their order."""
     blocks = [
-        f"{delivery}/{piece}/{block}"
-        for piece in sorted(folder.names(delivery), key=unquote)
-        for block in sorted(folder.names(f"{delivery}/{piece}"), key=lambda name: (len(name), name))
+        f"{piece}/{block}"
+        for piece in pieces
+        for block in sorted(unpacked.names(piece), key=lambda name: int(name.partition("=")[2]))
     ]
-    return [f"{block}/{file}" for block in blocks for file in folder.names(block)]
+    files = [f"{block}/{file}" for block in blocks for file in unpacked.names(block)]
+    for number, file in enumerate(files):
+        unpacked.move(file, unpacked, f"{delivery}/{piece_name(number)}")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +40,10 @@ class Folder:
         summary = self._fs.getContentSummary(self._entry(name))
         return summary.getFileCount(), summary.getLength()
 
-    def modified_at(self, name: str) -> int:
-        """When a file last changed, in milliseconds since 1970."""
-        return self._fs.getFileStatus(self._entry(name)).getModificationTime()
+    def modified_at(self, name: str) -> datetime:
+        """When a file last changed, in UTC."""
+        milliseconds = self._fs.getFileStatus(self._entry(name)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC).replace(tzinfo=None)
 
     def encoded_path(self, name: str = "") -> str:
         """The absolute path of the entry as it stands in a URL."""
