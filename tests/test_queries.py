@@ -4,7 +4,7 @@ import bisect
 
 import pytest
 
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, sample_tables
 from wakeline.queries import clusters, dashboards, files, fleet, maintenance, maps, quality, tracks, traffic
 
 EXACT = {
@@ -130,3 +130,17 @@ def test_results_hold_without_ansi_mode_and_adaptive_execution(spark, settings,
     settings("spark.sql.adaptive.enabled", "false")
     settings("spark.sql.session.timeZone", "Pacific/Chatham")
     assert_matches_sql(query(spark, awkward_dir), EXACT[query], awkward_dir)
+
+
+def test_sampled_summary_is_repeatable_and_close_to_the_whole(spark):
+    data_dir = sample_tables("sf0.1")
+    sampled = quality.numeric_summary_sampled(spark, data_dir).collect()
+    assert_same_rows(quality.numeric_summary_sampled(spark, data_dir).collect(), sampled)
+    whole = {name: rest for name, *rest in run_sql(quality.NUMERIC_SUMMARY_SQL, data_dir)[1]}
+    assert sorted(row.column_name for row in sampled) == sorted(whole)
+    for row in sampled:
+        count, mean, deviation, low, high = whole[row.column_name]
+        assert row.value_count == pytest.approx(count / 100, abs=6 * (count / 100) ** 0.5)
+        assert row.mean_value == pytest.approx(mean, abs=6 * deviation / row.value_count**0.5)
+        assert row.stddev_value == pytest.approx(deviation, rel=0.35)
+        assert low <= row.min_value <= row.mean_value <= row.max_value <= high

@@ -40,16 +40,18 @@ def train_each(
     values first, which makes the model the same for any order and partitioning of the input. With
     fewer distinct points than clusters, the spare centres repeat the last one and stay empty.
     """
-    size = rows.count()
-    if size == 0:
-        origin = (0.0,) * len(scaling.features)
-        return [ClusterModel(scaling, (origin,) * k) for k in cluster_counts]
+    point = F.array(*scaling.columns)
+    size, least, greatest = scaling.apply(rows).agg(F.count("*"), F.min(point), F.max(point)).first()
+    # MLlib fails unless there are at least two different points.
+    if least == greatest:
+        only = tuple(least or [0.0] * len(scaling.features))
+        return [ClusterModel(scaling, (only,) * k) for k in cluster_counts]
     points = (
         scaling.apply(rows)
         .select(F.xxhash64(*rows.columns).alias("place"), *scaling.columns)
         .repartition(math.ceil(size / _POINTS_PER_TASK), "place")
         .sortWithinPartitions("place")
-        .select(array_to_vector(F.array(*scaling.columns)).alias("features"))
+        .select(array_to_vector(point).alias("features"))
         .persist()
     )
 
