@@ -1,5 +1,8 @@
 """The command line, from downloaded files to SQL."""
 
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 import zstandard
@@ -17,7 +20,7 @@ def test_downloads_become_exports_and_tables_that_take_corrections(spark, tmp_pa
         main([str(argument) for argument in arguments], spark)
         return "".join(capsys.readouterr())
 
-    root = tmp_path / "root"
+    root = Path(os.path.relpath(tmp_path / "a ship's root"))
     for day in (1, 2):
         lines = [csv_line(report(base_date_time=at(days=day, minutes=n), sog=float(n))) for n in range(20)]
         text = "\n".join([CSV_HEADER, *lines])

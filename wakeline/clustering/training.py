@@ -12,6 +12,7 @@ from wakeline.clustering.model import ClusterModel, Point, Scaling
 from wakeline.functions.sampling import SEED, is_drawn
 from wakeline.schema import REPORT_KEY
 from wakeline.session import map_concurrently
+from wakeline.storage.scratch import materialize
 
 CLUSTER_COUNT = 4
 MIN_ROWS_TO_SAMPLE = 10_000
@@ -22,8 +23,12 @@ _POINTS_PER_TASK = 100_000
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
-    """A repeatable 1% sample of the reports, or all of them if they are too few to sample."""
-    return rows if rows.count() < MIN_ROWS_TO_SAMPLE else rows.where(is_drawn(REPORT_KEY))
+    """A repeatable 1% sample of the reports, or all of them if they are too few to sample.
+
+    It is stored, so that scaling, training and judging the model do not read the other 99% again.
+    """
+    sample = rows if rows.count() < MIN_ROWS_TO_SAMPLE else rows.where(is_drawn(REPORT_KEY))
+    return materialize(sample, "training-sample")
 
 
 def train(rows: DataFrame, scaling: Scaling, k: int = CLUSTER_COUNT, seed: int = SEED) -> ClusterModel:

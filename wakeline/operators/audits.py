@@ -104,15 +104,18 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def repeated_keys(reports: DataFrame) -> DataFrame:
     """The keys of more than one valid report, with their versions and the files they span.
 
-    Spark shuffles a distinct count by the thing counted, which spreads a hot key over many tasks.
+    A key's rows are first counted by version and by file, which spreads a hot key over many tasks.
     """
+    repeats = without_lone_keys(reports.where(is_valid()), REPORT_KEY)
+    by_version, by_file = [*REPORT_KEY, *VALUE_COLUMNS], [*REPORT_KEY, "source_file"]
     return (
-        without_lone_keys(reports.where(is_valid()), REPORT_KEY)
+        repeats.groupingSets([by_version, by_file], *by_version, "source_file")
+        .agg(F.expr("count(*) AS n"), F.expr("grouping(source_file) = 1 AS is_version"))
         .groupBy(*REPORT_KEY)
         .agg(
-            F.expr("count(*) AS copies"),
-            F.expr(f"count(DISTINCT struct({', '.join(VALUE_COLUMNS)})) AS versions"),
-            F.expr("count(DISTINCT source_file) AS file_count"),
+            F.expr("sum(n) FILTER (WHERE is_version) AS copies"),
+            F.expr("count_if(is_version) AS versions"),
+            F.expr("count(source_file) AS file_count"),
             F.expr("min(source_file) AS first_file"),
             F.expr("max(source_file) AS last_file"),
         )

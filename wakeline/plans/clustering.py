@@ -10,7 +10,6 @@ from wakeline.console import show
 from wakeline.functions.times import parse_time
 from wakeline.schema import REPORT_KEY
 from wakeline.storage.csv_export import read_csv, write_csv
-from wakeline.storage.scratch import materialize
 from wakeline.storage.tables import read_parquet
 
 RESULTS = "kmeans_results"
@@ -27,7 +26,7 @@ SUMMARY_SCHEMA = "vessel_cluster int, observation_count bigint"
 def cluster_and_store(movements: DataFrame, ml_dir: str, k: int = CLUSTER_COUNT) -> ClusterModel:
     """Train on a sample, label every movement, and replace the labels, sizes and model stored."""
     spark = movements.sparkSession
-    sample = materialize(training_rows(movements), "training-sample")
+    sample = training_rows(movements)
     model = train(sample, Scaling.fit(sample), k)
     clusters = describe_clusters(sample, model).orderBy("vessel_cluster")
     show("Clusters in the training sample; -1 is the whole sample", clusters, k + 1)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.sampling import SAMPLE_FRACTION, SEED
+from wakeline.functions.sampling import is_drawn
 from wakeline.operators import audits, profiling
 from wakeline.operators.cleaning import clean
 from wakeline.plans.cleaning import quarantine_rejected, store_cleaned
@@ -149,8 +149,13 @@ NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
 
 
 def numeric_summary_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same summary from a 1% sample, drawn row by row so that copies are drawn separately."""
-    return profiling.numeric_summary(position_reports(spark, data_dir).sample(SAMPLE_FRACTION, SEED))
+    """The same summary from a 1% sample.
+
+    A row is drawn by its place in its file. So copies are drawn separately, and a rerun draws the
+    same rows on a cluster of any size.
+    """
+    is_sampled = is_drawn(("_metadata.file_name", "_metadata.row_index"))
+    return profiling.numeric_summary(position_reports(spark, data_dir).where(is_sampled))
 
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

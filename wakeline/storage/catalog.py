@@ -3,10 +3,12 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from wakeline.storage.folders import Folder
+
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Make the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} {_location(spark, location)}")
 
 
 def register_table(
@@ -25,7 +27,7 @@ def register_table(
         spark.sql(f"DROP TABLE {table}")
     columns = schema if isinstance(schema, str) else schema.toDDL()
     layout = f"PARTITIONED BY ({quote_name(partition_column)})" if partition_column else ""
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {_text(path)}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} {_location(spark, path)}")
     if partition_column:
         spark.catalog.recoverPartitions(table)
 
@@ -35,5 +37,7 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    # The catalog would take a relative path to lie within the warehouse folder.
+    escaped = Folder(spark, path).absolute_path().replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -45,6 +45,10 @@ class Folder:
         milliseconds = self._fs.getFileStatus(self._entry(name)).getModificationTime()
         return datetime.fromtimestamp(milliseconds / 1000, UTC).replace(tzinfo=None)
 
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system, with the scheme."""
+        return self._fs.makeQualified(self._entry()).toString()
+
     def encoded_path(self, name: str = "") -> str:
         """The absolute path of the entry as it stands in a URL."""
         return self._fs.makeQualified(self._entry(name)).toUri().getRawPath()

@@ -55,7 +55,7 @@ class MergingJob(StreamJob):
     """Merges each batch into stored tables.
 
     What must be remembered of every report lies in tables divided by date, not in Spark's state
-    store. So a batch costs the dates that it touches, however long the history grows.
+    store. So a batch reads only the reports of the dates it touches, however long the history grows.
     """
 
     output_mode = "append"
