@@ -13,7 +13,8 @@ from wakeline.schema import CSV_HEADER, NUMBER_COLUMNS, REPORT_COLUMNS
 INF = float("inf")
 
 VESSELS = ["111111111"] * 12 + [f"2000000{n:02d}" for n in range(22)]
-ODD_VESSELS = ["012345678", " 1234567 ", 'a,"b"\\cde', "ｚ12345678", "𝟗12345678", "12345678", "1234567890", "", None]
+ODD_VESSELS = ["012345678", " 1234567 ", 'a,"b"\\cde', "ｚ12345678", "𝟗12345678"]
+INVALID_VESSELS = ["12345678", "1234567890", "", None]
 
 # Around midnights, both changes of daylight saving in New York, and the start of 1970.
 BURSTS = [
@@ -58,11 +59,13 @@ PLACES = [
 ]
 ODD_PLACES = [(None, 1.0), (1.0, NAN), (91.0, 181.0), (90.00001, 0.0), (0.0, -180.00001), (INF, 0.0)]
 
+NAMES = ["alba", " Alba ", "ALBA", "", "  ", "\tÉtoile\xa0", 'The "Ж", II', "back\\", "𝒜", "ｚ", None]
+
 POOLS = {
     "sog": [0.0, -0.0, 0.4, 0.5, 1.005, 2.675, 7.3, 12.0, 12.0, 50.0, 50.1, 102.2, 102.3, -0.5, None, NAN],
     "cog": [0.0, 1.0, 90.5, 180.0, 359.9, 360.0, 360.1, -1.0, None, NAN],
     "heading": [0.0, 359.0, 360.0, 511.0, None, NAN, -INF],
-    "vessel_name": ["alba", " Alba ", "ALBA", "", "  ", "\tÉtoile\xa0", 'The "Ж", II', "back\\", "𝒜", "ｚ", None],
+    "vessel_name": NAMES,
     "imo": ["IMO0000000", "IMO1234567", "", None],
     "call_sign": [" wd8", "WD8", "", None],
     "vessel_type": [0, 30, 70, None],
@@ -75,7 +78,8 @@ POOLS = {
     "source_file": ["positions-2025-11-02.csv", "positions-2025-11-09.csv", "x-2025-02-30.csv", "undated"],
 }
 
-ODD_NUMBERS = ["", " ", " 7 ", "+7", "-0", "7.", ".5", "1e1", "5.0", "12,5", "n/a", "1d", "0x1p3", "inf", "nan", "٣", "2147483648"]
+ODD_NUMBERS = ["", " ", " 7 ", "+7", "-0", "7.", ".5", "1e1", "5.0"]
+BAD_NUMBERS = ["12,5", "n/a", "1d", "0x1p3", "inf", "nan", "٣", "2147483648"]
 ODD_LINES = ["", "  ", "\t", CSV_HEADER, CSV_HEADER.upper(), "mast is down", ",", "," * 16, '"",""']
 
 DELIVERIES = [
@@ -133,7 +137,7 @@ def _report(rng: random.Random) -> dict:
     time = rng.choice(BURSTS) + timedelta(seconds=rng.choice(SECONDS))
     latitude, longitude = pick(PLACES, ODD_PLACES)
     return {
-        "mmsi": pick(VESSELS, ODD_VESSELS),
+        "mmsi": pick(VESSELS, ODD_VESSELS + INVALID_VESSELS),
         "base_date_time": pick([time.isoformat(" "), time.isoformat("T")], ODD_TIMES),
         "latitude": latitude,
         "longitude": longitude,
@@ -145,7 +149,9 @@ def _as_text(rng: random.Random, row: dict) -> dict:
     def text(name: str):
         if name not in NUMBER_COLUMNS or row[name] is None:
             return row[name]
-        return rng.choice(ODD_NUMBERS) if rng.random() < 0.08 else str(row[name]).replace("nan", "NaN")
+        if rng.random() < 0.08:
+            return rng.choice(ODD_NUMBERS + BAD_NUMBERS)
+        return str(row[name]).replace("nan", "NaN")
 
     return {name: text(name) for name in REPORT_COLUMNS}
 

@@ -53,7 +53,12 @@ def at(**offset) -> str:
 
 def delivery(delivery_id: int, file_name: str, is_complete: bool = True) -> dict:
     """A row of the delivery listing."""
-    return {"delivery_id": delivery_id, "file_name": file_name, "delivered_at": NOON, "is_complete": is_complete}
+    return {
+        "delivery_id": delivery_id,
+        "file_name": file_name,
+        "delivered_at": NOON,
+        "is_complete": is_complete,
+    }
 
 
 def line_rows(texts: dict[int, list[str]]) -> list[dict]:

@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tests.building import write_tables
 from tests.comparing import sample_tables
-from wakeline.session import start_session
+from wakeline.session import setting, start_session
 
 
 @pytest.fixture(scope="session")
@@ -54,12 +56,5 @@ def data_dir(request):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(setting(spark, name, value))

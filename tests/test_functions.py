@@ -108,7 +108,12 @@ def test_quick_check_passes_plain_lines_and_no_bad_ones(spark):
 
 @pytest.mark.parametrize(
     ("start", "end", "degrees"),
-    [((0, 179.5), (0, -179.5), 1), ((89, 0), (89, 180), 2), ((30, 10), (-30, -170), 180), ((5, 5), (5, 5), 0)],
+    [
+        ((0, 179.5), (0, -179.5), 1),
+        ((89, 0), (89, 180), 2),
+        ((30, 10), (-30, -170), 180),
+        ((5, 5), (5, 5), 0),
+    ],
 )
 def test_distance_takes_the_short_way(spark, start, end, degrees):
     names = ("from_latitude", "from_longitude", "to_latitude", "to_longitude")

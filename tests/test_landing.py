@@ -117,6 +117,6 @@ def test_only_csv_files_directly_in_the_raw_folder_are_read(spark, tmp_path):
 
 
 def test_file_from_windows_is_read_like_any_other(spark, tmp_path):
-    text = f"﻿{CSV_HEADER}\r\n{csv_line(report(mmsi='012345678', transceiver='A'))}\r\n"
+    text = f"\ufeff{CSV_HEADER}\r\n{csv_line(report(mmsi='012345678', transceiver='A'))}\r\n"
     (tmp_path / "a.csv").write_bytes(text.encode())
     assert values(read_raw_reports(spark, str(tmp_path)), "mmsi", "transceiver") == [("012345678", "A")]

@@ -74,7 +74,7 @@ def test_daily_report_reads_five_columns_and_filters_in_the_scan(spark, settings
         (tracks.stop_and_trip_segments, 3),
     ],
 )
-def test_query_scans_once_stays_in_the_jvm_and_shuffles_no_more_than_needed(spark, sample_dir, query, shuffles):
+def test_query_scans_once_stays_in_the_jvm_and_shuffles_little(spark, sample_dir, query, shuffles):
     plan = plan_of(query(spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
     assert not re.search("Python|Pandas|Join", plan)

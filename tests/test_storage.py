@@ -78,7 +78,8 @@ def test_move_never_takes_the_place_of_another_entry(spark, tmp_path):
 @pytest.mark.parametrize("single_file", [True, False])
 def test_csv_reads_back_every_value(spark, tmp_path, single_file):
     texts = [None, "", " ", "007", " 1234567 ", '"', '""', 'a,"b"\\c', "\\", "line\nfeed", "#x", "null", "é𝒜"]
-    rows = frame(spark, [{"text": text, "x": 0.1 * n or None} for n, text in enumerate(texts)], "text string, x double")
+    records = [{"text": text, "x": 0.1 * n or None} for n, text in enumerate(texts)]
+    rows = frame(spark, records, "text string, x double")
     write_csv(rows.repartition(3), str(tmp_path), single_file)
     assert values(read_csv(spark, str(tmp_path), rows.schema), "x", "text") == values(rows, "x", "text")
     assert read_header(spark, str(tmp_path)) == "text,x"

@@ -143,7 +143,8 @@ def test_each_daily_file_is_taken_in_once(spark, tmp_path):
         for name in names:
             write_daily_file(raw / name, [report(), report()])
         job.catch_up(stream_raw_reports(spark, str(raw)))
-    assert values(job.account(), "file_name", "record_count") == [("a.csv", 2), ("b [1].CSV", 2), ("c.csv", 2)]
+    taken = values(job.account(), "file_name", "record_count")
+    assert taken == [("a.csv", 2), ("b [1].CSV", 2), ("c.csv", 2)]
 
     before = data_files(tmp_path / "job" / "table")
     write_daily_file(raw / "a.csv", [report()] * 5)

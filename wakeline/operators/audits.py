@@ -149,7 +149,7 @@ def hourly_coverage(reports: DataFrame, thin_share: float = 0.25) -> DataFrame:
     was cut short. The median is over one row per file.
     """
     heard = with_event_time(reports).groupBy("source_file", "event_date", F.hour("event_ts").alias("hour"))
-    dated = heard.count().withColumn("file_date", first_date_in("source_file"))
+    dated = heard.count().select("*", computed_once(first_date_in("source_file").alias("file_date")))
     counts = (f"sum(IF(event_date = file_date AND hour = {hour}, count, 0))" for hour in range(24))
     return (
         dated.where("file_date IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wakeline.operators.cleaning import clean, retype, with_event_time
+from wakeline.operators.cleaning import clean_reversibly, retype, with_event_time
 from wakeline.plans.cleaning import store_cleaned
 from wakeline.plans.merging import merge_into
 from wakeline.storage.tables import PartitionedTable
@@ -15,7 +15,7 @@ def store_typed_archive(text_reports: DataFrame, path: str) -> PartitionedTable:
 
 def start_history(text_reports: DataFrame, path: str) -> PartitionedTable:
     """Begin a cleaned history with all-text reports."""
-    return store_cleaned(clean(retype(text_reports)), path)
+    return store_cleaned(clean_reversibly(retype(text_reports)), path)
 
 
 def add_period(history: PartitionedTable, reports: DataFrame) -> None:

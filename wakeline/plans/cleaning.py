@@ -50,13 +50,19 @@ def read_cleaned(table: PartitionedTable) -> DataFrame:
 
 
 def store_cleaned(cleaned: DataFrame, path: str) -> PartitionedTable:
-    """Make these cleaned reports the whole table at this path."""
+    """Make these cleaned reports the whole table at this path. Columns they lack read as null."""
     table = cleaned_table(cleaned.sparkSession, path)
     table.overwrite(cleaned)
-    _note_load(table, [])
+    mark_complete(table)
     return table
 
 
+def mark_complete(table: PartitionedTable) -> None:
+    """Let `read_cleaned` accept a table that was not loaded from daily files."""
+    if not table.folder.names(_LOADS):
+        _note_load(table, [])
+
+
 def clean_raw_folder(raw_dir: str, table: PartitionedTable) -> None:
     """Bring the cleaned table in line with the daily files, and show what was removed per file.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.rules import is_valid
 from wakeline.operators.changes import changed_reports
-from wakeline.operators.cleaning import clean, with_event_time
+from wakeline.operators.cleaning import clean_reversibly, with_event_time
 from wakeline.plans.cleaning import store_cleaned
 from wakeline.schema import DATED_SCHEMA
 from wakeline.sources.raw_files import list_daily_files, read_raw_reports
@@ -35,7 +35,7 @@ class RevisableTable:
     def load(self, raw_dir: str) -> None:
         """Build both tables from the daily files of a raw folder."""
         self.records.overwrite(self._valid_records(raw_dir))
-        store_cleaned(clean(self.records.read()), self.cleaned.path)
+        store_cleaned(clean_reversibly(self.records.read()), self.cleaned.path)
 
     def reload(self, revised_dir: str) -> DataFrame:
         """Let the daily files of this folder replace their namesakes; returns the changed reports.
@@ -50,7 +50,7 @@ class RevisableTable:
         def with_revisions(stored: DataFrame) -> DataFrame:
             return stored.where(~is_revised).unionByName(self.records.within(dates, revised))
 
-        fresh = materialize(clean(with_revisions(self.records.read(dates))), "revised-reports")
+        fresh = materialize(clean_reversibly(with_revisions(self.records.read(dates))), "revised-reports")
         changes = materialize(changed_reports(self.cleaned.read(dates), fresh), "changed-reports")
         self.cleaned.replace(dates, fresh)
         self.records.rewrite(dates, with_revisions)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.rules import is_valid
-from wakeline.plans.cleaning import cleaned_table
+from wakeline.plans.cleaning import cleaned_table, mark_complete
 from wakeline.plans.merging import merge_into
 from wakeline.schema import REPORT_COLUMNS
 from wakeline.streaming.job import MergingJob
@@ -25,6 +25,7 @@ class LiveCleanedTable(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         merge_into(self.table, batch)
+        mark_complete(self.table)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*REPORT_COLUMNS, "event_ts")

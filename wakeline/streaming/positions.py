@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.times import epoch_seconds
 from wakeline.operators.changes import upsert
 from wakeline.operators.cleaning import normalise, tie_order, timed_reports
+from wakeline.session import setting
 from wakeline.storage.tables import PartitionedTable
 from wakeline.streaming.job import MergingJob
 
 # The stored table is divided by this number, so it cannot change under an existing one.
 _VESSEL_BUCKETS = 8
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 class LivePositions(MergingJob):
@@ -32,6 +35,12 @@ class LivePositions(MergingJob):
             "vessel_bucket",
         )
 
+    def start(self, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # Adaptive execution cannot merge state partitions, so there should be no more than cores.
+        width = min(int(self.spark.conf.get(_SHUFFLE_WIDTH)), self.spark.sparkContext.defaultParallelism)
+        with setting(self.spark, _SHUFFLE_WIDTH, str(width)):
+            return super().start(reports, interval)
+
     def prepare(self, reports: DataFrame) -> DataFrame:
         latest_first = (-epoch_seconds("event_ts")).alias("age")
         order = (latest_first, "base_date_time", *tie_order(reports, through="status"))

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import timed_reports
 from wakeline.operators.segments import merge_sessions
