@@ -8,9 +8,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from tests.building import at, frame, report, values, write_tables
 from tests.comparing import assert_matches_sql, run_sql
-from wakeline.clustering.model import MOVEMENT_FEATURES, STANDARD_CENTRES, ClusterModel, Scaling
+from wakeline.clustering.model import STANDARD_CENTRES, ClusterModel
 from wakeline.clustering.quality import ALL_CLUSTERS, describe_clusters
-from wakeline.clustering.training import train
+from wakeline.clustering.scaling import MOVEMENT_FEATURES, Scaling, standardise
+from wakeline.clustering.training import MIN_ROWS_TO_SAMPLE, train, training_rows
 from wakeline.operators.cleaning import movements
 from wakeline.plans.clustering import MODEL, cluster_and_store, read_cluster_sizes, read_labels
 from wakeline.queries import clusters
@@ -79,6 +80,14 @@ def test_training_ignores_row_order_and_partitioning(spark, sample_dir):
     assert train(rows.coalesce(1), scaling) == train(rows.repartition(5, "cog"), scaling)
 
 
+def test_rows_are_sampled_only_if_there_are_enough(spark):
+    def training_size(count):
+        return training_rows(spark.range(count).selectExpr("id AS mmsi", "id AS base_date_time")).count()
+
+    assert training_size(MIN_ROWS_TO_SAMPLE - 1) == MIN_ROWS_TO_SAMPLE - 1
+    assert 40 < training_size(MIN_ROWS_TO_SAMPLE) < 160
+
+
 def test_scaling_and_silhouette_equal_mllib(spark):
     rows = blobs(spark, 3, 200)
     model = ClusterModel(Scaling.fit(rows), STANDARD_CENTRES)
@@ -100,7 +109,8 @@ def test_tie_goes_to_the_lowest_cluster(spark):
 
 def test_constant_feature_is_standardised_to_zero(spark):
     rows = frame(spark, [report(latitude=0.1, sog=float(n)) for n in range(7)])
-    assert set(values(Scaling.fit(rows).apply(rows), "z_latitude")) == {0.0}
+    for scaled in (Scaling.fit(rows).apply(rows), standardise(rows)):
+        assert set(values(scaled, "z_latitude")) == {0.0}
 
 
 def test_silhouette_is_zero_for_a_lone_member_and_null_for_a_lone_cluster(spark):

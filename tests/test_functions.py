@@ -5,13 +5,14 @@ import math
 import random
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import product
 
 import pytest
 
 from tests.building import csv_line, frame, report
 from wakeline.functions.csv_fields import is_plainly_well_formed, is_record, split_fields
 from wakeline.functions.geo import great_circle_nm, grid_index, map_cell, mean_longitude
-from wakeline.functions.numbers import exact_mean, parse_number
+from wakeline.functions.numbers import are_plain, exact_mean, parse_number
 from wakeline.functions.sampling import is_drawn
 from wakeline.functions.times import epoch_seconds, from_epoch_seconds, parse_time
 from wakeline.schema import CSV_HEADER
@@ -67,6 +68,15 @@ def test_numbers_are_read_strictly(spark):
     assert math.isnan(*evaluate(spark, parse_number("x", "double"), ["NaN"]))
 
 
+@pytest.mark.parametrize("kind", ["double", "int"])
+def test_plain_texts_are_read_the_same_without_their_pattern(spark, kind):
+    texts = ["".join(signs) for length in range(6) for signs in product("-.07", repeat=length)]
+    assert all(evaluate(spark, are_plain(["x"]), texts))
+    assert not any(evaluate(spark, are_plain(["x"]), ["1d", "1\n", " 1", "1e1", "NaN", "٣"]))
+    strict = evaluate(spark, parse_number("x", kind), texts)
+    assert evaluate(spark, parse_number("x", kind, plain="true"), texts) == strict
+
+
 def test_times_are_read_strictly_and_without_a_zone(spark):
     # The second does not exist in the session's zone, where clocks went forward that night.
     times = {

@@ -86,6 +86,12 @@ def test_rankings_are_cut_to_their_head_before_the_shuffle(spark, sample_dir):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, sample_dir)))
 
 
+def test_standardising_and_labelling_share_one_shuffle(spark, sample_dir):
+    profile = clusters.cluster_profile(spark, sample_dir)
+    profile.collect()
+    assert "ReusedExchange" in plan_of(profile)
+
+
 def test_encounters_are_found_by_an_equi_join(spark, sample_dir):
     assert not re.search("Cartesian|NestedLoop", plan_of(tracks.close_encounters(spark, sample_dir)))
 

@@ -1,85 +1,29 @@
-"""A clustering model: a handful of numbers that label rows through plain SQL arithmetic."""
+"""A clustering model: a scaling and a few centres."""
 
-from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.clustering.labelling import label
+from wakeline.clustering.scaling import MOVEMENT_FEATURES, Point, Scaling
 from wakeline.session import local_frame
 from wakeline.storage.tables import read_parquet
 
-Point = tuple[float, ...]
-
-MOVEMENT_FEATURES = ("longitude", "latitude", "sog", "cog")
-
 _MODEL_SCHEMA = (
-    "features array<string>, means array<double>, deviations array<double>,"
-    " centres array<array<double>>"
+    "features array<string>, means array<double>, deviations array<double>, centres array<array<double>>"
 )
 
 
-@dataclass(frozen=True)
-class Scaling:
-    """Standardises features. One whose deviation is 0 always becomes 0."""
-
-    features: tuple[str, ...]
-    means: Point
-    deviations: Point
-
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = MOVEMENT_FEATURES) -> "Scaling":
-        """The mean and sample standard deviation of each feature, from one pass."""
-        # Rounding can leave a constant column with a tiny deviation, hence the comparison.
-        moments = rows.selectExpr(
-            *(f"coalesce(avg({name}), 0D)" for name in features),
-            *(f"IF(min({name}) < max({name}), stddev_samp({name}), 0D)" for name in features),
-        ).first()
-        return cls(tuple(features), moments[: len(features)], moments[len(features) :])
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the standardised features."""
-        return [f"z_{name}" for name in self.features]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the standardised features."""
-        scores = (
-            f"({name} - {_literal(mean)}) / {_literal(deviation)}" if deviation else "0D"
-            for name, mean, deviation in zip(self.features, self.means, self.deviations)
-        )
-        return rows.selectExpr("*", *(f"{z} AS {name}" for z, name in zip(scores, self.columns)))
-
-    def restore(self, point: Point) -> Point:
-        """A standardised point in the original units."""
-        return tuple(
-            mean + score * deviation
-            for score, mean, deviation in zip(point, self.means, self.deviations)
-        )
-
-    def coordinates(self, name: str, point: Point) -> dict[str, float]:
-        """A standardised point as named constants."""
-        return {f"{name}_{feature}": score for feature, score in zip(self.features, point)}
-
-    def squared_distance(self, name: str) -> str:
-        """SQL for a standardised row's squared distance to the point with these `coordinates`."""
-        gaps = (f"(z_{feature} - {name}_{feature})" for feature in self.features)
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
 @dataclass(frozen=True)
 class ClusterModel:
-    """Cluster centres in standardised units. Works alike on batches and on streams."""
+    """Cluster centres in standardised units. The rows it labels may have no null feature."""
 
     scaling: Scaling
     centres: tuple[Point, ...]
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the standardised features, the nearest `vessel_cluster` and the `distance` to it.
-
-        A tie goes to the lowest cluster. No feature may be null.
-        """
-        return label_under_each(rows, [self]).drop("model")
+        """Add the standardised features, the nearest `vessel_cluster` and the `distance` to it."""
+        return label(self.scaling.apply(rows), self.scaling.features, self.centres)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per `vessel_cluster`, with its centre in original units as `centre_<feature>`."""
@@ -100,50 +44,6 @@ class ClusterModel:
         return cls(scaling, tuple(map(tuple, row.centres)))
 
 
-def label_under_each(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
-    """Label every row once per `model`, numbered from 0. The models must share their scaling."""
-    scaling = models[0].scaling
-    numbers = range(max(len(model.centres) for model in models))
-
-    def centres(model: ClusterModel) -> dict[str, float]:
-        # A model with fewer clusters repeats its last centre, which then loses every tie.
-        values = {}
-        for n, centre in zip_longest(numbers, model.centres, fillvalue=model.centres[-1]):
-            values |= scaling.coordinates(f"centre_{n}", centre)
-        return values
-
-    squares = {f"square_{n}": scaling.squared_distance(f"centre_{n}") for n in numbers}
-    cases = " ".join(f"WHEN square_{n} THEN {n}" for n in numbers)
-    return (
-        scaling.apply(rows)
-        .selectExpr("*", f"posexplode({constant_sets(map(centres, models))}) AS (model, centres)")
-        .selectExpr("*", "inline(array(centres))")
-        .selectExpr("*", *(f"{square} AS {name}" for name, square in squares.items()))
-        .selectExpr("*", f"least({', '.join(squares)}, double('inf')) AS nearest")
-        .selectExpr(
-            *rows.columns,
-            *scaling.columns,
-            "model",
-            f"CASE nearest {cases} ELSE 0 END AS vessel_cluster",
-            "sqrt(nearest) AS distance",
-        )
-    )
-
-
-def constant_sets(sets: Iterable[Mapping[str, float]]) -> str:
-    """SQL for an array with one struct per set of named numbers.
-
-    Unlike plain literals, these are not written into the generated code. So the JVM compiles and
-    optimises that code once, not again for every new set of centres.
-    """
-    structs = (", ".join(f"{_literal(x)} AS {name}" for name, x in each.items()) for each in sets)
-    return f"array({', '.join(f'struct({fields})' for fields in structs)})"
-
-
-def _literal(value: float) -> str:
-    return f"({float(value)!r}D)"
-
-
 # Four standing centres in standardised longitude, latitude, speed and course. Labels made with
 # them need no training and mean the same from run to run.
 STANDARD_CENTRES = ((-1, -1, 0, -1), (1, -1, 0, 1), (-1, 1, 0, 1), (0, 0, 1, 0))

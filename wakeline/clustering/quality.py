@@ -1,4 +1,4 @@
-"""How well clusterings fit. Any number of models is measured in the same two passes over the rows."""
+"""How well clusterings fit. Models that share a scaling are measured in the same two passes."""
 
 import sys
 from collections.abc import Sequence
@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.clustering.model import ClusterModel, Point, constant_sets, label_under_each
+from wakeline.clustering.labelling import constant_sets, coordinates, label_under_each, squared_distance
+from wakeline.clustering.model import ClusterModel
+from wakeline.clustering.scaling import Point, standardised_columns
 from wakeline.session import local_frame
 
 ALL_CLUSTERS = -1
@@ -28,10 +30,10 @@ class ClusterMoments:
 
 def cluster_moments(rows: DataFrame, models: Sequence[ClusterModel]) -> list[list[ClusterMoments]]:
     """For each model, the moments of as many clusters as the largest model has."""
-    columns = models[0].scaling.columns
+    columns = standardised_columns(models[0].scaling.features)
     empty = ClusterMoments(0, (0.0,) * len(columns), _FAR, 0.0)
     moments = [[empty] * max(len(model.centres) for model in models) for _ in models]
-    clusters = label_under_each(rows, models).groupBy("model", "vessel_cluster")
+    clusters = _labelled(rows, models).groupBy("model", "vessel_cluster")
     measured = clusters.agg(
         F.count("*"),
         F.expr(f"array({', '.join(f'avg({column})' for column in columns)})"),
@@ -52,23 +54,23 @@ def with_silhouette(
     mean plus their variance. So the score is exact without comparing any two rows. It is 0 for a
     row that is alone in its cluster, and null where there is no other cluster.
     """
-    scaling = models[0].scaling
+    features = models[0].scaling.features
     numbers = range(len(moments[0]))
 
     def constants(clusters: list[ClusterMoments]) -> dict[str, float]:
         values = {}
         for n, cluster in enumerate(clusters):
-            values |= scaling.coordinates(f"mean_{n}", cluster.mean)
+            values |= coordinates(f"mean_{n}", features, cluster.mean)
             values |= {f"variance_{n}": cluster.variance, f"size_{n}": cluster.size}
         return values
 
     def of_own_cluster(name: str) -> str:
         return f"CASE vessel_cluster {' '.join(f'WHEN {n} THEN {name}_{n}' for n in numbers)} END"
 
-    to_members = (f"{scaling.squared_distance(f'mean_{n}')} + variance_{n} AS to_{n}" for n in numbers)
+    to_members = (f"{squared_distance(f'mean_{n}', features)} + variance_{n} AS to_{n}" for n in numbers)
     to_others = ", ".join(f"IF(vessel_cluster = {n}, NULL, to_{n})" for n in numbers)
     return (
-        label_under_each(rows, models)
+        _labelled(rows, models)
         .selectExpr("*", f"inline(slice({constant_sets(map(constants, moments))}, model + 1, 1))")
         .selectExpr("*", *to_members, f"{of_own_cluster('size')} AS members")
         .selectExpr(
@@ -132,5 +134,10 @@ def compare_models(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame
     )
 
 
+def _labelled(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    scaling = models[0].scaling
+    return label_under_each(scaling.apply(rows), scaling.features, [model.centres for model in models])
+
+
 def _or_worst(silhouette: float | None) -> float:
     return -1.0 if silhouette is None else silhouette

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.clustering.model import MOVEMENT_FEATURES, ClusterModel
+from wakeline.clustering.model import ClusterModel
+from wakeline.clustering.scaling import MOVEMENT_FEATURES
 from wakeline.functions.geo import map_cell
 from wakeline.schema import CELL, REPORT_KEY
 from wakeline.session import union_all

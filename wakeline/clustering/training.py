@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.clustering.model import ClusterModel, Point, Scaling
+from wakeline.clustering.model import ClusterModel
+from wakeline.clustering.scaling import Point, Scaling, standardised_columns
 from wakeline.functions.sampling import SEED, is_drawn
 from wakeline.schema import REPORT_KEY
 from wakeline.session import map_concurrently
@@ -21,14 +22,19 @@ TOLERANCE = 1e-4
 
 _POINTS_PER_TASK = 100_000
 
+# Ten standard deviations above the sample that too few rows would give, so these need no counting.
+_SAMPLE_OF_ENOUGH_ROWS = 200
+
 
 def training_rows(rows: DataFrame) -> DataFrame:
     """A repeatable 1% sample of the reports, or all of them if they are too few to sample.
 
     It is stored, so that scaling, training and judging the model do not read the other 99% again.
     """
-    sample = rows if rows.count() < MIN_ROWS_TO_SAMPLE else rows.where(is_drawn(REPORT_KEY))
-    return materialize(sample, "training-sample")
+    sample = materialize(rows.where(is_drawn(REPORT_KEY)), "training-sample")
+    if sample.count() < _SAMPLE_OF_ENOUGH_ROWS and rows.count() < MIN_ROWS_TO_SAMPLE:
+        return materialize(rows, "training-rows")
+    return sample
 
 
 def train(rows: DataFrame, scaling: Scaling, k: int = CLUSTER_COUNT, seed: int = SEED) -> ClusterModel:
@@ -42,21 +48,22 @@ def train_each(
     """Fit MLlib's k-means once per cluster count, side by side over one cached set of points.
 
     MLlib's seeded start depends on how rows lie in partitions. They are therefore laid out by their
-    values first, which makes the model the same for any order and partitioning of the input. With
+    keys first, which makes the model the same for any order and partitioning of the input. With
     fewer distinct points than clusters, the spare centres repeat the last one and stay empty.
     """
-    point = F.array(*scaling.columns)
+    point = F.array(*standardised_columns(scaling.features))
     size, least, greatest = scaling.apply(rows).agg(F.count("*"), F.min(point), F.max(point)).first()
     # MLlib fails unless there are at least two different points.
     if least == greatest:
         only = tuple(least or [0.0] * len(scaling.features))
         return [ClusterModel(scaling, (only,) * k) for k in cluster_counts]
+    key = [name for name in rows.columns if name not in scaling.features] or rows.columns
     points = (
         scaling.apply(rows)
-        .select(F.xxhash64(*rows.columns).alias("place"), *scaling.columns)
+        .select(F.xxhash64(*key).alias("place"), point.alias("point"))
         .repartition(math.ceil(size / _POINTS_PER_TASK), "place")
         .sortWithinPartitions("place")
-        .select(array_to_vector(point).alias("features"))
+        .select(array_to_vector("point").alias("features"))
         .persist()
     )
 
@@ -95,6 +102,7 @@ def refine(
 
 
 def _member_means(points: DataFrame, model: ClusterModel) -> tuple[Point, ...]:
-    members = model.label(points).groupBy("vessel_cluster").avg(*model.scaling.columns)
+    columns = standardised_columns(model.scaling.features)
+    members = model.label(points).groupBy("vessel_cluster").avg(*columns)
     means = {number: tuple(mean) for number, *mean in members.collect()}
     return tuple(means.get(number, centre) for number, centre in enumerate(model.centres))

@@ -1,5 +1,7 @@
 """Strict reading of numbers from text, and means that do not depend on the order of rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,18 @@ USUAL_PLACES = {"sog": 1, "latitude": 5, "longitude": 5}
 SUM_TYPE = "decimal(34, 18)"
 
 
-def parse_number(text: str, kind: str) -> Column:
-    """The text as a "double" or an "int"; null, never an error, where it is not one."""
-    return F.expr(f"try_cast(IF({text} RLIKE r'{NUMBER_PATTERNS[kind]}', {text}, NULL) AS {kind})")
+def parse_number(text: str, kind: str, plain: str = "false") -> Column:
+    """The text as a "double" or an "int"; null, never an error, where it is not one.
+
+    `plain` may name a column made by `are_plain`, which saves matching each text by itself.
+    """
+    is_number = f"{text} != '' AND ({plain} OR {text} RLIKE r'{NUMBER_PATTERNS[kind]}')"
+    return F.expr(f"try_cast(IF({is_number}, {text}, NULL) AS {kind})")
+
+
+def are_plain(texts: Sequence[str]) -> Column:
+    """True if the texts hold only digits, points and minus signs, where a cast is strict enough."""
+    return F.concat_ws("", *texts).rlike(r"\A[-.0-9]*+\z")
 
 
 def exact_sum(measure: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import computed_once
-from wakeline.functions.numbers import parse_number
+from wakeline.functions.numbers import are_plain, parse_number
 from wakeline.functions.rules import UNKNOWN_STATUS, failed_rule, is_movement, is_valid
 from wakeline.functions.times import is_written_as_time, parse_time
 from wakeline.operators.repeats import least_per_key, surplus_per_key
@@ -64,8 +64,8 @@ def retype(text_reports: DataFrame, through: str | None = None) -> DataFrame:
     """All-text reports in the declared types, with the `unreadable_count` of their numbers."""
     names = (*REPORT_KEY, *tie_order(text_reports, through))
     numbers = [name for name in names if name in NUMBER_COLUMNS]
-    parsed = text_reports.withColumns(
-        {f"parsed_{name}": parse_number(name, REPORT_TYPES[name]) for name in numbers}
+    parsed = text_reports.withColumn("plain", are_plain(numbers)).withColumns(
+        {f"parsed_{name}": parse_number(name, REPORT_TYPES[name], "plain") for name in numbers}
     )
     columns = (f"parsed_{name} AS {name}" if name in numbers else name for name in names)
     unreadable = (f"IF(parsed_{name} IS NULL AND trim({name}) != '', 1, 0)" for name in numbers)

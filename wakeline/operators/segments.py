@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.rules import SILENCE_SECONDS, is_moving
+from wakeline.functions.times import epoch_seconds
 from wakeline.operators.tracks import POSITION, VESSEL_DAY
 
 # Given a window in time order: whether a row continues the run of the row before it.
@@ -74,26 +75,24 @@ def stops_and_trips(fixes: DataFrame) -> DataFrame:
 def merge_sessions(spans: DataFrame) -> DataFrame:
     """Join each vessel's spans wherever they overlap or no silence lies between them.
 
-    Spans have `session_start`, `session_end` and `fix_count`; a single fix is one too. Merging each
-    day by itself first leaves at most 48 a day for the pass over the whole vessel.
+    Spans have `session_start`, `session_end` and `fix_count`; a single fix is one too. Those that
+    begin in the same half hour always belong together. Adding them up first leaves a vessel at most
+    48 rows a day to walk through.
     """
 
-    def merged(rows: DataFrame, *group: str) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy("session_start")
-        reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = (F.col("session_start") - reach).cast("bigint") < SILENCE_SECONDS
-        return (
-            _number(rows, "session", in_order, continues)
-            .groupBy(*group, "session")
-            .agg(
-                F.expr("min(session_start) AS session_start"),
-                F.expr("max(session_end) AS session_end"),
-                F.expr("sum(fix_count) AS fix_count"),
-            )
-            .drop("session")
+    def joined(rows: DataFrame, group: Column) -> DataFrame:
+        totals = rows.groupBy("mmsi", group.alias("group")).agg(
+            F.expr("min(session_start) AS session_start"),
+            F.expr("max(session_end) AS session_end"),
+            F.expr("sum(fix_count) AS fix_count"),
         )
+        return totals.drop("group")
 
-    return merged(merged(spans.withColumn("day", F.to_date("session_start")), "mmsi", "day"), "mmsi")
+    half_hours = joined(spans, F.floor(epoch_seconds("session_start") / SILENCE_SECONDS))
+    vessel = Window.partitionBy("mmsi").orderBy("session_start")
+    reach = F.max(epoch_seconds("session_end")).over(vessel.rowsBetween(Window.unboundedPreceding, -1))
+    continues = epoch_seconds("session_start") - reach < SILENCE_SECONDS
+    return joined(_number(half_hours, "session", vessel, continues), F.col("session"))
 
 
 def _same_kind_without_silence(window: WindowSpec) -> Column:

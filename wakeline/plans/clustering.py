@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.clustering.model import MOVEMENT_FEATURES, ClusterModel, Scaling
+from wakeline.clustering.model import ClusterModel
 from wakeline.clustering.quality import describe_clusters
+from wakeline.clustering.scaling import MOVEMENT_FEATURES, Scaling
 from wakeline.clustering.summaries import cluster_sizes
 from wakeline.clustering.training import CLUSTER_COUNT, train, training_rows
 from wakeline.console import show
 from wakeline.functions.times import parse_time
 from wakeline.schema import REPORT_KEY
+from wakeline.session import run_concurrently
 from wakeline.storage.csv_export import read_csv, write_csv
 from wakeline.storage.tables import read_parquet
 
@@ -28,16 +30,12 @@ def cluster_and_store(movements: DataFrame, ml_dir: str, k: int = CLUSTER_COUNT)
     spark = movements.sparkSession
     sample = training_rows(movements)
     model = train(sample, Scaling.fit(sample), k)
-    clusters = describe_clusters(sample, model).orderBy("vessel_cluster")
-    show("Clusters in the training sample; -1 is the whole sample", clusters, k + 1)
-
-    labelled = model.label(movements).select(
-        *REPORT_KEY, parse_time().alias("timestamp"), *MOVEMENT_FEATURES, "vessel_cluster"
+    run_concurrently(
+        spark,
+        lambda: _store_labels(model.label(movements), ml_dir),
+        lambda: _show_fit(sample, model),
+        lambda: model.save(spark, f"{ml_dir}/{MODEL}"),
     )
-    labelled.write.mode("overwrite").parquet(f"{ml_dir}/{RESULTS}")
-    sizes = cluster_sizes(read_labels(spark, ml_dir)).orderBy("vessel_cluster")
-    write_csv(sizes, f"{ml_dir}/{SUMMARY}", single_file=True)
-    model.save(spark, f"{ml_dir}/{MODEL}")
     return model
 
 
@@ -49,3 +47,15 @@ def read_labels(spark: SparkSession, ml_dir: str) -> DataFrame:
 def read_cluster_sizes(spark: SparkSession, ml_dir: str) -> DataFrame:
     """The number of movements per cluster, as stored."""
     return read_csv(spark, f"{ml_dir}/{SUMMARY}", SUMMARY_SCHEMA)
+
+
+def _show_fit(sample: DataFrame, model: ClusterModel) -> None:
+    clusters = describe_clusters(sample, model).orderBy("vessel_cluster")
+    show("Clusters in the training sample; -1 is the whole sample", clusters, len(model.centres) + 1)
+
+
+def _store_labels(labelled: DataFrame, ml_dir: str) -> None:
+    columns = (*REPORT_KEY, parse_time().alias("timestamp"), *MOVEMENT_FEATURES, "vessel_cluster")
+    labelled.select(*columns).write.mode("overwrite").parquet(f"{ml_dir}/{RESULTS}")
+    sizes = cluster_sizes(read_labels(labelled.sparkSession, ml_dir)).orderBy("vessel_cluster")
+    write_csv(sizes, f"{ml_dir}/{SUMMARY}", single_file=True)

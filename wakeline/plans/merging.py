@@ -1,17 +1,14 @@
 """Merging further reports into a stored cleaned table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakeline.functions.rules import is_valid
 from wakeline.operators.changes import merge_reports
 from wakeline.operators.cleaning import with_event_time
+from wakeline.operators.repeats import MAX_BROADCAST_KEYS, split_by_keys
 from wakeline.schema import REPORT_KEY
 from wakeline.storage.tables import PartitionedTable
 
-# Each key is broadcast as a hash of eight bytes.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def merge_into(
     table: PartitionedTable,
@@ -25,16 +22,13 @@ def merge_into(
     keys are copied without a shuffle. That leaves some more files, for `compact` to merge.
     """
     valid = reports.where(is_valid())
-    sizes = dict(with_event_time(valid).groupBy("event_date").count().collect())
-    if sum(sizes.values()) > max_broadcast_keys:
-        table.rewrite(sizes, lambda stored: merge_reports(stored, reports, replace))
-        return
-
-    keys = F.broadcast(valid.select(F.xxhash64(*REPORT_KEY).alias("key_hash")))
-    is_touched = F.xxhash64(*REPORT_KEY) == F.col("key_hash")
+    sizes = table.partitions_of(with_event_time(valid))
 
     def merge_touched(stored: DataFrame) -> DataFrame:
-        merged = merge_reports(stored.join(keys, is_touched, "semi"), reports, replace)
-        return stored.join(keys, is_touched, "anti").unionByName(table.rebalance(merged))
+        touched, untouched = split_by_keys(stored, valid, REPORT_KEY)
+        return untouched.unionByName(table.rebalance(merge_reports(touched, valid, replace)))
 
-    table.rewrite(sizes, merge_touched, rebalance=False)
+    if sum(sizes.values()) <= max_broadcast_keys:
+        table.rewrite(sizes, merge_touched, rebalance=False)
+    else:
+        table.rewrite(sizes, lambda stored: merge_reports(stored, valid, replace))

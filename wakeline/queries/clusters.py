@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.clustering import summaries
-from wakeline.clustering.model import MOVEMENT_FEATURES, STANDARD_CENTRES, ClusterModel, Scaling
+from wakeline.clustering.labelling import label
+from wakeline.clustering.model import STANDARD_CENTRES, ClusterModel
 from wakeline.clustering.quality import compare_models, describe_clusters
+from wakeline.clustering.scaling import MOVEMENT_FEATURES, Scaling, standardise, standardised_columns
 from wakeline.clustering.training import refine, train, train_each, training_rows
 from wakeline.functions.sampling import is_drawn
 from wakeline.operators.cleaning import movements, with_event_time
@@ -42,14 +44,13 @@ _LABELLED = f"""(
 
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random 1% of the movements, the same for any row order and partitioning."""
-    return movements(cleaned_reports(spark, data_dir, through="cog")).where(is_drawn(REPORT_KEY))
+    return _movements(spark, data_dir).where(is_drawn(REPORT_KEY))
 
 
 def standardize_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, speed and course of every movement, in standard deviations from their means."""
-    rows = _stored_movements(spark, data_dir)
-    scaling = Scaling.fit(rows)
-    return with_event_time(scaling.apply(rows)).select(*REPORT_KEY, "event_ts", *scaling.columns)
+    rows = with_event_time(standardise(_movements(spark, data_dir)))
+    return rows.select(*REPORT_KEY, "event_ts", *standardised_columns())
 
 
 STANDARDISED_MOVEMENTS_SQL = f"SELECT * EXCLUDE (longitude, latitude, sog, cog) FROM {_STANDARDISED}"
@@ -58,13 +59,13 @@ STANDARDISED_MOVEMENTS_SQL = f"SELECT * EXCLUDE (longitude, latitude, sog, cog)
 def cluster_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn four clusters from a sample, then label and store every movement."""
     ml_dir = scratch_dir(spark, "ml")
-    cluster_and_store(_stored_movements(spark, data_dir), ml_dir)
+    cluster_and_store(_movements(spark, data_dir), ml_dir)
     return read_labels(spark, ml_dir)
 
 
 def kmeans_from_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all movements from the standard centres, with nothing left to chance."""
-    rows = _stored_movements(spark, data_dir, keys=())
+    rows = _stored_features(spark, data_dir)
     model, iterations = refine(rows, _standard_model(rows))
     centres = summaries.centres_with_counts(model, observation_count=rows)
     centres = centres.withColumn("rounds", F.lit(iterations))
@@ -84,7 +85,7 @@ FROM {_LABELLED}"""
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, vessels and mean position, speed and course of each standard cluster."""
-    return summaries.cluster_profile(_labelled_movements(spark, data_dir, keys=("mmsi",)))
+    return summaries.cluster_profile(_labelled_movements(spark, data_dir))
 
 
 CLUSTER_PROFILE_SQL = f"""
@@ -96,14 +97,14 @@ FROM {_LABELLED} GROUP BY 1"""
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the standard clusters are separated: the exact silhouette over all movements."""
-    rows = _stored_movements(spark, data_dir, keys=())
+    rows = _stored_features(spark, data_dir)
     clusters = describe_clusters(rows, _standard_model(rows))
     return clusters.select("vessel_cluster", "observation_count", "silhouette")
 
 
 def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export as CSV where each standard cluster occurs and which one dominates each cell."""
-    cells = summaries.cluster_map(_labelled_movements(spark, data_dir, keys=()))
+    cells = summaries.cluster_map(_labelled_movements(spark, data_dir))
     path = f"{scratch_dir(spark, 'export')}/cluster_map"
     write_csv(cells, path)
     return read_csv(spark, path, cells.schema)
@@ -118,7 +119,7 @@ WINDOW place AS (PARTITION BY latitude_zone, longitude_zone)"""
 
 def vessel_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's movements per standard cluster, and its main cluster."""
-    labelled = _labelled_movements(spark, data_dir, keys=("mmsi",))
+    labelled = _labelled_movements(spark, data_dir)
     return summaries.vessel_cluster_mix(labelled, len(STANDARD_CENTRES))
 
 
@@ -145,15 +146,14 @@ FROM {_LABELLED} QUALIFY place <= 20"""
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with two to eight clusters and mark the count with the best silhouette."""
-    rows = _stored_movements(spark, data_dir)
-    models = train_each(training_rows(rows), Scaling.fit(rows), CANDIDATE_CLUSTER_COUNTS)
-    return compare_models(rows, models)
+    rows, sample = _stored_features(spark, data_dir), training_rows(_movements(spark, data_dir))
+    return compare_models(rows, train_each(sample, Scaling.fit(rows), CANDIDATE_CLUSTER_COUNTS))
 
 
 def cluster_circular_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster with the course as a direction, so 359 is near 1; unknown courses are left out."""
     rows = (
-        _stored_movements(spark, data_dir)
+        _movements(spark, data_dir)
         .where("cog < 360")
         .selectExpr("*", "sin(radians(cog)) AS eastward", "cos(radians(cog)) AS northward")
     )
@@ -180,26 +180,23 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = materialize(movements(cleaned_archive(spark, data_dir, through="cog")), "movements")
     path = f"{scratch_dir(spark, 'ml')}/model"
     train(training_rows(archive), Scaling.fit(archive)).save(spark, path)
-    current = movements(cleaned_reports(spark, data_dir, through="cog"))
     return summaries.centres_with_counts(
-        ClusterModel.load(spark, path), archive_count=archive, current_count=current
+        ClusterModel.load(spark, path), archive_count=archive, current_count=_movements(spark, data_dir)
     )
 
 
-def _stored_movements(
-    spark: SparkSession, data_dir: str, keys: tuple[str, ...] = REPORT_KEY
-) -> DataFrame:
-    """The movements, cleaned once for the several passes that scaling and labelling take."""
-    rows = movements(cleaned_reports(spark, data_dir, through="cog"))
-    return materialize(rows.select(*keys, *MOVEMENT_FEATURES), "movements")
+def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements(cleaned_reports(spark, data_dir, through="cog"))
+
+
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four numbers of every movement, cleaned once for work that takes many passes."""
+    return materialize(_movements(spark, data_dir).select(*MOVEMENT_FEATURES), "movements")
 
 
 def _standard_model(rows: DataFrame) -> ClusterModel:
     return ClusterModel(Scaling.fit(rows), STANDARD_CENTRES)
 
 
-def _labelled_movements(
-    spark: SparkSession, data_dir: str, keys: tuple[str, ...] = REPORT_KEY
-) -> DataFrame:
-    rows = _stored_movements(spark, data_dir, keys)
-    return _standard_model(rows).label(rows)
+def _labelled_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label(standardise(_movements(spark, data_dir)), MOVEMENT_FEATURES, STANDARD_CENTRES)

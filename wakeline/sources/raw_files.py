@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import computed_once
 from wakeline.functions.csv_fields import is_record, split_fields
-from wakeline.functions.numbers import parse_number
-from wakeline.schema import REPORT_TYPES
+from wakeline.functions.numbers import are_plain, parse_number
+from wakeline.schema import NUMBER_COLUMNS, REPORT_TYPES
 from wakeline.session import local_frame
 from wakeline.sources.tables import file_stream
 from wakeline.storage.folders import Folder, literal_path
@@ -65,14 +65,17 @@ def stream_raw_reports(spark: SparkSession, raw_dir: str, **options: str) -> Dat
 def parse_records(lines: DataFrame) -> DataFrame:
     """Put the 17 typed columns in place of `line`. An empty, missing or bad field becomes null."""
     others = [name for name in lines.columns if name != "line"]
-    texts = lines.select(*others, split_fields().alias("fields")).selectExpr(
-        *others, *(f"get(fields, {place}) AS {name}" for place, name in enumerate(REPORT_TYPES))
-    )
-    typed = [
-        (F.expr(f"nullif({name}, '')") if kind == "string" else parse_number(name, kind)).alias(name)
+    fields = (f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(REPORT_TYPES))
+    typed = (
+        parse_number(name, kind, "plain").alias(name) if name in NUMBER_COLUMNS else F.col(name)
         for name, kind in REPORT_TYPES.items()
-    ]
-    return texts.select(computed_once(*typed), *others)
+    )
+    return (
+        lines.select(split_fields().alias("fields"), *others)
+        .selectExpr(*fields, *others)
+        .withColumn("plain", are_plain(NUMBER_COLUMNS))
+        .select(computed_once(*typed), *others)
+    )
 
 
 def _record_lines(text: DataFrame, raw_dir: str) -> DataFrame:

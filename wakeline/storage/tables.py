@@ -54,9 +54,9 @@ class PartitionedTable:
         table.overwrite(rows)
         return table
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that these rows belong to. None stands for the null partition."""
-        return [value for (value,) in rows.select(self.partition_column).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict:
+        """The partitions that these rows belong to, each with their number. None is the null partition."""
+        return dict(rows.groupBy(self.partition_column).count().collect())
 
     def within(self, partitions: Iterable, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong to these partitions."""

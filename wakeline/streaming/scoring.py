@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.clustering.model import MOVEMENT_FEATURES, STANDARD_MODEL, ClusterModel
+from wakeline.clustering.model import STANDARD_MODEL, ClusterModel
+from wakeline.clustering.scaling import MOVEMENT_FEATURES
 from wakeline.functions.rules import is_valid
 from wakeline.operators.cleaning import movements
 from wakeline.schema import REPORT_KEY

@@ -1,10 +1,13 @@
 """Tracking the periods in which each vessel is heard without a break."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import timed_reports
+from wakeline.operators.repeats import MAX_BROADCAST_KEYS, split_by_keys
 from wakeline.operators.segments import merge_sessions
 from wakeline.storage.tables import PartitionedTable
 from wakeline.streaming.dates import stretches, widen
@@ -41,7 +44,7 @@ class LiveSessions(MergingJob):
         dates = self.heard.partitions_of(batch)
         if not dates:
             return
-        unheard = batch.distinct().join(self.heard.read(dates), batch.columns, "anti").persist()
+        unheard = self._unheard(batch, dates).persist()
         try:
             last_batches = self._last_batches_around(dates)
             if batch_id not in last_batches.values():
@@ -55,7 +58,16 @@ class LiveSessions(MergingJob):
     def result(self) -> DataFrame:
         return self.sessions.read().select(*_SESSION)
 
-    def _last_batches_around(self, dates: list[date]) -> dict[date, int]:
+    def _unheard(self, batch: DataFrame, dates: dict[date, int]) -> DataFrame:
+        """The distinct instants of the batch that no earlier batch had."""
+        heard = self.heard.read(dates)
+        if sum(dates.values()) <= MAX_BROADCAST_KEYS:
+            heard, _ = split_by_keys(heard, batch, ("mmsi", "event_ts"))
+        both = batch.selectExpr("*", "true AS is_new").unionByName(heard.selectExpr("*", "false AS is_new"))
+        instants = both.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
+        return instants.where("is_new").drop("is_new")
+
+    def _last_batches_around(self, dates: Iterable[date]) -> dict[date, int]:
         """The partitions with a session within a day of these dates, and who last wrote each."""
         is_near = " OR ".join(
             f"(start_date <= DATE '{last}' AND end_date >= DATE '{first}')"
