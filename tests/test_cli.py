@@ -32,6 +32,7 @@ def test_downloads_become_exports_and_tables_that_take_corrections(spark, tmp_pa
 
     pq.write_table(arrow_table([report(resend_id=1, batch_no=1)], RESENT_SCHEMA), tmp_path / "resent")
     run("merge", root, tmp_path / "resent")
+    assert "3 of 3 dates" in run("refresh", root) and "0 of 3 dates" in run("refresh", root)
     assert "2025-11-01" in run("compact", root)
     assert "3 date partitions" in run("inspect", root)
     assert "|41 " in run("publish", root, "--sql", "SELECT count(*) AS reports FROM cleaned_reports")

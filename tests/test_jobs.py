@@ -11,6 +11,7 @@ from tests.building import at, data_files, frame, report, values, write_daily_fi
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 from wakeline.operators.cleaning import clean
+from wakeline.operators.repeats import MAX_BROADCAST_KEYS
 from wakeline.plans.archive import add_period
 from wakeline.plans.cleaning import (
     IncompleteTableError,
@@ -21,10 +22,11 @@ from wakeline.plans.cleaning import (
 )
 from wakeline.plans.compaction import compact
 from wakeline.plans.corrections import daily_report_table, refresh_daily_report, store_daily_report
-from wakeline.plans.merging import MAX_BROADCAST_KEYS, merge_into
+from wakeline.plans.merging import merge_into
 from wakeline.plans.publishing import publish_tables
 from wakeline.plans.redelivery import RevisableTable
 from wakeline.plans.reports import REPORTS, build_reports, export_reports, read_export, read_report
+from wakeline.plans.totals import refresh_reports
 from wakeline.plans.workflow import Layout, Workflow
 from wakeline.queries.maintenance import MERGED_REPORTS_SQL
 from wakeline.schema import REPORT_COLUMNS
@@ -162,6 +164,26 @@ def test_refresh_recomputes_only_touched_days_before_or_after_the_merge(spark, t
     assert rewritten_days(daily, before) == [2]
 
 
+def test_refreshed_reports_equal_rebuilt_ones_and_cost_only_changed_dates(spark, layout, three_days):
+    def refresh_and_compare():
+        refresh_reports(three_days, layout.totals, layout.analytics)
+        for name, kind in REPORTS.items():
+            rebuilt = kind.build(three_days.read(), True)
+            assert_same_rows(read_report(spark, layout.analytics, name).collect(), rebuilt.collect())
+
+    refresh_and_compare()
+    cells = Folder(spark, f"{layout.totals}/cells")
+    before = data_files(cells.path)
+    merge_into(three_days, correction(spark, base_date_time=at(days=1), latitude=-5.0))
+    with stopped_at(PartitionedTable, "replace", call=2):
+        refresh_and_compare()
+    refresh_and_compare()
+    assert rewritten_days(cells, before) == [2]
+
+    store_cleaned(clean(frame(spark, [report(sog=None)])), layout.cleaned)
+    refresh_and_compare()
+
+
 @pytest.mark.parametrize("stops", [False, True])
 def test_key_dropped_by_a_revision_lives_on_in_another_file(spark, tmp_path, layout, stops):
     same, late = report(base_date_time=at(days=1)), report(base_date_time=at(days=2))

@@ -64,6 +64,7 @@ ESTIMATED = {
     maps.geographic_traffic: (maps.GEOGRAPHIC_TRAFFIC_SQL, ["unique_vessels"]),
     maps.rolling_unique_vessels: (maps.ROLLING_VESSELS_SQL, ["vessels_1d", "vessels_7d"]),
     dashboards.build_traffic_reports: (dashboards.TRAFFIC_REPORTS_SQL, ["unique_vessels"]),
+    dashboards.refresh_traffic_reports: (dashboards.HISTORY_REPORTS_SQL, ["unique_vessels"]),
 }
 
 NEEDING_FILES = {

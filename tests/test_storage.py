@@ -35,6 +35,13 @@ def test_rewrite_touches_only_its_partitions_and_leaves_nothing_behind(table):
     assert not [name for name in table.folder.names() if "backup" in name]
 
 
+def test_choosing_partitions_prunes_the_scan(table, capsys):
+    rows = table.within([FIRST, None], table.read())
+    assert values(rows, "n") == [1, 3]
+    rows.explain()
+    assert "PartitionFilters: [coalesce(" in capsys.readouterr().out
+
+
 def test_partition_without_rows_left_is_emptied(table):
     table.rewrite([FIRST, SECOND], lambda rows: rows.where("n = 2"))
     assert values(table.read(), "n") == [2, 3]
@@ -66,6 +73,12 @@ def test_overwrite_replaces_all_even_where_the_session_overwrites_dynamically(ta
     assert values(table.read(), "n") == [9]
 
 
+def test_folder_with_other_files_is_not_overwritten(table, tmp_path):
+    with pytest.raises(FileExistsError, match="not this table's folder"):
+        PartitionedTable.create(table.read(), str(tmp_path))
+    assert values(table.read(), "n") == [1, 2, 3]
+
+
 def test_move_never_takes_the_place_of_another_entry(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_marker("a", "first")

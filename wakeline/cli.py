@@ -11,6 +11,7 @@ from wakeline.plans.compaction import compact
 from wakeline.plans.merging import merge_into
 from wakeline.plans.profiling import inspect_cleaned
 from wakeline.plans.publishing import publish_tables
+from wakeline.plans.totals import refresh_reports
 from wakeline.plans.workflow import STAGES, Layout, Workflow
 from wakeline.queries import clusters, dashboards, files, fleet, maintenance, maps, quality, tracks, traffic
 from wakeline.session import start_session
@@ -92,6 +93,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     merge_into(cleaned_table(spark, options.root.cleaned), resent)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the reports up to date, reading only the dates that have changed."""
+    layout = options.root
+    refresh_reports(cleaned_table(spark, layout.cleaned), layout.totals, layout.analytics)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the small files of the cleaned table."""
     return compact(cleaned_table(spark, options.root.cleaned))
@@ -144,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_inspect)
     add(_merge).add_argument("resent", help="Parquet table of resent reports")
+    add(_refresh)
     add(_compact)
 
     publish = add(_publish)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.functions.numbers import exact_mean, exact_sum, rounded_ratio
+from wakeline.functions.numbers import SUM_TYPE, exact_mean, exact_sum, rounded_ratio
 
 SPEED_PLACES = 2
 POSITION_PLACES = 4
@@ -11,6 +11,8 @@ POSITION_PLACES = 4
 # 2^11 registers give a standard error of 2.3%. A sketch of a few vessels is a few bytes, and exact.
 VESSEL_SKETCH_BITS = 11
 
+TRAFFIC_TOTALS_SCHEMA = f"reports bigint, vessels binary, speed_sum {SUM_TYPE}, speed_count bigint"
+
 
 def traffic_measures(exact: bool) -> list[Column]:
     """`total_records`, `unique_vessels` (counted or estimated) and `avg_speed_knots`."""
@@ -18,9 +20,23 @@ def traffic_measures(exact: bool) -> list[Column]:
     return [F.expr("count(*) AS total_records"), vessels.alias("unique_vessels"), mean_speed()]
 
 
-def vessel_sketch(vessel: str = "mmsi") -> Column:
+def traffic_totals() -> list[Column]:
+    """The `traffic_measures` in a form that can be stored and added up later."""
+    return [F.expr("count(mmsi) AS reports"), vessel_sketch().alias("vessels"), *speed_totals()]
+
+
+def measures_of_traffic_totals() -> list[Column]:
+    """The estimated `traffic_measures`, from the `traffic_totals` of finer groups."""
+    return [
+        F.expr("sum(reports) AS total_records"),
+        F.expr("hll_sketch_estimate(hll_union_agg(vessels)) AS unique_vessels"),
+        mean_of_speed_totals(),
+    ]
+
+
+def vessel_sketch() -> Column:
     """A HyperLogLog sketch of the vessels, which can be stored and merged with others."""
-    return F.hll_sketch_agg(vessel, VESSEL_SKETCH_BITS)
+    return F.hll_sketch_agg("mmsi", VESSEL_SKETCH_BITS)
 
 
 def mean_speed() -> Column:

@@ -14,6 +14,8 @@ from wakeline.functions.measures import (
 from wakeline.functions.numbers import exact_mean
 from wakeline.functions.rules import has_realistic_speed, is_moving
 
+TOP_VESSELS = 20
+
 # The particulars of a vessel, and when a report counts as stating each.
 KNOWN_PARTICULARS = {
     "vessel_name": "vessel_name != ''",
@@ -37,7 +39,7 @@ STATION_PREFIXES = {
 }
 
 
-def most_active_vessels(cleaned: DataFrame, top: int = 20) -> DataFrame:
+def most_active_vessels(cleaned: DataFrame, top: int = TOP_VESSELS) -> DataFrame:
     """The `top` vessels by number of reports, with their speeds and plain mean position."""
     return (
         cleaned.groupBy("mmsi")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.rules import SILENCE_SECONDS, is_moving
 from wakeline.functions.times import epoch_seconds
-from wakeline.operators.tracks import POSITION, VESSEL_DAY
+from wakeline.operators.tracks import VESSEL_DAY
+from wakeline.schema import POSITION
 
 # Given a window in time order: whether a row continues the run of the row before it.
 Continues = Callable[[WindowSpec], Column]

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import great_circle_nm, map_cell
 from wakeline.functions.rules import MAX_REALISTIC_KNOTS, SILENCE_SECONDS, is_moving
 from wakeline.functions.times import seconds_between
-from wakeline.schema import CELL
+from wakeline.schema import CELL, POSITION
 
 VESSEL_DAY = ("mmsi", "event_date")
-POSITION = ("latitude", "longitude")
 MIN_JUMP_NM = 1
 
 

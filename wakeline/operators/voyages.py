@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import great_circle_nm, map_cell, wrapped_longitude
 from wakeline.functions.rules import MAX_REALISTIC_KNOTS, is_moving
 from wakeline.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
-from wakeline.operators.tracks import POSITION, is_sailed, measured_legs
-from wakeline.schema import CELL
+from wakeline.operators.tracks import is_sailed, measured_legs
+from wakeline.schema import CELL, POSITION
 
 
 def resample_tracks(fixes: DataFrame, step_seconds: int = 60) -> DataFrame:

@@ -1,6 +1,6 @@
 """The four traffic reports: built as Parquet, exported as CSV."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,15 +61,19 @@ def build_reports(
 def store_reports(
     cleaned: DataFrame, analytics_dir: str, names: Iterable[str] = REPORTS, exact: bool = False
 ) -> None:
-    """Replace each named report's Parquet folder. `exact` counts vessels instead of estimating."""
+    """Build and write the named reports. `exact` counts vessels instead of estimating."""
+    reports = {name: REPORTS[name].build(cleaned, exact) for name in names}
+    write_reports(cleaned.sparkSession, reports, analytics_dir)
 
-    def store(name: str) -> None:
-        report = REPORTS[name]
-        rows = report.build(cleaned, exact)
-        rows = rows.coalesce(1) if report.single_file else rows
+
+def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], analytics_dir: str) -> None:
+    """Replace each report's Parquet folder."""
+
+    def write(name: str) -> None:
+        rows = reports[name].coalesce(1) if REPORTS[name].single_file else reports[name]
         rows.write.mode("overwrite").parquet(f"{analytics_dir}/{name}")
 
-    map_concurrently(cleaned.sparkSession, store, names)
+    map_concurrently(spark, write, reports)
 
 
 def read_report(spark: SparkSession, analytics_dir: str, name: str) -> DataFrame:

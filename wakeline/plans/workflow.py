@@ -38,6 +38,11 @@ class Layout:
         """The cleaned table."""
         return f"{self.root}/processed/cleaned_reports"
 
+    @property
+    def totals(self) -> str:
+        """The totals of each date, from which the reports can be refreshed."""
+        return f"{self.root}/processed/totals"
+
     @property
     def ml(self) -> str:
         """Cluster labels, sizes and model."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.plans.archive import add_period, start_history
 from wakeline.plans.cleaning import store_cleaned
 from wakeline.plans.publishing import publish_tables, top_vessel_shares
 from wakeline.plans.reports import (
@@ -11,14 +12,16 @@ from wakeline.plans.reports import (
     read_report,
     store_reports,
 )
+from wakeline.plans.totals import refresh_reports
 from wakeline.plans.workflow import Layout
 from wakeline.queries.fleet import VESSEL_SUMMARY_SQL
 from wakeline.queries.inputs import cleaned_reports
 from wakeline.queries.maps import GEOGRAPHIC_TRAFFIC_SQL
 from wakeline.queries.quality import clean_reports
-from wakeline.queries.sql_parts import CLEANED
+from wakeline.queries.sql_parts import CLEANED, CLEANED_ARCHIVE
 from wakeline.queries.traffic import DAILY_TRAFFIC_SQL, HOURLY_TRAFFIC_SQL
 from wakeline.session import union_all
+from wakeline.sources.tables import archived_reports, position_reports
 from wakeline.storage.scratch import materialize, scratch_dir
 
 # Tables published from scratch space must not take the place of a deployment's own.
@@ -41,12 +44,7 @@ def build_traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four reports from a stored cleaned table; returns their stored rows as one list."""
     layout = Layout(scratch_dir(spark, "reports"))
     build_reports(store_cleaned(cleaned_reports(spark, data_dir), layout.cleaned), layout.analytics)
-    return union_all(
-        read_report(spark, layout.analytics, name).selectExpr(
-            f"'{name}' AS report", *columns, "avg_speed_knots"
-        )
-        for name, columns in _OVERVIEW_COLUMNS.items()
-    )
+    return _overview(spark, layout)
 
 
 TRAFFIC_REPORTS_SQL = f"""
@@ -59,6 +57,23 @@ UNION ALL SELECT 'geographic_traffic', printf('%.1f,%.1f', latitude_zone, longit
           FROM ({GEOGRAPHIC_TRAFFIC_SQL})"""
 
 
+def refresh_traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four reports on the archive, add the current period, and sum up only its dates."""
+    layout = Layout(scratch_dir(spark, "refresh"))
+    history = start_history(archived_reports(spark, data_dir), layout.cleaned)
+    refresh_reports(history, layout.totals, layout.analytics)
+    add_period(history, position_reports(spark, data_dir))
+    refresh_reports(history, layout.totals, layout.analytics)
+    return _overview(spark, layout)
+
+
+_HISTORY = f"""(
+    FROM (SELECT *, 1 AS period FROM {CLEANED_ARCHIVE} UNION ALL BY NAME SELECT *, 2 AS period FROM {CLEANED})
+    QUALIFY period = max(period) OVER (PARTITION BY mmsi, base_date_time))"""
+
+HISTORY_REPORTS_SQL = TRAFFIC_REPORTS_SQL.replace(CLEANED, _HISTORY)
+
+
 def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four reports, export them as CSV, and account for what the files hold."""
     layout = Layout(scratch_dir(spark, "export"))
@@ -101,3 +116,12 @@ FROM (SELECT mmsi, base_date_time[1:10] AS date, count(*) AS vessel_records,
              sum(count(*)) OVER (PARTITION BY base_date_time[1:10])::BIGINT AS total_records
       FROM {CLEANED} WHERE base_date_time IS NOT NULL GROUP BY 1, 2)
 WHERE mmsi IN (SELECT mmsi FROM ({VESSEL_SUMMARY_SQL}))"""
+
+
+def _overview(spark: SparkSession, layout: Layout) -> DataFrame:
+    return union_all(
+        read_report(spark, layout.analytics, name).selectExpr(
+            f"'{name}' AS report", *columns, "avg_speed_knots"
+        )
+        for name, columns in _OVERVIEW_COLUMNS.items()
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,12 @@ class PartitionedTable:
         folders = sorted(self._stored_folders())
         return {self._partition_of(name): self.folder.usage(name) for name in folders}
 
+    def versions(self) -> dict:
+        """For each stored partition, a text that changes whenever the partition is written to."""
+        # Spark puts a new random id into the names of the files of every write.
+        files = {name: "/".join(self.folder.names(name)) for name in self._stored_folders()}
+        return {self._partition_of(name): sha256(text.encode()).hexdigest() for name, text in files.items()}
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. No other partition is even listed.
 
@@ -87,7 +94,10 @@ class PartitionedTable:
         return rows.hint("rebalance", self.partition_column)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. A folder that holds anything else is refused."""
+        own = (f"{self.partition_column}=", ".", "_")
+        if foreign := [name for name in self.folder.names() if not name.startswith(own)]:
+            raise FileExistsError(f"{self.path} is not this table's folder: it holds {foreign[0]}")
         self._write(self.rebalance(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:

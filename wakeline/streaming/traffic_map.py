@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import map_cell
-from wakeline.functions.measures import mean_of_speed_totals, speed_totals, vessel_sketch
-from wakeline.functions.numbers import SUM_TYPE
+from wakeline.functions.measures import TRAFFIC_TOTALS_SCHEMA, measures_of_traffic_totals, traffic_totals
 from wakeline.functions.rules import is_valid
 from wakeline.operators.changes import upsert
 from wakeline.operators.cleaning import with_event_time
@@ -37,8 +36,7 @@ class LiveTrafficMap(MergingJob):
         self.cell_days = PartitionedTable(
             spark,
             f"{folder}/cell_days",
-            f"{_CELL_SCHEMA}, reports bigint, vessels binary, speed_sum {SUM_TYPE},"
-            " speed_count bigint, changed boolean, event_date date",
+            f"{_CELL_SCHEMA}, {TRAFFIC_TOTALS_SCHEMA}, changed boolean, event_date date",
         )
         self.cells = PartitionedTable(
             spark,
@@ -62,11 +60,7 @@ class LiveTrafficMap(MergingJob):
             self.cell_days.read()
             .join(changed, list(CELL))
             .groupBy(*changed.columns)
-            .agg(
-                F.expr("sum(reports) AS total_records"),
-                F.expr("hll_sketch_estimate(hll_union_agg(vessels)) AS unique_vessels"),
-                mean_of_speed_totals(),
-            )
+            .agg(*measures_of_traffic_totals())
         )
         self.cells.rewrite(
             self.cells.partitions_of(changed),
@@ -95,10 +89,5 @@ def _cell_days(log: DataFrame, batch_id: int) -> DataFrame:
     return (
         marks.where("mmsi IS NOT NULL OR (changed AND latitude IS NOT NULL)")
         .groupBy("event_date", *map_cell())
-        .agg(
-            F.expr("count(mmsi) AS reports"),
-            vessel_sketch().alias("vessels"),
-            *speed_totals(),
-            F.expr("bool_or(changed) AS changed"),
-        )
+        .agg(*traffic_totals(), F.expr("bool_or(changed) AS changed"))
     )
