@@ -89,6 +89,14 @@ def test_audits_agree_on_the_number_of_duplicates(reports):
     assert total.duplicates == sum(copies - 1 for copies in values(repeated_keys(reports), "copies")) > 0
 
 
+def test_thousands_of_copies_of_one_key_are_all_accounted_for(spark):
+    copies = [report(sog=float(n % 3), source_file=f"file {n % 2}") for n in range(3000)]
+    rows = frame(spark, [*copies, *[report(mmsi="200000002")] * 2, report(mmsi="200000003")]).repartition(5)
+    assert values(repeated_keys(rows), "copies", "versions", "file_count") == [(2, 1, 1), (3000, 3, 2)]
+    surplus = rejected(rows).groupBy("sog").count()
+    assert values(surplus, "sog", "count") == [(0, 999), (1, 1000), (2, 1000), (10, 1)]
+
+
 def test_normalising_can_be_undone(reports):
     assert_same_rows(as_received(normalise_reversibly(reports)).collect(), reports.collect())
 

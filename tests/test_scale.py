@@ -116,5 +116,6 @@ def test_no_reducer_gets_the_hot_third(spark, settings, prepare, operator, one_i
 @pytest.mark.parametrize("operator", [rejected, repeated_keys])
 def test_copies_of_a_hot_key_are_spread_even_where_all_are_needed(spark, settings, operator):
     settings("spark.sql.shuffle.partitions", "32")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffles = shuffles_of(operator(skewed(spark, one_instant=True)))
     assert max(map(max, shuffles)) < max(map(sum, shuffles)) / 5

@@ -14,6 +14,8 @@ Key = tuple[str, str]
 # Each key is broadcast as a hash of eight bytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_HOT_KEY_ROWS = 1000
+_MAX_HOT_KEYS = 1000
 _FINAL = -1
 
 
@@ -52,11 +54,15 @@ def without_lone_keys(rows: DataFrame, key: Key) -> DataFrame:
     """The rows of all keys that occur more than once, and hardly any others.
 
     Keys are counted by their hash, which reads only the key and shuffles eight bytes of it. A lone
-    key stays if its hash happens to be another's. Adaptive execution splits a hot key in the join.
+    key stays if its hash happens to be another's. The hottest keys are picked out by a filter, so
+    that the join for all the others cannot gather a large share of the rows in one task.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    return hashed.join(materialize(repeated, "repeated-keys"), "key_hash", "semi").drop("key_hash")
+    repeated = materialize(hashed.groupBy("key_hash").count().where("count > 1"), "repeated-keys")
+    hottest = repeated.where(f"count > {_HOT_KEY_ROWS}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    is_hot = F.col("key_hash").isin([row.key_hash for row in hottest])
+    others = hashed.where(~is_hot).join(repeated, "key_hash", "semi")
+    return hashed.where(is_hot).unionByName(others).drop("key_hash")
 
 
 def surplus_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:

@@ -51,7 +51,7 @@ def describe_layout(table: PartitionedTable, before: FileUsage) -> DataFrame:
 
 
 def _into_files(files: dict[date | None, int]) -> Transform:
-    """Send the rows of each date to exactly as many tasks as it is to have files."""
+    """Send the rows of each date of one pass to exactly as many tasks as it is to have files."""
 
     def arrange(rows: DataFrame) -> DataFrame:
         tasks = local_frame(
@@ -61,7 +61,7 @@ def _into_files(files: dict[date | None, int]) -> Transform:
         )
         task = F.expr(f"first_task + int(pmod(xxhash64({', '.join(REPORT_KEY)}), files))")
         return (
-            join_on_key(rows, tasks, ["event_date"], "inner")
+            join_on_key(rows, F.broadcast(tasks), ["event_date"], "inner")
             .select("old.*", task.alias("task"))
             .repartitionById(sum(files.values()), "task")
             .sortWithinPartitions("event_date", *REPORT_KEY)

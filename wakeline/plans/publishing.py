@@ -26,13 +26,14 @@ def publish_tables(
 
 
 def top_vessel_shares(spark: SparkSession, database: str) -> DataFrame:
-    """How much of each day's traffic each of the most active vessels makes."""
+    """How much of each day's traffic each of the 20 most active vessels makes."""
     published = quote_name(database)
     return spark.sql(f"""
         WITH vessel_days AS (
-            SELECT mmsi, substring(base_date_time, 1, 10) AS date, count(*) AS vessel_records
+            SELECT /*+ BROADCAST(top_vessels) */
+                   mmsi, substring(base_date_time, 1, 10) AS date, count(*) AS vessel_records
             FROM {published}.{CLEANED_REPORTS}
-            WHERE mmsi IN (SELECT mmsi FROM {published}.vessel_summary)
+            JOIN {published}.vessel_summary AS top_vessels USING (mmsi)
             GROUP BY ALL
         )
         SELECT mmsi, date, vessel_records, total_records, vessel_records / total_records AS share
