@@ -133,6 +133,17 @@ def test_results_hold_without_ansi_mode_and_adaptive_execution(spark, settings,
     assert_matches_sql(query(spark, awkward_dir), EXACT[query], awkward_dir)
 
 
+@pytest.mark.parametrize("query", [quality.rejected_reports, maps.busy_areas, clusters.score_given_centres])
+def test_results_survive_the_loss_of_all_shuffle_files_and_caches(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        executor.blockManager().removeRdd(cached)
+    assert_matches_sql(result, EXACT[query], awkward_dir)
+
+
 def test_sampled_summary_is_repeatable_and_close_to_the_whole(spark):
     data_dir = sample_tables("sf0.1")
     sampled = quality.numeric_summary_sampled(spark, data_dir).collect()

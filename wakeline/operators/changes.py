@@ -44,6 +44,7 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False)
     new = incoming.where(is_valid()).withColumns(
         {"gives_way": F.lit(False), "action": F.lit("inserted" if overrides else None)}
     )
+    # The least row wins, so false comes before true and the ids count downwards.
     precedence = ("gives_way", F.isnull("resend_id"), F.bitwise_not("resend_id"))
     row = F.struct(*precedence, *VALUE_COLUMNS, "source_file", "resend_id", "action")
     winners = (
