@@ -106,7 +106,9 @@ def test_result_is_current_after_every_batch_also_one_offered_twice(spark, tmp_p
     ("job", "step"),
     [
         (LiveTrafficWindows, "replace"),
+        (LiveTrafficWindows, "append"),
         (LiveTrafficMap, "rewrite"),
+        (LiveTrafficMap, "append"),
         (LivePositions, "rewrite"),
         (LiveSessions, "append"),
     ],

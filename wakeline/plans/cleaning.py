@@ -15,7 +15,7 @@ from wakeline.operators.audits import removal_account
 from wakeline.operators.cleaning import clean_reversibly, rejected
 from wakeline.plans.merging import merge_into
 from wakeline.schema import CLEANED_SCHEMA
-from wakeline.session import local_frame
+from wakeline.session import local_frame, run_concurrently
 from wakeline.sources.raw_files import list_daily_files, parse_records, read_record_lines
 from wakeline.storage.folders import Folder
 from wakeline.storage.scratch import materialize
@@ -79,14 +79,7 @@ def clean_raw_folder(raw_dir: str, table: PartitionedTable) -> None:
     new = [name for name in versions if name not in held]
     tell(f"{len(versions)} daily files, {len(new)} of them to clean")
     if new:
-        lines = read_record_lines(spark, raw_dir, new)
-        if held:
-            merge_into(table, materialize(parse_records(lines), "new-records"))
-        else:
-            table.overwrite(clean_reversibly(parse_records(lines)))
-        # Lines are counted in a pass of their own, without parsing. Counters riding along with the
-        # cleaning pass would count twice whatever is recomputed after the loss of an executor.
-        counts = dict(lines.groupBy("source_file").count().collect())
+        counts = _load(table, read_record_lines(spark, raw_dir, new), keep_stored=bool(held))
         _note_load(table, [LoadedFile(name, versions[name], counts.get(name, 0)) for name in new])
     account = cleaning_account(table).orderBy(F.asc_nulls_last("source_file"))
     show("Rows before and after cleaning", account.fillna("total"), len(versions) + 1)
@@ -110,6 +103,23 @@ def quarantine_rejected(reports: DataFrame, path: str) -> PartitionedTable:
     return PartitionedTable.create(rejected(reports), path, "reason")
 
 
+def _load(table: PartitionedTable, lines: DataFrame, keep_stored: bool) -> dict[str, int]:
+    """Clean the lines into the table; returns their number per file.
+
+    They are counted in a pass of their own, without parsing. Counters riding along with the cleaning
+    pass would count twice whatever is recomputed after the loss of an executor.
+    """
+
+    def store() -> None:
+        if keep_stored:
+            merge_into(table, materialize(parse_records(lines), "new-records"))
+        else:
+            table.overwrite(clean_reversibly(parse_records(lines)))
+
+    _, counts = run_concurrently(table.spark, store, lines.groupBy("source_file").count().collect)
+    return dict(counts)
+
+
 def _version(raw: Folder, name: str) -> str:
     # Landed pieces never change, but a plain file may have been put in the place of another.
     pieces, size = raw.usage(name)

@@ -1,5 +1,8 @@
 """Keeping the 0.1-degree traffic map current."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from wakeline.operators.changes import upsert
 from wakeline.operators.cleaning import with_event_time
 from wakeline.operators.repeats import by_key
 from wakeline.schema import CELL, REPORT_KEY
+from wakeline.session import run_concurrently
 from wakeline.storage.tables import PartitionedTable
 from wakeline.streaming.job import MergingJob
 
@@ -52,9 +56,17 @@ class LiveTrafficMap(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         dates = self.log.partitions_of(batch)
-        self.log.append(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-        self.cell_days.replace(dates, _cell_days(self.log.read(dates), batch_id))
+        numbered = batch.selectExpr("*", f"{batch_id}L AS batch_id")
+        cell_days = _cell_days(self.log.read(dates).unionByName(numbered), batch_id)
+        run_concurrently(
+            self.spark, lambda: self._update_cells(dates, cell_days), lambda: self.log.append(numbered)
+        )
+
+    def result(self) -> DataFrame:
+        return self.cells.read().drop("latitude_band")
 
+    def _update_cells(self, dates: Collection[date | None], cell_days: DataFrame) -> None:
+        self.cell_days.replace(dates, cell_days)
         changed = self.cell_days.read(dates).where("changed").selectExpr(*CELL, _BAND).distinct()
         fresh = (
             self.cell_days.read()
@@ -67,9 +79,6 @@ class LiveTrafficMap(MergingJob):
             lambda stored: upsert(stored, fresh, CELL).where("total_records > 0"),
         )
 
-    def result(self) -> DataFrame:
-        return self.cells.read().drop("latitude_band")
-
 
 def _cell_days(log: DataFrame, batch_id: int) -> DataFrame:
     """Totals per day and cell, `changed` where this batch brought a report or took one away."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import timed_reports
 from wakeline.operators.traffic import sliding_windows
+from wakeline.session import run_concurrently
 from wakeline.storage.tables import PartitionedTable
 from wakeline.streaming.dates import widen
 from wakeline.streaming.job import MergingJob
@@ -37,12 +38,15 @@ class LiveTrafficWindows(MergingJob):
         return timed.selectExpr("mmsi", "event_ts", "sog", "date(event_ts) AS event_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(batch)
         # A window that starts late in the evening holds fixes of the next day.
         days = widen(self.log.partitions_of(batch), before=1, after=0)
-        windows = sliding_windows(self.log.read(widen(days, before=0, after=1)))
-        dated = windows.withColumn("start_date", F.to_date("window_start"))
-        self.windows.replace(days, self.windows.within(days, dated))
+        heard = self.log.read(widen(days, before=0, after=1)).unionByName(batch)
+        windows = sliding_windows(heard).withColumn("start_date", F.to_date("window_start"))
+        run_concurrently(
+            self.spark,
+            lambda: self.windows.replace(days, self.windows.within(days, windows)),
+            lambda: self.log.append(batch),
+        )
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("start_date")
