@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import os
 import random
 from pathlib import Path
 
@@ -108,12 +109,13 @@ def test_truncated_download_lands_nothing(spark, tmp_path, suffix):
 
 
 def test_only_csv_files_directly_in_the_raw_folder_are_read(spark, tmp_path):
-    raw = tmp_path / "raw [1].csv"
+    raw = tmp_path / "raw é [1].csv"
     daily = ["B 1%20+.CSV", "a.csv", "part-1.csv"]
     for name in [*daily, "a.csv.bak", "notes.txt", "old/a.csv", "folder.csv/a.csv", "_unfinished.csv"]:
         write_daily_file(raw / name, [report()])
     assert list_daily_files(spark, str(raw)) == daily
-    assert values(read_raw_reports(spark, str(raw)), "source_file") == daily
+    for spelling in (str(raw), f"{raw}/", f"file://{raw}", os.path.relpath(raw)):
+        assert values(read_raw_reports(spark, spelling), "source_file") == daily
 
 
 def test_file_from_windows_is_read_like_any_other(spark, tmp_path):

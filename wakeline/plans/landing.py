@@ -91,7 +91,7 @@ def _decide(deliveries: DataFrame, raw: Folder) -> list[Landing]:
 
 
 def _locate(raw: Folder, landing: Landing) -> tuple[str, int]:
-    return raw.encoded_path(landing.file_name), raw.usage(landing.file_name)[1]
+    return raw.url(landing.file_name), raw.usage(landing.file_name)[1]
 
 
 def _line_counts(spark: SparkSession, raw: Folder, names: list[str]) -> DataFrame:
@@ -103,6 +103,6 @@ def _line_counts(spark: SparkSession, raw: Folder, names: list[str]) -> DataFram
     return (
         pieces.groupBy(F.expr("_metadata.file_path AS piece"))
         .count()
-        .groupBy(F.expr("regexp_replace(parse_url(piece, 'PATH'), '/[^/]*$', '') AS folder"))
+        .groupBy(F.expr("regexp_replace(piece, '/[^/]*$', '') AS folder"))
         .agg(F.expr("sum(count) AS line_count"))
     )

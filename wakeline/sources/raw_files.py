@@ -9,7 +9,7 @@ header in mid-file for a record, and it accepts spellings such as "1d" as number
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import computed_once
@@ -80,16 +80,21 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def _record_lines(text: DataFrame, raw_dir: str) -> DataFrame:
     """Name each record's daily file: the file read, or the folder of which that is a piece."""
-    # Spark gives paths as they stand in a URL.
-    raw = Folder(text.sparkSession, raw_dir).encoded_path().rstrip("/")
-    within_raw = F.substring_index("_metadata.file_path", f"{raw}/", -1)
+    path = _path_within(Folder(text.sparkSession, raw_dir))
+    place = computed_once(path.alias("path"), F.substring_index(path, "/", 1).alias("entry"))
     return (
-        text.select(computed_once(within_raw.alias("path")), "_metadata.file_name", "value")
-        .withColumn("entry", F.substring_index("path", "/", 1))
-        .where(f"path = entry OR (path = entry || '/' || file_name AND file_name LIKE '{PIECE_PREFIX}%')")
-        .where(is_record("value"))
+        text.where(is_record("value"))
+        .select(place, "value")
+        .where(f"path = entry OR startswith(path, entry || '/{PIECE_PREFIX}')")
         .selectExpr(
             "IF(contains(entry, '%'), url_decode(replace(entry, '+', '%2B')), entry) AS source_file",
             "value AS line",
         )
     )
+
+
+def _path_within(folder: Folder) -> Column:
+    """The rest of the URL of each row's file. Cutting bytes is far cheaper than searching text."""
+    url, prefix = F.col("_metadata.file_path"), f"{folder.url().rstrip('/')}/"
+    rest = F.substr(url.cast("binary"), F.lit(len(prefix.encode()) + 1)).cast("string")
+    return F.when(url.startswith(prefix), rest).otherwise(F.raise_error(f"a file is not in {prefix}"))

@@ -45,13 +45,13 @@ class Folder:
         milliseconds = self._fs.getFileStatus(self._entry(name)).getModificationTime()
         return datetime.fromtimestamp(milliseconds / 1000, UTC).replace(tzinfo=None)
 
-    def absolute_path(self) -> str:
-        """The folder's path from the root of its file system, with the scheme."""
-        return self._fs.makeQualified(self._entry()).toString()
+    def absolute_path(self, name: str = "") -> str:
+        """The path of the entry from the root of its file system, with the scheme."""
+        return self._fs.makeQualified(self._entry(name)).toString()
 
-    def encoded_path(self, name: str = "") -> str:
-        """The absolute path of the entry as it stands in a URL."""
-        return self._fs.makeQualified(self._entry(name)).toUri().getRawPath()
+    def url(self, name: str = "") -> str:
+        """The absolute path with special characters escaped, as in Spark's `_metadata.file_path`."""
+        return self._path_class(self.absolute_path(name)).toUri().toString()
 
     def create(self, subfolder: str = "") -> None:
         """Make the folder and its parents, unless they are there."""
