@@ -1,6 +1,6 @@
 """Connected components of a graph held in a DataFrame."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.storage.scratch import materialize
@@ -11,33 +11,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least nodes themselves get no row. The large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), alternate until only stars are left. That
-    takes a number of passes that grows with the logarithm of the longest chain.
+    takes a number of passes that grows with the logarithm of the longest chain. A node's least
+    neighbour is aggregated and joined back, so the edges of a hub never have to meet in one task.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while True:
+    links = materialize(links.distinct(), "components")
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "components")
-        if _are_stars(links):
-            return links.selectExpr("high AS node", "low AS component")
+    return links.selectExpr("high AS node", "low AS component")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+def _least_neighbours(links: DataFrame, end: str) -> DataFrame:
+    return links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
-    least = F.least("node", F.min("neighbour").over(Window.partitionBy("node")))
-    linked = _both_ways(links).withColumn("low", least).distinct()
-    return linked.where("neighbour > node").selectExpr("neighbour AS high", "low")
+    linked = links.join(materialize(_least_neighbours(links, "low"), "components"), "low", "left")
+    return linked.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
-    linked = links.withColumn("least", F.min("low").over(Window.partitionBy("high"))).distinct()
-    return linked.selectExpr("IF(low = least, high, low) AS high", "least AS low")
+    linked = links.join(_least_neighbours(links, "high"), "high")
+    return linked.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
-    nodes = _both_ways(links).groupBy("node")
+    nodes = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)").groupBy("node")
     unsettled = nodes.agg(F.expr("count(*) > 1 AND min(neighbour) < node AS unsettled"))
     return unsettled.where("unsettled").isEmpty()
