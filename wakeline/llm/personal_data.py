@@ -23,7 +23,7 @@ MIN_MENTION_CHARS = 7
 DISCOVERED_PREFIX = "likely_"
 
 _SPELLED_AT = r"[(\[]at[)\]]"
-_GROUPED_DIGITS = r"\+?\(?[0-9]{1,5}\)?(?:[ -]\(?[0-9]{1,5}\)?){0,5}[ -][0-9]{1,8}(?![A-Za-z0-9@]|\.[0-9])"
+_GROUPED_DIGITS = r"\+?(?:\(?[0-9]{1,8}\)?[ -]){1,6}[0-9]{1,8}(?![A-Za-z0-9@]|[.-][0-9])"
 _CODE = (
     rf"(?=[A-Za-z._%+-]*+(?:[0-9@]|{_SPELLED_AT}))"
     rf"\+?[A-Za-z0-9]++(?:(?:[._%+@-]|{_SPELLED_AT})[A-Za-z0-9]++)*+"

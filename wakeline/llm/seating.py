@@ -15,6 +15,7 @@ from wakeline.llm.arrays import groups
 MAX_EXACT_CUSTOMERS = 256
 
 _CELLS_AT_ONCE = 1 << 20
+_NUDGE = 1e-3
 
 
 def log_stirling_rows(discount: float, customers: int) -> Iterator[np.ndarray]:
@@ -43,18 +44,23 @@ def sample_tables(
             tables[dishes] += (reached < reached[-1] * random.random(len(dishes))).sum(axis=0)
     large = np.flatnonzero(customers > MAX_EXACT_CUSTOMERS)
     mean, variance = further_tables(customers[large], rate[large], discount)
-    trials = np.ceil(mean / np.clip(1 - variance / mean, mean / (customers[large] - 1), 1))
-    trials = np.minimum(trials.astype(np.int64), customers[large] - 1)
-    tables[large] += random.binomial(trials, np.minimum(mean / trials, 1))
+    tables[large] += _draw_counts(mean, variance, customers[large] - 1, random)
     return tables
 
 
 def further_tables(customers: np.ndarray, rate: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
     """Mean and variance of the number of tables beyond the first, for many customers.
 
-    They are taken at the saddle point z of the seatings' generating function, which is found by
-    bisection on the logarithm of the odds z / (1 - z).
+    They follow from the saddle-point expansion of the seatings' generating function. The mean has a
+    second-order term: how the width of the saddle changes with the rate.
     """
+    mean, variance, width = _saddle_point(customers, rate, discount)
+    _, _, nudged_width = _saddle_point(customers, rate * np.exp(_NUDGE), discount)
+    return np.clip(mean - np.log(nudged_width / width) / (2 * _NUDGE), 1e-9, customers - 1 - 1e-3), variance
+
+
+def _saddle_point(customers: np.ndarray, rate: np.ndarray, discount: float) -> tuple[np.ndarray, ...]:
+    """Mean, variance and width at the saddle point z, found by bisection on log(z / (1 - z))."""
     low, high = np.full(len(customers), -60.0), np.full(len(customers), 60.0)
     for _ in range(50):
         middle = (low + high) / 2
@@ -63,5 +69,14 @@ def further_tables(customers: np.ndarray, rate: np.ndarray, discount: float) ->
         too_many = elsewhere + (1 - discount) * odds > customers - 1
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     mean = -rate / discount * np.expm1(-discount * np.log1p(odds))
-    spread = elsewhere * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
-    return mean, mean - elsewhere**2 / spread
+    width = elsewhere * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
+    return mean, mean - elsewhere**2 / width, width
+
+
+def _draw_counts(mean: np.ndarray, variance: np.ndarray, most: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Counts up to `most` with these moments: binomial, or beta-binomial where that would be too narrow."""
+    trials = np.minimum(np.ceil(mean / np.clip(1 - variance / mean, mean / most, 1)).astype(np.int64), most)
+    chance = mean / trials
+    excess = variance / np.maximum(mean * (1 - chance), 1e-12) - 1
+    concentration = 1 / np.clip(excess / np.maximum(trials - 1, 1), 1e-15, 0.5) - 1
+    return random.binomial(trials, random.beta(chance * concentration, (1 - chance) * concentration + 1e-12))
