@@ -96,6 +96,10 @@ DELIVERIES = [
     delivery(11, "emptied.csv"),
     delivery(12, "empty.csv"),
     delivery(13, "broken.csv", is_complete=False),
+    delivery(14, "p-2025-11-01T00:00.csv"),
+    delivery(15, "./notes.txt"),
+    delivery(16, "old"),
+    delivery(17, ".a,[b]{c}.csv"),
 ]
 
 
@@ -107,7 +111,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         {**row, "resend_id": number, "batch_no": rng.choice([1, 5])}
         for number, row in enumerate(awkward_reports(rng, 200))
     ]
-    texts = {number: _lines(rng) for number in (*range(1, 11), 99)}
+    texts = {number: _lines(rng) for number in (*range(1, 11), *range(14, 18), 99)}
     texts[8] += texts[2][::2]
     texts[10].append(csv_line({**reports[0], "mmsi": "300000000", "base_date_time": "2024-01-01 00:00:00"}))
     return write_tables(

@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.awkward_tables import awkward_reports
-from tests.building import NAN, at, frame, report, values
+from tests.building import NAN, at, delivery, frame, line_rows, report, values
 from tests.comparing import assert_same_rows
-from wakeline.operators.audits import hourly_coverage, reconcile_cleaning, repeated_keys
+from wakeline.operators.audits import header_audit, hourly_coverage, reconcile_cleaning, repeated_keys
 from wakeline.operators.changes import merge_reports
 from wakeline.operators.cleaning import (
     as_received,
@@ -18,7 +19,9 @@ from wakeline.operators.cleaning import (
     rejected,
 )
 from wakeline.operators.fleet import traffic_by_station_kind
-from wakeline.sources.tables import RESENT_SCHEMA
+from wakeline.schema import CLEANED_SCHEMA, CSV_HEADER
+from wakeline.session import empty_frame
+from wakeline.sources.tables import DELIVERY_SCHEMA, LINE_SCHEMA, RESENT_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +30,8 @@ def reports(spark):
 
 
 def as_stored(reports):
-    return clean_reversibly(reports).selectExpr("*", "bigint(NULL) AS resend_id", "string(NULL) AS action")
+    nothing = empty_frame(reports.sparkSession, StructType.fromDDL(CLEANED_SCHEMA))
+    return clean_reversibly(reports).unionByName(nothing, allowMissingColumns=True)
 
 
 def test_each_rule_has_its_boundary_and_the_first_failure_is_blamed(spark):
@@ -132,6 +136,31 @@ def test_file_that_was_cut_short_has_thin_hours(spark):
     assert values(thin, "source_file", "hour") == [("2025-11-02.csv", hour) for hour in (21, 22, 23)]
 
 
+def test_missing_day_is_thin_in_every_hour(spark):
+    rows = [
+        report(base_date_time=f"2025-11-0{day} {hour:02d}:00:00", source_file=f"2025-11-0{day}.csv")
+        for day in (1, 3)
+        for hour in range(24)
+    ]
+    thin = hourly_coverage(frame(spark, rows)).where("is_thin").selectExpr("*", "day(file_date) AS day")
+    assert values(thin, "source_file", "day", "hour") == [(None, 2, hour) for hour in range(24)]
+
+
+def test_headers_are_held_against_the_expected_columns(spark):
+    swapped = CSV_HEADER.replace("longitude,latitude", "latitude,longitude")
+    odd = CSV_HEADER.replace("mmsi", '" MMSI "').replace("cargo", "sog") + ",,more"
+    texts = {1: [" ", CSV_HEADER, "a", CSV_HEADER], 2: [swapped], 3: [odd], 4: ["1,2"], 5: [""], 9: ["unknown"]}
+    deliveries = frame(spark, [delivery(number, "a.csv") for number in range(1, 6)], DELIVERY_SCHEMA)
+    audit = header_audit(deliveries, frame(spark, line_rows(texts), LINE_SCHEMA))
+    assert values(audit, "delivery_id", *audit.columns[3:]) == [
+        (1, "ok", "", "", 0, 1),
+        (2, "differs", "", "longitude,latitude", 0, 1),
+        (3, "differs", "cargo", "", 3, 1),
+        (4, "absent", CSV_HEADER, "", 2, 1),
+        (5, "empty", CSV_HEADER, "", 0, 0),
+    ]
+
+
 def test_station_ids_are_told_apart(spark):
     kinds = {
         "200000001": "ship",

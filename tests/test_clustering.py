@@ -14,7 +14,7 @@ from wakeline.clustering.scaling import MOVEMENT_FEATURES, Scaling, standardise
 from wakeline.clustering.training import MIN_ROWS_TO_SAMPLE, train, training_rows
 from wakeline.operators.cleaning import movements
 from wakeline.plans.clustering import MODEL, cluster_and_store, read_cluster_sizes, read_labels
-from wakeline.queries import clusters
+from wakeline.queries import clusters, dashboards
 from wakeline.queries.sql_parts import CLEANED, CLEANED_ARCHIVE
 
 FEATURES = list(MOVEMENT_FEATURES)
@@ -202,6 +202,24 @@ def test_each_cluster_count_is_measured_as_brute_force_would(spark, awkward_dir)
     assert set(found.k[found.is_best]) == {found.k[found.silhouette.idxmax()]}
 
 
+def test_candidate_models_keep_their_cost_bounds(spark, sample_dir):
+    totals = clusters.choose_cluster_count(spark, sample_dir).toPandas().groupby("k").sum()
+    cost_per_movement = totals.cost / totals.observation_count
+    assert cost_per_movement[4] <= 2.9 and cost_per_movement[8] <= 2
+
+
+def test_published_clusters_answer_sql_and_are_replaced(spark, awkward_dir, sample_dir):
+    for data_dir in (awkward_dir, sample_dir):
+        days, raw = dashboards.publish_cluster_tables(spark, data_dir).toPandas(), true_movements(data_dir)
+        sizes = dict(spark.sql(f"FROM {dashboards.SCRATCH_DATABASE}.kmeans_summary").collect())
+        assert spark.table(f"{dashboards.SCRATCH_DATABASE}.kmeans_results").count() == len(raw)
+        assert days.groupby("vessel_cluster").observation_count.sum().to_dict() == sizes
+        assert dict(zip(days.vessel_cluster, days.cluster_total)) == sizes
+        assert days.groupby("event_date", dropna=False).day_share.sum().to_numpy() == pytest.approx(1)
+        means = np.average(days[[f"avg_{name}" for name in FEATURES]], 0, days.observation_count)
+        assert means == pytest.approx(raw.mean(0))
+
+
 def test_saved_model_counts_both_periods_on_the_scale_of_the_archive(spark, sample_dir):
     archive = true_movements(sample_dir, clusters.MOVEMENTS_SQL.replace(CLEANED, CLEANED_ARCHIVE))
     found = clusters.score_with_saved_model(spark, sample_dir).orderBy("vessel_cluster").toPandas()

@@ -11,7 +11,6 @@ from tests.building import at, data_files, frame, report, values, write_daily_fi
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 from wakeline.operators.cleaning import clean
-from wakeline.operators.repeats import MAX_BROADCAST_KEYS
 from wakeline.plans.archive import add_period
 from wakeline.plans.cleaning import (
     IncompleteTableError,
@@ -24,7 +23,6 @@ from wakeline.plans.compaction import compact
 from wakeline.plans.corrections import daily_report_table, refresh_daily_report, store_daily_report
 from wakeline.plans.merging import merge_into
 from wakeline.plans.publishing import publish_tables
-from wakeline.plans.redelivery import RevisableTable
 from wakeline.plans.reports import REPORTS, build_reports, export_reports, read_export, read_report
 from wakeline.plans.totals import refresh_reports
 from wakeline.plans.workflow import Layout, Workflow
@@ -33,6 +31,7 @@ from wakeline.schema import REPORT_COLUMNS
 from wakeline.sources.tables import RESENT_SCHEMA, position_reports, resent_reports
 from wakeline.storage.folders import Folder
 from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.updates import MAX_BROADCAST_KEYS
 
 
 @pytest.fixture
@@ -68,7 +67,7 @@ def test_cleaning_file_by_file_equals_cleaning_all_at_once(spark, tmp_path):
     assert_same_rows(cleaning_account(stepwise).collect(), cleaning_account(at_once).collect())
 
 
-def test_new_file_rewrites_its_dates_and_a_changed_file_the_table(spark, layout):
+def test_new_and_changed_files_rewrite_only_their_dates(spark, layout):
     raw, table = Path(layout.raw), cleaned_table(spark, layout.cleaned)
     write_daily_file(raw / "a.csv", [report(), report(base_date_time=at(days=1)), report(sog=-1.0)])
     clean_raw_folder(layout.raw, table)
@@ -90,12 +89,14 @@ def test_new_file_rewrites_its_dates_and_a_changed_file_the_table(spark, layout)
     write_daily_file(raw / "b.csv", [])
     clean_raw_folder(layout.raw, table)
     assert values(table.read(), "sog") == [10.0, 10.0]
+    assert rewritten_days(table, before) == [2]
 
 
-def test_no_report_is_built_until_a_stopped_cleaning_is_finished(spark, layout):
+@pytest.mark.parametrize("call", [1, 2, 3])
+def test_no_report_is_built_until_a_stopped_cleaning_is_finished(spark, layout, call):
     write_daily_file(Path(layout.raw) / "a.csv", [report(), report(), report(mmsi="200000002")])
     workflow = Workflow(spark, layout, reports=("daily_traffic",))
-    with stopped_at(Folder, "write_marker"):
+    with stopped_at(Folder, "write_marker", call):
         workflow.run(["clean", "report"])
     with pytest.raises(IncompleteTableError):
         workflow.report()
@@ -108,7 +109,7 @@ def test_file_merged_just_before_a_stop_is_not_counted_twice(spark, layout):
     write_daily_file(Path(layout.raw) / "a.csv", [report()])
     clean_raw_folder(layout.raw, table)
     write_daily_file(Path(layout.raw) / "b.csv", [report(mmsi="200000002")])
-    with stopped_at(Folder, "write_marker", call=2):
+    with stopped_at(Folder, "write_marker", call=3):
         clean_raw_folder(layout.raw, table)
     clean_raw_folder(layout.raw, table)
     assert values(cleaning_account(table), "rows_before", "rows_after") == [(1, 1), (1, 1), (2, 2)]
@@ -184,24 +185,6 @@ def test_refreshed_reports_equal_rebuilt_ones_and_cost_only_changed_dates(spark,
     refresh_and_compare()
 
 
-@pytest.mark.parametrize("stops", [False, True])
-def test_key_dropped_by_a_revision_lives_on_in_another_file(spark, tmp_path, layout, stops):
-    same, late = report(base_date_time=at(days=1)), report(base_date_time=at(days=2))
-    write_daily_file(tmp_path / "raw" / "a.csv", [report(sog=1.0), same, late])
-    write_daily_file(tmp_path / "raw" / "b.csv", [report(sog=2.0)])
-    write_daily_file(tmp_path / "revised" / "a.csv", [same])
-    table = RevisableTable(cleaned_table(spark, layout.cleaned), str(tmp_path / "records"))
-    table.load(str(tmp_path / "raw"))
-    before = data_files(layout.cleaned)
-    if stops:
-        with stopped_at(PartitionedTable, "rewrite"):
-            table.reload(str(tmp_path / "revised"))
-    changes = table.reload(str(tmp_path / "revised"))
-    assert stops or values(changes, "change", "new_sog") == [("deleted", None), ("updated", 2.0)]
-    assert values(table.cleaned.read(), "sog") == values(table.records.read(), "sog") == [2.0, 10.0]
-    assert rewritten_days(table.cleaned, before) == [1, 3]
-
-
 def test_compaction_merges_small_files_and_survives_a_stop(spark, three_days):
     for n in range(3):
         three_days.append(clean(frame(spark, [report(mmsi=f"30000000{n}")])))

@@ -69,11 +69,13 @@ def test_large_delivery_is_written_by_several_tasks_in_order(spark, tmp_path, se
     assert landed_text(tmp_path / "a.csv") == text
 
 
-@pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", "a/./b.csv"])
-def test_name_outside_the_raw_folder_is_refused(spark, tmp_path, name):
-    with pytest.raises(ValueError, match="not within the folder"):
-        land(spark, tmp_path / "raw", [delivery(1, name)], {1: ["a"]})
-    assert data_files(tmp_path) == {}
+@pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", "a/./b.csv", "./notes.txt", "", "old"])
+def test_unsafe_or_occupied_name_fails_alone(spark, tmp_path, name):
+    deliveries = [delivery(1, "old/x.csv"), delivery(2, name)]
+    for first in ("landed", "skipped"):
+        landings = land(spark, tmp_path / "raw", deliveries, {1: ["a"], 2: ["b"]})
+        assert [each.outcome for each in landings] == [first, "failed"]
+    assert [file.rpartition("/")[0] for file in data_files(tmp_path)] == ["raw/old/x.csv"]
 
 
 def test_inbox_pieces_of_any_compression_land_in_order(spark, tmp_path, settings):

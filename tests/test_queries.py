@@ -11,6 +11,7 @@ EXACT = {
     files.scan_daily_files: files.DAILY_FILE_RECORDS_SQL,
     files.reload_redelivered_files: files.REVISED_REPORTS_SQL,
     files.malformed_lines: files.MALFORMED_LINES_SQL,
+    files.file_header_audit: files.FILE_HEADERS_SQL,
     quality.clean_reports: quality.CLEAN_REPORTS_SQL,
     quality.rejected_reports: quality.REJECTED_REPORTS_SQL,
     quality.cleaning_reconciliation: quality.CLEANING_RECONCILIATION_SQL,
@@ -52,6 +53,7 @@ EXACT = {
     tracks.draft_changes: tracks.DRAFT_CHANGES_SQL,
     maintenance.merge_resent_reports: maintenance.MERGED_REPORTS_SQL,
     maintenance.refresh_daily_traffic: maintenance.REFRESHED_DAILY_TRAFFIC_SQL,
+    maintenance.maintain_history: maintenance.MAINTAINED_HISTORY_SQL,
     maintenance.retype_archive: maintenance.TYPED_ARCHIVE_SQL,
     maintenance.append_to_archive: maintenance.HISTORY_ACCOUNT_SQL,
 }

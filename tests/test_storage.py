@@ -11,7 +11,8 @@ from wakeline.storage.catalog import create_database, register_table
 from wakeline.storage.csv_export import read_csv, read_header, write_csv
 from wakeline.storage.folders import Folder
 from wakeline.storage.scratch import materialize, scratch_dir
-from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.tables import REPLACED, PartitionedTable
+from wakeline.storage.updates import Keys, update_rows
 
 FIRST, SECOND = date(2025, 11, 1), date(2025, 11, 2)
 
@@ -32,7 +33,7 @@ def test_rewrite_touches_only_its_partitions_and_leaves_nothing_behind(table):
     assert values(table.read(), "n") == [2, 10, 30]
     assert values(table.read([None, date(2030, 1, 1)]), "n") == [30]
     assert data_files(f"{table.path}/event_date={SECOND}") == untouched
-    assert not [name for name in table.folder.names() if "backup" in name]
+    assert not [name for name in table.folder.names() if "staged" in name]
 
 
 def test_choosing_partitions_prunes_the_scan(table, capsys):
@@ -47,18 +48,31 @@ def test_partition_without_rows_left_is_emptied(table):
     assert values(table.read(), "n") == [2, 3]
 
 
-@pytest.mark.parametrize("loses_partition", [False, True])
-def test_stopped_rewrite_counts_as_never_begun(spark, table, tmp_path, loses_partition):
-    # The first move puts the backup in force; the second would retire it.
-    with stopped_at(Folder, "move", call=2):
+@pytest.mark.parametrize("call", range(1, 7))
+def test_stopped_rewrite_counts_wholly_or_not_at_all(table, call):
+    # The first move commits the rewrite. Two take the old files out, two bring the new ones in.
+    with stopped_at(Folder, "move", call):
         table.rewrite([FIRST, None], tenfold)
-    if loses_partition:
-        table.folder.move(f"event_date={FIRST}", Folder(spark, str(tmp_path)), "not moved in yet")
-    assert values(table.read(), "n") == [1, 2, 3]
-    assert values(table.read([FIRST]), "n") == [1]
+    factor = 1 if call == 1 else 10
+    assert values(table.read(), "n") == sorted([factor, 2, 3 * factor])
+    assert values(table.read([FIRST]), "n") == [factor]
 
     table.rewrite([SECOND], tenfold)
-    assert values(table.read(), "n") == [1, 3, 20]
+    assert values(table.read(), "n") == sorted([factor, 20, 3 * factor])
+
+
+def test_only_files_of_the_same_run_are_removed_when_replaced(table):
+    for _ in range(3):
+        table.rewrite([FIRST], tenfold)
+    assert values(table.read([FIRST]), "n") == [1000]
+    assert len(table.files([FIRST])) == len(table.folder.names(REPLACED)) == 1
+
+
+def test_labelled_update_is_applied_once(table):
+    keys = Keys(table.spark.sql(f"SELECT DATE '{FIRST}' AS event_date"), ["event_date"], 1)
+    for label in "aab":
+        update_rows(table, [FIRST], keys, tenfold, label)
+    assert values(table.read(), "n") == [2, 3, 100]
 
 
 def test_rewrite_that_fails_in_a_task_changes_nothing(table):

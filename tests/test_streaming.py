@@ -1,7 +1,7 @@
 """The streaming jobs end equal to their batch forms, in any order of arrival and across stops."""
 
 import random
-from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import awkward_reports
 from tests.building import arrow_table, at, data_files, frame, report, values, write_daily_file
 from tests.comparing import assert_same_rows
+from tests.measuring import table_traffic
 from tests.stopping import stopped_at
 from wakeline.clustering.model import STANDARD_MODEL
 from wakeline.functions.rules import is_valid
@@ -19,8 +20,8 @@ from wakeline.operators.maps import geographic_traffic
 from wakeline.sources.raw_files import stream_raw_reports
 from wakeline.sources.tables import stream_reports
 from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.updates import MAX_SMALL_FILES
 from wakeline.streaming.cleaning import LiveCleanedTable
-from wakeline.streaming.dates import stretches, widen
 from wakeline.streaming.ingest import RawIngest
 from wakeline.streaming.positions import LivePositions
 from wakeline.streaming.scoring import LiveClusterLabels
@@ -105,7 +106,7 @@ def test_result_is_current_after_every_batch_also_one_offered_twice(spark, tmp_p
 @pytest.mark.parametrize(
     ("job", "step"),
     [
-        (LiveTrafficWindows, "replace"),
+        (LiveTrafficWindows, "rewrite"),
         (LiveTrafficWindows, "append"),
         (LiveTrafficMap, "rewrite"),
         (LiveTrafficMap, "append"),
@@ -154,6 +155,45 @@ def test_each_daily_file_is_taken_in_once(spark, tmp_path):
     assert data_files(tmp_path / "job" / "table") == before
 
 
-def test_dates_widen_into_stretches_within_the_calendar():
-    days = widen([date.min, date(2025, 11, 1), date(2025, 11, 4)], before=1, after=1)
-    assert stretches(days) == [(date.min, date(1, 1, 2)), (date(2025, 10, 31), date(2025, 11, 5))]
+@pytest.mark.parametrize("job", [LiveCleanedTable, LiveTrafficMap, LiveSessions])
+def test_batches_too_large_to_broadcast_give_the_same_result(spark, tmp_path, monkeypatch, settings, job):
+    monkeypatch.setattr(job, "max_broadcast_keys", 0)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, feed = awkward_reports(random.Random(11), 400), Feed(spark, tmp_path, job)
+    for batch in (rows[::2], rows[1::2] + rows[:40]):
+        feed.send(batch)
+        assert_equals_batch_form(feed, job)
+
+
+@pytest.mark.parametrize("job", [LiveCleanedTable, LiveTrafficWindows, LiveTrafficMap, LiveSessions])
+def test_small_batch_reads_no_more_with_a_longer_history(spark, tmp_path_factory, job):
+    def rows_read(days):
+        feed = Feed(spark, tmp_path_factory.mktemp("history"), job)
+        feed.send([report(base_date_time=at(days=day)) for day in range(days)])
+        feed.run()
+        feed.send([report(base_date_time=at(days=2, minutes=1)), report(base_date_time="2000-01-01 00:00:00")])
+        with table_traffic() as traffic:
+            feed.new_job().catch_up(stream_reports(spark, str(feed.folder / "feed")))
+        return traffic.rows_read
+
+    assert 0 < rows_read(days=60) == rows_read(days=6)
+
+
+@pytest.mark.parametrize("job", [LiveTrafficWindows, LiveTrafficMap, LiveSessions])
+def test_log_of_many_small_files_is_compacted(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job)
+    feed.send([report(mmsi=f"2000000{n:02d}") for n in range(40)])
+    feed.run()
+    log = feed.new_job().log
+    log.rewrite(log.partitions(), lambda rows: rows.repartition(MAX_SMALL_FILES), rebalance=False)
+    feed.send([report(base_date_time=at(minutes=1))])
+    assert_equals_batch_form(feed, job)
+    assert len(log.files()) == 1
+
+
+def test_width_of_the_position_state_is_a_parameter(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(LivePositions, state_partitions=3, vessel_buckets=2))
+    feed.send([report(mmsi=f"2000000{n:02d}") for n in range(20)])
+    assert feed.run().count() == 20
+    assert len(list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))) == 3
+    assert feed.new_job().table.partitions() == [0, 1]

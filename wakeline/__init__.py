@@ -1,3 +1,10 @@
 """Vessel-traffic analytics over ship position reports, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# The little code that runs inside tasks travels with the job, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.cleaning import cleaned_table
+from wakeline.plans.clustering import SUMMARY
 from wakeline.plans.compaction import compact
 from wakeline.plans.merging import merge_into
 from wakeline.plans.profiling import inspect_cleaned
-from wakeline.plans.publishing import publish_tables
+from wakeline.plans.publishing import publish_clusters, publish_tables
 from wakeline.plans.totals import refresh_reports
 from wakeline.plans.workflow import STAGES, Layout, Workflow
 from wakeline.queries import clusters, dashboards, files, fleet, maintenance, maps, quality, tracks, traffic
@@ -19,6 +20,7 @@ from wakeline.sources.deliveries import CompressedInbox, DownloadFolder, LineLog
 from wakeline.sources.raw_files import stream_raw_reports
 from wakeline.sources.tables import DELIVERY_SCHEMA, LINE_SCHEMA, RESENT_SCHEMA, stream_reports
 from wakeline.storage.catalog import quote_name
+from wakeline.storage.folders import Folder
 from wakeline.storage.tables import read_parquet
 from wakeline.streaming.cleaning import LiveCleanedTable
 from wakeline.streaming.ingest import RawIngest
@@ -78,8 +80,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.downloads:
         source = DownloadFolder(spark, options.downloads)
         deliveries = source.deliveries()
-    workflow = Workflow(spark, options.root, deliveries, source, exact_vessel_counts=options.exact)
-    workflow.run(options.stages)
+    Workflow(
+        spark,
+        options.root,
+        deliveries,
+        source,
+        exact_vessel_counts=options.exact,
+        take_revisions=options.revisions,
+        rebuild=options.rebuild,
+    ).run(options.stages)
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,9 +114,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    """Register the cleaned table and the reports as SQL tables."""
+    """Register the cleaned table, the reports and any clusters as SQL tables."""
     layout = options.root
     publish_tables(cleaned_table(spark, layout.cleaned), layout.analytics, options.database, layout.warehouse)
+    if Folder(spark, layout.ml).exists(SUMMARY):
+        publish_clusters(spark, layout.ml, options.database, layout.warehouse)
     if not options.sql:
         return None
     spark.sql(f"USE {quote_name(options.database)}")
@@ -143,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run)
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--exact", action="store_true", help="count vessels instead of estimating")
+    run.add_argument("--revisions", action="store_true", help="let a file's last delivery replace its first")
+    run.add_argument("--rebuild", action="store_true", help="clean raw/ anew; discards corrections and history")
     run.add_argument("--deliveries", help="Parquet listing of the file transfers")
     content = run.add_mutually_exclusive_group()
     content.add_argument("--downloads", help="folder of .csv.zst, .csv.gz or .csv.bz2 files")

@@ -18,9 +18,14 @@ def is_plainly_well_formed(line: str = "line") -> Column:
     return F.expr(rf"{line} RLIKE r'\A{fields}\z'")
 
 
+def is_blank(line: str = "line") -> Column:
+    """True for a line that is empty or only white space."""
+    return ~F.expr(rf"{line} RLIKE r'(?U)\S'")
+
+
 def is_record(line: str = "line") -> Column:
     """False for blank lines and for the header, wherever in a file it stands."""
-    return F.expr(rf"{line} != '{CSV_HEADER}' AND {line} RLIKE r'(?U)\S'")
+    return (F.col(line) != CSV_HEADER) & ~is_blank(line)
 
 
 def split_fields(line: str = "line") -> Column:

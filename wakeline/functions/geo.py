@@ -1,5 +1,6 @@
 """Map cells and distances on a spherical earth."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +47,23 @@ def great_circle_nm(start: str = "from_", end: str = "to_") -> Column:
     return F.expr(f"2 * {EARTH_RADIUS_NM}D * asin(sqrt(least(1, {haversine})))")
 
 
+def distance_nm(start: Column, end: Column) -> Column:
+    """`great_circle_nm` between two structs with a `latitude` and a `longitude`."""
+    north, east = (F.sin(F.radians(end[axis] - start[axis]) / 2) ** 2 for axis in ("latitude", "longitude"))
+    haversine = north + F.cos(F.radians(start.latitude)) * F.cos(F.radians(end.latitude)) * east
+    return 2 * EARTH_RADIUS_NM * F.asin(F.sqrt(F.least(F.lit(1.0), haversine)))
+
+
+def distances_nm(
+    from_latitude: np.ndarray, from_longitude: np.ndarray, to_latitude: np.ndarray, to_longitude: np.ndarray
+) -> np.ndarray:
+    """`great_circle_nm` for arrays within a task."""
+    north = np.sin(np.radians(to_latitude - from_latitude) / 2) ** 2
+    east = np.sin(np.radians(to_longitude - from_longitude) / 2) ** 2
+    haversine = north + np.cos(np.radians(from_latitude)) * np.cos(np.radians(to_latitude)) * east
+    return 2 * EARTH_RADIUS_NM * np.arcsin(np.sqrt(np.minimum(1, haversine)))
+
+
 def earth_centred(prefix: str = "") -> dict[str, Column]:
     """`x`, `y` and `z` in nautical miles, which have no seam at longitude 180 or the poles."""
     latitude, longitude = f"radians({prefix}latitude)", f"radians({prefix}longitude)"

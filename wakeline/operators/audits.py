@@ -1,12 +1,13 @@
 """Accounts of what is wrong with the input, and of what cleaning does about it."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import computed_once
-from wakeline.functions.csv_fields import is_plainly_well_formed, is_record, split_fields
+from wakeline.functions.csv_fields import is_blank, is_plainly_well_formed, is_record, split_fields
 from wakeline.functions.numbers import parse_number, rounded_ratio
 from wakeline.functions.rules import (
     NOT_AVAILABLE,
@@ -18,7 +19,15 @@ from wakeline.functions.rules import (
 from wakeline.functions.times import first_date_in
 from wakeline.operators.cleaning import clean, with_event_time
 from wakeline.operators.repeats import without_lone_keys
-from wakeline.schema import NUMBER_COLUMNS, REPORT_COLUMNS, REPORT_KEY, REPORT_TYPES, VALUE_COLUMNS
+from wakeline.schema import (
+    CSV_HEADER,
+    NUMBER_COLUMNS,
+    REPORT_COLUMNS,
+    REPORT_KEY,
+    REPORT_TYPES,
+    VALUE_COLUMNS,
+)
+from wakeline.storage.scratch import materialize
 
 CODE_COLUMNS = (
     "mmsi",
@@ -64,10 +73,41 @@ def removal_account(before: DataFrame, cleaned: DataFrame) -> DataFrame:
     counts = before.unionByName(after, allowMissingColumns=True)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns[1:]]
     per_file = counts.groupBy("source_file").agg(*sums)
+    return with_removed(per_file.unionByName(per_file.agg(*sums), allowMissingColumns=True))
+
+
+def with_removed(counts: DataFrame) -> DataFrame:
+    """Add `removed` and `removed_pct` to counts of `rows_before` and `rows_after`."""
+    removed = counts.withColumn("removed", F.expr("rows_before - rows_after"))
+    return removed.withColumn("removed_pct", rounded_ratio(F.expr("100 * removed"), F.col("rows_before"), 2))
+
+
+def header_audit(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per delivery: its first line that is not blank, and how that differs from the expected header.
+
+    Names are compared without ASCII case and outer spaces, but only the exact header is 'ok'.
+    """
+    heads = lines.where(~is_blank()).groupBy("delivery_id").agg(
+        F.expr("min_by(line, line_id) AS header"), F.count_if(is_record()).alias("record_count")
+    )
+    names = F.transform(split_fields("header"), lambda name: F.translate(F.trim(name), ascii_uppercase, ascii_lowercase))
+    expected = f"split('{CSV_HEADER}', ',')"
     return (
-        per_file.unionByName(per_file.agg(*sums), allowMissingColumns=True)
-        .withColumn("removed", F.expr("rows_before - rows_after"))
-        .withColumn("removed_pct", rounded_ratio(F.expr("100 * removed"), F.col("rows_before"), 2))
+        deliveries.join(heads, "delivery_id", "left")
+        .withColumn("names", F.coalesce(names, F.array()))
+        .withColumn("found", F.expr(f"size(array_intersect({expected}, names))"))
+        .selectExpr(
+            "delivery_id",
+            "file_name",
+            "header",
+            f"""CASE WHEN header IS NULL THEN 'empty' WHEN header = '{CSV_HEADER}' THEN 'ok'
+                     WHEN found = 0 THEN 'absent' ELSE 'differs' END AS verdict""",
+            f"array_join(array_except({expected}, names), ',') AS missing_columns",
+            f"""array_join(filter({expected}, (name, place) -> array_position(names, name) NOT IN (0, place + 1)),
+                           ',') AS moved_columns""",
+            "size(names) - found AS extra_fields",
+            "coalesce(record_count, 0) AS record_count",
+        )
     )
 
 
@@ -146,18 +186,25 @@ def hourly_coverage(reports: DataFrame, thin_share: float = 0.25) -> DataFrame:
     """Per daily file and hour of its own date: its reports, beside the median of all files.
 
     An hour `is_thin` below `thin_share` of that median, as after a receiver outage or in a file that
-    was cut short. The median is over one row per file.
+    was cut short. The median is over one row per file. A day without a file, between the first and
+    the last, has a null `source_file` and 24 thin hours.
     """
     heard = with_event_time(reports).groupBy("source_file", "event_date", F.hour("event_ts").alias("hour"))
     dated = heard.count().select("*", computed_once(first_date_in("source_file").alias("file_date")))
     counts = (f"sum(IF(event_date = file_date AND hour = {hour}, count, 0))" for hour in range(24))
-    return (
-        dated.where("file_date IS NOT NULL")
-        .groupBy("source_file")
-        .agg(F.expr(f"array({', '.join(counts)}) AS counts"))
-        .selectExpr("source_file", "posexplode(counts) AS (hour, report_count)")
-        .withColumn("usual_count", F.median("report_count").over(Window.partitionBy("hour")))
-        .withColumn("is_thin", F.col("report_count") < thin_share * F.col("usual_count"))
+    files = dated.where("file_date IS NOT NULL").groupBy("source_file", "file_date")
+    files = materialize(files.agg(F.expr(f"array({', '.join(counts)}) AS counts")), "hourly-counts")
+    calendar = files.selectExpr("explode(sequence(min(file_date), max(file_date))) AS file_date")
+    hours = calendar.join(files, "file_date", "left").selectExpr(
+        "source_file", "file_date", "posexplode(coalesce(counts, array_repeat(NULL, 24))) AS (hour, heard)"
+    )
+    return hours.withColumn("usual_count", F.median("heard").over(Window.partitionBy("hour"))).selectExpr(
+        "source_file",
+        "file_date",
+        "hour",
+        "coalesce(heard, 0) AS report_count",
+        "usual_count",
+        f"coalesce(heard < {thin_share} * usual_count, true) AS is_thin",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.rules import is_valid
 from wakeline.operators.cleaning import as_received, normalise_reversibly, with_event_time
 from wakeline.operators.repeats import by_key
-from wakeline.schema import REPORT_KEY, VALUE_COLUMNS
+from wakeline.schema import DISPLACED_TYPES, REPORT_KEY, VALUE_COLUMNS
 
 
 def join_on_key(old: DataFrame, new: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -32,9 +32,10 @@ def upsert(old: DataFrame, new: DataFrame, key: Sequence[str], **values: str) ->
 def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False) -> DataFrame:
     """Rows of a cleaned table together with further reports as received; again one row per key.
 
-    The highest `resend_id` wins, and without one the least row, as in cleaning. So the outcome is
-    the same in whatever order and however often reports are merged. With `replace`, any incoming
-    report wins over the stored one.
+    The highest `resend_id` wins. Without one, a record `from_file` comes before any other report,
+    and then the least row wins, as in cleaning. So the outcome is the same in whatever order and
+    however often reports are merged. With `replace`, any incoming report wins over a stored one
+    that is not a correction.
 
     A correction or replacement gets the `action` 'updated' if its key also came as an ordinary
     report, else 'inserted'.
@@ -45,15 +46,32 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False)
         {"gives_way": F.lit(False), "action": F.lit("inserted" if overrides else None)}
     )
     # The least row wins, so false comes before true and the ids count downwards.
-    precedence = ("gives_way", F.isnull("resend_id"), F.bitwise_not("resend_id"))
-    row = F.struct(*precedence, *VALUE_COLUMNS, "source_file", "resend_id", "action")
+    values = ", ".join(DISPLACED_TYPES)
+    row = f"struct(isnull(resend_id), ~resend_id, gives_way, isnull(from_file), {values}, resend_id, from_file)"
+    other = f"IF(from_file IS NULL AND resend_id IS NULL, struct({values}), displaced)"
     winners = (
         by_key(old.unionByName(new, allowMissingColumns=True), REPORT_KEY)
-        .agg(F.min(row).alias("winner"), F.expr("bool_and(action <=> 'inserted') AS is_new_key"))
-        .select(*REPORT_KEY, "winner.*", "is_new_key")
+        .agg(
+            F.expr(f"min({row}) AS winner"),
+            F.expr(f"min({other}) AS other"),
+            F.expr("bool_and(action <=> 'inserted') AS is_new_key"),
+        )
+        .selectExpr(*REPORT_KEY, "winner.*", "IF(winner.from_file, other, NULL) AS displaced", "is_new_key")
         .withColumn("action", F.expr("IF(action IS NULL OR is_new_key, action, 'updated')"))
     )
-    return with_event_time(normalise_reversibly(winners)).select(*stored.columns)
+    return with_event_time(normalise_reversibly(winners)).selectExpr(*stored.columns)
+
+
+def without_file_records(stored: DataFrame) -> DataFrame:
+    """Rows of a cleaned table as they would be had no daily file come."""
+    displaced = stored.where("displaced IS NOT NULL").select(*REPORT_KEY, "displaced.*", "event_ts", "event_date")
+    return stored.where("from_file IS NULL").unionByName(normalise_reversibly(displaced), allowMissingColumns=True)
+
+
+def in_one_only(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that only one of the two frames has."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return both.groupBy(*old.columns).agg(F.expr("min(is_new) = max(is_new) AS lone")).where("lone").drop("lone")
 
 
 def corrected_speeds(stored: DataFrame, resent: DataFrame) -> DataFrame:

@@ -11,9 +11,6 @@ from wakeline.storage.scratch import materialize
 # The names of the vessel's column and of the time's, as text or parsed.
 Key = tuple[str, str]
 
-# Each key is broadcast as a hash of eight bytes.
-MAX_BROADCAST_KEYS = 1_000_000
-
 _HOT_KEY_ROWS = 1000
 _MAX_HOT_KEYS = 1000
 _FINAL = -1
@@ -40,16 +37,6 @@ def least_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     return by_key(rows, key).agg(least).select(*key, "least.*")
 
 
-def split_by_keys(rows: DataFrame, few: DataFrame, key: Key) -> tuple[DataFrame, DataFrame]:
-    """The rows that may share a key with `few`, and those that do not, without shuffling either.
-
-    Only for rows `few` that have been counted to be at most `MAX_BROADCAST_KEYS`.
-    """
-    hashes = F.broadcast(few.select(F.xxhash64(*key).alias("key_hash")))
-    matches = F.xxhash64(*key) == F.col("key_hash")
-    return rows.join(hashes, matches, "semi"), rows.join(hashes, matches, "anti")
-
-
 def without_lone_keys(rows: DataFrame, key: Key) -> DataFrame:
     """The rows of all keys that occur more than once, and hardly any others.
 

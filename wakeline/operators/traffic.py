@@ -66,29 +66,6 @@ def weekly_pattern(fixes: DataFrame) -> DataFrame:
     )
 
 
-def sliding_windows(timed_reports: DataFrame, step_minutes: int = 15, steps: int = 4) -> DataFrame:
-    """Distinct fixes, vessels and top speed in windows of `steps` steps, one starting at each step.
-
-    Reports are first reduced to one row per vessel and step, and only those rows are repeated for
-    each window that holds them.
-    """
-    step, length = f"{step_minutes} minutes", f"{steps * step_minutes} minutes"
-    vessel_steps = (
-        timed_reports.groupBy(F.window("event_ts", step), "mmsi")
-        .agg(F.expr("count(DISTINCT event_ts) AS fixes"), F.expr("max(sog) AS sog"))
-        .selectExpr("window.start AS step", "mmsi", "fixes", "sog")
-    )
-    return (
-        vessel_steps.groupBy(F.window("step", length, step))
-        .agg(
-            F.expr("sum(fixes) AS fix_count"),
-            F.expr("count(DISTINCT mmsi) AS unique_vessels"),
-            F.expr("max(sog) AS max_speed_knots"),
-        )
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-    )
-
-
 def speed_histogram(cleaned: DataFrame) -> DataFrame:
     """Reports and vessels per whole knot, for each vessel type and navigation status."""
     bins = cleaned.groupBy("vessel_type", "status", F.expr("int(floor(sog)) AS speed_bin")).agg(

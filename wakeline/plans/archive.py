@@ -19,5 +19,8 @@ def start_history(text_reports: DataFrame, path: str) -> PartitionedTable:
 
 
 def add_period(history: PartitionedTable, reports: DataFrame) -> None:
-    """Add a period's reports to the history. Where both have a key, the new report wins."""
+    """Add a period's reports to the history. Where both have a key, the new report wins.
+
+    Only a stored correction stays.
+    """
     merge_into(history, reports, replace=True)

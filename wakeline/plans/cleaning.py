@@ -1,24 +1,28 @@
 """The cleaned table, which every later job reads, and the quarantine beside it.
 
-Each load of the table ends by noting, in a small file under `_loads`, which daily files it took in.
-A table without such a note was never written to the end.
+Each load of the table ends by noting, in a small file under `_loads`, which daily files it took in
+and how many rows each file has left on the dates it touched. A table without such a note was never
+written to the end.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.console import show, tell
-from wakeline.operators.audits import removal_account
+from wakeline.functions.rules import is_valid
+from wakeline.operators.audits import with_removed
+from wakeline.operators.changes import in_one_only, merge_reports, without_file_records
 from wakeline.operators.cleaning import clean_reversibly, rejected
 from wakeline.plans.merging import merge_into
-from wakeline.schema import CLEANED_SCHEMA
-from wakeline.session import local_frame, run_concurrently
-from wakeline.sources.raw_files import list_daily_files, parse_records, read_record_lines
-from wakeline.storage.folders import Folder
-from wakeline.storage.scratch import materialize
+from wakeline.plans.records import ParsedFile, RecordStore
+from wakeline.schema import CLEANED_SCHEMA, MERGE_COLUMNS, REPORT_COLUMNS
+from wakeline.session import local_frame
 from wakeline.storage.tables import PartitionedTable
 
 _LOADS = "_loads"
@@ -28,29 +32,27 @@ class IncompleteTableError(RuntimeError):
     """The cleaned table is missing, or the job that wrote it did not finish."""
 
 
-@dataclass(frozen=True)
-class LoadedFile:
-    """A daily file that the table holds. `version` changes when another file takes its name."""
-
-    name: str
-    version: str
-    records: int
-
-
 def cleaned_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The cleaned table at this path, divided by `event_date`."""
     return PartitionedTable(spark, path, CLEANED_SCHEMA)
 
 
+def records_of(table: PartitionedTable) -> RecordStore:
+    """The records of the daily files, which lie beside the cleaned table."""
+    return RecordStore(table.spark, f"{table.path}_records")
+
+
 def read_cleaned(table: PartitionedTable) -> DataFrame:
     """All cleaned reports. Refuses a table that was not written to the end."""
     if not table.folder.names(_LOADS):
         raise IncompleteTableError(f"{table.path} is incomplete; run the cleaning job")
-    return table.read().drop("as_received")
+    return table.read().drop(*MERGE_COLUMNS)
 
 
 def store_cleaned(cleaned: DataFrame, path: str) -> PartitionedTable:
-    """Make these cleaned reports the whole table at this path. Columns they lack read as null."""
+    """Make these cleaned reports the whole table at this path. They must have every report column."""
+    if missing := [name for name in REPORT_COLUMNS if name not in cleaned.columns]:
+        raise ValueError(f"the cleaned reports lack {', '.join(missing)}")
     table = cleaned_table(cleaned.sparkSession, path)
     table.overwrite(cleaned)
     mark_complete(table)
@@ -60,42 +62,98 @@ def store_cleaned(cleaned: DataFrame, path: str) -> PartitionedTable:
 def mark_complete(table: PartitionedTable) -> None:
     """Let `read_cleaned` accept a table that was not loaded from daily files."""
     if not table.folder.names(_LOADS):
-        _note_load(table, [])
+        _note_load(table, [], set())
 
 
-def clean_raw_folder(raw_dir: str, table: PartitionedTable) -> None:
-    """Bring the cleaned table in line with the daily files, and show what was removed per file.
+def clean_raw_folder(raw_dir: str, table: PartitionedTable, rebuild: bool = False) -> None:
+    """Take the new and changed daily files into the cleaned table, and show what was removed per file.
 
-    Files that have come since the last run are merged into the dates they touch, and no other file
-    is read. The table is built anew if it is incomplete or one of its files has changed or gone.
+    Only those files and the dates they touch are read. Corrections, earlier history and the rows of
+    files that have left the folder all stay. Only `rebuild` discards them, and starts from the folder.
     """
-    spark, raw = table.spark, Folder(table.spark, raw_dir)
-    versions = {name: _version(raw, name) for name in list_daily_files(spark, raw_dir)}
-    if not versions:
+    records = records_of(table)
+    present = records.parse(raw_dir)
+    if not present and (rebuild or not loaded_files(table)):
         raise FileNotFoundError(f"no daily .csv file in {raw_dir}")
-    held = {file.name: file.version for file in loaded_files(table)}
-    if not held.items() <= versions.items():
-        held = {}
-    new = [name for name in versions if name not in held]
-    tell(f"{len(versions)} daily files, {len(new)} of them to clean")
-    if new:
-        counts = _load(table, read_record_lines(spark, raw_dir, new), keep_stored=bool(held))
-        _note_load(table, [LoadedFile(name, versions[name], counts.get(name, 0)) for name in new])
-    account = cleaning_account(table).orderBy(F.asc_nulls_last("source_file"))
-    show("Rows before and after cleaning", account.fillna("total"), len(versions) + 1)
+    if rebuild:
+        newest = {file.name: file for file in records.history()}
+        present = [newest[file.name] for file in present]
+        table.overwrite(_from_files(clean_reversibly(records.read(present))))
+        _note_load(table, present, _dates_of(present), passed_over=records.history())
+    load = plan_load(table)
+    tell(f"{len(present)} daily files, {len(load.files)} of them to clean")
+    load.run()
+    account = cleaning_account(table, [file.name for file in (present if rebuild else load.files)])
+    show("Rows before and after cleaning", account.fillna("total"), len(present) + 1)
 
 
-def loaded_files(table: PartitionedTable) -> list[LoadedFile]:
-    """The daily files that `clean_raw_folder` has taken into the table."""
-    notes = (table.folder.read_marker(f"{_LOADS}/{name}") for name in table.folder.names(_LOADS))
-    return [LoadedFile(**file) for note in notes for file in json.loads(note)]
+@dataclass(frozen=True)
+class Load:
+    """The parsed `files` that a table has yet to take in, among the `current` versions of all files.
 
+    It holds no version of the `new_files`. On the `revised_dates`, an earlier version of a file may
+    have left rows that must go.
+    """
 
-def cleaning_account(table: PartitionedTable) -> DataFrame:
-    """Rows before and after `clean_raw_folder`, per file; a null `source_file` holds the totals."""
-    counts = [(file.name, file.records) for file in loaded_files(table)]
-    before = local_frame(table.spark, counts, "source_file string, rows_before bigint")
-    return removal_account(before, table.read().where("source_file IS NOT NULL"))
+    table: PartitionedTable
+    files: list[ParsedFile]
+    current: list[ParsedFile]
+    new_files: list[ParsedFile]
+    revised_dates: set[date | None]
+
+    def revise(self, stored: DataFrame) -> DataFrame:
+        """The stored rows of the revised dates as they would be had only the current versions come."""
+        records = records_of(self.table).read(self.current, self.revised_dates)
+        return merge_reports(without_file_records(stored), _from_files(records))
+
+    def run(self) -> None:
+        """Change the table. The note comes last, so a stopped load is simply repeated."""
+        if not self.files:
+            return
+        self.table.rewrite(self.revised_dates, self.revise)
+        dates = _dates_of(self.new_files) - self.revised_dates
+        records = records_of(self.table).read(self.new_files, dates)
+        if self.table.files(dates):
+            merge_into(self.table, _from_files(records))
+        elif dates:
+            self.table.append(_from_files(clean_reversibly(records)))
+        _note_load(self.table, self.files, dates | self.revised_dates)
+
+
+def plan_load(table: PartitionedTable) -> Load:
+    """What it takes to bring the table in line with the newest parsed version of every file."""
+    records = records_of(table)
+    seen = {name: batch for note in _notes(table) for name, batch in note["seen"].items()}
+    unseen = [file for file in records.history() if file.batch > seen.get(file.name, "")]
+    held, due = ({file.name: file for file in files} for files in (loaded_files(table), unseen))
+
+    # A version between the held and the newest one may have been merged just before a stop.
+    doubtful = {file.name for file in unseen if file != due[file.name]}
+    dates = _dates_of([file for file in [*held.values(), *unseen] if file.name in doubtful])
+    if revised := held.keys() & due.keys():
+        before, after = (records.read(map(files.get, revised)).where(is_valid()) for files in (held, due))
+        dates |= table.partitions_of(in_one_only(before, after)).keys()
+    new_files = [file for name, file in due.items() if name not in held]
+    return Load(table, list(due.values()), list((held | due).values()), new_files, dates)
+
+
+def loaded_files(table: PartitionedTable) -> list[ParsedFile]:
+    """The versions of the daily files that the table holds."""
+    batches = {name: batch for note in _notes(table) for name, batch in note["files"].items()}
+    return [file for file in records_of(table).history() if batches.get(file.name) == file.batch]
+
+
+def cleaning_account(table: PartitionedTable, names: list[str] | None = None) -> DataFrame:
+    """Rows before and after cleaning, for the named files or all; a null `source_file` holds the totals.
+
+    It is made from the notes, and so shows each date as its last load left it.
+    """
+    by_day = {day: counts for note in _notes(table) for day, counts in note["rows"].items()}
+    left = sum(map(Counter, by_day.values()), Counter())
+    files = (file for file in loaded_files(table) if names is None or file.name in names)
+    rows = sorted((file.name, file.records, left[file.name]) for file in files)
+    total = (None, sum(row[1] for row in rows), sum(row[2] for row in rows))
+    return with_removed(local_frame(table.spark, [*rows, total], "source_file string, rows_before bigint, rows_after bigint"))
 
 
 def quarantine_rejected(reports: DataFrame, path: str) -> PartitionedTable:
@@ -103,29 +161,28 @@ def quarantine_rejected(reports: DataFrame, path: str) -> PartitionedTable:
     return PartitionedTable.create(rejected(reports), path, "reason")
 
 
-def _load(table: PartitionedTable, lines: DataFrame, keep_stored: bool) -> dict[str, int]:
-    """Clean the lines into the table; returns their number per file.
-
-    They are counted in a pass of their own, without parsing. Counters riding along with the cleaning
-    pass would count twice whatever is recomputed after the loss of an executor.
-    """
+def _from_files(records: DataFrame) -> DataFrame:
+    return records.withColumn("from_file", F.lit(True))
 
-    def store() -> None:
-        if keep_stored:
-            merge_into(table, materialize(parse_records(lines), "new-records"))
-        else:
-            table.overwrite(clean_reversibly(parse_records(lines)))
 
-    _, counts = run_concurrently(table.spark, store, lines.groupBy("source_file").count().collect)
-    return dict(counts)
+def _dates_of(files: list[ParsedFile]) -> set[date | None]:
+    return {day for file in files for day in file.dates}
 
 
-def _version(raw: Folder, name: str) -> str:
-    # Landed pieces never change, but a plain file may have been put in the place of another.
-    pieces, size = raw.usage(name)
-    return f"{size} bytes at {raw.modified_at(name)}" if raw.is_file(name) else f"{size} bytes in {pieces}"
+def _notes(table: PartitionedTable) -> list[dict]:
+    return [json.loads(table.folder.read_marker(f"{_LOADS}/{name}")) for name in table.folder.names(_LOADS)]
 
 
-def _note_load(table: PartitionedTable, files: list[LoadedFile]) -> None:
-    number = len(table.folder.names(_LOADS))
-    table.folder.write_marker(f"{_LOADS}/{number:06d}.json", json.dumps(list(map(asdict, files))))
+def _note_load(
+    table: PartitionedTable, files: list[ParsedFile], dates: set[date | None], passed_over: Sequence[ParsedFile] = ()
+) -> None:
+    rows = {str(day): {} for day in dates}
+    if dates:
+        for day, name, count in table.read(dates).where("from_file").groupBy("event_date", "source_file").count().collect():
+            rows[str(day)][name] = count
+    note = {
+        "files": {file.name: file.batch for file in files},
+        "seen": {file.name: file.batch for file in [*files, *passed_over]},
+        "rows": rows,
+    }
+    table.folder.write_marker(f"{_LOADS}/{len(table.folder.names(_LOADS)):06d}.json", json.dumps(note))

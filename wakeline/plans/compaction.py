@@ -25,7 +25,7 @@ def compact(table: PartitionedTable, target_file_bytes: int = TARGET_FILE_BYTES)
     The other dates are not touched. Working through a month at a time bounds the extra storage and
     the work that a stop can cost.
     """
-    table.restore()
+    table.recover()
     before = table.usage()
     wanted = {day: math.ceil(size / target_file_bytes) for day, (_, size) in before.items()}
     fragmented = [(day, files) for day, files in wanted.items() if 0 < files < before[day][0]]

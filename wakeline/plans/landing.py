@@ -2,6 +2,7 @@
 
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,18 @@ class Landing:
     outcome: str
 
 
+def is_safe_name(name: str) -> bool:
+    """Whether a file name is a plain path within its folder."""
+    return not {"", ".", ".."} & set(name.split("/")) and "\0" not in name
+
+
 def land_deliveries(deliveries: DataFrame, source: DeliverySource, raw_dir: str) -> list[Landing]:
     """Land the first complete delivery of each file name that the raw folder does not have yet.
 
     `deliveries` is a listing, one row per transfer; the text itself stays on the executors. It is
     written to a hidden folder and each file is then renamed into place. So a reader never sees half
-    a file, and a run that follows a stopped one lands just what is missing.
+    a file, and a run that follows a stopped one lands just what is missing. A delivery whose name
+    is unsafe, or is already that of a subfolder, fails alone.
     """
     spark = deliveries.sparkSession
     raw = Folder(spark, raw_dir)
@@ -74,22 +81,31 @@ def landing_account(spark: SparkSession, landings: list[Landing], raw_dir: str)
 
 
 def _decide(deliveries: DataFrame, raw: Folder) -> list[Landing]:
-    landings, taken = [], set()
+    landings, taken, folders = [], set(), set()
     for delivery in sorted(deliveries.collect(), key=lambda row: row.delivery_id):
         name = delivery.file_name
-        if {"", ".", ".."} & set(name.split("/")):
-            raise ValueError(f"delivery {delivery.delivery_id}: {name!r} is not within the folder")
-        if name in taken or holds_file(raw, name):
+        if not is_safe_name(name):
+            outcome = "failed"
+        elif name in taken or holds_file(raw, name):
             outcome = "skipped"
-        elif delivery.is_complete:
+        elif delivery.is_complete and name not in folders and _has_room(raw, name):
             outcome = "landed"
             taken.add(name)
+            folders.update(_parents(name))
         else:
             outcome = "failed"
         landings.append(Landing(delivery.delivery_id, name, delivery.delivered_at, outcome))
     return landings
 
 
+def _parents(name: str) -> list[str]:
+    return [str(parent) for parent in PurePosixPath(name).parents[:-1]]
+
+
+def _has_room(raw: Folder, name: str) -> bool:
+    return not any(map(raw.is_file, _parents(name))) and not raw.exists(name)
+
+
 def _locate(raw: Folder, landing: Landing) -> tuple[str, int]:
     return raw.url(landing.file_name), raw.usage(landing.file_name)[1]
 

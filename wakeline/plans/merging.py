@@ -1,13 +1,15 @@
 """Merging further reports into a stored cleaned table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from wakeline.functions.rules import is_valid
 from wakeline.operators.changes import merge_reports
 from wakeline.operators.cleaning import with_event_time
-from wakeline.operators.repeats import MAX_BROADCAST_KEYS, split_by_keys
 from wakeline.schema import REPORT_KEY
 from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.updates import MAX_BROADCAST_KEYS, Keys, update_rows
 
 
 def merge_into(
@@ -15,20 +17,14 @@ def merge_into(
     reports: DataFrame,
     replace: bool = False,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-) -> None:
-    """Apply `merge_reports` to the dates that these reports have, all of them or none.
+) -> list[date | None]:
+    """Apply `merge_reports` to the stored rows with these keys; returns the dates that were looked at.
 
-    If the reports are counted to be few, their keys are broadcast, and the stored rows of all other
-    keys are copied without a shuffle. That leaves some more files, for `compact` to merge.
+    No other date is read, and a stored file is rewritten only if one of its rows loses.
     """
     valid = reports.where(is_valid())
     sizes = table.partitions_of(with_event_time(valid))
-
-    def merge_touched(stored: DataFrame) -> DataFrame:
-        touched, untouched = split_by_keys(stored, valid, REPORT_KEY)
-        return untouched.unionByName(table.rebalance(merge_reports(touched, valid, replace)))
-
-    if sum(sizes.values()) <= max_broadcast_keys:
-        table.rewrite(sizes, merge_touched, rebalance=False)
-    else:
-        table.rewrite(sizes, lambda stored: merge_reports(stored, valid, replace))
+    if sizes:
+        keys = Keys(valid, REPORT_KEY, sum(sizes.values()), max_broadcast_keys)
+        update_rows(table, sizes, keys, lambda stored: merge_reports(stored, valid, replace))
+    return list(sizes)

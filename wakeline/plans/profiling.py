@@ -12,13 +12,15 @@ from wakeline.storage.tables import PartitionedTable
 
 
 def profile_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Show a few raw records and a summary of a sample, and return the profile of all."""
+    """`profile_records` straight from the daily files, for a look that stores nothing."""
     lines = read_record_lines(spark, raw_dir).select("line")
-    sample = parse_records(lines.sample(SAMPLE_FRACTION, SEED))
-    show(f"Measured columns in a {SAMPLE_FRACTION:.0%} sample", numeric_summary(sample))
-    records = parse_records(lines)
-    show("Raw records", records, 5)
-    return approximate_profile(records)
+    return _profile(parse_records(lines), parse_records(lines.sample(SAMPLE_FRACTION, SEED)))
+
+
+def profile_records(records: DataFrame) -> DataFrame:
+    """Show a few raw records and a summary of a sample, and return the profile of all."""
+    reports = records.select(*REPORT_COLUMNS)
+    return _profile(reports, reports.sample(SAMPLE_FRACTION, SEED))
 
 
 def inspect_cleaned(table: PartitionedTable) -> DataFrame:
@@ -30,3 +32,9 @@ def inspect_cleaned(table: PartitionedTable) -> DataFrame:
         f" read as {rows.rdd.getNumPartitions()} Spark partitions"
     )
     return exact_profile(rows)
+
+
+def _profile(records: DataFrame, sample: DataFrame) -> DataFrame:
+    show(f"Measured columns in a {SAMPLE_FRACTION:.0%} sample", numeric_summary(sample))
+    show("Raw records", records, 5)
+    return approximate_profile(records)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.cleaning import read_cleaned
+from wakeline.plans.clustering import RESULTS, RESULTS_SCHEMA, SUMMARY, SUMMARY_SCHEMA
 from wakeline.plans.reports import REPORTS
 from wakeline.storage.catalog import create_database, quote_name, register_table
 from wakeline.storage.tables import PartitionedTable
@@ -18,13 +19,37 @@ def publish_tables(
     With a shared metastore, every SQL client of the cluster sees them.
     """
     spark, schema = table.spark, read_cleaned(table).schema
-    table.restore()
+    table.recover()
     create_database(spark, database, database_dir)
     register_table(spark, database, CLEANED_REPORTS, table.path, schema, table.partition_column)
     for name, report in REPORTS.items():
         register_table(spark, database, name, f"{analytics_dir}/{name}", report.schema)
 
 
+def publish_clusters(spark: SparkSession, ml_dir: str, database: str, database_dir: str) -> None:
+    """Register the labelled movements and the cluster sizes in the session's catalog."""
+    create_database(spark, database, database_dir)
+    register_table(spark, database, RESULTS, f"{ml_dir}/{RESULTS}", RESULTS_SCHEMA)
+    register_table(spark, database, SUMMARY, f"{ml_dir}/{SUMMARY}", SUMMARY_SCHEMA, is_csv=True)
+
+
+def daily_cluster_shares(spark: SparkSession, database: str) -> DataFrame:
+    """How each day's movements divide among the clusters, with their means."""
+    published = quote_name(database)
+    return spark.sql(f"""
+        WITH days AS (
+            SELECT date(timestamp) AS event_date, vessel_cluster, count(*) AS movements,
+                   avg(longitude) AS avg_longitude, avg(latitude) AS avg_latitude,
+                   avg(sog) AS avg_sog, avg(cog) AS avg_cog
+            FROM {published}.{RESULTS} GROUP BY ALL
+        )
+        SELECT event_date, vessel_cluster, movements AS observation_count,
+               movements / sum(movements) OVER (PARTITION BY event_date) AS day_share,
+               avg_longitude, avg_latitude, avg_sog, avg_cog, sizes.observation_count AS cluster_total
+        FROM days JOIN {published}.{SUMMARY} AS sizes USING (vessel_cluster)
+    """)
+
+
 def top_vessel_shares(spark: SparkSession, database: str) -> DataFrame:
     """How much of each day's traffic each of the 20 most active vessels makes."""
     published = quote_name(database)

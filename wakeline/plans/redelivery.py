@@ -1,65 +1,53 @@
-"""Replacing daily files by revised ones.
+"""Replacing daily files by revised deliveries.
 
-A key that a revision drops may live on in another file, as a copy that had lost before. So the
-valid records of all files are kept by date beside the cleaned table. A revision then costs only the
-dates on which it differs, and no other file is read again.
+A landed file is never touched again, so revisions land in folders of their own. From there they are
+parsed as newer versions of their files, which costs the cleaned table only the dates on which they differ.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.rules import is_valid
 from wakeline.operators.changes import changed_reports
-from wakeline.operators.cleaning import clean_reversibly, with_event_time
-from wakeline.plans.cleaning import store_cleaned
-from wakeline.schema import DATED_SCHEMA
-from wakeline.sources.raw_files import list_daily_files, read_raw_reports
+from wakeline.plans.cleaning import plan_load, records_of
+from wakeline.plans.landing import Landing, is_safe_name, land_deliveries
+from wakeline.sources.deliveries import DeliverySource
+from wakeline.sources.raw_files import holds_file
+from wakeline.storage.folders import Folder
 from wakeline.storage.scratch import materialize
 from wakeline.storage.tables import PartitionedTable
 
 
-def revised_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The newest complete delivery of each file that was completely delivered more than once."""
-    newest = F.max_by(F.struct(*deliveries.columns), "delivery_id").alias("newest")
-    files = deliveries.where("is_complete").groupBy("file_name").agg(newest, F.expr("count(*) AS n"))
-    return files.where("n > 1").select("newest.*")
-
-
-class RevisableTable:
-    """A cleaned table together with the records that it was chosen from."""
-
-    def __init__(self, cleaned: PartitionedTable, records_path: str):
-        self.cleaned = cleaned
-        self.records = PartitionedTable(cleaned.spark, records_path, DATED_SCHEMA)
-
-    def load(self, raw_dir: str) -> None:
-        """Build both tables from the daily files of a raw folder."""
-        self.records.overwrite(self._valid_records(raw_dir))
-        store_cleaned(clean_reversibly(self.records.read()), self.cleaned.path)
-
-    def reload(self, revised_dir: str) -> DataFrame:
-        """Let the daily files of this folder replace their namesakes; returns the changed reports.
-
-        The records are replaced last, so a run that follows a stopped one finds the same dates.
-        """
-        names = list_daily_files(self.cleaned.spark, revised_dir)
-        is_revised = F.col("source_file").isin(names)
-        revised = materialize(self._valid_records(revised_dir), "revised-records")
-        dates = self.records.partitions_of(_in_one_only(self.records.read().where(is_revised), revised))
-
-        def with_revisions(stored: DataFrame) -> DataFrame:
-            return stored.where(~is_revised).unionByName(self.records.within(dates, revised))
-
-        fresh = materialize(clean_reversibly(with_revisions(self.records.read(dates))), "revised-reports")
-        changes = materialize(changed_reports(self.cleaned.read(dates), fresh), "changed-reports")
-        self.cleaned.replace(dates, fresh)
-        self.records.rewrite(dates, with_revisions)
-        return changes
-
-    def _valid_records(self, folder: str) -> DataFrame:
-        return with_event_time(read_raw_reports(self.cleaned.spark, folder).where(is_valid()))
-
-
-def _in_one_only(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    return both.groupBy(*old.columns).agg(F.expr("min(is_new) = max(is_new) AS lone")).where("lone")
+def land_revisions(deliveries: DataFrame, source: DeliverySource, revised_dir: str) -> list[Landing]:
+    """Land the newest complete delivery of each file that has several, unless it has landed before.
+
+    They share a subfolder that is named by the highest of their ids.
+    """
+    root = Folder(deliveries.sparkSession, revised_dir)
+    files = deliveries.where("is_complete").groupBy("file_name")
+    revised = files.agg(F.expr("max(delivery_id) AS newest"), F.expr("count(*) AS n")).where("n > 1").collect()
+    folders = root.names()
+    due = [
+        newest
+        for name, newest, _ in revised
+        if is_safe_name(name) and not any(int(each) >= newest and holds_file(root, f"{each}/{name}") for each in folders)
+    ]
+    if not due:
+        return []
+    latest = max(file.newest for file in revised)
+    return land_deliveries(deliveries.where(F.col("delivery_id").isin(due)), source, f"{root.path}/{latest}")
+
+
+def parse_revisions(revised_dir: str, table: PartitionedTable) -> None:
+    """Make the landed revisions the newest versions of their files, for the next load of the table."""
+    for name in sorted(Folder(table.spark, revised_dir).names(), key=int):
+        records_of(table).parse(f"{revised_dir}/{name}")
+
+
+def reload_revised_files(revised_dir: str, table: PartitionedTable) -> DataFrame:
+    """Let the landed revisions replace their namesakes in the table; returns the changed reports."""
+    parse_revisions(revised_dir, table)
+    load = plan_load(table)
+    stored = table.read(load.revised_dates)
+    changes = materialize(changed_reports(stored, load.revise(stored)), "changed-reports")
+    load.run()
+    return changes

@@ -17,7 +17,7 @@ def refresh_reports(table: PartitionedTable, totals_dir: str, analytics_dir: str
     The version of each date that was summed up is noted last, so a stopped run is simply repeated.
     """
     spark = table.spark
-    table.restore()
+    table.recover()
     cleaned, versions = read_cleaned(table), table.versions()
     summed = PartitionedTable(spark, f"{totals_dir}/versions", _VERSION_SCHEMA)
     stale = {day for day, _ in set(versions.items()) ^ set(map(tuple, summed.read().collect()))}

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from wakeline.console import show, tell
 from wakeline.operators.cleaning import movements
-from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, loaded_files, read_cleaned
+from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, loaded_files, plan_load, read_cleaned, records_of
 from wakeline.plans.clustering import SUMMARY, cluster_and_store, read_cluster_sizes, read_labels
 from wakeline.plans.landing import Landing, land_deliveries
-from wakeline.plans.profiling import profile_raw_folder
+from wakeline.plans.profiling import profile_records
+from wakeline.plans.redelivery import land_revisions, parse_revisions
 from wakeline.plans.reports import REPORTS, build_reports, export_reports, read_export, read_report
 from wakeline.session import local_frame, union_all
 from wakeline.sources.deliveries import DeliverySource
@@ -33,6 +34,11 @@ class Layout:
         """The daily CSV files."""
         return f"{self.root}/raw"
 
+    @property
+    def revised(self) -> str:
+        """Later deliveries of daily files."""
+        return f"{self.root}/revised"
+
     @property
     def cleaned(self) -> str:
         """The cleaned table."""
@@ -68,7 +74,9 @@ class Layout:
 class Workflow:
     """The stages of a run. They share nothing but storage, so each can also be run on its own.
 
-    Without `deliveries`, the run works on the files that are already in the raw folder.
+    Without `deliveries`, the run works on the files that are already in the raw folder. With
+    `take_revisions`, a file's last complete delivery replaces its first. With `rebuild`, the cleaned
+    table is made anew from the raw folder, without its corrections and earlier history.
     """
 
     spark: SparkSession
@@ -77,6 +85,8 @@ class Workflow:
     source: DeliverySource | None = None
     reports: tuple[str, ...] = tuple(REPORTS)
     exact_vessel_counts: bool = False
+    take_revisions: bool = False
+    rebuild: bool = False
 
     @property
     def cleaned(self) -> PartitionedTable:
@@ -94,17 +104,23 @@ class Workflow:
         if self.deliveries is None:
             return []
         landings = land_deliveries(self.deliveries, self.source, self.layout.raw)
+        if self.take_revisions:
+            landings += land_revisions(self.deliveries, self.source, self.layout.revised)
         for landing in landings:
             tell(f"delivery {landing.delivery_id}, {landing.file_name}: {landing.outcome}")
         return landings
 
     def profile(self) -> None:
-        """Show what the raw files hold."""
-        show("Columns of the raw files", profile_raw_folder(self.spark, self.layout.raw))
+        """Show what the raw files hold. Cleaning will not have to parse them again."""
+        records = records_of(self.cleaned)
+        show("Columns of the raw files", profile_records(records.read(records.parse(self.layout.raw))))
 
     def clean(self) -> None:
-        """Clean the daily files that the cleaned table lacks."""
-        clean_raw_folder(self.layout.raw, self.cleaned)
+        """Clean the daily files that the cleaned table lacks, then take in the landed revisions."""
+        table = self.cleaned
+        clean_raw_folder(self.layout.raw, table, self.rebuild)
+        parse_revisions(self.layout.revised, table)
+        plan_load(table).run()
 
     def cluster(self) -> None:
         """Learn the movement clusters and label every movement."""

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.operators.cleaning import movements
 from wakeline.plans.archive import add_period, start_history
 from wakeline.plans.cleaning import store_cleaned
-from wakeline.plans.publishing import publish_tables, top_vessel_shares
+from wakeline.plans.clustering import cluster_and_store
+from wakeline.plans.publishing import daily_cluster_shares, publish_clusters, publish_tables, top_vessel_shares
 from wakeline.plans.reports import (
     build_reports,
     export_account,
@@ -43,7 +45,7 @@ _OVERVIEW_COLUMNS = {
 def build_traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four reports from a stored cleaned table; returns their stored rows as one list."""
     layout = Layout(scratch_dir(spark, "reports"))
-    build_reports(store_cleaned(cleaned_reports(spark, data_dir), layout.cleaned), layout.analytics)
+    build_reports(store_cleaned(clean_reports(spark, data_dir), layout.cleaned), layout.analytics)
     return _overview(spark, layout)
 
 
@@ -118,6 +120,14 @@ FROM (SELECT mmsi, base_date_time[1:10] AS date, count(*) AS vessel_records,
 WHERE mmsi IN (SELECT mmsi FROM ({VESSEL_SUMMARY_SQL}))"""
 
 
+def publish_cluster_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the movement clusters, publish them by name, and ask them how each day's traffic divides."""
+    layout = Layout(scratch_dir(spark, "publish"))
+    cluster_and_store(materialize(movements(cleaned_reports(spark, data_dir, "cog")), "movements"), layout.ml)
+    publish_clusters(spark, layout.ml, SCRATCH_DATABASE, layout.warehouse)
+    return daily_cluster_shares(spark, SCRATCH_DATABASE)
+
+
 def _overview(spark: SparkSession, layout: Layout) -> DataFrame:
     return union_all(
         read_report(spark, layout.analytics, name).selectExpr(

@@ -1,13 +1,14 @@
 """Queries that start from the delivered daily files."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import audits
 from wakeline.plans.cleaning import read_cleaned
-from wakeline.plans.landing import land_deliveries
 from wakeline.plans.profiling import profile_raw_folder
-from wakeline.plans.redelivery import RevisableTable, revised_deliveries
-from wakeline.plans.workflow import Layout, Workflow
+from wakeline.plans.redelivery import land_revisions, reload_revised_files
+from wakeline.queries.inputs import new_workflow
 from wakeline.queries.sql_parts import (
     COLUMNS,
     FIELDS,
@@ -17,16 +18,14 @@ from wakeline.queries.sql_parts import (
     delivered_records,
     number,
 )
-from wakeline.schema import REPORT_COLUMNS, REPORT_TYPES
-from wakeline.sources.deliveries import LineLog
+from wakeline.schema import CSV_HEADER, REPORT_COLUMNS, REPORT_TYPES
 from wakeline.sources.raw_files import read_raw_reports
 from wakeline.sources.tables import file_deliveries, file_lines
-from wakeline.storage.scratch import scratch_dir
 
 
 def scan_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files and read them as typed reports. A bad field costs a value, never a record."""
-    workflow = _new_workflow(spark, data_dir)
+    workflow = new_workflow(spark, data_dir)
     workflow.land()
     records = read_raw_reports(spark, workflow.layout.raw)
     return records.selectExpr("source_file AS file_name", *REPORT_COLUMNS)
@@ -37,7 +36,7 @@ DAILY_FILE_RECORDS_SQL = f"SELECT source_file AS file_name, {COLUMNS} FROM {deli
 
 def profile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files and profile each column: missing values and estimated distinct values."""
-    workflow = _new_workflow(spark, data_dir)
+    workflow = new_workflow(spark, data_dir)
     workflow.land()
     return profile_raw_folder(spark, workflow.layout.raw)
 
@@ -56,7 +55,7 @@ RAW_PROFILE_SQL = f"WITH records AS {delivered_records()}" + " UNION ALL ".join(
 
 def clean_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files, clean them into a table divided by date, and return that table."""
-    workflow = _new_workflow(spark, data_dir)
+    workflow = new_workflow(spark, data_dir)
     workflow.run(["land", "clean"])
     return read_cleaned(workflow.cleaned).select(*REPORT_COLUMNS, "event_ts", "event_date")
 
@@ -66,7 +65,7 @@ CLEANED_FILES_SQL = f"SELECT * EXCLUDE (source_file) FROM {cleaned(delivered_rec
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, profile, clean, cluster, report and export; then count what each stage stored."""
-    workflow = _new_workflow(spark, data_dir)
+    workflow = new_workflow(spark, data_dir)
     workflow.run()
     return workflow.account()
 
@@ -90,13 +89,10 @@ UNION ALL SELECT 'clustered_records', count(*) FROM cleaned
 
 def reload_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first deliveries, swap in the revised ones, and list the reports that changed."""
-    workflow = _new_workflow(spark, data_dir)
-    root = workflow.layout.root
-    table = RevisableTable(workflow.cleaned, f"{root}/processed/valid_records")
-    workflow.land()
-    table.load(workflow.layout.raw)
-    land_deliveries(revised_deliveries(workflow.deliveries), workflow.source, f"{root}/revised")
-    return table.reload(f"{root}/revised")
+    workflow = new_workflow(spark, data_dir)
+    workflow.run(["land", "clean"])
+    land_revisions(workflow.deliveries, workflow.source, workflow.layout.revised)
+    return reload_revised_files(workflow.layout.revised, workflow.cleaned)
 
 
 REVISED_REPORTS_SQL = f"""
@@ -113,6 +109,33 @@ FROM gone FULL JOIN come
   ON gone.mmsi = come.mmsi AND gone.base_date_time IS NOT DISTINCT FROM come.base_date_time"""
 
 
+def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's header against the expected one, since fields are read by position."""
+    return audits.header_audit(file_deliveries(spark, data_dir), file_lines(spark, data_dir))
+
+
+FILE_HEADERS_SQL = f"""
+WITH heads AS (
+    SELECT delivery_id, arg_min(line, line_id) FILTER (({IS_RECORD}) OR line = '{CSV_HEADER}') AS line,
+           count(*) FILTER ({IS_RECORD}) AS records
+    FROM file_lines GROUP BY 1),
+named AS (
+    SELECT *, {list(REPORT_COLUMNS)} AS expected,
+           IF(line IS NULL, [], [translate(trim(name, ' '), '{ascii_uppercase}', '{ascii_lowercase}')
+                                 FOR name IN {FIELDS}]) AS names,
+           [name FOR name IN expected IF name NOT IN names] AS missing
+    FROM file_deliveries LEFT JOIN heads USING (delivery_id))
+SELECT delivery_id, file_name, line AS header,
+       CASE WHEN line IS NULL THEN 'empty' WHEN line = '{CSV_HEADER}' THEN 'ok'
+            WHEN missing = expected THEN 'absent' ELSE 'differs' END AS verdict,
+       coalesce(array_to_string(missing, ','), '') AS missing_columns,
+       coalesce(array_to_string([name FOR name IN expected
+                                 IF list_position(names, name) <> list_position(expected, name)], ','), '')
+           AS moved_columns,
+       (len(names) - len(expected) + len(missing))::INT AS extra_fields, coalesce(records, 0) AS record_count
+FROM named"""
+
+
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that do not fit the schema, which reading would fill up with nulls."""
     return audits.malformed_lines(file_lines(spark, data_dir))
@@ -132,12 +155,3 @@ SELECT line_id, delivery_id,
 FROM (SELECT *, len(fields)::INT AS field_count, concat_ws(',', {_UNREADABLE_COLUMNS}) AS bad_columns
       FROM (SELECT *, {FIELDS} AS fields FROM file_lines WHERE {IS_RECORD}))
 WHERE problem IS NOT NULL"""
-
-
-def _new_workflow(spark: SparkSession, data_dir: str) -> Workflow:
-    return Workflow(
-        spark,
-        Layout(scratch_dir(spark, "run")),
-        file_deliveries(spark, data_dir),
-        LineLog(file_lines(spark, data_dir)),
-    )

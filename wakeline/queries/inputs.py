@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.cleaning import clean, fixes, retype
-from wakeline.sources.tables import archived_reports, position_reports
+from wakeline.plans.workflow import Layout, Workflow
+from wakeline.sources.deliveries import LineLog
+from wakeline.sources.tables import archived_reports, file_deliveries, file_lines, position_reports
+from wakeline.storage.scratch import scratch_dir
 
 
 def cleaned_reports(spark: SparkSession, data_dir: str, through: str = "sog") -> DataFrame:
@@ -16,6 +19,12 @@ def cleaned_archive(spark: SparkSession, data_dir: str, through: str = "sog") ->
     return clean(retype(archived_reports(spark, data_dir), through), through)
 
 
+def new_workflow(spark: SparkSession, data_dir: str) -> Workflow:
+    """A run over the delivered files, under a new root in scratch space."""
+    layout = Layout(scratch_dir(spark, "run"))
+    return Workflow(spark, layout, file_deliveries(spark, data_dir), LineLog(file_lines(spark, data_dir)))
+
+
 def track_fixes(spark: SparkSession, data_dir: str, through: str = "sog") -> DataFrame:
     """The fixes of the position reports, with their columns up to `through`."""
     return fixes(position_reports(spark, data_dir), through)

@@ -1,5 +1,7 @@
 """Keeping stored tables right as corrections and further periods come in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wakeline.plans.corrections import (
     refresh_daily_report,
     store_daily_report,
 )
-from wakeline.queries.inputs import cleaned_reports
+from wakeline.queries.inputs import new_workflow
 from wakeline.queries.quality import clean_reports
 from wakeline.queries.sql_parts import (
     CLEANED,
@@ -23,6 +25,8 @@ from wakeline.queries.sql_parts import (
     RETYPED_COLUMNS,
     TRAFFIC,
     VALID,
+    cleaned,
+    delivered_records,
     mean,
     number,
 )
@@ -52,7 +56,7 @@ QUALIFY row_number() OVER (same_key ORDER BY resend_id DESC NULLS LAST) = 1"""
 def refresh_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exact daily report, then recompute just the days that corrections touch."""
     folder = scratch_dir(spark, "refresh")
-    table = store_cleaned(cleaned_reports(spark, data_dir), f"{folder}/cleaned_reports")
+    table = store_cleaned(clean_reports(spark, data_dir), f"{folder}/cleaned_reports")
     report = daily_report_table(spark, f"{folder}/daily_traffic")
     store_daily_report(report, table.read())
     refresh_daily_report(report, table, resent_reports(spark, data_dir))
@@ -65,6 +69,25 @@ SELECT base_date_time[1:10] AS date, count(*) FILTER (action <> 'inserted') AS r
 FROM ({MERGED_REPORTS_SQL}) WHERE base_date_time IS NOT NULL GROUP BY 1"""
 
 
+def maintain_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table through the archive, the daily files, corrections and revised files, with each row's origin."""
+    workflow = new_workflow(spark, data_dir)
+    history = start_history(archived_reports(spark, data_dir), workflow.layout.cleaned)
+    workflow.run(["land", "clean"])
+    apply_batches(history, resent_reports(spark, data_dir))
+    replace(workflow, take_revisions=True).run(["land", "clean"])
+    origin = "CASE WHEN resend_id IS NOT NULL THEN 'resend' WHEN from_file THEN 'file' ELSE 'archive' END"
+    return history.read().selectExpr(*REPORT_COLUMNS, "event_ts", "event_date", f"{origin} AS origin", "resend_id")
+
+
+MAINTAINED_HISTORY_SQL = f"""
+SELECT {COLUMNS}, {EVENT_TS} AS event_ts, event_ts::DATE AS event_date, origin, resend_id
+FROM (SELECT * EXCLUDE (batch_no) {NORMALISED}, 'resend' AS origin FROM resent_reports WHERE {VALID}
+      UNION ALL BY NAME SELECT {COLUMNS}, 'file' AS origin FROM {cleaned(delivered_records("max"))}
+      UNION ALL BY NAME SELECT {COLUMNS}, 'archive' AS origin FROM {CLEANED_ARCHIVE})
+QUALIFY row_number() OVER (PARTITION BY mmsi, base_date_time ORDER BY origin DESC, resend_id DESC) = 1"""
+
+
 def retype_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the all-text archive with types, losing no row to an unreadable value."""
     path = f"{scratch_dir(spark, 'retype')}/typed_archive"

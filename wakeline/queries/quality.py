@@ -101,13 +101,17 @@ WITH dated AS (
     SELECT source_file, {EVENT_TS} AS event_ts,
            try_cast(regexp_extract(source_file, '\d{{4}}-\d\d-\d\d') AS DATE) AS file_date
     FROM position_reports WHERE file_date IS NOT NULL),
-hours AS (SELECT source_file, unnest(range(24))::INT AS hour FROM (SELECT DISTINCT source_file FROM dated))
-SELECT source_file, hour, count(event_ts) AS report_count,
-       median(count(event_ts)) OVER (PARTITION BY hour) AS usual_count,
-       4 * report_count < usual_count AS is_thin
+calendar AS (
+    SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS file_date FROM dated),
+hours AS (
+    SELECT source_file, file_date, unnest(range(24))::INT AS hour
+    FROM calendar LEFT JOIN (SELECT DISTINCT source_file, file_date FROM dated) USING (file_date))
+SELECT source_file, file_date, hour, count(event_ts) AS report_count,
+       median(IF(source_file IS NULL, NULL, count(event_ts))) OVER (PARTITION BY hour) AS usual_count,
+       source_file IS NULL OR 4 * report_count < usual_count AS is_thin
 FROM hours LEFT JOIN (SELECT *, hour(event_ts) AS hour FROM dated WHERE event_ts::DATE = file_date)
-     USING (source_file, hour)
-GROUP BY 1, 2"""
+     USING (source_file, file_date, hour)
+GROUP BY 1, 2, 3"""
 
 
 def unavailable_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ The files are read as lines and then typed by the declared schema. Spark's CSV r
 header in mid-file for a record, and it accepts spellings such as "1d" as numbers.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import computed_once
 from wakeline.functions.csv_fields import is_record, split_fields
 from wakeline.functions.numbers import are_plain, parse_number
-from wakeline.schema import NUMBER_COLUMNS, REPORT_TYPES
+from wakeline.schema import CSV_HEADER, NUMBER_COLUMNS, REPORT_TYPES
 from wakeline.session import local_frame
 from wakeline.sources.tables import file_stream
 from wakeline.storage.folders import Folder, literal_path
 
 PIECE_PREFIX = "part-"
 
-_DAILY_FILES = "*.[cC][sS][vV]"
+_HEADER_BYTES = 4096
 
 
 def is_daily_file(name: str) -> bool:
@@ -57,9 +58,27 @@ def read_record_lines(spark: SparkSession, raw_dir: str, names: Sequence[str] |
 
 
 def stream_raw_reports(spark: SparkSession, raw_dir: str, **options: str) -> DataFrame:
-    """The records of daily files as these appear. `options` go to Spark's file stream source."""
-    text = file_stream(spark, **options).text(f"{literal_path(raw_dir)}/{_DAILY_FILES}")
-    return parse_records(_record_lines(text, raw_dir))
+    """The records of daily files as these appear. `options` go to Spark's file stream source.
+
+    The folder itself is watched, since Hadoop's wildcards fail on a name with a colon. Spark does not
+    look into names that begin with a dot or an underscore, so those are named when the stream starts.
+    """
+    raw, watched = Folder(spark, raw_dir), literal_path(raw_dir.rstrip("/"))
+    if hidden := [name for name in list_daily_files(spark, raw_dir) if name.startswith((".", "_"))]:
+        # Hadoop takes one layer of escapes off when it expands the braces.
+        choices = (literal_path(literal_path(name)).replace(",", r"\,") for name in ["", *hidden])
+        watched = literal_path(watched) + "{/" + ",/".join(choices) + "}"
+    is_daily = F.col("_metadata.file_path").rlike(rf"\A{re.escape(raw.url().rstrip('/'))}/[^/]*\.(?i:csv)(/|\z)")
+    return parse_records(_record_lines(file_stream(spark, **options).text(watched).where(is_daily), raw_dir))
+
+
+def unexpected_header(raw: Folder, name: str) -> str | None:
+    """The first line of a daily file that is not blank, unless it is the expected header."""
+    pieces = (f"{name}/{piece}" for piece in raw.names(name) if piece.startswith(PIECE_PREFIX))
+    start = raw.read_start(name if raw.is_file(name) else next(pieces), _HEADER_BYTES)
+    lines = (line.decode("utf-8-sig", "replace") for line in start.splitlines())
+    first = next((line for line in lines if line.strip()), CSV_HEADER)
+    return None if first == CSV_HEADER else first
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named SQL tables over stored Parquet."""
+"""Named SQL tables over stored Parquet and CSV."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,8 +18,9 @@ def register_table(
     path: str,
     schema: StructType | str,
     partition_column: str | None = None,
+    is_csv: bool = False,
 ) -> None:
-    """Point a table name at a Parquet folder, in place of what it pointed at. No data is copied."""
+    """Point a table name at a folder, in place of what it pointed at. No data is copied."""
     table = f"{quote_name(database)}.{quote_name(name)}"
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
@@ -27,7 +28,8 @@ def register_table(
         spark.sql(f"DROP TABLE {table}")
     columns = schema if isinstance(schema, str) else schema.toDDL()
     layout = f"PARTITIONED BY ({quote_name(partition_column)})" if partition_column else ""
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} {_location(spark, path)}")
+    source = "csv OPTIONS (header true)" if is_csv else "parquet"
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {source} {layout} {_location(spark, path)}")
     if partition_column:
         spark.catalog.recoverPartitions(table)
 

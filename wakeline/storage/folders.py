@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_ANY_SIZE = 2**31 - 1
+
 
 def literal_path(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that expand them."""
@@ -66,16 +68,22 @@ class Folder:
         if not self._fs.rename(self._entry(name), destination):
             raise OSError(f"cannot move {self.path}/{name} to {target.path}/{new_name}")
 
-    def read_marker(self, name: str) -> str | None:
-        """The text of a small file; None if it is missing."""
-        if not self.exists(name):
-            return None
+    def remove_own_file(self, name: str) -> None:
+        """Remove a single file that the caller wrote in this run."""
+        self._fs.delete(self._entry(name), False)
+
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first bytes of a file."""
         stream = self._fs.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(size))
         finally:
             stream.close()
 
+    def read_marker(self, name: str) -> str | None:
+        """The text of a small file; None if it is missing."""
+        return self.read_start(name, _ANY_SIZE).decode() if self.exists(name) else None
+
     def write_marker(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -91,7 +99,7 @@ class Folder:
 
 
 class WorkFolder(Folder):
-    """A folder that this run makes under a fresh name. It is the only kind that is ever removed."""
+    """A folder that this run makes under a fresh name. No other folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")

@@ -1,6 +1,7 @@
-"""Parquet tables that are changed one partition at a time."""
+"""Parquet tables that are changed a few files at a time."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from hashlib import sha256
 
@@ -13,11 +14,14 @@ from wakeline.storage.folders import Folder, WorkFolder, literal_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
+REPLACED = "_replaced"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_TYPES = {"date": date.fromisoformat, "integer": int, "string": str}
-_BACKUP = "_backup"
-_IN_FORCE = "_IN_FORCE"
-_OBSOLETE = "_OBSOLETE"
+_STAGED = "_staged"
+_COMMITTED = "_COMMITTED"
+_DONE = "_DONE"
+_LABEL = "_label-"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -28,9 +32,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 class PartitionedTable:
     """Plain Parquet divided by a column of dates, integers or words. One writer at a time.
 
-    Spark's dynamic partition overwrite does the replacing. It drops each partition just before it
-    moves the new one in, so a stop at that moment loses rows. `rewrite`, whose rows exist nowhere
-    else, therefore keeps a backup in force until the overwrite is through.
+    A file is named by its path within the table, such as `event_date=2025-11-01/part-0.parquet`.
     """
 
     def __init__(
@@ -45,6 +47,7 @@ class PartitionedTable:
         self.path = self.folder.path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_column = partition_column
+        self._own_files: set[str] = set()
 
     @classmethod
     def create(
@@ -61,33 +64,49 @@ class PartitionedTable:
 
     def within(self, partitions: Iterable, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong to these partitions."""
-        return self._in_folders(self._folders_of(partitions), rows)
+        value = f"coalesce(string({self.partition_column}), '{_NULL_PARTITION}')"
+        return rows.where(F.expr(value).isin([name.partition("=")[2] for name in self._folders_of(partitions)]))
+
+    def partitions(self) -> list:
+        """The stored partitions."""
+        return list(map(self._partition_of, self._folders_of(None)))
+
+    def files(self, partitions: Iterable | None = None) -> list[str]:
+        """The data files of the given partitions, or of all. No other partition is even listed."""
+        return [
+            f"{folder}/{name}"
+            for folder in self._folders_of(partitions)
+            for name in self.folder.names(folder)
+            if not name.startswith((".", "_"))
+        ]
 
     def usage(self) -> dict:
         """The number of files and of bytes in each stored partition."""
-        folders = sorted(self._stored_folders())
-        return {self._partition_of(name): self.folder.usage(name) for name in folders}
+        return {self._partition_of(name): self.folder.usage(name) for name in self._folders_of(None)}
 
     def versions(self) -> dict:
         """For each stored partition, a text that changes whenever the partition is written to."""
         # Spark puts a new random id into the names of the files of every write.
-        files = {name: "/".join(self.folder.names(name)) for name in self._stored_folders()}
-        return {self._partition_of(name): sha256(text.encode()).hexdigest() for name, text in files.items()}
+        return {each: sha256(str(self.files([each])).encode()).hexdigest() for each in self.partitions()}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. No other partition is even listed.
-
-        A rewrite that was stopped counts as never begun.
-        """
-        wanted = None if partitions is None else self._folders_of(partitions)
-        stored = self._stored_folders() if wanted is None else self._stored_folders() & wanted
-        in_force = self._backup_in_force()
-        if in_force is None:
-            return self._scan(stored)
-        backup, covered = in_force
-        saved = self._saved_rows(backup)
-        saved = saved if wanted is None else self._in_folders(wanted, saved)
-        return self._scan(stored - covered).unionByName(saved)
+        """The rows of the given partitions, or of all. A swap that was committed counts as finished."""
+        wanted = None if partitions is None else list(partitions)
+        if not (pending := self._pending_swap()):
+            stored = set(self._folders_of(None))
+            return self.read_files(stored if wanted is None else stored.intersection(self._folders_of(wanted)))
+        leaving = json.loads(pending.folder.read_marker(_COMMITTED))
+        return self.read_files(set(self.files(wanted)).difference(leaving)).unionByName(pending.read(wanted))
+
+    def read_files(self, files: Collection[str], with_file: bool = False) -> DataFrame:
+        """The rows of these files or partition folders; on request with the `file` that holds each."""
+        if not files:
+            nothing = empty_frame(self.spark, self.schema)
+            return nothing.selectExpr("*", "string(NULL) AS file") if with_file else nothing
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*(literal_path(f"{self.path}/{name}") for name in sorted(files)))
+        file = ["substring_index(_metadata.file_path, '/', -2) AS file"] if with_file else []
+        return rows.selectExpr(*self.schema.names, *file)
 
     def rebalance(self, rows: DataFrame) -> DataFrame:
         """Lay rows out for writing: a small partition in one file, a large one over many tasks."""
@@ -101,94 +120,86 @@ class PartitionedTable:
         self._write(self.rebalance(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self.restore()
-        self._write(self.rebalance(rows), "append")
+        """Add rows as new files: after a stop, all of them or none."""
+        self.swap([], self.rebalance(rows))
 
     def replace(self, partitions: Iterable, rows: DataFrame) -> None:
-        """Make `rows` the content of these partitions. For rows that can be made again."""
-        self.restore()
-        self._replace_folders(self._folders_of(partitions), self.rebalance(rows))
+        """Make `rows` the content of these partitions."""
+        self.rewrite(partitions, lambda _: rows)
 
     def rewrite(self, partitions: Iterable, change: Transform, rebalance: bool = True) -> None:
         """Replace these partitions by `change(their rows)`: after a stop, all of them or none.
 
         Without `rebalance`, the rows go into files as `change` has laid them out.
         """
-        self.restore()
-        folders = self._folders_of(partitions)
-        if not folders:
-            return
-        backup = self._back_up(folders)
-        rows = change(self._saved_rows(backup))
-        self._replace_folders(folders, self.rebalance(rows) if rebalance else rows)
-        backup.move(_IN_FORCE, backup, _OBSOLETE)
-        backup.discard()
-
-    def restore(self) -> None:
-        """Undo the rewrite that an earlier run left unfinished, if there is one.
-
-        That run's backup folder stays, marked obsolete.
-        """
-        if in_force := self._backup_in_force():
-            backup, covered = in_force
-            self._replace_folders(covered, self.rebalance(self._saved_rows(backup)))
-            backup.move(_IN_FORCE, backup, _OBSOLETE)
+        self.recover()
+        if partitions := list(partitions):
+            rows = change(self.read(partitions))
+            self.swap(self.files(partitions), self.rebalance(rows) if rebalance else rows)
 
-    def _back_up(self, folders: set[str]) -> WorkFolder:
-        backup = WorkFolder(self.spark, self.path, _BACKUP)
+    def swap(self, files: Iterable[str], rows: DataFrame, label: str | None = None) -> None:
+        """Put the rows, as they are laid out, in the place of these files. Each row is written once.
+
+        The rows go to a staging folder, a marker commits the swap, and the rest is renaming, which
+        `recover` finishes after a stop. The table bears the `label` until another swap brings one.
+        """
+        self.recover()
+        staging = WorkFolder(self.spark, self.path, _STAGED)
+        staged = self._table_at(staging.path)
         try:
-            if stored := self._stored_folders() & folders:
-                self._scan(stored).write.parquet(f"{backup.path}/rows")
+            staged._write(rows, "append")
         except Exception:
-            backup.discard()
+            staging.discard()
             raise
-        backup.write_marker(_IN_FORCE, "\n".join(sorted(folders)))
-        return backup
-
-    def _backup_in_force(self) -> tuple[Folder, set[str]] | None:
+        leaving = list(files)
+        if label is not None:
+            staging.write_marker(_LABEL + label, "")
+            leaving += [name for name in self.folder.names() if name.startswith(_LABEL)]
+        staging.write_marker(_COMMITTED, json.dumps(leaving))
+        self._finish(staged, is_own=True)
+        staging.discard()
+
+    def has_label(self, label: str) -> bool:
+        """Whether the last labelled swap had this label."""
+        self.recover()
+        return self.folder.exists(_LABEL + label)
+
+    def recover(self) -> None:
+        """Finish the swap that an earlier run committed, if there is one. Its emptied folder stays."""
+        if pending := self._pending_swap():
+            self._finish(pending, is_own=False)
+
+    def _finish(self, staged: "PartitionedTable", is_own: bool) -> None:
+        """Files that this object wrote are removed when they leave; all others are kept in `_replaced`."""
+        for name in json.loads(staged.folder.read_marker(_COMMITTED)):
+            if name in self._own_files:
+                self.folder.remove_own_file(name)
+                self._own_files.remove(name)
+            elif self.folder.exists(name):
+                self.folder.move(name, self.folder, f"{REPLACED}/{name.replace('/', ' ')}")
+        for name in staged.files() + [name for name in staged.folder.names() if name.startswith(_LABEL)]:
+            staged.folder.move(name, self.folder, name)
+            if is_own:
+                self._own_files.add(name)
+        staged.folder.move(_COMMITTED, staged.folder, _DONE)
+
+    def _pending_swap(self) -> "PartitionedTable | None":
         for name in self.folder.names():
-            if name.startswith(_BACKUP) and self.folder.exists(f"{name}/{_IN_FORCE}"):
-                backup = Folder(self.spark, f"{self.path}/{name}")
-                return backup, set(backup.read_marker(_IN_FORCE).splitlines())
+            if name.startswith(_STAGED) and self.folder.exists(f"{name}/{_COMMITTED}"):
+                return self._table_at(f"{self.path}/{name}")
         return None
 
-    def _saved_rows(self, backup: Folder) -> DataFrame:
-        if not backup.exists("rows"):
-            return empty_frame(self.spark, self.schema)
-        return read_parquet(self.spark, f"{backup.path}/rows", self.schema)
-
-    def _scan(self, folders: set[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        paths = (literal_path(f"{self.path}/{name}") for name in sorted(folders))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
-
-    def _replace_folders(self, folders: set[str], rows: DataFrame) -> None:
-        if not folders:
-            return
-        files_before = {name: self.folder.names(name) for name in self._stored_folders() & folders}
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        # A dynamic overwrite passes over the partitions for which no row is left.
-        for name, files in files_before.items():
-            if files and self.folder.names(name) == files:
-                nothing = empty_frame(self.spark, self.schema).drop(self.partition_column)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+    def _table_at(self, path: str) -> "PartitionedTable":
+        return PartitionedTable(self.spark, path, self.schema, self.partition_column)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.options(**options).parquet(self.path, mode, partitionBy=self.partition_column)
 
-    def _in_folders(self, folders: set[str], rows: DataFrame) -> DataFrame:
-        value = f"coalesce(string({self.partition_column}), '{_NULL_PARTITION}')"
-        return rows.where(F.expr(value).isin([name.partition("=")[2] for name in sorted(folders)]))
-
-    def _stored_folders(self) -> set[str]:
-        return {name for name in self.folder.names() if name.startswith(f"{self.partition_column}=")}
-
-    def _folders_of(self, partitions: Iterable) -> set[str]:
-        texts = (_NULL_PARTITION if value is None else value for value in partitions)
-        return {f"{self.partition_column}={text}" for text in texts}
+    def _folders_of(self, partitions: Iterable | None) -> list[str]:
+        if partitions is None:
+            return [name for name in self.folder.names() if name.startswith(f"{self.partition_column}=")]
+        texts = {_NULL_PARTITION if value is None else value for value in partitions}
+        return sorted(f"{self.partition_column}={text}" for text in texts)
 
     def _partition_of(self, folder: str):
         text = folder.partition("=")[2]

@@ -6,6 +6,7 @@ from wakeline.functions.rules import is_valid
 from wakeline.plans.cleaning import cleaned_table, mark_complete
 from wakeline.plans.merging import merge_into
 from wakeline.schema import REPORT_COLUMNS
+from wakeline.storage.updates import gather_small_files
 from wakeline.streaming.job import MergingJob
 
 
@@ -24,7 +25,8 @@ class LiveCleanedTable(MergingJob):
         return reports.where(is_valid())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        merge_into(self.table, batch)
+        dates = merge_into(self.table, batch, max_broadcast_keys=self.max_broadcast_keys)
+        gather_small_files(self.table, dates)
         mark_complete(self.table)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.storage.updates import MAX_BROADCAST_KEYS
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under one shared folder.
@@ -59,6 +61,7 @@ class MergingJob(StreamJob):
     """
 
     output_mode = "append"
+    max_broadcast_keys = MAX_BROADCAST_KEYS
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:

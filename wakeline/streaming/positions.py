@@ -7,12 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeline.functions.times import epoch_seconds
 from wakeline.operators.changes import upsert
 from wakeline.operators.cleaning import normalise, tie_order, timed_reports
-from wakeline.session import setting
+from wakeline.session import cached, setting
 from wakeline.storage.tables import PartitionedTable
 from wakeline.streaming.job import MergingJob
 
-# The stored table is divided by this number, so it cannot change under an existing one.
-_VESSEL_BUCKETS = 8
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
@@ -21,12 +19,19 @@ class LivePositions(MergingJob):
 
     That is one row of state per vessel, so here Spark's own streaming aggregation holds it and
     hands over the vessels that each batch has heard.
+
+    The first start fixes `state_partitions`, by default the session's shuffle width, in the checkpoint.
+    The stored table is divided into `vessel_buckets`, which must stay the same for a folder.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, state_partitions: int | None = None, vessel_buckets: int = 8
+    ):
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions or int(spark.conf.get(_SHUFFLE_WIDTH))
+        self.vessel_buckets = vessel_buckets
         self.table = PartitionedTable(
             spark,
             f"{folder}/table",
@@ -36,9 +41,7 @@ class LivePositions(MergingJob):
         )
 
     def start(self, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # Adaptive execution cannot merge state partitions, so there should be no more than cores.
-        width = min(int(self.spark.conf.get(_SHUFFLE_WIDTH)), self.spark.sparkContext.defaultParallelism)
-        with setting(self.spark, _SHUFFLE_WIDTH, str(width)):
+        with setting(self.spark, _SHUFFLE_WIDTH, str(self.state_partitions)):
             return super().start(reports, interval)
 
     def prepare(self, reports: DataFrame) -> DataFrame:
@@ -51,18 +54,15 @@ class LivePositions(MergingJob):
             .groupBy("mmsi")
             .agg(F.expr("min(event_ts) AS first_ts"), F.min(fix).alias("latest"))
             .select("first_ts", "latest.*")
-            .withColumn("vessel_bucket", F.expr(f"pmod(hash(mmsi), {_VESSEL_BUCKETS})"))
+            .withColumn("vessel_bucket", F.expr(f"pmod(hash(mmsi), {self.vessel_buckets})"))
         )
         return normalise(vessels.select(*self.table.schema.names))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # Each use of an uncached batch would load and update the state again.
-        batch.persist()
-        try:
+        with cached(batch):
             buckets = self.table.partitions_of(batch)
             self.table.rewrite(buckets, lambda stored: upsert(stored, batch, ["mmsi"]))
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.table.read().drop("vessel_bucket")

@@ -1,86 +1,83 @@
 """Tracking the periods in which each vessel is heard without a break."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import timed_reports
-from wakeline.operators.repeats import MAX_BROADCAST_KEYS, split_by_keys
 from wakeline.operators.segments import merge_sessions
+from wakeline.session import cached
 from wakeline.storage.tables import PartitionedTable
-from wakeline.streaming.dates import stretches, widen
+from wakeline.storage.updates import Keys, gather_small_files, update_rows
 from wakeline.streaming.job import MergingJob
 
 _SESSION = ("mmsi", "session_start", "session_end", "fix_count")
 
+# The date on which a session ends, and a power of two that it began fewer days before.
+_SPAN = "concat(date(session_end), '_', shiftleft(1, length(bin(datediff(session_end, session_start)))))"
+
 
 class LiveSessions(MergingJob):
-    """Merges the instants not heard before into the stored sessions around them.
+    """Merges the instants not heard before into the sessions of their vessels around them.
 
     A late instant may so join two sessions into one. Sessions are stored by the date on which they
-    end, which keeps those still open together however long ago they began. They bear the number of
-    the batch that last wrote them, so no batch is counted twice.
+    end and by how far back they reach, so the names of the partitions tell which a batch can touch.
+    The table notes the last batch merged, so none is counted twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.heard = PartitionedTable(
+        self.log = PartitionedTable(
             spark, f"{folder}/log", "mmsi string, event_ts timestamp_ntz, event_date date"
         )
         self.sessions = PartitionedTable(
             spark,
             f"{folder}/table",
             "mmsi string, session_start timestamp_ntz, session_end timestamp_ntz, fix_count bigint,"
-            " batch_id bigint, start_date date, end_date date",
-            "end_date",
+            " span string",
+            "span",
         )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         return timed_reports(reports).selectExpr("mmsi", "event_ts", "date(event_ts) AS event_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.heard.partitions_of(batch)
-        if not dates:
+        self.log.recover()
+        self.sessions.recover()
+        if not (dates := self.log.partitions_of(batch)):
             return
-        unheard = self._unheard(batch, dates).persist()
-        try:
-            last_batches = self._last_batches_around(dates)
-            if batch_id not in last_batches.values():
-                self.sessions.rewrite(
-                    {*dates, *last_batches}, lambda stored: _extended(stored, unheard, batch_id)
-                )
-            self.heard.append(unheard)
-        finally:
-            unheard.unpersist()
+        instants, vessels = (
+            Keys(batch, key, sum(dates.values()), self.max_broadcast_keys) for key in (["mmsi", "event_ts"], ["mmsi"])
+        )
+        spans = self._spans_around(dates)
+        with cached(_unheard(batch, instants.pick(self.log.read(dates)))) as unheard:
+            update_rows(self.sessions, spans, vessels, lambda stored: _extended(stored, unheard), str(batch_id))
+            self.log.append(unheard)
+        gather_small_files(self.log, dates)
+        gather_small_files(self.sessions, spans)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(*_SESSION)
 
-    def _unheard(self, batch: DataFrame, dates: dict[date, int]) -> DataFrame:
-        """The distinct instants of the batch that no earlier batch had."""
-        heard = self.heard.read(dates)
-        if sum(dates.values()) <= MAX_BROADCAST_KEYS:
-            heard, _ = split_by_keys(heard, batch, ("mmsi", "event_ts"))
-        both = batch.selectExpr("*", "true AS is_new").unionByName(heard.selectExpr("*", "false AS is_new"))
-        instants = both.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
-        return instants.where("is_new").drop("is_new")
-
-    def _last_batches_around(self, dates: Iterable[date]) -> dict[date, int]:
-        """The partitions with a session within a day of these dates, and who last wrote each."""
-        is_near = " OR ".join(
-            f"(start_date <= DATE '{last}' AND end_date >= DATE '{first}')"
-            for first, last in stretches(widen(dates, before=1, after=1))
-        )
-        return dict(self.sessions.read().where(is_near).groupBy("end_date").max("batch_id").collect())
+    def _spans_around(self, dates: Collection[date]) -> list[str]:
+        """The partitions that may hold a session within a day of these dates."""
+
+        def is_near(span: str) -> bool:
+            end, _, reach = span.partition("_")
+            return any(-1 <= (date.fromisoformat(end) - day).days <= int(reach) for day in dates)
+
+        return list(filter(is_near, self.sessions.partitions()))
+
+
+def _unheard(batch: DataFrame, heard: DataFrame) -> DataFrame:
+    """The distinct instants of the batch that no earlier batch had."""
+    both = batch.selectExpr("*", "true AS is_new").unionByName(heard.selectExpr("*", "false AS is_new"))
+    instants = both.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
+    return instants.where("is_new").drop("is_new")
 
 
-def _extended(stored: DataFrame, instants: DataFrame, batch_id: int) -> DataFrame:
+def _extended(stored: DataFrame, instants: DataFrame) -> DataFrame:
     spans = stored.select(*_SESSION).union(instants.selectExpr("mmsi", "event_ts", "event_ts", "1L"))
-    return merge_sessions(spans).selectExpr(
-        *_SESSION,
-        f"{batch_id}L AS batch_id",
-        "date(session_start) AS start_date",
-        "date(session_end) AS end_date",
-    )
+    return merge_sessions(spans).selectExpr(*_SESSION, f"{_SPAN} AS span")

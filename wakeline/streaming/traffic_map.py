@@ -1,32 +1,34 @@
 """Keeping the 0.1-degree traffic map current."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import map_cell
-from wakeline.functions.measures import TRAFFIC_TOTALS_SCHEMA, measures_of_traffic_totals, traffic_totals
+from wakeline.functions.measures import mean_of_speed_totals
+from wakeline.functions.numbers import SUM_TYPE, exact_sum
 from wakeline.functions.rules import is_valid
 from wakeline.operators.changes import upsert
 from wakeline.operators.cleaning import with_event_time
 from wakeline.operators.repeats import by_key
 from wakeline.schema import CELL, REPORT_KEY
-from wakeline.session import run_concurrently
+from wakeline.session import cached
 from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.updates import Keys, gather_small_files
 from wakeline.streaming.job import MergingJob
 
 _CELL_SCHEMA = "latitude_zone double, longitude_zone double"
-_BAND = "int(floor(latitude_zone / 10)) AS latitude_band"
+_BAND = "int(floor(latitude_zone / 10))"
 _READING = "struct(longitude, latitude, sog)"
 
 
 class LiveTrafficMap(MergingJob):
     """Ends equal to the batch map, although a late repeat can move a report to another cell.
 
-    A vessel cannot be taken out of a sketch again. So each batch is logged, the cells of the days
-    it touches are summed up anew, and the cells that changed are merged over all their days.
+    The batch's keys are looked up in a log of the winning readings. Each new winner is added to, and
+    the one it displaces taken from, totals per cell and vessel, from which the changed cells follow.
+    The log is written last, and the totals note the batch, so a repeated batch counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,12 +37,14 @@ class LiveTrafficMap(MergingJob):
             spark,
             f"{folder}/log",
             "mmsi string, base_date_time string, longitude double, latitude double, sog double,"
-            " batch_id bigint, event_date date",
+            " event_date date",
         )
-        self.cell_days = PartitionedTable(
+        self.totals = PartitionedTable(
             spark,
-            f"{folder}/cell_days",
-            f"{_CELL_SCHEMA}, {TRAFFIC_TOTALS_SCHEMA}, changed boolean, event_date date",
+            f"{folder}/totals",
+            f"{_CELL_SCHEMA}, mmsi string, reports bigint, speed_sum {SUM_TYPE}, speed_count bigint,"
+            " latitude_band int",
+            "latitude_band",
         )
         self.cells = PartitionedTable(
             spark,
@@ -55,48 +59,65 @@ class LiveTrafficMap(MergingJob):
         return dated.select(*REPORT_KEY, "longitude", "latitude", "sog", "event_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.recover()
         dates = self.log.partitions_of(batch)
-        numbered = batch.selectExpr("*", f"{batch_id}L AS batch_id")
-        cell_days = _cell_days(self.log.read(dates).unionByName(numbered), batch_id)
-        run_concurrently(
-            self.spark, lambda: self._update_cells(dates, cell_days), lambda: self.log.append(numbered)
-        )
+        with cached(self._new_winners(batch, dates)) as winners, cached(_differences(winners)) as differences:
+            if bands := self.totals.partitions_of(differences):
+                self._add(differences, bands, str(batch_id))
+                self.log.append(winners.select(*REPORT_KEY, "now.*", "event_date"))
+        gather_small_files(self.log, dates)
 
     def result(self) -> DataFrame:
         return self.cells.read().drop("latitude_band")
 
-    def _update_cells(self, dates: Collection[date | None], cell_days: DataFrame) -> None:
-        self.cell_days.replace(dates, cell_days)
-        changed = self.cell_days.read(dates).where("changed").selectExpr(*CELL, _BAND).distinct()
-        fresh = (
-            self.cell_days.read()
-            .join(changed, list(CELL))
-            .groupBy(*changed.columns)
-            .agg(*measures_of_traffic_totals())
+    def _new_winners(self, batch: DataFrame, dates: dict[date | None, int]) -> DataFrame:
+        """The keys whose least reading is `now` another than `before` the batch."""
+        keys = Keys(batch, REPORT_KEY, sum(dates.values()), self.max_broadcast_keys)
+        logged = keys.pick(self.log.read(dates)).selectExpr("*", "true AS is_logged")
+        readings = by_key(logged.unionByName(batch.selectExpr("*", "false AS is_logged")), REPORT_KEY).agg(
+            F.expr("min(event_date) AS event_date"),
+            F.expr(f"min({_READING}) AS now"),
+            F.expr(f"min({_READING}) FILTER (WHERE is_logged) AS before"),
         )
-        self.cells.rewrite(
-            self.cells.partitions_of(changed),
-            lambda stored: upsert(stored, fresh, CELL).where("total_records > 0"),
+        return readings.where("NOT now <=> before")
+
+    def _add(self, differences: DataFrame, bands: dict[int, int], batch: str) -> None:
+        if not self.totals.has_label(batch):
+            both = self.totals.read(bands).unionByName(differences).groupBy(*CELL, "mmsi", "latitude_band")
+            totals = both.agg(
+                F.expr("sum(reports) AS reports"),
+                F.expr(f"CAST(sum(speed_sum) AS {SUM_TYPE}) AS speed_sum"),
+                F.expr("sum(speed_count) AS speed_count"),
+            )
+            self.totals.swap(self.totals.files(bands), self.totals.rebalance(totals), batch)
+        fresh = (
+            self.totals.read(bands)
+            .join(differences.select(*CELL).distinct(), list(CELL))
+            .groupBy(*CELL, "latitude_band")
+            .agg(
+                F.expr("sum(reports) AS total_records"),
+                F.expr("count_if(reports > 0) AS unique_vessels"),
+                mean_of_speed_totals(),
+            )
         )
+        self.cells.rewrite(bands, lambda stored: upsert(stored, fresh, CELL).where("total_records > 0"))
 
 
-def _cell_days(log: DataFrame, batch_id: int) -> DataFrame:
-    """Totals per day and cell, `changed` where this batch brought a report or took one away."""
-    keys = by_key(log, REPORT_KEY).agg(
-        F.expr("min(event_date) AS event_date"),
-        F.expr(f"min({_READING}) AS now"),
-        F.expr(f"min({_READING}) FILTER (WHERE batch_id < {batch_id}) AS before"),
-    )
-    # The cell that a report has left gets a row without a vessel, which counts as nothing.
-    marks = keys.selectExpr(
-        "event_date",
-        "NOT now <=> before AS changed",
-        """stack(2, mmsi, now.latitude, now.longitude, now.sog,
-                    NULL, before.latitude, before.longitude, NULL
-           ) AS (mmsi, latitude, longitude, sog)""",
+def _differences(winners: DataFrame) -> DataFrame:
+    """What the new winners add to each cell and vessel, less what the displaced ones had added."""
+    signed = winners.selectExpr(
+        "mmsi",
+        """stack(2, 1, now.latitude, now.longitude, now.sog,
+                   -1, before.latitude, before.longitude, -before.sog
+           ) AS (sign, latitude, longitude, sog)""",
     )
     return (
-        marks.where("mmsi IS NOT NULL OR (changed AND latitude IS NOT NULL)")
-        .groupBy("event_date", *map_cell())
-        .agg(*traffic_totals(), F.expr("bool_or(changed) AS changed"))
+        signed.where("latitude IS NOT NULL")
+        .groupBy(*map_cell(), "mmsi")
+        .agg(
+            F.expr("sum(sign) AS reports"),
+            exact_sum("sog").alias("speed_sum"),
+            F.expr("sum(IF(sog IS NULL, 0, sign)) AS speed_count"),
+        )
+        .withColumn("latitude_band", F.expr(_BAND))
     )

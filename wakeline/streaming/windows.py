@@ -1,21 +1,30 @@
 """Following traffic in sliding windows."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.times import epoch_seconds, from_epoch_seconds
 from wakeline.operators.cleaning import timed_reports
-from wakeline.operators.traffic import sliding_windows
-from wakeline.session import run_concurrently
 from wakeline.storage.tables import PartitionedTable
-from wakeline.streaming.dates import widen
+from wakeline.storage.updates import gather_small_files
 from wakeline.streaming.job import MergingJob
 
+STEP_SECONDS = 900
+STEPS_PER_WINDOW = 4
+
+_STEPS_PER_DAY = 86_400 // STEP_SECONDS
+_EPOCH_DAY = date(1970, 1, 1).toordinal()
+
 
 class LiveTrafficWindows(MergingJob):
     """Keeps exact one-hour windows, one starting every quarter of an hour.
 
-    Each batch is added to a log, and the windows of the days it touches are counted anew. A batch
-    that is logged twice changes nothing, since the windows count distinct fixes.
+    Each batch is logged as one summary per vessel and quarter: the seconds at which it was heard and
+    its top speed. Only the four windows over each touched quarter are then counted anew. A batch
+    that is logged twice changes nothing, since the windows count distinct seconds.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,30 +32,68 @@ class LiveTrafficWindows(MergingJob):
         self.log = PartitionedTable(
             spark,
             f"{folder}/log",
-            "mmsi string, event_ts timestamp_ntz, sog double, event_date date",
+            "step bigint, mmsi string, seconds array<smallint>, sog double, event_date date",
         )
         self.windows = PartitionedTable(
             spark,
             f"{folder}/table",
-            "window_start timestamp_ntz, window_end timestamp_ntz, fix_count bigint,"
+            "step bigint, window_start timestamp_ntz, window_end timestamp_ntz, fix_count bigint,"
             " unique_vessels bigint, max_speed_knots double, start_date date",
             "start_date",
         )
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        timed = timed_reports(reports)
-        return timed.selectExpr("mmsi", "event_ts", "sog", "date(event_ts) AS event_date")
+        timed = timed_reports(reports).withColumn("time", epoch_seconds("event_ts"))
+        return timed.selectExpr(
+            f"floor(time / {STEP_SECONDS}) AS step",
+            "mmsi",
+            f"smallint(pmod(time, {STEP_SECONDS})) AS second",
+            "sog",
+            "date(event_ts) AS event_date",
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # A window that starts late in the evening holds fixes of the next day.
-        days = widen(self.log.partitions_of(batch), before=1, after=0)
-        heard = self.log.read(widen(days, before=0, after=1)).unionByName(batch)
-        windows = sliding_windows(heard).withColumn("start_date", F.to_date("window_start"))
-        run_concurrently(
-            self.spark,
-            lambda: self.windows.replace(days, self.windows.within(days, windows)),
-            lambda: self.log.append(batch),
+        touched = {step for (step,) in batch.select("step").distinct().collect()}
+        if not touched:
+            return
+        self.log.append(
+            batch.groupBy("step", "mmsi", "event_date").agg(
+                F.expr("collect_set(second) AS seconds"), F.expr("max(sog) AS sog")
+            )
         )
+        gather_small_files(self.log, _dates(touched))
+        starts = {step - back for step in touched for back in range(STEPS_PER_WINDOW)}
+        needed = {start + ahead for start in starts for ahead in range(STEPS_PER_WINDOW)}
+        fresh = _windows(self.log.read(_dates(needed)).where(_is_among(needed))).where(_is_among(starts))
+        self.windows.rewrite(_dates(starts), lambda stored: stored.where(f"NOT {_is_among(starts)}").unionByName(fresh))
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("start_date")
+        return self.windows.read().drop("step", "start_date")
+
+
+def _is_among(steps: set[int]) -> str:
+    return f"step IN ({', '.join(map(str, steps))})"
+
+
+def _dates(steps: Iterable[int]) -> set[date]:
+    days = {_EPOCH_DAY + step // _STEPS_PER_DAY for step in steps}
+    return {date.fromordinal(min(max(day, 1), date.max.toordinal())) for day in days}
+
+
+def _windows(summaries: DataFrame) -> DataFrame:
+    """The windows over these summaries, each named by the `step` at which it starts."""
+    vessel_steps = summaries.groupBy("step", "mmsi").agg(
+        F.expr("size(array_distinct(flatten(collect_list(seconds)))) AS fixes"), F.expr("max(sog) AS sog")
+    )
+    return (
+        vessel_steps.withColumn("step", F.expr(f"explode(sequence(step - {STEPS_PER_WINDOW - 1}, step))"))
+        .groupBy("step")
+        .agg(
+            F.expr("sum(fixes) AS fix_count"),
+            F.expr("count(DISTINCT mmsi) AS unique_vessels"),
+            F.expr("max(sog) AS max_speed_knots"),
+        )
+        .withColumn("window_start", from_epoch_seconds(f"step * {STEP_SECONDS}"))
+        .withColumn("window_end", from_epoch_seconds(f"(step + {STEPS_PER_WINDOW}) * {STEP_SECONDS}"))
+        .withColumn("start_date", F.expr(f"greatest(date(window_start), DATE '{date.min}')"))
+    )
