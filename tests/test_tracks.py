@@ -6,15 +6,16 @@ from datetime import timedelta
 import pytest
 
 from tests.building import NOON, at, frame, report, values, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, sample_tables
 from wakeline.operators.areas import busy_areas
 from wakeline.operators.cleaning import fixes
 from wakeline.operators.components import connected_components
 from wakeline.operators.encounters import close_encounters
-from wakeline.operators.lanes import shipping_lanes
+from wakeline.operators.lanes import shipping_lanes, trip_shapes
 from wakeline.operators.segments import stops_and_trips
 from wakeline.operators.tracks import legs, position_jumps
 from wakeline.operators.voyages import draft_changes, resample_tracks, traffic_density, voyage_flows
+from wakeline.queries import tracks
 from wakeline.queries.inputs import track_fixes
 from wakeline.queries.tracks import CLOSE_ENCOUNTERS_SQL
 
@@ -91,7 +92,8 @@ def test_lanes_follow_shape_and_direction_and_leave_strays_out(spark):
         for n in range(count):
             way = [[x + rng.uniform(-0.01, 0.01) for x in corner] for corner in corners]
             rows += trip(f"2000000{number}{n}", 100 * n, way, steps=rng.randrange(8, 16))
-    lanes = shipping_lanes(track(spark, rows)).collect()
+    *lanes, elsewhere = shipping_lanes(track(spark, rows)).collect()
+    assert (elsewhere.lane_id, elsewhere.trip_count) == (None, 2)
     assert [(lane.trip_count, lane.unique_vessels) for lane in lanes] == [(9, 9), (7, 7), (5, 5)]
     for lane, (_, corners) in zip(lanes, routes.values()):
         vertices = lane.centre_line.removeprefix("LINESTRING (").removesuffix(")").split(", ")
@@ -101,9 +103,29 @@ def test_lanes_follow_shape_and_direction_and_leave_strays_out(spark):
     assert [lane.length_nm for lane in lanes] == pytest.approx([35.5, 35.5, 50.6], abs=1)
 
 
+def test_route_heard_in_bursts_is_one_lane_but_one_vessel_makes_none(spark):
+    rows = []
+    for n in range(4):
+        way = trip(f"20000000{n}", 0, [(10, 0), (11.5, 0)], steps=54)
+        rows += [row for step, row in enumerate(way) if step in (0, 54) or (step + 3 * n) % 14 < 5]
+        rows += trip("300000000", 5000 * n, [(20, 0), (21.5, 0)], steps=54)
+    lane, elsewhere = shipping_lanes(track(spark, rows)).collect()
+    assert (lane.trip_count, lane.length_nm) == (4, pytest.approx(90, abs=1))
+    assert (elsewhere.trip_count, elsewhere.unique_vessels) == (4, 1)
+
+
+def test_lanes_of_the_sample_tables_account_for_every_trip(spark):
+    data_dir = sample_tables("sf0.1")
+    *lanes, elsewhere = tracks.shipping_lanes(spark, data_dir).collect()
+    assert all(lane.unique_vessels >= 2 and lane.trip_count >= 3 and lane.spread_nm <= 3 for lane in lanes)
+    in_lanes = sum(lane.trip_count for lane in lanes)
+    assert in_lanes + elsewhere.trip_count == trip_shapes(track_fixes(spark, data_dir), 5.0).count()
+    assert in_lanes > elsewhere.trip_count / 2
+
+
 def test_no_lane_is_found_without_trips(spark, empty_dir, awkward_dir):
     assert shipping_lanes(track_fixes(spark, empty_dir)).collect() == []
-    assert shipping_lanes(track_fixes(spark, awkward_dir), min_reach_nm=50).collect() == []
+    assert shipping_lanes(track_fixes(spark, awkward_dir), min_reach_nm=50).dropna(subset="lane_id").collect() == []
 
 
 def test_resampling_interpolates_across_180_but_not_across_silence(spark):
@@ -133,6 +155,14 @@ def test_draft_changes_pass_over_unknown_drafts_and_other_ships(spark):
     assert values(changes, "from_draft", "to_draft", "change") == [(3.6, 4.1, "loaded"), (4.5, 3, "unloaded")]
 
 
+def test_nearby_ships_under_one_id_load_only_when_their_own_draft_changes(spark):
+    ships = [{"call_sign": "AAA", "draft": 2.1}, {"call_sign": "BBB", "draft": 3.8}]
+    unnamed = [{"length": 20.0, "draft": 5.0}, {"length": 90.0, "draft": 7.0}]
+    rows = [fix(n, **ship) for n, ship in enumerate((ships + unnamed) * 3)]
+    changes = draft_changes(track(spark, [*rows, fix(30, call_sign="AAA", draft=3.0)]))
+    assert values(changes, "from_draft", "to_draft") == [(2.1, 3.0)]
+
+
 def test_components_equal_repeated_merging(spark):
     rng = random.Random(6)
     chain = rng.sample(range(1000, 2000), 200)

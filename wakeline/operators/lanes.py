@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import earth_centred
-from wakeline.functions.rules import is_moving
+from wakeline.functions.rules import MAX_REALISTIC_KNOTS, is_moving
 from wakeline.functions.times import seconds_between
 from wakeline.operators.proximity import CubeGrid
 from wakeline.operators.segments import PIECE, RUN, chain_pieces, number_pieces
@@ -24,6 +24,7 @@ from wakeline.operators.tracks import is_sailed, measured_legs
 from wakeline.storage.scratch import materialize
 
 SHAPE_STEPS = 8
+MIN_PROGRESS = 0.6
 
 _METRES_PER_NM = 1852
 _TRIP = ("mmsi", "trip_start")
@@ -32,37 +33,42 @@ _SHAPE = [axis for point in _POINTS for axis in point]
 
 
 def shipping_lanes(
-    fixes: DataFrame, tolerance_nm: float = 3.0, min_reach_nm: float = 5.0, min_trips: int = 3
+    fixes: DataFrame,
+    tolerance_nm: float = 3.0,
+    min_reach_nm: float = 5.0,
+    min_trips: int = 3,
+    min_vessels: int = 2,
 ) -> DataFrame:
-    """One row per lane with at least `min_trips` trips, busiest first.
+    """One row per lane with at least `min_trips` trips of `min_vessels` vessels, busiest first.
 
     `centre_line` is a WKT line string in sailing direction, and `spread_nm` the mean of the trips'
-    greatest distances from it.
+    greatest distances from it. A last row with a null `lane_id` counts the trips that follow no lane.
     """
     trips = materialize(trip_shapes(fixes, min_reach_nm), "trip-shapes")
     lanes = materialize(find_lanes(trips, tolerance_nm, min_trips), "lanes")
+    assigned = materialize(assign_trips(trips, lanes, tolerance_nm), "lane-trips")
+    counts = F.expr("count(*) AS trip_count"), F.expr("count(DISTINCT mmsi) AS unique_vessels")
+    busy = assigned.groupBy("lane_id").agg(*counts).where(f"trip_count >= {min_trips} AND unique_vessels >= {min_vessels}")
     traffic = (
-        assign_trips(trips, lanes, tolerance_nm)
+        trips.join(assigned.join(busy, "lane_id", "semi"), list(_TRIP), "left")
         .groupBy("lane_id")
-        .agg(
-            F.expr("count(*) AS trip_count"),
-            F.expr("count(DISTINCT mmsi) AS unique_vessels"),
-            F.expr("avg(knots) AS avg_speed_knots"),
-            F.expr("avg(apart_nm) AS spread_nm"),
-        )
-        .where(f"trip_count >= {min_trips}")
+        .agg(*counts, F.expr("avg(knots) AS avg_speed_knots"), F.expr("avg(apart_nm) AS spread_nm"))
     )
-    return traffic.join(_draw(lanes), "lane_id").orderBy(F.desc("trip_count"), "lane_id")
+    return traffic.join(_draw(lanes), "lane_id", "left").orderBy(F.isnull("lane_id"), F.desc("trip_count"), "lane_id")
 
 
 def trip_shapes(fixes: DataFrame, min_reach_nm: float) -> DataFrame:
     """The shape and mean `knots` of each trip that ends at least `min_reach_nm` from its start.
 
-    A trip is a longest chain of legs sailed under way, without silence or jump.
+    A trip is a longest chain of legs under way, from leaving one call to reaching the next. It goes on
+    across a silence if the vessel is next heard about as far on as its speed would have taken it.
     """
+    usual_knots = F.expr("greatest(from_sog, to_sog)")
+    fastest = F.least(usual_knots / MIN_PROGRESS, F.lit(MAX_REALISTIC_KNOTS))
+    kept_going = F.col("implied_knots").between(MIN_PROGRESS * usual_knots, fastest)
     sailed = (
-        measured_legs(fixes, ["sog"])
-        .where(is_sailed() & is_moving("from_sog") & is_moving("to_sog"))
+        measured_legs(fixes.where("sog IS NOT NULL"), ["sog"])
+        .where((is_moving("from_sog") | is_moving("to_sog")) & (is_sailed() | kept_going))
         .withColumnsRenamed({"from_ts": "start_ts", "to_ts": "end_ts"})
         # In whole metres the legs tile their trip exactly, so each point falls on exactly one.
         .withColumn("metres", F.expr(f"greatest(1, ceil(distance_nm * {_METRES_PER_NM}))"))
@@ -114,7 +120,7 @@ def assign_trips(trips: DataFrame, lanes: DataFrame, tolerance_nm: float) -> Dat
     return (
         _similar_shapes(trips, lanes, tolerance_nm)
         .groupBy(*_TRIP)
-        .agg(F.expr("min(struct(apart_nm, near_lane_id AS lane_id, knots)) AS best"))
+        .agg(F.expr("min(struct(apart_nm, near_lane_id AS lane_id)) AS best"))
         .select(*_TRIP, "best.*")
     )
 

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import great_circle_nm, map_cell, wrapped_longitude
 from wakeline.functions.rules import MAX_REALISTIC_KNOTS, is_moving
 from wakeline.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
-from wakeline.operators.tracks import is_sailed, measured_legs
+from wakeline.operators.tracks import VESSEL_DAY, is_sailed, measured_legs
 from wakeline.schema import CELL, POSITION
 
+_HULL = ("imo", "length", "width")
+_KNOWN = {
+    "vessel_name": "vessel_name != ''",
+    "call_sign": "call_sign != ''",
+    "imo": "imo NOT IN ('', 'IMO0000000')",
+    "length": "length > 0 AND NOT isnan(length)",
+    "width": "width > 0 AND NOT isnan(width)",
+}
+
 
 def resample_tracks(fixes: DataFrame, step_seconds: int = 60) -> DataFrame:
     """Each vessel's position at every multiple of the step, interpolated between its fixes.
@@ -81,16 +90,26 @@ def voyage_flows(segments: DataFrame, min_call_minutes: int = 15) -> DataFrame:
 def draft_changes(fixes: DataFrame, min_metres: float = 0.5) -> DataFrame:
     """Where a vessel is next heard lying deeper or higher in the water: 'loaded' or 'unloaded'.
 
-    A change that comes with an impossible jump is another ship under the same id, and is left out.
+    Ships under one id are followed apart by their call sign, or without one by their name. Two fixes
+    that disagree on hull number, length or width, or lie an impossible jump apart, are not compared.
     """
-    sounded = fixes.where("draft > 0 AND draft < double('inf')")
+    sounded = fixes.where("draft > 0 AND draft < double('inf')").withColumns(
+        {name: F.expr(f"IF({known}, {name}, NULL)") for name, known in _KNOWN.items()}
+    )
+    sounded = materialize(sounded.select(*VESSEL_DAY, "event_ts", *POSITION, "draft", *_KNOWN), "drafts")
+    # A call sign that is left out now and then must not start a second track with the same changes.
+    signs = sounded.groupBy("mmsi", "vessel_name").agg(F.expr("max(call_sign) AS usual_sign"))
+    ships = sounded.join(signs, ["mmsi", "vessel_name"], "left").withColumn(
+        "mmsi", F.expr("struct(mmsi, coalesce(call_sign, usual_sign, vessel_name) AS ship)")
+    )
     return (
-        measured_legs(sounded, ["draft"])
+        measured_legs(ships, ["draft", *_HULL])
         .where("to_draft != from_draft")
+        .where(" AND ".join(f"coalesce(from_{name} = to_{name}, true)" for name in _HULL))
         .where(F.abs(F.round(F.expr("to_draft - from_draft"), 3)) >= min_metres)
         .where(F.col("implied_knots") <= MAX_REALISTIC_KNOTS)
         .selectExpr(
-            "mmsi",
+            "mmsi.mmsi",
             "from_ts",
             "to_ts",
             "to_latitude AS latitude",

@@ -75,17 +75,17 @@ def cleaned(reports: str, last_tie_break: str = "source_file") -> str:
                                          ORDER BY {IN_COLUMN_ORDER}, {last_tie_break}) = 1))"""
 
 
-def legs(fixes: str) -> str:
-    """Every two consecutive fixes of a vessel, with their distance and speed."""
+def legs(fixes: str, vessel: str = "mmsi") -> str:
+    """Every two consecutive fixes of a `vessel`, with their distance and speed."""
     ends = ", ".join(
         f"lag({name}) OVER track AS from_{name}, {name} AS to_{name}"
-        for name in ("latitude", "longitude", "sog", "draft")
+        for name in ("latitude", "longitude", "sog", "draft", "imo", "length", "width")
     )
     return f"""(
         SELECT *, date_diff('second', from_ts, to_ts) AS seconds,
                {distance_nm("from_", "to_")} AS distance_nm, distance_nm / (seconds / 3600) AS knots
         FROM (SELECT mmsi, event_date, lag(event_ts) OVER track AS from_ts, event_ts AS to_ts, {ends}
-              FROM {fixes} WINDOW track AS (PARTITION BY mmsi ORDER BY event_ts))
+              FROM {fixes} WINDOW track AS (PARTITION BY {vessel} ORDER BY event_ts))
         WHERE from_ts IS NOT NULL)"""
 
 

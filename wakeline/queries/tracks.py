@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import encounters, lanes, segments, tracks, voyages
+from wakeline.operators import encounters, lanes, segments, shared_ids, simplifying, tracks, voyages
 from wakeline.queries.inputs import track_fixes
 from wakeline.queries.sql_parts import FIXES, LEGS, cell, distance_nm, legs
 
@@ -96,6 +96,16 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.shipping_lanes(track_fixes(spark, data_dir))
 
 
+def split_shared_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fix with the number of its ship's track, so that an id shared by several ships can be followed."""
+    return shared_ids.split_shared_ids(track_fixes(spark, data_dir, through="call_sign"))
+
+
+def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few fixes from which a map can replay every track to within 0.05 nautical miles."""
+    return simplifying.simplify_tracks(track_fixes(spark, data_dir, through="latitude"))
+
+
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours that vessels spent in each cell, whether they report every minute or every ten."""
     return voyages.traffic_density(track_fixes(spark, data_dir, through="latitude"))
@@ -141,8 +151,16 @@ def draft_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return voyages.draft_changes(track_fixes(spark, data_dir, through="draft"))
 
 
+_SOUNDED_SHIPS = f"""(
+    SELECT * REPLACE (nullif(nullif(imo, ''), 'IMO0000000') AS imo,
+                      IF(length > 0 AND NOT isnan(length), length, NULL) AS length,
+                      IF(width > 0 AND NOT isnan(width), width, NULL) AS width),
+           coalesce(sign, max(sign) OVER (PARTITION BY mmsi, name), name) AS ship
+    FROM (SELECT *, nullif(call_sign, '') AS sign, nullif(vessel_name, '') AS name FROM {FIXES})
+    WHERE draft > 0 AND isfinite(draft))"""
+
 DRAFT_CHANGES_SQL = f"""
 SELECT mmsi, from_ts, to_ts, to_latitude AS latitude, to_longitude AS longitude, from_draft, to_draft,
        IF(to_draft > from_draft, 'loaded', 'unloaded') AS change
-FROM {legs(f"(FROM {FIXES} WHERE draft > 0 AND isfinite(draft))")}
+FROM {legs(_SOUNDED_SHIPS, "mmsi, ship")}
 WHERE abs(to_draft - from_draft) >= 0.4995 AND knots <= 50"""
