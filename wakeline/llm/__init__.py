@@ -2,10 +2,3 @@
 
 Every operator takes a DataFrame with `doc_id` and `text` and ignores columns that it does not name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
