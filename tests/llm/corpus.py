@@ -59,7 +59,9 @@ def odd_rows() -> list[dict]:
     """Null, empty, blank, one-word and very long texts, copies, a repeated row, a shared and a null id."""
     rng = random.Random(1)
     usual, other = prose(rng, 80), prose(rng, 60)
-    texts = [None, "", " \t\n\v\f\r", "Word", "x" * 300_000, prose(rng, 60_000), usual, usual, "É É 𝒜\x00b"]
+    texts = [
+        None, "", " \t\n\v\f\r", "Word", "x" * 300_000, prose(rng, 60_000), usual, usual, "É\u00a0É 𝒜\x00b"
+    ]
     return [
         *numbered(texts, first=9000),
         *[document(9100, other, None)] * 2,

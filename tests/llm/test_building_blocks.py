@@ -15,7 +15,7 @@ QUICKLY = settings(deadline=None, database=None, derandomize=True)
 
 
 @QUICKLY
-@given(st.lists(st.text("aAb\x00É𝒜 \n ", max_size=60), max_size=6))
+@given(st.lists(st.text("aAb\x00É𝒜 \n\u00a0", max_size=60), max_size=6))
 def test_words_and_their_hashes_agree_with_a_plain_split(texts):
     words = Words(pa.array(texts, pa.string()), LOWER_CASE)
     expected = [word for text in texts for word in words_of(text)]

@@ -61,7 +61,9 @@ def test_ten_shared_words_remove_a_document_and_nine_do_not(spark):
 def test_query_equals_a_plain_search(spark, sample_dir):
     expected = [
         (doc_id, words, len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), bool(hit))
-        for doc_id, words, hit, items in plain_search(sample_rows(sample_dir), sample_rows(sample_dir, "benchmark"))
+        for doc_id, words, hit, items in plain_search(
+            sample_rows(sample_dir), sample_rows(sample_dir, "benchmark")
+        )
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(benchmark_contamination(spark, sample_dir).collect(), expected)

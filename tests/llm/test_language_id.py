@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import SYLLABLES, document, documents, numbered, odd_rows, prose, sample_rows
-from wakeline.llm.language_id import Training, best_temperature, gram_counts, log_softmax, train_language_identifier
+from wakeline.llm.language_id import (
+    Training,
+    best_temperature,
+    gram_counts,
+    log_softmax,
+    train_language_identifier,
+)
 from wakeline.llm.queries import document_languages
 
 

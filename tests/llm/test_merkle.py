@@ -20,7 +20,9 @@ def test_roots_are_equal_exactly_for_equal_texts():
 def test_edits_are_located_and_disturb_only_their_sections():
     rng = random.Random(5)
     paragraphs = [prose(rng, 12) for _ in range(200)]
-    edited = "\n".join([*paragraphs[:20], "new 𝒜", "also new", *paragraphs[20:150], "changed", *paragraphs[151:]])
+    edited = "\n".join(
+        [*paragraphs[:20], "new 𝒜", "also new", *paragraphs[20:150], "changed", *paragraphs[151:]]
+    )
     before, after = build_tree("\n".join(paragraphs)), build_tree(edited)
     likeness, edits = compare_trees(before, after)
     assert [edited[start:end] for start, end in edits] == ["new 𝒜\nalso new", "changed"]
@@ -42,7 +44,11 @@ def test_stored_trees_cover_every_paragraph_of_odd_rows(spark):
     rows[0]["text"] = "one\n\ntwo\nthree\n"
     trees = merkle_trees(documents(spark, rows)).collect()
     found = [
-        (tree.doc_id, tree.fingerprint, [leaf.end - leaf.start for part in tree.sections for leaf in part.paragraphs])
+        (
+            tree.doc_id,
+            tree.fingerprint,
+            [leaf.end - leaf.start for part in tree.sections for leaf in part.paragraphs],
+        )
         for tree in trees
     ]
     expected = [
@@ -53,7 +59,9 @@ def test_stored_trees_cover_every_paragraph_of_odd_rows(spark):
 
 
 def test_versions_of_odd_rows_are_compared_with_null_as_empty(spark):
-    docs = documents(spark, odd_rows()).withColumns({"same": F.col("text"), "none": F.lit(None).cast("string")})
+    docs = documents(spark, odd_rows()).withColumns(
+        {"same": F.col("text"), "none": F.lit(None).cast("string")}
+    )
     compared = compare_versions(docs, ["same", "none"], keep=["n_chars"]).collect()
     assert len(compared) == len(odd_rows())
     for row in compared:

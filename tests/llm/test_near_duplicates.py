@@ -21,11 +21,15 @@ def plain_groups(rows, size):
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         small, large = sorted((sets[a], sets[b]), key=len)
-        if small and 5 * len(small) >= 4 * len(large) and 9 * len(small & large) >= 4 * (len(small) + len(large)):
+        if small and 5 * len(small) >= 4 * len(large) and 9 * len(small & large) >= 4 * (
+            len(small) + len(large)
+        ):
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     least = [min({rows[member]["doc_id"] for member in group} - {None}, default=None) for group in groups]
-    return [(row["doc_id"], len(own), first, row["doc_id"] == first) for row, own, first in zip(rows, sets, least)]
+    return [
+        (row["doc_id"], len(own), first, row["doc_id"] == first) for row, own, first in zip(rows, sets, least)
+    ]
 
 
 def variants(rng, count, length, most_changes):
@@ -33,7 +37,9 @@ def variants(rng, count, length, most_changes):
     original = [f"w{rng.randrange(10**6)}" for _ in range(length)]
     for _ in range(count):
         changed = set(rng.sample(range(length), rng.randint(1, most_changes)))
-        yield " ".join(f"x{rng.randrange(2)}{word}" if at in changed else word for at, word in enumerate(original))
+        yield " ".join(
+            f"x{rng.randrange(2)}{word}" if at in changed else word for at, word in enumerate(original)
+        )
 
 
 @pytest.mark.parametrize(("size", "tile_side"), [(2, 7), (5, 2000)])
@@ -80,4 +86,6 @@ def test_bitmaps_never_overstate_a_difference():
 
 
 def test_query_equals_all_pairs(spark, sample_dir):
-    assert_same_rows(near_duplicate_groups(spark, sample_dir).collect(), plain_groups(sample_rows(sample_dir), 2))
+    assert_same_rows(
+        near_duplicate_groups(spark, sample_dir).collect(), plain_groups(sample_rows(sample_dir), 2)
+    )

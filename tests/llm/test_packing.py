@@ -60,9 +60,9 @@ def test_plan_fills_sequences_as_best_fit_decreasing_does():
         lengths = rng.choices([rng.randint(1, capacity) for _ in range(8)], k=rng.randrange(120))
         plan = plan_best_fit(Counter(lengths), capacity)
         places = [
-            (step.first_sequence + n // step.per_sequence, step.offset + n % step.per_sequence * step.length, step.length)
+            (step.first_sequence + sequence, step.offset + place * step.length, step.length)
             for step in plan
-            for n in range(step.count)
+            for sequence, place in (divmod(rank, step.per_sequence) for rank in range(step.count))
         ]
         assert fills_of(places) == plain_best_fit(lengths, capacity)
 
@@ -81,7 +81,7 @@ def test_piece_without_a_fitting_length_is_refused(length):
 def test_remembered_words_give_the_ids_of_the_whole_text(name):
     tokenizer, rng = Tokenizer.from_file(tokenizer_path(name)), random.Random(21)
     encoder = TextEncoder(tokenizer.to_str())
-    bits = [*"aZsÉßÿİΣ9.,!' \n\v\x1c\x00 ́漢𝒜", "'ll", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    bits = [*"aZsÉßÿİΣ9.,!' \n\v\x1c\x00\u00a0\u0301漢𝒜", "'ll", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
     for _ in range(3000):
         text = "".join(rng.choices(bits, k=rng.randrange(14)))
         assert encoder.encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)

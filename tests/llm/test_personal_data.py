@@ -82,14 +82,16 @@ def test_each_iteration_discovers_identifiers_that_no_rule_knows(spark):
 def test_given_seeds_teach_a_new_kind(spark):
     members = [f"M{n}-0000{n}" for n in range(10)]
     texts = [f"member id {each}" for each in members] + [f"part {n:09d}" for n in range(100)]
-    seeds = frame(spark, [{"value": each, "kind": "member"} for each in members[1:]], "value string, kind string")
+    seeds = frame(
+        spark, [{"value": each, "kind": "member"} for each in members[1:]], "value string, kind string"
+    )
     found = find_personal_data(documents(spark, numbered(texts)), seeds, Bootstrap(1)).collect()
     assert discovered_values(texts, found) == {("likely_member", each) for each in members}
 
 
 def test_redaction_changes_only_the_spans_and_uses_no_python(spark, capsys):
     changed = {
-        "﻿𝒜 jo@example.org,﻿ 192.0.2.1": "﻿𝒜 [EMAIL],﻿ [IP]",
+        "\ufeff𝒜 jo@example.org,\ufeff 192.0.2.1": "\ufeff𝒜 [EMAIL],\ufeff [IP]",
         "+1 202 555 0100 or 4111-1111-1111-1111.": "[PHONE] or [CARD].",
         "to jo@192.0.2.1.example.org now": "to [EMAIL] now",
     }

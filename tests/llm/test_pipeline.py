@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.building import arrow_table
+from tests.building import arrow_table, values
 from tests.llm.corpus import DOCUMENT_SCHEMA, documents, numbered, odd_rows, prose
 from wakeline.llm import queries
 from wakeline.llm.documents import checkpointed
@@ -41,7 +41,7 @@ def test_each_stage_catches_its_planted_case_and_leaves_clean_documents_alone(sp
         assert docs.dtypes == types
         assert {row.text for row in docs.where("doc_id BETWEEN 0 AND 999").collect()} == expected
     pieces = corpus_pipeline.pack(spark, docs, data_dir).where("piece = 0")
-    assert pieces.select("doc_id").exceptAll(docs.select("doc_id")).isEmpty() and pieces.count() == docs.count()
+    assert values(pieces, "doc_id") == values(docs, "doc_id")
 
 
 @pytest.mark.parametrize(

@@ -55,7 +55,9 @@ def test_tables_follow_their_conditional_distribution(customers, rate, discount)
     log_weights = row + tables * np.log(rate)
     chances = np.exp(log_weights - np.logaddexp.reduce(log_weights))
     mean = chances @ tables
-    drawn = sample_tables(np.full(20_000, customers), np.full(20_000, rate), discount, np.random.default_rng(9))
+    drawn = sample_tables(
+        np.full(20_000, customers), np.full(20_000, rate), discount, np.random.default_rng(9)
+    )
     assert 1 <= drawn.min() and drawn.max() <= customers
     assert drawn.mean() == pytest.approx(mean, rel=0.03)
     assert drawn.std() == pytest.approx((chances @ (tables - mean) ** 2) ** 0.5, rel=0.1, abs=0.02)
@@ -69,7 +71,9 @@ def test_averaged_predictions_approach_the_enumerated_posterior(spark):
 
     def weight(customers, tables, discount):
         stirling = list(log_stirling_rows(discount, 20))
-        seatings = math.prod(math.exp(stirling[count - 1][tables[dish] - 1]) for dish, count in customers.items())
+        seatings = math.prod(
+            math.exp(stirling[count - 1][tables[dish] - 1]) for dish, count in customers.items()
+        )
         opened = math.prod(strength + discount * table for table in range(sum(tables.values())))
         return seatings * opened / math.prod(strength + seated for seated in range(sum(customers.values())))
 

@@ -32,11 +32,12 @@ class PlainKneserNey:
     def probability(self, gram):
         if not gram:
             return 1 / self.tokens
-        followers, lower, discount = self.followers[gram[:-1]], self.probability(gram[1:]), self.discounts[len(gram)]
+        followers, lower = self.followers[gram[:-1]], self.probability(gram[1:])
         if not followers:
             return lower
+        discount, own = self.discounts[len(gram)], followers[gram[-1]]
         freed = sum(discount[min(count, 3)] for count in followers.values())
-        return (followers[gram[-1]] - discount[min(followers[gram[-1]], 3)] + freed * lower) / followers.total()
+        return (own - discount[min(own, 3)] + freed * lower) / followers.total()
 
 
 def test_sharded_scores_equal_the_textbook_model(spark):
@@ -53,7 +54,9 @@ def test_sharded_scores_equal_the_textbook_model(spark):
         return grams
 
     spelling = model.vocabulary.spelling_cost
-    plain = PlainKneserNey([gram for text in training for gram in trigrams(text) if UNKNOWN not in gram], len(spelling))
+    plain = PlainKneserNey(
+        [gram for text in training for gram in trigrams(text) if UNKNOWN not in gram], len(spelling)
+    )
     assert sum(plain.probability((2, 3, token)) for token in range(len(spelling))) == pytest.approx(1)
     scores = model.score(documents(spark, numbered(scored))).orderBy("id_key").collect()
     for text, row in zip(scored, scores, strict=True):
@@ -72,7 +75,9 @@ def test_junk_goes_and_unseen_good_text_stays(spark, classifier):
     rng = random.Random(17)
     good = [document(n, prose(rng, 5 + 9 * n, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
     words = prose(rng, 200).split()
-    junk = [" | ".join(words), "!! ".join(words).upper(), "### ".join(words), "er " * 200, "er " * 30 + "on " * 30]
+    junk = [
+        " | ".join(words), "!! ".join(words).upper(), "### ".join(words), "er " * 200, "er " * 30 + "on " * 30
+    ]
     docs = documents(spark, good + numbered(junk, first=100))
     kept = classifier.keep_good(docs)
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == list(range(40))

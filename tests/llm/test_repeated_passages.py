@@ -47,7 +47,9 @@ def test_later_copies_are_cut_within_and_across_documents(spark, window, slice_b
 
     rows = numbered(text() for _ in range(200)) + odd_rows()
     cut = remove_repeated_passages(documents(spark, rows), window, slice_bytes).collect()
-    assert_same_rows([(*row[:3], words_of(row.text, lower=False)) for row in cut], plain_removal(rows, window))
+    assert_same_rows(
+        [(*row[:3], words_of(row.text, lower=False)) for row in cut], plain_removal(rows, window)
+    )
 
 
 def test_layout_of_what_is_left_stays(spark):
@@ -58,6 +60,7 @@ def test_layout_of_what_is_left_stays(spark):
 
 def test_query_equals_a_plain_pass_over_the_corpus(spark, sample_dir):
     expected = [
-        (*row[:3], sha256(" ".join(row[3]).encode()).hexdigest()) for row in plain_removal(sample_rows(sample_dir), 20)
+        (*row[:3], sha256(" ".join(row[3]).encode()).hexdigest())
+        for row in plain_removal(sample_rows(sample_dir), 20)
     ]
     assert_same_rows(repeated_passage_removal(spark, sample_dir).collect(), expected)

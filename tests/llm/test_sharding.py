@@ -9,7 +9,14 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows
 from wakeline.llm.queries import balanced_shards
-from wakeline.llm.sharding import SlotMap, measure_records, plan_shards, rebalance, shard_manifest, write_shards
+from wakeline.llm.sharding import (
+    SlotMap,
+    measure_records,
+    plan_shards,
+    rebalance,
+    shard_manifest,
+    write_shards,
+)
 
 
 def measured(row):
@@ -47,7 +54,9 @@ def test_copies_share_a_shard_unless_they_would_overfill_it(spark):
 
 def test_rebalancing_edits_a_stored_map_and_moves_few_records(spark, tmp_path):
     rng = random.Random(19)
-    records = measure_records(documents(spark, numbered(prose(rng, rng.randrange(5, 60)) for _ in range(2000))))
+    records = measure_records(
+        documents(spark, numbered(prose(rng, rng.randrange(5, 60)) for _ in range(2000)))
+    )
     plan_shards(records, 10).save(spark, str(tmp_path))
     for shards in (11, 9):
         old = SlotMap.load(spark, str(tmp_path))

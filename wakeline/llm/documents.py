@@ -47,7 +47,7 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Store and count rows of a few numbers. If they are few, a join with them moves no text."""
+    """Store and count narrow rows. If they are few, a join with them leaves its other side in place."""
     stored = checkpointed(keys, "keys")
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 

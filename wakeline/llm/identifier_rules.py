@@ -67,7 +67,9 @@ def rule_spans(text: Column) -> Column:
         valid = F.filter(locate_matches(searched, rule.pattern), lambda match: rule.is_valid(match.value))
         return F.transform(
             valid,
-            lambda match: F.struct(F.lit(kind).alias("kind"), match.start.alias("start"), match.end.alias("end")),
+            lambda match: F.struct(
+                F.lit(kind).alias("kind"), match.start.alias("start"), match.end.alias("end")
+            ),
         )
 
     return F.concat(*(of_kind(kind, rule) for kind, rule in RULES.items()))

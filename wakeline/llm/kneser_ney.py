@@ -47,7 +47,7 @@ _BYTE_CLASSES = np.array([_byte_class(byte) for byte in range(256)], np.uint16)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of words and the shapes that are tokens from 2 on, and each token's spelling cost in nats."""
+    """The word hashes and shapes that are tokens from 2 on, and each token's spelling cost in nats."""
 
     keys: np.ndarray
     spelling_cost: np.ndarray
@@ -165,7 +165,9 @@ def _shapes(words: Words, chosen: np.ndarray) -> np.ndarray:
 
 def _is_stuck(words: Words, hashes: np.ndarray) -> np.ndarray:
     stuck = np.zeros(len(hashes), bool)
-    stuck[2:] = (hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2]) & (words.text_of[2:] == words.text_of[:-2])
+    stuck[2:] = (hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2]) & (
+        words.text_of[2:] == words.text_of[:-2]
+    )
     return stuck
 
 
@@ -183,7 +185,9 @@ def _choose_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
     common = counts.where(F.col("count") >= MIN_WORD_COUNT).orderBy(F.desc("count"), "word").limit(max_words)
     rare = counts.join(F.broadcast(common), "word", "left_anti")
     keyed = common.selectExpr("word AS key", "count").union(rare.select("shape", "count"))
-    tokens = keyed.groupBy("key").agg(F.sum("count").alias("count"), F.count("*").alias("spellings")).toArrow()
+    tokens = keyed.groupBy("key").agg(
+        F.sum("count").alias("count"), F.count("*").alias("spellings")
+    ).toArrow()
     tokens = tokens.sort_by([("count", "descending"), ("key", "ascending")])
     spellings = tokens["spellings"].to_numpy()
     costs = np.log(np.concatenate(([spellings.max(initial=1), 1], spellings)))
@@ -193,7 +197,9 @@ def _choose_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
 def _send_counts(vocabulary: Vocabulary, block: pa.RecordBatch) -> Iterator[Parcel]:
     trigrams, counts = np.unique(vocabulary.trigrams(block["text"])[0], return_counts=True)
     known = np.all([trigrams >> shift & _TOKEN_MASK != UNKNOWN for shift in (0, 16, 32)], axis=0)
-    return parcels.scatter("counts", (trigrams[known] >> 32) % SHARDS, trigram=trigrams[known], count=counts[known])
+    return parcels.scatter(
+        "counts", (trigrams[known] >> 32) % SHARDS, trigram=trigrams[known], count=counts[known]
+    )
 
 
 def _merge_counts(inbox: Inbox) -> Iterator[Parcel]:
@@ -244,7 +250,9 @@ def _score_shard(smoothing: Smoothing, spelling_cost: np.ndarray, inbox: Inbox)
         heads, repeats = runs(postings.context, postings.token)
         token = postings.token[heads]
         asked = postings.context[heads] << 16 | token
-        probability = highest.interpolate(asked, middle.interpolate(_bigrams(asked), smoothing.unigrams[token]))
+        probability = highest.interpolate(
+            asked, middle.interpolate(_bigrams(asked), smoothing.unigrams[token])
+        )
         cost = np.repeat(spelling_cost[token] - np.log(probability), repeats)
         yield pa.record_batch(
             {

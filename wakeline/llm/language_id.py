@@ -76,7 +76,8 @@ class LanguageIdentifier:
         """For each row `doc_id`, `lang_pred` and its probability `score`, from the whole text alone.
 
         A text that is null or has no letter is `und` with score 0, as is any text if no language was
-        learned. A tie goes to the first language in the alphabet. Repeated rows and null ids get a result each.
+        learned. A tie goes to the first language in the alphabet. Repeated rows and null ids get a
+        result each.
         """
         texts = keyed_texts(docs).select("doc_id", "text", _has_letter().alias("has_letter"))
         if not self.languages:
@@ -152,7 +153,9 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     doubt = 1 / (len(labels) + 2)
     targets = np.full(logits.shape, doubt / max(logits.shape[1] - 1, 1))
     targets[np.arange(len(labels)), labels] = 1 - doubt
-    return float(min(np.geomspace(0.02, 50, 200), key=lambda heat: -(targets * log_softmax(logits / heat)).sum()))
+    return float(
+        min(np.geomspace(0.02, 50, 200), key=lambda heat: -(targets * log_softmax(logits / heat)).sum())
+    )
 
 
 def _has_letter() -> Column:
@@ -218,7 +221,9 @@ def _train_part(shared: Broadcast, idf: np.ndarray, training: Training, part: pa
         weights = _weights(before, training)
         errors = np.exp(log_softmax(vectors._replace(features=places).times(weights)))
         errors[np.arange(batch.num_rows), batch["label"].to_numpy()] -= 1
-        step = np.stack([np.bincount(places, np.repeat(error, vectors.lengths) * vectors.values) for error in errors.T])
+        step = np.stack(
+            [np.bincount(places, np.repeat(error, vectors.lengths) * vectors.values) for error in errors.T]
+        )
         slowing = (np.sqrt(squares + step**2) - np.sqrt(squares)) / training.learning_rate
         state[:, :, active] = gradients + step - slowing * weights, squares + step**2
     change = (state - shared.value).reshape(-1)

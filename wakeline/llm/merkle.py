@@ -83,7 +83,9 @@ def merkle_trees(docs: DataFrame) -> DataFrame:
     return _replace_texts(rows, ["text"], describe, f"fingerprint string, sections {_SECTIONS}")
 
 
-def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
+def compare_versions(
+    docs: DataFrame, versions: Sequence[str], keep: Sequence[Column | str] = ()
+) -> DataFrame:
     """Hold each row's `text` against its other `versions`, which are text columns of the same row.
 
     Returns `doc_id`, the columns to `keep` and `fingerprint`. In place of each version stands a struct
@@ -116,7 +118,9 @@ def _unmatched(nodes: list[Node], others: list[Node]) -> Iterator[Node]:
             yield node
 
 
-def _replace_texts(rows: DataFrame, texts: list[str], describe: Callable[..., tuple], schema: str) -> DataFrame:
+def _replace_texts(
+    rows: DataFrame, texts: list[str], describe: Callable[..., tuple], schema: str
+) -> DataFrame:
     """The rows with the columns that `describe` makes of their texts in place of those."""
     made = StructType.fromDDL(schema)
     fields = to_arrow_schema(made)

@@ -48,7 +48,9 @@ def circulant_minhash(shingles: np.ndarray, firsts: np.ndarray, coordinates: int
     """
     shuffled = _permute(shingles ^ np.uint32(GOLDEN >> 32), _MULTIPLIERS[::-1])
     shifts = range(1, coordinates + 1)
-    return np.stack([np.minimum.reduceat(_permute(shuffled - shift, _MULTIPLIERS), firsts) for shift in shifts])
+    return np.stack(
+        [np.minimum.reduceat(_permute(shuffled - shift, _MULTIPLIERS), firsts) for shift in shifts]
+    )
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
@@ -81,7 +83,9 @@ def sketch_texts(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Itera
         sets = [shingles[run_heads(shingles)] for shingles in in_order]
         sizes = np.array([len(shingles) for shingles in sets])
         signatures = circulant_minhash(
-            (np.concatenate(sets) >> 32).astype(np.uint32), offsets(sizes)[:-1], likeness.bands * likeness.rows
+            (np.concatenate(sets) >> 32).astype(np.uint32),
+            offsets(sizes)[:-1],
+            likeness.bands * likeness.rows,
         )
         rows = block.drop_columns("text").take(filled)
         yield pa.record_batch(

@@ -56,7 +56,9 @@ def group_near_duplicates(
 
     tiles = _tiles(_labelled(followers.where("size > 2"), components), tile_side)
     members = tiles.join(nodes.select("node", "n_shingles", "bitmap"), "node")
-    others = members.groupBy("band", "tile").applyInArrow(lambda tile: _search_tile(likeness, tile), _PAIR_SCHEMA)
+    others = members.groupBy("band", "tile").applyInArrow(
+        lambda tile: _search_tile(likeness, tile), _PAIR_SCHEMA
+    )
     more_links = _confirm(others.distinct(), nodes, texts, likeness)
     if not more_links.isEmpty():
         components = connected_components(more_links.union(components))
@@ -133,7 +135,9 @@ def _confirm(candidates: DataFrame, nodes: DataFrame, texts: DataFrame, likeness
         return pairs
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = broadcast_if_few(nodes.join(ends, "node").select("node", *ROW_KEY))
-    node_texts = checkpointed(texts.join(wanted, ROW_KEY).select("node", "text").distinct(), "candidate-texts")
+    node_texts = checkpointed(
+        texts.join(wanted, ROW_KEY).select("node", "text").distinct(), "candidate-texts"
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=8)(likeness.shingles)
@@ -161,13 +165,15 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
         f"ceil((total - largest.count) / {side}) AS outer_parts",
         f"ceil(largest.count / {side}) AS inner_parts",
     )
-    part = "IF(component = largest, outer_parts + pmod(hash(node), inner_parts), pmod(hash(node), outer_parts))"
+    part = """IF(component = largest, outer_parts + pmod(hash(node), inner_parts),
+                 pmod(hash(node), outer_parts))"""
     partners = "sequence(0, outer_parts + IF(component = largest, 0, inner_parts) - 1)"
     return (
         members.join(checkpointed(divided, "divided-buckets"), "band")
         .selectExpr("band", "node", "component", f"{part} AS part", f"explode({partners}) AS partner")
         .where("part != partner")
-        .selectExpr("band", "node", "component", "shiftleft(least(part, partner), 32) + greatest(part, partner) AS tile")
+        .withColumn("tile", F.expr("shiftleft(least(part, partner), 32) + greatest(part, partner)"))
+        .drop("part", "partner")
     )
 
 

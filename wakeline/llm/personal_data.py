@@ -51,19 +51,7 @@ def find_personal_data(
     A null or empty text has no spans. Repeated rows and null ids get a result each; an instance
     counts once however often it is mentioned. Where kinds tie, the last in the alphabet wins.
     """
-    texts = keyed_texts(docs).withColumn("text", F.expr("IF(text RLIKE '[0-9@]|at[)\\\\]]', text, '')"))
-    candidates = F.filter(
-        locate_matches(F.col("text"), _MENTION), lambda match: F.length(match.value) >= MIN_MENTION_CHARS
-    )
-    scanned = checkpointed(
-        texts.select(
-            "doc_id",
-            *ROW_KEY,
-            rule_spans(F.col("text")).alias("ruled"),
-            F.transform(candidates, _describe).alias("mentions"),
-        ),
-        "mentions",
-    )
+    scanned = checkpointed(_scan(keyed_texts(docs)), "mentions")
     mentions = scanned.select(*ROW_KEY, F.inline("mentions"))
     beliefs = spread_belief(mentions, _seed_beliefs(mentions, seeds), bootstrap)
 
@@ -75,7 +63,8 @@ def find_personal_data(
         F.coalesce("discovered", F.array()),
         lambda one: ~F.exists("ruled", lambda known: (known.start <= one.start) & (one.end <= known.end)),
     )
-    return scanned.join(discovered, ROW_KEY, "left").select("doc_id", *ROW_KEY, "ruled", new.alias("discovered"))
+    both = scanned.join(discovered, ROW_KEY, "left")
+    return both.select("doc_id", *ROW_KEY, "ruled", new.alias("discovered"))
 
 
 def redact_personal_data(
@@ -107,10 +96,14 @@ def redact_personal_data(
 
 def spread_belief(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """`instance`, `kind` and `belief` of the seeds and of all that trusted patterns extract."""
-    edges = checkpointed(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "graph")
+    edges = checkpointed(
+        mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "graph"
+    )
     beliefs = seeds = checkpointed(seeds, "seeds")
     instances = max(edges.select("instance").distinct().count(), 1)
-    base_rates = checkpointed(seeds.groupBy("kind").agg((F.count("*") / instances).alias("base_rate")), "rates")
+    base_rates = checkpointed(
+        seeds.groupBy("kind").agg((F.count("*") / instances).alias("base_rate")), "rates"
+    )
     for _ in range(bootstrap.iterations):
         extracted = edges.join(trusted_patterns(edges, beliefs, base_rates, bootstrap), "pattern")
         any_is_right = 1 - F.exp(F.sum(F.log1p(-F.col("confidence"))))
@@ -140,6 +133,17 @@ def trusted_patterns(
     return scored.where(F.col("confidence") >= bootstrap.min_confidence)
 
 
+def _scan(texts: DataFrame) -> DataFrame:
+    """Each row's `ruled` spans and its `mentions`. Most texts are ruled out by one quick search."""
+    text = F.col("text")
+    suspects = texts.withColumn("text", F.when(text.rlike(f"[0-9@]|{_SPELLED_AT}"), text).otherwise(""))
+    mentions = F.filter(
+        locate_matches(text, _MENTION), lambda match: F.length(match.value) >= MIN_MENTION_CHARS
+    )
+    found = rule_spans(text).alias("ruled"), F.transform(mentions, _describe).alias("mentions")
+    return suspects.select("doc_id", *ROW_KEY, *found)
+
+
 def _instance(value: Column) -> Column:
     """Instances are kept as digests, which keeps their values out of the work folders."""
     return F.unhex(F.md5(F.lower(value)))
@@ -179,4 +183,5 @@ def _seed_beliefs(mentions: DataFrame, given: DataFrame | None) -> DataFrame:
 
 
 def _strongest_kind(votes: DataFrame) -> DataFrame:
-    return votes.groupBy("instance").agg(F.max(F.struct("belief", "kind")).alias("best")).select("instance", "best.*")
+    strongest = votes.groupBy("instance").agg(F.max(F.struct("belief", "kind")).alias("best"))
+    return strongest.select("instance", "best.*")

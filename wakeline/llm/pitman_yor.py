@@ -112,7 +112,9 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
             sample = parcels.of_kind(seated, "seating").unionByName(parcels.of_kind(swept, "parent"))
             state.append(sample.withColumn("kind", F.concat("kind", F.lit(f"-{len(parents)}"))))
             parents.append(ParentSize(size.customers, tallies["parent_tables"]))
-        size, seated = ParentSize(counts["pairs"] + tallies["further_tables"], tallies["parent_tables"]), swept
+        size, seated = ParentSize(
+            counts["pairs"] + tallies["further_tables"], tallies["parent_tables"]
+        ), swept
     return PitmanYorModel(layout, prior, parents, counts["tokens"], counts["words"], union_all(state))
 
 
@@ -141,7 +143,9 @@ def _merge_pairs(layout: PairLayout, inbox: Inbox) -> Iterator[Parcel]:
     count = sum_by(places, received.count, len(keys))
     context, word = np.divmod(keys, len(codes))
     yield parcels.parcel("pairs", inbox.shard, context=codes[context], word=codes[word], count=count)
-    yield parcels.tally(inbox.shard, pairs=len(keys), pairs_once=np.sum(count == 1), pairs_twice=np.sum(count == 2))
+    yield parcels.tally(
+        inbox.shard, pairs=len(keys), pairs_once=np.sum(count == 1), pairs_twice=np.sum(count == 2)
+    )
     yield from parcels.scatter(
         "words",
         layout.owner(codes),
@@ -153,7 +157,9 @@ def _merge_pairs(layout: PairLayout, inbox: Inbox) -> Iterator[Parcel]:
     again = count > 1
     if again.any():
         codes, context, word = _index_words(codes[context[again]], codes[word[again]])
-        yield parcels.parcel("repeated", inbox.shard, code=codes, context=context, word=word, count=count[again])
+        yield parcels.parcel(
+            "repeated", inbox.shard, code=codes, context=context, word=word, count=count[again]
+        )
         sender = np.full(len(codes), inbox.shard)
         yield from parcels.scatter("subscribers", layout.owner(codes), code=codes, sender=sender)
 
@@ -162,9 +168,12 @@ def _merge_words(inbox: Inbox) -> Iterator[Parcel]:
     received = inbox.merged("words")
     codes, places = factorize(received.code)
     count, followers, contexts = (
-        sum_by(places, column, len(codes)) for column in (received.count, received.followers, received.contexts)
+        sum_by(places, column, len(codes))
+        for column in (received.count, received.followers, received.contexts)
+    )
+    yield parcels.parcel(
+        "words", inbox.shard, code=codes, count=count, followers=followers, contexts=contexts
     )
-    yield parcels.parcel("words", inbox.shard, code=codes, count=count, followers=followers, contexts=contexts)
     once, twice = np.sum(contexts == 1), np.sum(contexts == 2)
     yield parcels.tally(inbox.shard, tokens=count.sum(), words=len(codes), words_once=once, words_twice=twice)
 
@@ -182,13 +191,17 @@ def _reseat_parent(prior: Prior, size: ParentSize, seed: tuple[int, int], inbox:
     opening = discount * np.random.default_rng([*seed, 0, 0]).gamma(prior.strength / discount + size.tables)
     random = np.random.default_rng([*seed, 1, inbox.shard])
     tables = sample_tables(customers, np.full(len(customers), opening * prior.uniform), discount, random)
-    yield parcels.parcel("parent", inbox.shard, context_tables=context_tables, customers=customers, tables=tables)
+    yield parcels.parcel(
+        "parent", inbox.shard, context_tables=context_tables, customers=customers, tables=tables
+    )
     yield parcels.tally(inbox.shard, parent_tables=tables.sum())
 
     if subscribers := inbox.merged("subscribers"):
         mass = customers - discount * tables + (prior.strength + discount * size.tables) * prior.uniform
         as_word = random.gamma(mass) / (prior.strength + size.customers)
-        as_context = prior.context_discount * random.gamma(prior.strength / prior.context_discount + context_tables)
+        as_context = prior.context_discount * random.gamma(
+            prior.strength / prior.context_discount + context_tables
+        )
         places = np.searchsorted(words.code, subscribers.code)
         yield from parcels.scatter(
             "weights",
@@ -199,14 +212,18 @@ def _reseat_parent(prior: Prior, size: ParentSize, seed: tuple[int, int], inbox:
         )
 
 
-def _reseat_contexts(layout: PairLayout, prior: Prior, seed: tuple[int, int], inbox: Inbox) -> Iterator[Parcel]:
+def _reseat_contexts(
+    layout: PairLayout, prior: Prior, seed: tuple[int, int], inbox: Inbox
+) -> Iterator[Parcel]:
     """Reseat a shard's repeated pairs, and tell the owners of their words the tables beyond the first."""
     yield from inbox.unopened("parent", "tally")
     if not (pairs := inbox.merged("repeated")):
         return
     weights = inbox.merged("weights")
     order = np.argsort(weights.code)
-    as_context, as_word = (bits[order].view(np.float32).astype(float) for bits in (weights.as_context, weights.as_word))
+    as_context, as_word = (
+        bits[order].view(np.float32).astype(float) for bits in (weights.as_context, weights.as_word)
+    )
     rate = np.maximum(as_context[pairs.context] * as_word[pairs.word], 1e-100)
     random = np.random.default_rng([*seed, 2, inbox.shard])
     tables = sample_tables(pairs.count, rate, prior.context_discount, random)

@@ -29,7 +29,9 @@ TOKENS_PER_TASK = 4_000_000
 _SUMS = {"n_tokens": "bigint", "n_known": "bigint", "log_counts": "double", "score": "double"}
 
 
-def score_documents(model: PitmanYorModel, docs: DataFrame, tokens_per_task: int = TOKENS_PER_TASK) -> DataFrame:
+def score_documents(
+    model: PitmanYorModel, docs: DataFrame, tokens_per_task: int = TOKENS_PER_TASK
+) -> DataFrame:
     """For each `doc_id`: `n_tokens`, `n_known` (seen in training), `score`, `perplexity` and `base_score`.
 
     `score` is the log10 probability of the text, with each token's predictive probability averaged
@@ -68,14 +70,18 @@ def _request_profiles(layout: PairLayout, block: pa.RecordBatch) -> Iterator[Par
     context, word, count, _ = layout.pairs(block["text"])
     shard = layout.shard(context, word)
     foreign = ~layout.is_common(word) & (layout.owner(word) != shard)
-    yield from parcels.scatter("requests", layout.owner(word[foreign]), code=word[foreign], sender=shard[foreign])
+    yield from parcels.scatter(
+        "requests", layout.owner(word[foreign]), code=word[foreign], sender=shard[foreign]
+    )
     for number, own in groups(shard):
         yield parcels.tally(number, tokens=count[own].sum())
 
 
 def _copies(requests: DataFrame, tokens_per_task: int) -> Column:
     """How many tasks share each `shard`: more than one where very frequent pairs crowd it."""
-    loads = parcels.tallies(requests).groupBy("shard").agg(F.ceil(F.sum("count") / tokens_per_task).alias("tasks"))
+    loads = parcels.tallies(requests).groupBy("shard").agg(
+        F.ceil(F.sum("count") / tokens_per_task).alias("tasks")
+    )
     crowded = json.dumps(dict(loads.where("tasks > 1").collect()))
     tasks = F.try_element_at(F.from_json(F.lit(crowded), "map<string, int>"), F.col("shard").cast("string"))
     return F.coalesce(tasks, F.lit(1))
@@ -133,7 +139,9 @@ class _ShardModel:
         context_tables, customers, tables = profiles[1:].reshape(3, len(parents), -1)
         all_customers, all_tables = np.array(parents).T[:, :, None]
         unseated = (prior.strength + prior.parent_discount * all_tables) * prior.uniform
-        self._parent = (customers - prior.parent_discount * tables + unseated) / (prior.strength + all_customers)
+        self._parent = (customers - prior.parent_discount * tables + unseated) / (
+            prior.strength + all_customers
+        )
         self._opening = prior.strength + prior.context_discount * context_tables
         self._size = prior.strength + self._count
         self._pairs, self._seated = np.empty(0, np.int64), np.zeros(1)
@@ -149,8 +157,9 @@ class _ShardModel:
     def predict(self, pairs: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
         """The mean predictive probability of each pair's word, and that word's count in training."""
         context, word, keys = self._locate(pairs)
-        at_new_table = np.mean([opening[context] * parent[word] for opening, parent in zip(self._opening, self._parent)], axis=0)
-        return (self._seated[find(self._pairs, keys)] + at_new_table) / self._size[context], self._count[word]
+        at_new_table = (self._opening[:, context] * self._parent[:, word]).mean(axis=0)
+        at_old_table = self._seated[find(self._pairs, keys)]
+        return (at_old_table + at_new_table) / self._size[context], self._count[word]
 
     def _locate(self, pairs: SimpleNamespace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         context, word = self._index.get_indexer(pairs.context), self._index.get_indexer(pairs.word)

@@ -38,7 +38,9 @@ class QualityClassifier:
         If no trusted text was left to set one, `max_perplexity` is null and every text with words is
         kept, as is one exactly at its limit. Rows with the same id, or with none, are scored together.
         """
-        rows = keyed_texts(docs, "lang").join(self.model.score(docs), "id_key").join(self.limits, "lang", "left")
+        rows = keyed_texts(docs, "lang").join(self.model.score(docs), "id_key").join(
+            self.limits, "lang", "left"
+        )
         limit = F.coalesce("limit", F.lit(self.general_limit)) + self.leeway / F.sqrt("n_tokens")
         is_plausible = F.coalesce(F.col("log_perplexity") <= limit, F.lit(True))
         return rows.select(
@@ -75,8 +77,10 @@ def train_quality_classifier(
     is_sampled = hash_fraction("text_key", "quality") < min(0.5, training_bytes / max(text_bytes(texts), 1))
     model = train_kneser_ney(checkpointed(texts.where(is_sampled).dropDuplicates(["text_key"]), "trusted"))
     unseen = texts.where(~is_sampled)
-    scores = checkpointed(unseen.select("id_key", "lang").join(model.score(unseen), "id_key"), "trusted-scores")
+    scores = checkpointed(
+        unseen.select("id_key", "lang").join(model.score(unseen), "id_key"), "trusted-scores"
+    )
     limit = F.percentile_approx("log_perplexity", quantile, 100_000).alias("limit")
     by_language = scores.groupBy("lang").agg(limit, F.count("*").alias("texts"))
     limits = by_language.where(F.col("texts") >= MIN_TEXTS_PER_LANGUAGE).select("lang", "limit")
-    return QualityClassifier(model, checkpointed(limits, "limits"), scores.agg(limit).first()[0], leeway)
+    return QualityClassifier(model, broadcast_if_few(limits), scores.agg(limit).first()[0], leeway)

@@ -31,7 +31,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data: counts and a digest of the ruled spans, then all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("ruled", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")

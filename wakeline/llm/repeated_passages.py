@@ -77,7 +77,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, slice_bytes: int
     repeats = checkpointed(_per_document(parcels.to_rows(digests, _later_copies, _STARTS_SCHEMA)), "repeats")
 
     marked = texts.join(repeats, ROW_KEY, "left").select("doc_id", "text", "starts")
-    return marked.mapInArrow(partial(_cut, window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    return marked.mapInArrow(
+        partial(_cut, window), "doc_id bigint, n_words bigint, n_removed bigint, text string"
+    )
 
 
 def _per_document(starts: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def _sketch_block(window: int, slices: int, block: pa.RecordBatch) -> Iterator[P
     repeated, once = distinct[counts > 1], counts[places] == 1
     yield from parcels.scatter("twice", (repeated >> 32) % slices, key=repeated.astype(np.uint32))
     single = hashes[once]
-    yield from _send("once", (single >> 32) % slices, block, words, starts[once], key=single.astype(np.uint32))
+    yield from _send(
+        "once", (single >> 32) % slices, block, words, starts[once], key=single.astype(np.uint32)
+    )
     yield from _send_settled(slices, block, words, starts[~once])
 
 
@@ -160,7 +164,12 @@ def _marked_words(block: pa.RecordBatch, words: Words) -> np.ndarray:
 
 
 def _send(
-    kind: str, shards: np.ndarray, block: pa.RecordBatch, words: Words, starts: np.ndarray, **columns: np.ndarray
+    kind: str,
+    shards: np.ndarray,
+    block: pa.RecordBatch,
+    words: Words,
+    starts: np.ndarray,
+    **columns: np.ndarray,
 ) -> Iterator[Parcel]:
     """Parcels of windows that name each document once, from which `_places` tells where they start."""
     keys = {name: block[name].to_numpy() for name in ROW_KEY}

@@ -73,7 +73,9 @@ def _saddle_point(customers: np.ndarray, rate: np.ndarray, discount: float) -> t
     return mean, mean - elsewhere**2 / width, width
 
 
-def _draw_counts(mean: np.ndarray, variance: np.ndarray, most: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _draw_counts(
+    mean: np.ndarray, variance: np.ndarray, most: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """Counts up to `most` with these moments: binomial, or beta-binomial where that would be too narrow."""
     trials = np.minimum(np.ceil(mean / np.clip(1 - variance / mean, mean / most, 1)).astype(np.int64), most)
     chance = mean / trials

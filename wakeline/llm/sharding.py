@@ -61,7 +61,9 @@ def measure_records(docs: DataFrame) -> DataFrame:
     """Each row's `doc_id`, row key, `size` and `text_crc32`, stored so that the texts are read once."""
     text = whole_text(docs).cast("binary")
     size = (F.length(text).cast("bigint") + RECORD_OVERHEAD).alias("size")
-    return checkpointed(docs.select("doc_id", *row_key(docs), size, F.crc32(text).alias("text_crc32")), "sizes")
+    return checkpointed(
+        docs.select("doc_id", *row_key(docs), size, F.crc32(text).alias("text_crc32")), "sizes"
+    )
 
 
 def plan_shards(records: DataFrame, shards: int, slots: int = VIRTUAL_SLOTS) -> SlotMap:
@@ -99,7 +101,9 @@ def rebalance(slot_map: SlotMap, records: DataFrame, shards: int, tolerance: flo
         gap = loads[owner] - loads[lightest]
         movable = np.flatnonzero((weights > 0) & (weights < gap) & (gap > tolerance * loads.mean()))
         if not len(movable):
-            return replace(slot_map, version=slot_map.version + 1, shards=shards, shard_of_slot=owner.tolist())
+            return replace(
+                slot_map, version=slot_map.version + 1, shards=shards, shard_of_slot=owner.tolist()
+            )
         of_heaviest = movable[gap[movable] == gap[movable].max()]
         slot = of_heaviest[np.abs(weights[of_heaviest] - gap[of_heaviest] / 2).argmin()]
         loads[owner[slot]] -= weights[slot]

@@ -58,7 +58,7 @@ def locate_matches(text: Column, pattern: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with a `label` in place of each span (`start`, `end`, `label`), of which there is at least one.
+    """The text with a `label` in place of each of one or more spans (`start`, `end`, `label`).
 
     Overlapping spans are replaced together, by the label of the first.
     """
@@ -79,7 +79,9 @@ def replace_spans(text: Column, spans: Column) -> Column:
         # With four bytes to each code point, a cut need not walk the text from its beginning.
         return let(
             F.encode(text, "UTF-32"),
-            lambda wide: let(running(ordered.end, F.greatest), lambda reached: rebuild(wide, ordered, reached)),
+            lambda wide: let(
+                running(ordered.end, F.greatest), lambda reached: rebuild(wide, ordered, reached)
+            ),
         )
 
     return let(F.sort_array(spans), of_ordered)

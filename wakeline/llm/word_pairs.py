@@ -87,5 +87,6 @@ def plan_layout(texts: DataFrame, shard_bytes: int) -> PairLayout:
             yield pa.record_batch({"word": hashes[common].view(np.int64), "count": counts[common]})
 
     counts = texts.select("text").mapInArrow(count, "word bigint, count bigint")
-    top = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(length)
+    summed = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    top = summed.orderBy(F.desc("count"), "word").limit(length)
     return PairLayout(shards, top.toArrow()["word"].to_numpy().view(np.uint64))
