@@ -42,4 +42,6 @@ def table_traffic() -> Iterator[Traffic]:
 
 
 def _rows_under(path: Path) -> int:
-    return sum(pq.read_metadata(file).num_rows for file in ([path] if path.is_file() else path.rglob("*.parquet")))
+    return sum(
+        pq.read_metadata(file).num_rows for file in ([path] if path.is_file() else path.rglob("*.parquet"))
+    )

@@ -149,7 +149,9 @@ def test_missing_day_is_thin_in_every_hour(spark):
 def test_headers_are_held_against_the_expected_columns(spark):
     swapped = CSV_HEADER.replace("longitude,latitude", "latitude,longitude")
     odd = CSV_HEADER.replace("mmsi", '" MMSI "').replace("cargo", "sog") + ",,more"
-    texts = {1: [" ", CSV_HEADER, "a", CSV_HEADER], 2: [swapped], 3: [odd], 4: ["1,2"], 5: [""], 9: ["unknown"]}
+    texts = {
+        1: [" ", CSV_HEADER, "a", CSV_HEADER], 2: [swapped], 3: [odd], 4: ["1,2"], 5: [""], 9: ["unknown"]
+    }
     deliveries = frame(spark, [delivery(number, "a.csv") for number in range(1, 6)], DELIVERY_SCHEMA)
     audit = header_audit(deliveries, frame(spark, line_rows(texts), LINE_SCHEMA))
     assert values(audit, "delivery_id", *audit.columns[3:]) == [

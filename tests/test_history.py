@@ -4,7 +4,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import at, csv_line, data_files, delivery, frame, line_rows, report, values, write_daily_file
+from tests.building import (
+    at,
+    csv_line,
+    data_files,
+    delivery,
+    frame,
+    line_rows,
+    report,
+    values,
+    write_daily_file,
+)
 from tests.measuring import table_traffic
 from tests.stopping import stopped_at
 from wakeline.operators.cleaning import clean, clean_reversibly
@@ -84,6 +94,8 @@ def test_dates_outlive_their_raw_files_until_a_rebuild_is_asked_for(site, tmp_pa
     clean_raw_folder(str(site.raw), site.table, rebuild=True)
     site.clean()
     assert site.speeds() == [(2, 10)]
+    clean_raw_folder(site.layout.raw, site.table)
+    assert site.speeds() == [(1, 10), (2, 10)]
 
 
 @pytest.mark.parametrize("call", [1, 2, 3])

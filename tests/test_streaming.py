@@ -171,7 +171,9 @@ def test_small_batch_reads_no_more_with_a_longer_history(spark, tmp_path_factory
         feed = Feed(spark, tmp_path_factory.mktemp("history"), job)
         feed.send([report(base_date_time=at(days=day)) for day in range(days)])
         feed.run()
-        feed.send([report(base_date_time=at(days=2, minutes=1)), report(base_date_time="2000-01-01 00:00:00")])
+        feed.send(
+            [report(base_date_time=at(days=2, minutes=1)), report(base_date_time="2000-01-01 00:00:00")]
+        )
         with table_traffic() as traffic:
             feed.new_job().catch_up(stream_reports(spark, str(feed.folder / "feed")))
         return traffic.rows_read

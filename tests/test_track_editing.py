@@ -15,7 +15,7 @@ FIX = ["mmsi", "event_ts", "latitude", "longitude"]
 
 
 def with_true_fixes(result, data_dir):
-    """Every fix in track order with its name and call sign, and the result's columns where it has that fix."""
+    """Every fix in track order with name and call sign, and the result's columns where it has it."""
     sql = f"""SELECT {", ".join(FIX)}, epoch(event_ts) AS second, coalesce(vessel_name, '') AS name,
                      coalesce(call_sign, '') AS sign FROM {FIXES} ORDER BY mmsi, event_ts"""
     columns, rows = run_sql(sql, data_dir)
@@ -35,7 +35,9 @@ def test_thinned_tracks_replay_every_fix_within_the_tolerance(spark, data_dir, s
     inner = kept_inner = 0
     for _, track in with_true_fixes(simplify_tracks(spark, data_dir), data_dir).groupby("mmsi"):
         miles, seconds = miles_and_seconds(track)
-        for _, piece in track.groupby(np.append(0, np.cumsum((seconds >= 1800) | (miles * 3600 > 50 * seconds)))):
+        for _, piece in track.groupby(
+            np.append(0, np.cumsum((seconds >= 1800) | (miles * 3600 > 50 * seconds)))
+        ):
             kept = np.flatnonzero(piece.piece_start.notna())
             assert (kept[0], kept[-1]) == (0, len(piece) - 1)
             assert set(piece.piece_start.iloc[kept]) == {piece.event_ts.iloc[0]}

@@ -125,7 +125,8 @@ def test_lanes_of_the_sample_tables_account_for_every_trip(spark):
 
 def test_no_lane_is_found_without_trips(spark, empty_dir, awkward_dir):
     assert shipping_lanes(track_fixes(spark, empty_dir)).collect() == []
-    assert shipping_lanes(track_fixes(spark, awkward_dir), min_reach_nm=50).dropna(subset="lane_id").collect() == []
+    far_reaching = shipping_lanes(track_fixes(spark, awkward_dir), min_reach_nm=50)
+    assert far_reaching.dropna(subset="lane_id").collect() == []
 
 
 def test_resampling_interpolates_across_180_but_not_across_silence(spark):

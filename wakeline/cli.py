@@ -155,7 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--exact", action="store_true", help="count vessels instead of estimating")
     run.add_argument("--revisions", action="store_true", help="let a file's last delivery replace its first")
-    run.add_argument("--rebuild", action="store_true", help="clean raw/ anew; discards corrections and history")
+    run.add_argument(
+        "--rebuild", action="store_true", help="clean raw/ anew; discards corrections and history"
+    )
     run.add_argument("--deliveries", help="Parquet listing of the file transfers")
     content = run.add_mutually_exclusive_group()
     content.add_argument("--downloads", help="folder of .csv.zst, .csv.gz or .csv.bz2 files")

@@ -90,7 +90,9 @@ def header_audit(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     heads = lines.where(~is_blank()).groupBy("delivery_id").agg(
         F.expr("min_by(line, line_id) AS header"), F.count_if(is_record()).alias("record_count")
     )
-    names = F.transform(split_fields("header"), lambda name: F.translate(F.trim(name), ascii_uppercase, ascii_lowercase))
+    names = F.transform(
+        split_fields("header"), lambda name: F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
+    )
     expected = f"split('{CSV_HEADER}', ',')"
     return (
         deliveries.join(heads, "delivery_id", "left")
@@ -103,7 +105,7 @@ def header_audit(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
             f"""CASE WHEN header IS NULL THEN 'empty' WHEN header = '{CSV_HEADER}' THEN 'ok'
                      WHEN found = 0 THEN 'absent' ELSE 'differs' END AS verdict""",
             f"array_join(array_except({expected}, names), ',') AS missing_columns",
-            f"""array_join(filter({expected}, (name, place) -> array_position(names, name) NOT IN (0, place + 1)),
+            f"""array_join(filter({expected}, (name, n) -> array_position(names, name) NOT IN (0, n + 1)),
                            ',') AS moved_columns""",
             "size(names) - found AS extra_fields",
             "coalesce(record_count, 0) AS record_count",

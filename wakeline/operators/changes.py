@@ -46,8 +46,9 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False)
         {"gives_way": F.lit(False), "action": F.lit("inserted" if overrides else None)}
     )
     # The least row wins, so false comes before true and the ids count downwards.
+    precedence = "isnull(resend_id), ~resend_id, gives_way, isnull(from_file)"
     values = ", ".join(DISPLACED_TYPES)
-    row = f"struct(isnull(resend_id), ~resend_id, gives_way, isnull(from_file), {values}, resend_id, from_file)"
+    row = f"struct({precedence}, {values}, resend_id, from_file)"
     other = f"IF(from_file IS NULL AND resend_id IS NULL, struct({values}), displaced)"
     winners = (
         by_key(old.unionByName(new, allowMissingColumns=True), REPORT_KEY)
@@ -64,14 +65,19 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False)
 
 def without_file_records(stored: DataFrame) -> DataFrame:
     """Rows of a cleaned table as they would be had no daily file come."""
-    displaced = stored.where("displaced IS NOT NULL").select(*REPORT_KEY, "displaced.*", "event_ts", "event_date")
-    return stored.where("from_file IS NULL").unionByName(normalise_reversibly(displaced), allowMissingColumns=True)
+    displaced = stored.where("displaced IS NOT NULL").select(
+        *REPORT_KEY, "displaced.*", "event_ts", "event_date"
+    )
+    return stored.where("from_file IS NULL").unionByName(
+        normalise_reversibly(displaced), allowMissingColumns=True
+    )
 
 
 def in_one_only(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that only one of the two frames has."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    return both.groupBy(*old.columns).agg(F.expr("min(is_new) = max(is_new) AS lone")).where("lone").drop("lone")
+    rows = both.groupBy(*old.columns).agg(F.expr("min(is_new) = max(is_new) AS lone"))
+    return rows.where("lone").drop("lone")
 
 
 def corrected_speeds(stored: DataFrame, resent: DataFrame) -> DataFrame:

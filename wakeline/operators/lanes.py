@@ -48,13 +48,15 @@ def shipping_lanes(
     lanes = materialize(find_lanes(trips, tolerance_nm, min_trips), "lanes")
     assigned = materialize(assign_trips(trips, lanes, tolerance_nm), "lane-trips")
     counts = F.expr("count(*) AS trip_count"), F.expr("count(DISTINCT mmsi) AS unique_vessels")
-    busy = assigned.groupBy("lane_id").agg(*counts).where(f"trip_count >= {min_trips} AND unique_vessels >= {min_vessels}")
+    is_busy = f"trip_count >= {min_trips} AND unique_vessels >= {min_vessels}"
+    busy = assigned.groupBy("lane_id").agg(*counts).where(is_busy)
     traffic = (
         trips.join(assigned.join(busy, "lane_id", "semi"), list(_TRIP), "left")
         .groupBy("lane_id")
         .agg(*counts, F.expr("avg(knots) AS avg_speed_knots"), F.expr("avg(apart_nm) AS spread_nm"))
     )
-    return traffic.join(_draw(lanes), "lane_id", "left").orderBy(F.isnull("lane_id"), F.desc("trip_count"), "lane_id")
+    drawn = traffic.join(_draw(lanes), "lane_id", "left")
+    return drawn.orderBy(F.isnull("lane_id"), F.desc("trip_count"), "lane_id")
 
 
 def trip_shapes(fixes: DataFrame, min_reach_nm: float) -> DataFrame:

@@ -40,10 +40,14 @@ def split_shared_ids(fixes: DataFrame) -> DataFrame:
     layers, allowed = [], None
     while True:
         marked = materialize(_mark_chains(rest), "chained-fixes")
-        counts = marked.groupBy("mmsi").agg(F.expr("count(*) AS fixes"), F.expr("count_if(NOT is_chained) AS strays"))
+        counts = marked.groupBy("mmsi").agg(
+            F.expr("count(*) AS fixes"), F.expr("count_if(NOT is_chained) AS strays")
+        )
         if allowed is None:
             allowed = counts.select("mmsi", (FREE_STRAYS + STRAY_SHARE * F.col("fixes")).alias("allowed"))
-        crowded = materialize(counts.join(allowed, "mmsi").where("strays > allowed").select("mmsi"), "crowded-ids")
+        crowded = materialize(
+            counts.join(allowed, "mmsi").where("strays > allowed").select("mmsi"), "crowded-ids"
+        )
         layer = marked.withColumn("layer", F.lit(len(layers)))
         if crowded.isEmpty():
             return _number_tracks(union_all([*layers, layer]))
@@ -83,7 +87,9 @@ def _mark_chains(fixes: DataFrame) -> DataFrame:
     day = Window.partitionBy(_SHIP_DAY).orderBy("event_ts")
     here, before = F.col("point"), F.lag("point").over(day)
     jumps = fixes.withColumn("jumps", _is_jump(distance_nm(before, here), here.second - before.second))
-    numbered = materialize(jumps.withColumn("stretch", F.count_if("jumps").over(day)).drop("jumps"), "stretches")
+    numbered = materialize(
+        jumps.withColumn("stretch", F.count_if("jumps").over(day)).drop("jumps"), "stretches"
+    )
     stretches = numbered.groupBy(*_SHIP_DAY, "stretch").agg(
         F.expr("min(point) AS head"), F.expr("max(point) AS tail"), F.expr("count(*) AS size")
     )
@@ -95,14 +101,19 @@ def _mark_chains(fixes: DataFrame) -> DataFrame:
         F.expr("sum(size) AS size"),
         F.expr("collect_list(stretch) AS stretches"),
     )
-    chained = _chains(links.drop("chain", "link"), _SHIP, 1).selectExpr(*_SHIP_DAY, "explode(stretches) AS stretch", "true AS is_chained")
-    return numbered.join(chained, [*_SHIP_DAY, "stretch"], "left").fillna({"is_chained": False}).drop("stretch")
+    chained = _chains(links.drop("chain", "link"), _SHIP, 1).selectExpr(
+        *_SHIP_DAY, "explode(stretches) AS stretch", "true AS is_chained"
+    )
+    marked = numbered.join(chained, [*_SHIP_DAY, "stretch"], "left")
+    return marked.fillna({"is_chained": False}).drop("stretch")
 
 
 def _chains(stretches: DataFrame, key: list[str], most: int) -> DataFrame:
-    """The rows of each key's `most` heaviest chains, with their `chain` and their `place` among its `places`."""
+    """The rows of each key's `most` heaviest chains, with their `chain` and `place` of its `places`."""
     others = [name for name in stretches.columns if name not in (*key, "head")]
-    in_order = stretches.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("head", *others))).alias("rows"))
+    in_order = stretches.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("head", *others))).alias("rows")
+    )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,5 +140,9 @@ def _chains(stretches: DataFrame, key: list[str], most: int) -> DataFrame:
 def _number_tracks(marked: DataFrame) -> DataFrame:
     track = [*_SHIP, "layer", "is_chained"]
     tracks = marked.where("is_chained").groupBy(track).agg(F.expr("min(event_ts) AS first_ts"))
-    numbers = tracks.withColumn("track_no", F.row_number().over(Window.partitionBy("mmsi").orderBy("first_ts")))
-    return marked.join(numbers, track, "left").select("mmsi", "event_ts", "point.latitude", "point.longitude", "track_no")
+    numbers = tracks.withColumn(
+        "track_no", F.row_number().over(Window.partitionBy("mmsi").orderBy("first_ts"))
+    )
+    return marked.join(numbers, track, "left").select(
+        "mmsi", "event_ts", "point.latitude", "point.longitude", "track_no"
+    )

@@ -23,9 +23,13 @@ def simplify_tracks(fixes: DataFrame, tolerance_nm: float = 0.05) -> DataFrame:
     thinned a day at a time, which bounds the work of a task and keeps the two fixes around midnight.
     """
     fix = F.struct(epoch_seconds("event_ts").alias("second"), *POSITION)
-    spans = fixes.select("mmsi", "event_date", F.col("event_ts").alias("start_ts"), fix.alias("head"), fix.alias("tail"))
+    spans = fixes.select(
+        "mmsi", "event_date", F.col("event_ts").alias("start_ts"), fix.alias("head"), fix.alias("tail")
+    )
     days = number_pieces(spans, _is_sailed_on).groupBy(*PIECE).agg(
-        F.expr("min(start_ts) AS start_ts"), F.expr("count(*) AS size"), F.expr("sort_array(collect_list(head)) AS fixes")
+        F.expr("min(start_ts) AS start_ts"),
+        F.expr("count(*) AS size"),
+        F.expr("sort_array(collect_list(head)) AS fixes"),
     )
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,15 +41,21 @@ def simplify_tracks(fixes: DataFrame, tolerance_nm: float = 0.05) -> DataFrame:
             yield batch.drop_columns("fixes").append_column("fixes", thinned)
 
     kept = materialize(days.mapInArrow(thin, days.schema), "thinned-tracks")
-    outlines = kept.selectExpr(*PIECE, "start_ts", "size", "fixes[0] AS head", "element_at(fixes, -1) AS tail")
+    outlines = kept.selectExpr(
+        *PIECE, "start_ts", "size", "fixes[0] AS head", "element_at(fixes, -1) AS tail"
+    )
     whole = Window.partitionBy(*RUN)
     pieces = chain_pieces(outlines, _is_sailed_on).select(
-        *PIECE, F.min("start_ts").over(whole).alias("piece_start"), F.sum("size").over(whole).alias("piece_fixes")
+        *PIECE,
+        F.min("start_ts").over(whole).alias("piece_start"),
+        F.sum("size").over(whole).alias("piece_fixes"),
     )
     return (
         kept.select(*PIECE, F.inline("fixes"))
         .join(pieces, list(PIECE))
-        .select("mmsi", from_epoch_seconds("second").alias("event_ts"), *POSITION, "piece_start", "piece_fixes")
+        .select(
+            "mmsi", from_epoch_seconds("second").alias("event_ts"), *POSITION, "piece_start", "piece_fixes"
+        )
     )
 
 
@@ -78,4 +88,6 @@ def douglas_peucker(
 def _is_sailed_on(window: WindowSpec) -> Column:
     before, after = F.lag("tail").over(window), F.col("head")
     seconds = after.second - before.second
-    return (seconds < SILENCE_SECONDS) & (distance_nm(before, after) / (seconds / 3600) <= MAX_REALISTIC_KNOTS)
+    return (seconds < SILENCE_SECONDS) & (
+        distance_nm(before, after) / (seconds / 3600) <= MAX_REALISTIC_KNOTS
+    )

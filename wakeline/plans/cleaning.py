@@ -80,7 +80,7 @@ def clean_raw_folder(raw_dir: str, table: PartitionedTable, rebuild: bool = Fals
         present = [newest[file.name] for file in present]
         table.overwrite(_from_files(clean_reversibly(records.read(present))))
         _note_load(table, present, _dates_of(present), passed_over=records.history())
-    load = plan_load(table)
+    load = plan_load(table, present)
     tell(f"{len(present)} daily files, {len(load.files)} of them to clean")
     load.run()
     account = cleaning_account(table, [file.name for file in (present if rebuild else load.files)])
@@ -120,12 +120,17 @@ class Load:
         _note_load(self.table, self.files, dates | self.revised_dates)
 
 
-def plan_load(table: PartitionedTable) -> Load:
-    """What it takes to bring the table in line with the newest parsed version of every file."""
+def plan_load(table: PartitionedTable, present: Sequence[ParsedFile] = ()) -> Load:
+    """What it takes to bring the table in line with the newest parsed version of every file.
+
+    A file that a rebuild has left out stays out, unless it is `present` again.
+    """
     records = records_of(table)
     seen = {name: batch for note in _notes(table) for name, batch in note["seen"].items()}
+    held = {file.name: file for file in loaded_files(table)}
+    seen |= {file.name: "" for file in present if file.name not in held}
     unseen = [file for file in records.history() if file.batch > seen.get(file.name, "")]
-    held, due = ({file.name: file for file in files} for files in (loaded_files(table), unseen))
+    due = {file.name: file for file in unseen}
 
     # A version between the held and the newest one may have been merged just before a stop.
     doubtful = {file.name for file in unseen if file != due[file.name]}
@@ -153,7 +158,8 @@ def cleaning_account(table: PartitionedTable, names: list[str] | None = None) ->
     files = (file for file in loaded_files(table) if names is None or file.name in names)
     rows = sorted((file.name, file.records, left[file.name]) for file in files)
     total = (None, sum(row[1] for row in rows), sum(row[2] for row in rows))
-    return with_removed(local_frame(table.spark, [*rows, total], "source_file string, rows_before bigint, rows_after bigint"))
+    schema = "source_file string, rows_before bigint, rows_after bigint"
+    return with_removed(local_frame(table.spark, [*rows, total], schema))
 
 
 def quarantine_rejected(reports: DataFrame, path: str) -> PartitionedTable:
@@ -174,11 +180,15 @@ def _notes(table: PartitionedTable) -> list[dict]:
 
 
 def _note_load(
-    table: PartitionedTable, files: list[ParsedFile], dates: set[date | None], passed_over: Sequence[ParsedFile] = ()
+    table: PartitionedTable,
+    files: list[ParsedFile],
+    dates: set[date | None],
+    passed_over: Sequence[ParsedFile] = (),
 ) -> None:
     rows = {str(day): {} for day in dates}
     if dates:
-        for day, name, count in table.read(dates).where("from_file").groupBy("event_date", "source_file").count().collect():
+        counts = table.read(dates).where("from_file").groupBy("event_date", "source_file").count()
+        for day, name, count in counts.collect():
             rows[str(day)][name] = count
     note = {
         "files": {file.name: file.batch for file in files},

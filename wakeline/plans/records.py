@@ -52,7 +52,9 @@ class RecordStore:
 
     def history(self) -> list[ParsedFile]:
         """Every version of every file, oldest first."""
-        notes = (json.loads(self.folder.read_marker(f"{_NOTES}/{name}")) for name in self.folder.names(_NOTES))
+        notes = (
+            json.loads(self.folder.read_marker(f"{_NOTES}/{name}")) for name in self.folder.names(_NOTES)
+        )
         return [ParsedFile(**{**file, "days": tuple(file["days"])}) for note in notes for file in note]
 
     def parse(self, raw_dir: str) -> list[ParsedFile]:
@@ -66,7 +68,10 @@ class RecordStore:
         sizes, _ = run_concurrently(
             self.spark, lambda: self._store(batch, raw_dir, names), lambda: _report_headers(raw, names)
         )
-        parsed = [ParsedFile(name, versions[name], batch, sum(sizes[name].values()), tuple(sizes[name])) for name in names]
+        parsed = [
+            ParsedFile(name, versions[name], batch, sum(sizes[name].values()), tuple(sizes[name]))
+            for name in names
+        ]
         self.folder.write_marker(f"{_NOTES}/{batch}.json", json.dumps(list(map(asdict, parsed))))
         return known + parsed
 
@@ -79,7 +84,9 @@ class RecordStore:
         frames = []
         for batch, own in batches.items():
             wanted = {day for file in own for day in file.dates if dates is None or day in dates}
-            frames.append(self._table(batch).read(wanted).where(F.col("source_file").isin([f.name for f in own])))
+            frames.append(
+                self._table(batch).read(wanted).where(F.col("source_file").isin([f.name for f in own]))
+            )
         return union_all(frames) if frames else empty_frame(self.spark, self._schema)
 
     def _store(self, batch: str, raw_dir: str, names: list[str]) -> dict[str, dict[str | None, int]]:
@@ -87,7 +94,8 @@ class RecordStore:
         table = self._table(batch)
         table.overwrite(with_event_time(parse_records(read_record_lines(self.spark, raw_dir, names))))
         sizes = defaultdict(dict)
-        for name, day, count in table.read().groupBy("source_file", F.expr("string(event_date)")).count().collect():
+        counts = table.read().groupBy("source_file", F.expr("string(event_date)")).count()
+        for name, day, count in counts.collect():
             sizes[name][day] = count
         return sizes
 
@@ -97,10 +105,10 @@ class RecordStore:
 
 def _version(raw: Folder, name: str) -> str:
     # Landed pieces never change, but a plain file may have been put in the place of another.
-    pieces, size = raw.usage(name)
+    _, size = raw.usage(name)
     if raw.is_file(name):
         return f"{size} bytes at {raw.modified_at(name)}"
-    return f"{size} bytes in {pieces} pieces, landed in {raw.path.rpartition('/')[2]}"
+    return f"{size} bytes landed in {raw.path.rpartition('/')[2]}"
 
 
 def _report_headers(raw: Folder, names: list[str]) -> None:

@@ -24,12 +24,15 @@ def land_revisions(deliveries: DataFrame, source: DeliverySource, revised_dir: s
     """
     root = Folder(deliveries.sparkSession, revised_dir)
     files = deliveries.where("is_complete").groupBy("file_name")
-    revised = files.agg(F.expr("max(delivery_id) AS newest"), F.expr("count(*) AS n")).where("n > 1").collect()
+    counted = files.agg(F.expr("max(delivery_id) AS newest"), F.expr("count(*) AS deliveries"))
+    revised = counted.where("deliveries > 1").collect()
     folders = root.names()
     due = [
         newest
         for name, newest, _ in revised
-        if is_safe_name(name) and not any(int(each) >= newest and holds_file(root, f"{each}/{name}") for each in folders)
+        if is_safe_name(name) and not any(
+            int(each) >= newest and holds_file(root, f"{each}/{name}") for each in folders
+        )
     ]
     if not due:
         return []

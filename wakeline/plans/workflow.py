@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from wakeline.console import show, tell
 from wakeline.operators.cleaning import movements
-from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, loaded_files, plan_load, read_cleaned, records_of
+from wakeline.plans.cleaning import (
+    clean_raw_folder,
+    cleaned_table,
+    loaded_files,
+    plan_load,
+    read_cleaned,
+    records_of,
+)
 from wakeline.plans.clustering import SUMMARY, cluster_and_store, read_cluster_sizes, read_labels
 from wakeline.plans.landing import Landing, land_deliveries
 from wakeline.plans.profiling import profile_records

@@ -6,7 +6,12 @@ from wakeline.operators.cleaning import movements
 from wakeline.plans.archive import add_period, start_history
 from wakeline.plans.cleaning import store_cleaned
 from wakeline.plans.clustering import cluster_and_store
-from wakeline.plans.publishing import daily_cluster_shares, publish_clusters, publish_tables, top_vessel_shares
+from wakeline.plans.publishing import (
+    daily_cluster_shares,
+    publish_clusters,
+    publish_tables,
+    top_vessel_shares,
+)
 from wakeline.plans.reports import (
     build_reports,
     export_account,

@@ -70,14 +70,16 @@ FROM ({MERGED_REPORTS_SQL}) WHERE base_date_time IS NOT NULL GROUP BY 1"""
 
 
 def maintain_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table through the archive, the daily files, corrections and revised files, with each row's origin."""
+    """One table after the archive, daily files, corrections and revised files, with each row's origin."""
     workflow = new_workflow(spark, data_dir)
     history = start_history(archived_reports(spark, data_dir), workflow.layout.cleaned)
     workflow.run(["land", "clean"])
     apply_batches(history, resent_reports(spark, data_dir))
     replace(workflow, take_revisions=True).run(["land", "clean"])
     origin = "CASE WHEN resend_id IS NOT NULL THEN 'resend' WHEN from_file THEN 'file' ELSE 'archive' END"
-    return history.read().selectExpr(*REPORT_COLUMNS, "event_ts", "event_date", f"{origin} AS origin", "resend_id")
+    return history.read().selectExpr(
+        *REPORT_COLUMNS, "event_ts", "event_date", f"{origin} AS origin", "resend_id"
+    )
 
 
 MAINTAINED_HISTORY_SQL = f"""

@@ -102,7 +102,8 @@ WITH dated AS (
            try_cast(regexp_extract(source_file, '\d{{4}}-\d\d-\d\d') AS DATE) AS file_date
     FROM position_reports WHERE file_date IS NOT NULL),
 calendar AS (
-    SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS file_date FROM dated),
+    SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS file_date
+    FROM dated),
 hours AS (
     SELECT source_file, file_date, unnest(range(24))::INT AS hour
     FROM calendar LEFT JOIN (SELECT DISTINCT source_file, file_date FROM dated) USING (file_date))

@@ -97,7 +97,7 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_shared_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fix with the number of its ship's track, so that an id shared by several ships can be followed."""
+    """Every fix with the number of its ship's track, for following ships that share an id."""
     return shared_ids.split_shared_ids(track_fixes(spark, data_dir, through="call_sign"))
 
 

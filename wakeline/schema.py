@@ -47,7 +47,9 @@ DATED_SCHEMA = f"{RECEIVED_SCHEMA}, event_ts timestamp_ntz, event_date date"
 # is what later merges need: `as_received` is null unless normalising changed one of its fields, and
 # `displaced` unless a daily file's record (`from_file`) took the place of a report from elsewhere.
 MERGE_COLUMNS = ("as_received", "from_file", "displaced")
-DISPLACED_TYPES = {**{name: REPORT_TYPES[name] for name in VALUE_COLUMNS}, "source_file": "string", "action": "string"}
+DISPLACED_TYPES = {
+    **{name: REPORT_TYPES[name] for name in VALUE_COLUMNS}, "source_file": "string", "action": "string"
+}
 CLEANED_SCHEMA = (
     f"{DATED_SCHEMA}, as_received struct<vessel_name string, call_sign string, status int>,"
     f" resend_id bigint, action string, from_file boolean, displaced struct<{ddl(DISPLACED_TYPES)}>"

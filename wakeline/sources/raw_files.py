@@ -68,7 +68,9 @@ def stream_raw_reports(spark: SparkSession, raw_dir: str, **options: str) -> Dat
         # Hadoop takes one layer of escapes off when it expands the braces.
         choices = (literal_path(literal_path(name)).replace(",", r"\,") for name in ["", *hidden])
         watched = literal_path(watched) + "{/" + ",/".join(choices) + "}"
-    is_daily = F.col("_metadata.file_path").rlike(rf"\A{re.escape(raw.url().rstrip('/'))}/[^/]*\.(?i:csv)(/|\z)")
+    is_daily = F.col("_metadata.file_path").rlike(
+        rf"\A{re.escape(raw.url().rstrip('/'))}/[^/]*\.(?i:csv)(/|\z)"
+    )
     return parse_records(_record_lines(file_stream(spark, **options).text(watched).where(is_daily), raw_dir))
 
 

@@ -65,7 +65,9 @@ class PartitionedTable:
     def within(self, partitions: Iterable, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong to these partitions."""
         value = f"coalesce(string({self.partition_column}), '{_NULL_PARTITION}')"
-        return rows.where(F.expr(value).isin([name.partition("=")[2] for name in self._folders_of(partitions)]))
+        return rows.where(
+            F.expr(value).isin([name.partition("=")[2] for name in self._folders_of(partitions)])
+        )
 
     def partitions(self) -> list:
         """The stored partitions."""
@@ -94,7 +96,9 @@ class PartitionedTable:
         wanted = None if partitions is None else list(partitions)
         if not (pending := self._pending_swap()):
             stored = set(self._folders_of(None))
-            return self.read_files(stored if wanted is None else stored.intersection(self._folders_of(wanted)))
+            return self.read_files(
+                stored if wanted is None else stored.intersection(self._folders_of(wanted))
+            )
         leaving = json.loads(pending.folder.read_marker(_COMMITTED))
         return self.read_files(set(self.files(wanted)).difference(leaving)).unionByName(pending.read(wanted))
 

@@ -22,7 +22,9 @@ class Keys:
     broadcast, and the other frame is then not shuffled; the rows are the same either way.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], count: int, max_broadcast: int = MAX_BROADCAST_KEYS):
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], count: int, max_broadcast: int = MAX_BROADCAST_KEYS
+    ):
         hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
         self._hashes = F.broadcast(hashes) if count <= max_broadcast else hashes.distinct()
         self._matches = F.xxhash64(*key) == F.col("key_hash")
@@ -57,7 +59,9 @@ def update_rows(
         F.expr("max(file) AS file"), F.expr("bool_or(file IS NULL) AS stays")
     )
     with cached(fates):
-        changed = {file for (file,) in fates.where("NOT stays OR file IS NULL").select("file").distinct().collect()}
+        changed = {
+            file for (file,) in fates.where("NOT stays OR file IS NULL").select("file").distinct().collect()
+        }
         if changed:
             losing = sorted(changed - {None})
             arriving = fates.where(F.col("stays") & (F.isnull("file") | F.col("file").isin(losing)))

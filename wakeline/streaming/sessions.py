@@ -49,11 +49,14 @@ class LiveSessions(MergingJob):
         if not (dates := self.log.partitions_of(batch)):
             return
         instants, vessels = (
-            Keys(batch, key, sum(dates.values()), self.max_broadcast_keys) for key in (["mmsi", "event_ts"], ["mmsi"])
+            Keys(batch, key, sum(dates.values()), self.max_broadcast_keys)
+            for key in (["mmsi", "event_ts"], ["mmsi"])
         )
         spans = self._spans_around(dates)
         with cached(_unheard(batch, instants.pick(self.log.read(dates)))) as unheard:
-            update_rows(self.sessions, spans, vessels, lambda stored: _extended(stored, unheard), str(batch_id))
+            update_rows(
+                self.sessions, spans, vessels, lambda stored: _extended(stored, unheard), str(batch_id)
+            )
             self.log.append(unheard)
         gather_small_files(self.log, dates)
         gather_small_files(self.sessions, spans)

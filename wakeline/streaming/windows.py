@@ -65,7 +65,9 @@ class LiveTrafficWindows(MergingJob):
         starts = {step - back for step in touched for back in range(STEPS_PER_WINDOW)}
         needed = {start + ahead for start in starts for ahead in range(STEPS_PER_WINDOW)}
         fresh = _windows(self.log.read(_dates(needed)).where(_is_among(needed))).where(_is_among(starts))
-        self.windows.rewrite(_dates(starts), lambda stored: stored.where(f"NOT {_is_among(starts)}").unionByName(fresh))
+        self.windows.rewrite(
+            _dates(starts), lambda stored: stored.where(f"NOT {_is_among(starts)}").unionByName(fresh)
+        )
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("step", "start_date")
