@@ -31,11 +31,13 @@ def test_hash_depends_on_every_byte_of_a_long_word():
 
 
 @QUICKLY
-@given(arrays(st.sampled_from([np.int64, np.uint64, np.int32, np.uint16]), st.integers(0, 50)), st.booleans())
+@given(
+    arrays(st.sampled_from([np.int64, np.uint64, np.int32, np.float32]), st.integers(0, 50)), st.booleans()
+)
 def test_packed_arrays_come_back_unchanged(values, in_order):
     values = np.sort(values) if in_order else values
     restored = unpack(pack(values))
-    assert restored.dtype == values.dtype and restored.tolist() == values.tolist()
+    assert restored.dtype == values.dtype and restored.tobytes() == values.tobytes()
 
 
 def test_blocks_are_bounded_and_never_cut_a_text():

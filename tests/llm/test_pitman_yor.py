@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, words_of
+from wakeline.llm import parcels
 from wakeline.llm.pitman_yor import Sampling, train_pitman_yor
 from wakeline.llm.pitman_yor_scoring import score_documents
 from wakeline.llm.queries import language_model_scores
@@ -104,14 +105,15 @@ def test_averaged_predictions_approach_the_enumerated_posterior(spark):
         assert row.score == pytest.approx(truth, abs=0.08)
 
 
-def test_odd_rows_are_counted_exactly_also_when_shards_are_shared(spark):
+def test_odd_rows_are_counted_exactly_also_when_shards_are_many_and_shared(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     rng = random.Random(10)
     training = numbered(prose(rng, 50) + " very common" * 100 for _ in range(40)) + odd_rows()
     scored = training + numbered((prose(rng, 50, lang) for lang in ("aa", "bb")), first=100)
     model = train_pitman_yor(documents(spark, training), BRIEFLY)
     scores = score_documents(model, documents(spark, scored)).collect()
     assert_counts_are_plain(scores, training, scored)
-    crowded = score_documents(model, documents(spark, scored).repartition(5), tokens_per_task=3000)
+    crowded = score_documents(model, documents(spark, scored).repartition(5), tokens_per_task=6000)
     assert {row.doc_id: row.score for row in crowded.collect()} == pytest.approx(
         {row.doc_id: row.score for row in scores}
     )

@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, windows_of, words_of
+from wakeline.llm import parcels
 from wakeline.llm.queries import repeated_passage_removal
 from wakeline.llm.repeated_passages import CountMinSketch, remove_repeated_passages
 
@@ -36,8 +37,9 @@ def test_merged_sketches_never_underestimate(width):
     assert width == 2 or (sketch.estimate(keys[:4000]) == 2).mean() < 0.01
 
 
-@pytest.mark.parametrize(("window", "slice_bytes"), [(8, 20_000), (20, 16 << 20)])
-def test_later_copies_are_cut_within_and_across_documents(spark, window, slice_bytes):
+@pytest.mark.parametrize(("window", "slice_bytes", "fan_out"), [(8, 20_000, 4), (20, 16 << 20, 256)])
+def test_later_copies_are_cut_within_and_across_documents(spark, monkeypatch, window, slice_bytes, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rng = random.Random(window)
     passages = [prose(rng, words) for words in (window - 1, window, window + 1, 70)]
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm import parcels
-from wakeline.llm.arrays import factorize, find, groups, runs, sum_by
+from wakeline.llm.arrays import factorize, find, runs, sum_by
 from wakeline.llm.documents import checkpointed, keyed_texts, text_bytes
 from wakeline.llm.parcels import Inbox, Parcel
 from wakeline.llm.words import AS_WRITTEN, Words, text_blocks
@@ -78,7 +78,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A trained model. `counts` holds one parcel of trigram counts for each shard."""
+    """A trained model: a parcel of trigram `counts` for each shard."""
 
     vocabulary: Vocabulary
     smoothing: Smoothing
@@ -90,11 +90,11 @@ class KneserNeyModel:
         A null text is an empty one. Rows with the same id are scored together.
         """
         texts = keyed_texts(docs)
-        copies = 1 + text_bytes(texts) // (SHARDS * TEXT_BYTES_PER_TASK)
-        postings = parcels.from_texts(texts, partial(_send_postings, self.vocabulary))
+        copies = F.lit(1 + text_bytes(texts) // (SHARDS * TEXT_BYTES_PER_TASK))
+        postings = parcels.from_texts(texts, SHARDS, partial(_send_postings, self.vocabulary))
         look_up = partial(_score_shard, self.smoothing, self.vocabulary.spelling_cost)
         schema = "id_key bigint, n_texts bigint, n_tokens bigint, cost double"
-        parts = parcels.join_shards(self.counts, postings, F.lit(copies), look_up, schema)
+        parts = parcels.to_rows(parcels.salted(self.counts, postings, copies), look_up, schema)
         return parts.groupBy("id_key").agg(
             F.sum("n_texts").alias("n_texts"),
             F.sum("n_tokens").alias("n_tokens"),
@@ -111,8 +111,8 @@ def train_kneser_ney(docs: DataFrame, max_words: int = 16_000) -> KneserNeyModel
         raise ValueError(f"max_words must be at most {_TOKEN_MASK - _SHAPES - 2}")
     texts = keyed_texts(docs)
     vocabulary = _choose_vocabulary(texts, max_words)
-    partial_counts = parcels.from_texts(texts, partial(_send_counts, vocabulary))
-    counted = checkpointed(parcels.exchange(partial_counts, _merge_counts), "trigrams")
+    partial_counts = parcels.from_texts(texts, SHARDS, partial(_send_counts, vocabulary))
+    counted = checkpointed(parcels.exchange(partial_counts, SHARDS, _merge_counts), "trigrams")
 
     trigram_spectrum, bigram_spectrum = np.zeros((2, 6), np.int64)
     followed = np.zeros(len(vocabulary.spelling_cost), np.int64)
@@ -228,17 +228,13 @@ def _spectrum(counts: np.ndarray) -> np.ndarray:
 def _send_postings(vocabulary: Vocabulary, block: pa.RecordBatch) -> Iterator[Parcel]:
     trigrams, rows = vocabulary.trigrams(block["text"])
     postings = np.sort(trigrams << 16 | rows)
-    for shard, own in groups((postings >> 48) % SHARDS):
-        chosen = postings[own]
-        present, doc = factorize(chosen.astype(np.uint16))
-        yield parcels.parcel(
-            "postings",
-            shard,
-            context=chosen >> 32,
-            token=chosen >> 16 & _TOKEN_MASK,
-            doc=doc,
-            id_key=block["id_key"].to_numpy()[present],
-        )
+    return parcels.scatter(
+        "postings",
+        (postings >> 48) % SHARDS,
+        context=postings >> 32,
+        token=postings >> 16 & _TOKEN_MASK,
+        id_key=block["id_key"].to_numpy()[postings.astype(np.uint16)],
+    )
 
 
 def _score_shard(smoothing: Smoothing, spelling_cost: np.ndarray, inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -254,11 +250,12 @@ def _score_shard(smoothing: Smoothing, spelling_cost: np.ndarray, inbox: Inbox)
             asked, middle.interpolate(_bigrams(asked), smoothing.unigrams[token])
         )
         cost = np.repeat(spelling_cost[token] - np.log(probability), repeats)
+        id_key, doc = factorize(postings.id_key)
         yield pa.record_batch(
             {
-                "id_key": postings.id_key,
-                "n_texts": sum_by(postings.doc[postings.token == BOUNDARY], 1, len(postings.id_key)),
-                "n_tokens": np.bincount(postings.doc),
-                "cost": np.bincount(postings.doc, cost),
+                "id_key": id_key,
+                "n_texts": sum_by(doc[postings.token == BOUNDARY], 1, len(id_key)),
+                "n_tokens": np.bincount(doc),
+                "cost": np.bincount(doc, cost),
             }
         )

@@ -2,7 +2,11 @@
 
 A corpus has hundreds of words for each document, and a row for each would make a shuffle many times
 the size of the texts. So a task sends each shard one row, a parcel: a `kind`, the `shard` that it is
-for, and some named integer arrays. Spark groups the parcels by shard like any other rows.
+for, and some named arrays of numbers. Spark groups the parcels by shard like any other rows.
+
+With very many shards a parcel would hold only a word or two. So no sender addresses more than
+`FAN_OUT` of them. Beyond that a parcel is for a `span` of shards, and a further shuffle merges such
+parcels and deals them out again.
 """
 
 import struct
@@ -11,32 +15,41 @@ from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import groups
+from wakeline.llm.arrays import groups, mix
 from wakeline.llm.documents import ROW_KEY
 from wakeline.llm.words import text_blocks
 
-PARCEL_SCHEMA = "kind string, shard int, arrays map<string, binary>"
+PARCEL_SCHEMA = "kind string, shard int, span int, arrays map<string, binary>"
 BLOCK_BYTES = 4 << 20
+FAN_OUT = 256
 
 _ARROW_SCHEMA = pa.schema(
-    {"kind": pa.string(), "shard": pa.int32(), "arrays": pa.map_(pa.string(), pa.binary())}
+    {
+        "kind": pa.string(),
+        "shard": pa.int32(),
+        "span": pa.int32(),
+        "arrays": pa.map_(pa.string(), pa.binary()),
+    }
 )
 _HEADER = "<3s?Bq"
+_DISTINCT = " values"
 _PARCELS_PER_BATCH = 256
 
 Parcel = dict
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers: as differences if they are sorted, and one byte position at a time."""
+    """Compress numbers: as differences if they are sorted, and one byte position at a time."""
+    integers = values.view(f"<u{values.itemsize}")
     ascending = bool(np.all(values[1:] >= values[:-1]))
-    bits = values.astype("<u8")
+    bits = integers.astype("<u8")
     if ascending:
         bits = np.diff(bits, prepend=np.uint64(0))
     width = (int(bits.max(initial=0)).bit_length() + 7) // 8
@@ -50,28 +63,42 @@ def pack(values: np.ndarray) -> bytes:
 
 def unpack(packed: bytes) -> np.ndarray:
     """The array that `pack` was given."""
-    dtype, ascending, width, count = struct.unpack_from(_HEADER, packed)
+    type_code, ascending, width, count = struct.unpack_from(_HEADER, packed)
     planes = np.frombuffer(zstandard.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8)
-    bits = np.zeros(count, "<u8")
+    bits, dtype = np.zeros(count, "<u8"), np.dtype(type_code.decode())
     for target, plane in zip(bits.view(np.uint8).reshape(-1, 8).T, planes.reshape(width, count)):
         target[:] = plane
-    return (np.cumsum(bits) if ascending else bits).astype(dtype.decode(), copy=False)
+    return (np.cumsum(bits) if ascending else bits).astype(f"<u{dtype.itemsize}", copy=False).view(dtype)
+
 
+def parcel(kind: str, shard: int, span: int = 1, /, **arrays: np.ndarray) -> Parcel:
+    """One parcel. Arrays of the `ROW_KEY` repeat a few values many times, and list each only once."""
+    for name in arrays.keys() & ROW_KEY:
+        arrays[name], arrays[name + _DISTINCT] = pd.factorize(arrays[name])
+    packed = [(name, pack(arrays[name])) for name in sorted(arrays)]
+    return {"kind": kind, "shard": shard, "span": span, "arrays": packed}
 
-def parcel(kind: str, shard: int, **arrays: np.ndarray) -> Parcel:
-    """One parcel for one shard."""
-    return {"kind": kind, "shard": shard, "arrays": [(name, pack(array)) for name, array in arrays.items()]}
 
+def scatter(kind: str, shards: np.ndarray, /, **columns: np.ndarray) -> Iterator[Parcel]:
+    """Parcels that take each row of the columns to its shard."""
+    span = 1
+    while len(shards) and int(shards.max()) // span - int(shards.min()) // span >= FAN_OUT:
+        span *= FAN_OUT
+    if span > 1:
+        columns["destination"] = shards
+    for number, rows in groups(shards // span):
+        yield parcel(kind, number * span, span, **{name: column[rows] for name, column in columns.items()})
 
-def scatter(kind: str, shards: np.ndarray, **columns: np.ndarray) -> Iterator[Parcel]:
-    """Parcels that take each row of the columns to its shard, keeping the order of the rows."""
-    for shard, rows in groups(shards):
-        yield parcel(kind, shard, **{name: column[rows] for name, column in columns.items()})
+
+def shard_of_document(id_key: np.ndarray, shards: int) -> np.ndarray:
+    """The shard at which all that is found about a document meets."""
+    return mix(id_key.view(np.uint64)) % shards
 
 
 def tally(shard: int, **counts: int) -> Parcel:
     """A parcel of named counts that Spark can read without opening any array."""
-    return {"kind": "tally", "shard": shard, "arrays": [(name, b"%d" % n) for name, n in counts.items()]}
+    written = [(name, b"%d" % count) for name, count in counts.items()]
+    return {"kind": "tally", "shard": shard, "span": 1, "arrays": written}
 
 
 def tallies(parcels: DataFrame) -> DataFrame:
@@ -90,6 +117,15 @@ def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
+def joined(parts: Iterable[SimpleNamespace]) -> SimpleNamespace | None:
+    """The like-named arrays of some parts, end to end; None if there is no part."""
+    if not (arrays := [dict(vars(part)) for part in parts]):
+        return None
+    return SimpleNamespace(
+        **{name: np.concatenate([part.pop(name) for part in arrays]) for name in list(arrays[0])}
+    )
+
+
 class Inbox:
     """The parcels that reached one shard. They stay compressed until they are read."""
 
@@ -102,10 +138,12 @@ class Inbox:
         return self._parcels["shard"][0].as_py()
 
     def each(self, kind: str) -> Iterator[SimpleNamespace]:
-        """The arrays of each parcel of a kind, in no fixed order."""
-        for row in np.flatnonzero(pc.equal(self._parcels["kind"], kind)):
-            arrays = self._parcels["arrays"][int(row)].as_py()
-            yield SimpleNamespace(**{name: unpack(packed) for name, packed in arrays})
+        """The arrays of each parcel of a kind, in an order that depends only on their content."""
+        for packed in sorted(self._parcels.filter(pc.field("kind") == kind)["arrays"].to_pylist()):
+            arrays = {name: unpack(array) for name, array in packed}
+            for name in arrays.keys() & ROW_KEY:
+                arrays[name] = arrays.pop(name + _DISTINCT)[arrays[name]]
+            yield SimpleNamespace(**arrays)
 
     def unopened(self, *kinds: str) -> list[Parcel]:
         """The parcels of these kinds, to be passed on as they are."""
@@ -113,16 +151,21 @@ class Inbox:
 
     def merged(self, kind: str) -> SimpleNamespace | None:
         """The arrays of all parcels of a kind, end to end; None if there is no such parcel."""
-        parts = [vars(part) for part in self.each(kind)]
-        if not parts:
-            return None
-        return SimpleNamespace(
-            **{name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
-        )
+        return joined(self.each(kind))
 
+    def relay(self) -> Iterator[Parcel]:
+        """All parcels again, those for a span of shards merged and dealt over narrower spans."""
+        yield from self._parcels.filter(pc.field("span") == 1).to_pylist()
+        wide = self._parcels.filter(pc.field("span") > 1)
+        for kind in wide["kind"].unique().to_pylist():
+            columns = vars(Inbox(wide).merged(kind))
+            yield from scatter(kind, columns.pop("destination"), **columns)
 
-def from_texts(texts: DataFrame, send: Callable[[pa.RecordBatch], Iterable[Parcel]], *more: str) -> DataFrame:
-    """The parcels that `send` makes of each block of keyed texts and their other named columns.
+
+def from_texts(
+    texts: DataFrame, shards: int, send: Callable[[pa.RecordBatch], Iterable[Parcel]], *more: str
+) -> DataFrame:
+    """The parcels, for so many `shards`, that `send` makes of each block of keyed texts and `more` columns.
 
     Blocks are cut in key order, so a task that is run again sends the same parcels.
     """
@@ -132,39 +175,45 @@ def from_texts(texts: DataFrame, send: Callable[[pa.RecordBatch], Iterable[Parce
             yield from _as_batches(send(block))
 
     in_order = texts.select(*ROW_KEY, "text", *more).sortWithinPartitions(*ROW_KEY)
-    return in_order.mapInArrow(of_partition, PARCEL_SCHEMA)
+    return _delivered(in_order.mapInArrow(of_partition, PARCEL_SCHEMA), shards)
 
 
-def exchange(parcels: DataFrame, answer: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
-    """The parcels that `answer` makes of what each shard receives."""
-    return to_rows(parcels, lambda inbox: _as_batches(answer(inbox)), PARCEL_SCHEMA)
+def exchange(parcels: DataFrame, shards: int, answer: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
+    """The parcels, for so many `shards`, that `answer` makes of what each shard receives."""
+    return _delivered(to_rows(parcels, lambda inbox: _as_batches(answer(inbox)), PARCEL_SCHEMA), shards)
 
 
-def to_rows(
-    parcels: DataFrame, read: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str, *split_by: str
-) -> DataFrame:
-    """The ordinary rows that `read` makes of what each shard, or each part of a shard, receives."""
+def to_rows(parcels: DataFrame, read: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The ordinary rows that `read` makes of what each shard, or each `salt` of a shard, receives."""
 
     def of_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from read(Inbox(pa.Table.from_batches(list(batches))))
 
-    return parcels.groupBy("shard", *split_by).applyInArrow(of_shard, schema)
+    address = [name for name in ("shard", "salt") if name in parcels.columns]
+    return parcels.groupBy(address).applyInArrow(of_shard, schema)
 
 
-def join_shards(
-    model: DataFrame,
-    postings: DataFrame,
-    copies: Column,
-    read: Callable[[Inbox], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """A salted join: each shard of the model is copied, and its postings are dealt over the copies.
+def salted(model: DataFrame, postings: DataFrame, copies: Column) -> DataFrame:
+    """Both sides of a salted join: each shard of the model is copied, and its postings dealt over the copies.
 
-    `copies` may depend on `shard`. Postings are dealt by their array `id_key`.
+    `copies` may depend on `shard`.
     """
-    copied = model.withColumn("copy", F.explode(F.sequence(F.lit(0), (copies - 1).cast("int"))))
-    dealt = postings.withColumn("copy", F.pmod(F.xxhash64(F.col("arrays")["id_key"]), copies).cast("int"))
-    return to_rows(copied.unionByName(dealt), read, schema, "copy")
+    copied = model.withColumn("salt", F.explode(F.sequence(F.lit(0), (copies - 1).cast("int"))))
+    return copied.unionByName(_dealt(postings, copies))
+
+
+def _dealt(parcels: DataFrame, salts: Column) -> DataFrame:
+    return parcels.withColumn("salt", F.pmod(F.xxhash64(F.map_values("arrays")), salts).cast("int"))
+
+
+def _delivered(parcels: DataFrame, shards: int) -> DataFrame:
+    """Deal parcels out until each is for one shard. A span has as many tasks as shards to do that."""
+    while shards > FAN_OUT:
+        parcels = to_rows(
+            _dealt(parcels, F.col("span")), lambda inbox: _as_batches(inbox.relay()), PARCEL_SCHEMA
+        )
+        shards = -(-shards // FAN_OUT)
+    return parcels
 
 
 def _as_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:

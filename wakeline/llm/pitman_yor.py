@@ -83,9 +83,11 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
         raise ValueError("samples and strength must be positive")
     texts = keyed_texts(docs)
     layout = plan_layout(texts, sampling.shard_bytes)
-    sent = parcels.from_texts(texts, partial(_send_pairs, layout))
-    pairs = checkpointed(parcels.exchange(sent, partial(_merge_pairs, layout)), "pairs")
-    words = checkpointed(parcels.exchange(parcels.of_kind(pairs, "words"), _merge_words), "words")
+    sent = parcels.from_texts(texts, layout.shards, partial(_send_pairs, layout))
+    pairs = checkpointed(parcels.exchange(sent, layout.shards, partial(_merge_pairs, layout)), "pairs")
+    words = checkpointed(
+        parcels.exchange(parcels.of_kind(pairs, "words"), layout.shards, _merge_words), "words"
+    )
     fixed = checkpointed(parcels.of_kind(pairs, "repeated", "subscribers"), "repeated-pairs")
     counts = Counter(parcels.totals(pairs.unionByName(words)))
     prior = Prior(
@@ -102,10 +104,10 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
     for sweep in range(sweeps + 1):
         seed = (sampling.seed, sweep)
         inbound = union_all([*at_owners, parcels.of_kind(seated, "tables")])
-        swept = parcels.exchange(inbound, partial(_reseat_parent, prior, size, seed))
+        swept = parcels.exchange(inbound, layout.shards, partial(_reseat_parent, prior, size, seed))
         if sweep < sweeps:
             inbound = swept.unionByName(parcels.of_kind(fixed, "repeated"))
-            swept = parcels.exchange(inbound, partial(_reseat_contexts, layout, prior, seed))
+            swept = parcels.exchange(inbound, layout.shards, partial(_reseat_contexts, layout, prior, seed))
         swept = checkpointed(swept, "seating")
         tallies = Counter(parcels.totals(swept))
         if sweep > sampling.burn_in:
@@ -184,8 +186,8 @@ def _reseat_parent(prior: Prior, size: ParentSize, seed: tuple[int, int], inbox:
     context_tables, customers = words.followers, words.contexts
     for further in inbox.each("tables"):
         places = np.searchsorted(words.code, further.code)
-        context_tables[places] += further.as_context
-        customers[places] += further.as_word
+        np.add.at(context_tables, places, further.as_context)
+        np.add.at(customers, places, further.as_word)
     discount = prior.parent_discount
     # All shards must draw the same gamma variable for the one parent.
     opening = discount * np.random.default_rng([*seed, 0, 0]).gamma(prior.strength / discount + size.tables)
@@ -207,8 +209,8 @@ def _reseat_parent(prior: Prior, size: ParentSize, seed: tuple[int, int], inbox:
             "weights",
             subscribers.sender,
             code=subscribers.code,
-            as_context=as_context[places].astype(np.float32).view(np.uint32),
-            as_word=as_word[places].astype(np.float32).view(np.uint32),
+            as_context=as_context[places].astype(np.float32),
+            as_word=as_word[places].astype(np.float32),
         )
 
 
@@ -221,9 +223,7 @@ def _reseat_contexts(
         return
     weights = inbox.merged("weights")
     order = np.argsort(weights.code)
-    as_context, as_word = (
-        bits[order].view(np.float32).astype(float) for bits in (weights.as_context, weights.as_word)
-    )
+    as_context, as_word = weights.as_context[order].astype(float), weights.as_word[order].astype(float)
     rate = np.maximum(as_context[pairs.context] * as_word[pairs.word], 1e-100)
     random = np.random.default_rng([*seed, 2, inbox.shard])
     tables = sample_tables(pairs.count, rate, prior.context_discount, random)

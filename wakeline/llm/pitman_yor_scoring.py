@@ -6,8 +6,9 @@ common words are broadcast, and those of the remaining words are fetched from th
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm import parcels
-from wakeline.llm.arrays import factorize, find, groups, offsets, ranges, run_heads
+from wakeline.llm.arrays import factorize, find, run_heads, runs, sum_by
 from wakeline.llm.documents import NULL_ID, checkpointed, keyed_texts
 from wakeline.llm.parcels import Inbox, Parcel
 from wakeline.llm.pitman_yor import ParentSize, PitmanYorModel, Prior
-from wakeline.llm.word_pairs import PairLayout
+from wakeline.llm.word_pairs import MIN_SHARDS, PairLayout
 
 TOKENS_PER_TASK = 4_000_000
 
-_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "log_counts": "double", "score": "double"}
+_SUMS_SCHEMA = "id_key bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
+_SAMPLED = ("context_tables", "customers", "tables")
 
 
 def score_documents(
@@ -39,21 +41,24 @@ def score_documents(
     text is only an end. Rows with the same id, or with none, are summed as one document.
     """
     texts = keyed_texts(docs)
-    requests = checkpointed(parcels.from_texts(texts, partial(_request_profiles, model.layout)), "requests")
+    layout = model.layout
+    requests = parcels.from_texts(texts, layout.shards, partial(_request_profiles, layout))
     is_about_words = (F.col("kind") == "words") | F.col("kind").startswith("parent")
-    asked = model.state.where(is_about_words).unionByName(parcels.of_kind(requests, "requests"))
-    answer = partial(_send_profiles, model.layout, len(model.parents))
-    profiles = checkpointed(parcels.exchange(asked, answer), "profiles")
-    common = _joined(Inbox(parcels.of_kind(profiles, "common").toArrow()).each("common"), len(model.parents))
+    asked = model.state.where(is_about_words).unionByName(requests)
+    answers = parcels.exchange(asked, layout.shards, partial(_send_profiles, layout, len(model.parents)))
+    profiles = checkpointed(answers, "profiles")
+    common = docs.sparkSession.sparkContext.broadcast(parcels.of_kind(profiles, "common").toArrow())
 
-    parts = parcels.join_shards(
+    both_sides = parcels.salted(
         model.state.where(~is_about_words).unionByName(parcels.of_kind(profiles, "profiles")),
-        parcels.from_texts(texts, partial(_send_postings, model.layout)),
-        _copies(requests, tokens_per_task),
-        partial(_score_shard, model.prior, model.parents, docs.sparkSession.sparkContext.broadcast(common)),
-        ", ".join(f"{name} {kind}" for name, kind in {"id_key": "bigint", **_SUMS}.items()),
+        parcels.from_texts(texts, layout.shards, partial(_send_postings, layout)),
+        _copies(profiles, tokens_per_task),
     )
-    sums = parts.groupBy("id_key").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    shards = max(MIN_SHARDS, parcels.totals(profiles).get("tokens", 0) // tokens_per_task)
+    parts = parcels.exchange(
+        both_sides, shards, partial(_score_shard, model.prior, model.parents, common, shards)
+    )
+    sums = parcels.to_rows(parts, _sum_parts, _SUMS_SCHEMA)
     log_total = float(np.log10(model.tokens + model.distinct_tokens + 1))
     return sums.select(
         F.nullif("id_key", F.lit(NULL_ID)).alias("doc_id"),
@@ -73,13 +78,13 @@ def _request_profiles(layout: PairLayout, block: pa.RecordBatch) -> Iterator[Par
     yield from parcels.scatter(
         "requests", layout.owner(word[foreign]), code=word[foreign], sender=shard[foreign]
     )
-    for number, own in groups(shard):
-        yield parcels.tally(number, tokens=count[own].sum())
+    loaded, places = factorize(shard)
+    yield from parcels.scatter("load", loaded, tokens=sum_by(places, count, len(loaded)))
 
 
-def _copies(requests: DataFrame, tokens_per_task: int) -> Column:
+def _copies(profiles: DataFrame, tokens_per_task: int) -> Column:
     """How many tasks share each `shard`: more than one where very frequent pairs crowd it."""
-    loads = parcels.tallies(requests).groupBy("shard").agg(
+    loads = parcels.tallies(profiles).groupBy("shard").agg(
         F.ceil(F.sum("count") / tokens_per_task).alias("tasks")
     )
     crowded = json.dumps(dict(loads.where("tasks > 1").collect()))
@@ -88,55 +93,54 @@ def _copies(requests: DataFrame, tokens_per_task: int) -> Column:
 
 
 def _send_profiles(layout: PairLayout, samples: int, inbox: Inbox) -> Iterator[Parcel]:
+    yield parcels.tally(inbox.shard, tokens=sum(load.tokens.sum() for load in inbox.each("load")))
     if not (words := inbox.merged("words")):
         return
-    sampled = [inbox.merged(f"parent-{sample}") for sample in range(samples)]
-    rows = [getattr(one, name) for name in ("context_tables", "customers", "tables") for one in sampled]
-    profiles = np.stack([words.count, *rows])
+    profiles = {"code": words.code, "count": words.count}
+    for sample in range(samples):
+        profiles |= {
+            f"{name}{sample}": drawn for name, drawn in vars(inbox.merged(f"parent-{sample}")).items()
+        }
 
-    def send(kind: str, shard: int, chosen: np.ndarray) -> Parcel:
-        return parcels.parcel(kind, shard, code=words.code[chosen], profiles=profiles[:, chosen].ravel())
+    def of_words(chosen: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: column[chosen] for name, column in profiles.items()}
 
-    yield send("common", inbox.shard, layout.is_common(words.code))
-    yield send("profiles", inbox.shard, ~layout.is_common(words.code))
+    yield parcels.parcel("common", inbox.shard, **of_words(layout.is_common(words.code)))
+    yield parcels.parcel("profiles", inbox.shard, **of_words(~layout.is_common(words.code)))
     if requests := inbox.merged("requests"):
-        for sender, own in groups(requests.sender):
-            places = find(words.code, np.sort(requests.code[own]))
-            yield send("profiles", sender, places[run_heads(places) & (places >= 0)])
-
-
-def _joined(parts: Iterable[SimpleNamespace], samples: int) -> SimpleNamespace:
-    """The `code` of every word in some parcels, and the `profiles` as one column for each."""
-    height = 1 + 3 * samples
-    parts = [*parts, SimpleNamespace(code=np.empty(0, np.uint64), profiles=np.empty(0, np.int64))]
-    return SimpleNamespace(
-        code=np.concatenate([part.code for part in parts]),
-        profiles=np.hstack([part.profiles.reshape(height, len(part.code)) for part in parts]),
-    )
+        order = np.lexsort((requests.sender, requests.code))
+        places, senders = find(words.code, requests.code[order]), requests.sender[order]
+        known = run_heads(places, senders) & (places >= 0)
+        yield from parcels.scatter("profiles", senders[known], **of_words(places[known]))
 
 
 def _send_postings(layout: PairLayout, block: pa.RecordBatch) -> Iterator[Parcel]:
     context, word, count, rows = layout.pairs(block["text"])
-    firsts = offsets(count)
-    for shard, own in groups(layout.shard(context, word)):
-        present, doc = factorize(rows[ranges(firsts[own], count[own])])
-        id_key = block["id_key"].to_numpy()[present]
-        yield parcels.parcel(
-            "postings", shard, context=context[own], word=word[own], count=count[own], doc=doc, id_key=id_key
-        )
+    shard, context, word = (
+        np.repeat(column, count) for column in (layout.shard(context, word), context, word)
+    )
+    return parcels.scatter(
+        "postings", shard, context=context, word=word, id_key=block["id_key"].to_numpy()[rows]
+    )
 
 
 class _ShardModel:
     """The part of the model in one shard. Its last word, with an empty profile, stands for unseen words."""
 
-    def __init__(self, prior: Prior, parents: list[ParentSize], common: SimpleNamespace, inbox: Inbox):
-        words = _joined([common, *inbox.each("profiles")], len(parents))
-        order = np.argsort(words.code)
-        self._index = pd.Index(words.code[order])
-        profiles = np.pad(words.profiles[:, order], ((0, 0), (0, 1)))
+    def __init__(self, prior: Prior, parents: list[ParentSize], common: Inbox, inbox: Inbox):
+        words = parcels.joined(chain(common.each("common"), inbox.each("profiles")))
+        codes = words.code if words else np.empty(0, np.uint64)
+        order = np.argsort(codes)
+
+        def column(name: str) -> np.ndarray:
+            return np.append(getattr(words, name)[order] if words else [], 0)
+
+        self._index = pd.Index(codes[order])
         # A word is followed by a token as often as it occurs, so its count is also its restaurant's size.
-        self._count = profiles[0]
-        context_tables, customers, tables = profiles[1:].reshape(3, len(parents), -1)
+        self._count = column("count")
+        context_tables, customers, tables = (
+            np.stack([column(f"{name}{sample}") for sample in range(len(parents))]) for name in _SAMPLED
+        )
         all_customers, all_tables = np.array(parents).T[:, :, None]
         unseated = (prior.strength + prior.parent_discount * all_tables) * prior.uniform
         self._parent = (customers - prior.parent_discount * tables + unseated) / (
@@ -167,14 +171,39 @@ class _ShardModel:
 
 
 def _score_shard(
-    prior: Prior, parents: list[ParentSize], common: Broadcast, inbox: Inbox
-) -> Iterator[pa.RecordBatch]:
-    model = _ShardModel(prior, parents, common.value, inbox)
-    for postings in inbox.each("postings"):
-        probability, seen = model.predict(postings)
-        known, log_counts, score = (
-            np.bincount(postings.doc, np.repeat(value, postings.count))
-            for value in (seen > 0, np.log10(seen + 1), np.log10(probability))
+    prior: Prior, parents: list[ParentSize], common: Broadcast, shards: int, inbox: Inbox
+) -> Iterator[Parcel]:
+    """Send each document the sums over those of its tokens that lie in this shard."""
+    model = _ShardModel(prior, parents, Inbox(common.value), inbox)
+
+    def summed(postings: SimpleNamespace) -> SimpleNamespace:
+        heads, repeats = runs(postings.context, postings.word)
+        predicted = model.predict(SimpleNamespace(context=postings.context[heads], word=postings.word[heads]))
+        probability, seen = (np.repeat(column, repeats) for column in predicted)
+        return _by_document(
+            postings.id_key, 1, (seen > 0).astype(np.int64), np.log10(seen + 1), np.log10(probability)
         )
-        sums = np.bincount(postings.doc), known.astype(np.int64), log_counts, score
-        yield pa.record_batch({"id_key": postings.id_key, **dict(zip(_SUMS, sums))})
+
+    if sums := parcels.joined(map(summed, inbox.each("postings"))):
+        yield from parcels.scatter("sums", parcels.shard_of_document(sums.id_key, shards), **vars(sums))
+
+
+def _sum_parts(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch(vars(_by_document(**vars(inbox.merged("sums")))))
+
+
+def _by_document(
+    id_key: np.ndarray,
+    n_tokens: np.ndarray | int,
+    n_known: np.ndarray,
+    log_counts: np.ndarray,
+    score: np.ndarray,
+) -> SimpleNamespace:
+    distinct, places = factorize(id_key)
+    return SimpleNamespace(
+        id_key=distinct,
+        n_tokens=sum_by(places, n_tokens, len(distinct)),
+        n_known=sum_by(places, n_known, len(distinct)),
+        log_counts=np.bincount(places, log_counts),
+        score=np.bincount(places, score),
+    )

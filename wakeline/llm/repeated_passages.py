@@ -9,7 +9,7 @@ as many as the corpus needs. Each block of texts sends its own sketch in sparse
 distinct window; a slice merges what it gets and reports the windows whose counters all reach two.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from types import SimpleNamespace
 
@@ -17,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakeline.llm import parcels
-from wakeline.llm.arrays import as_lists, groups, mix, run_heads, runs
+from wakeline.llm.arrays import as_lists, mix, run_heads, runs
 from wakeline.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, checkpointed, keyed_texts, text_bytes
 from wakeline.llm.parcels import Inbox, Parcel
 from wakeline.llm.words import AS_WRITTEN, Words, as_bytes, text_blocks
@@ -28,8 +27,6 @@ from wakeline.llm.words import AS_WRITTEN, Words, as_bytes, text_blocks
 SKETCH_DEPTH = 3
 MIN_SLICES = 8
 
-_STARTS_SCHEMA = f"{ROW_KEY_SCHEMA}, starts array<int>"
-
 
 class CountMinSketch:
     """Counters that stop at two, which is all it takes to tell a repeat."""
@@ -40,9 +37,10 @@ class CountMinSketch:
         self._counters = np.zeros((depth, 1 << self._bits), np.uint8)
 
     def merge(self, keys: np.ndarray, count: int) -> None:
-        """Add a sparse sketch: 32-bit keys of distinct windows that were each seen `count` times."""
+        """Add a sparse sketch: 32-bit keys that were each seen `count` times."""
         for row, cells in self._cells(keys):
-            row[cells] = np.minimum(row[cells] + count, 2)
+            touched, hits = np.unique(cells, return_counts=True)
+            row[touched] = np.minimum(row[touched] + count * hits, 2)
 
     def estimate(self, keys: np.ndarray) -> np.ndarray:
         """For each key its count or more, up to two."""
@@ -50,7 +48,7 @@ class CountMinSketch:
 
     def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for row, multiplier in zip(self._counters, self._multipliers):
-            yield row, (keys * multiplier >> (32 - self._bits)).astype(np.intp)
+            yield row, keys * multiplier >> (32 - self._bits)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, slice_bytes: int = 16 << 20) -> DataFrame:
@@ -68,13 +66,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, slice_bytes: int
     size = text_bytes(texts)
     slices = max(MIN_SLICES, -(-size // slice_bytes))
 
-    sketches = parcels.from_texts(texts, partial(_sketch_block, window, slices))
-    estimates = parcels.to_rows(sketches, partial(_estimate_repeats, size // slices), _STARTS_SCHEMA)
-    suspects = checkpointed(_per_document(estimates), "suspect-windows")
+    sketches = parcels.from_texts(texts, slices, partial(_sketch_block, window, slices))
+    suspects = _per_document(
+        parcels.exchange(sketches, slices, partial(_estimate_repeats, size // slices, slices))
+    )
 
     suspect_texts = texts.select(*ROW_KEY, "text").join(suspects, ROW_KEY).dropDuplicates(ROW_KEY)
-    digests = parcels.from_texts(suspect_texts, partial(_digest_block, window, slices), "starts")
-    repeats = checkpointed(_per_document(parcels.to_rows(digests, _later_copies, _STARTS_SCHEMA)), "repeats")
+    digests = parcels.from_texts(suspect_texts, slices, partial(_digest_block, window, slices), "starts")
+    repeats = _per_document(parcels.exchange(digests, slices, partial(_later_copies, slices)))
 
     marked = texts.join(repeats, ROW_KEY, "left").select("doc_id", "text", "starts")
     return marked.mapInArrow(
@@ -82,10 +81,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, slice_bytes: int
     )
 
 
-def _per_document(starts: DataFrame) -> DataFrame:
-    return starts.groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("starts")).alias("starts"))
-
-
 def _sketch_block(window: int, slices: int, block: pa.RecordBatch) -> Iterator[Parcel]:
     """Send each distinct window to its slice once. Those that repeat within the block need no estimate."""
     words = Words(block["text"], AS_WRITTEN)
@@ -94,24 +89,25 @@ def _sketch_block(window: int, slices: int, block: pa.RecordBatch) -> Iterator[P
     distinct, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     repeated, once = distinct[counts > 1], counts[places] == 1
     yield from parcels.scatter("twice", (repeated >> 32) % slices, key=repeated.astype(np.uint32))
-    single = hashes[once]
-    yield from _send(
-        "once", (single >> 32) % slices, block, words, starts[once], key=single.astype(np.uint32)
-    )
-    yield from _send_settled(slices, block, words, starts[~once])
+    single, asking = hashes[once], vars(_places(block, words, starts[once]))
+    yield from parcels.scatter("once", (single >> 32) % slices, key=single.astype(np.uint32), **asking)
+    yield from _report(slices, _places(block, words, starts[~once]))
 
 
-def _estimate_repeats(width: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _estimate_repeats(width: int, slices: int, inbox: Inbox) -> Iterator[Parcel]:
+    yield from inbox.unopened("found")
     sketch = CountMinSketch(width)
     for kind, count in (("once", 1), ("twice", 2)):
         for part in inbox.each(kind):
             sketch.merge(part.key, count)
-    yield from _as_rows(_places(part, sketch.estimate(part.key) > 1) for part in inbox.each("once"))
-    yield from _as_rows(map(_places, inbox.each("settled")))
+    if suspects := parcels.joined(
+        _chosen(part, sketch.estimate(part.key) > 1) for part in inbox.each("once")
+    ):
+        yield from _report(slices, suspects)
 
 
 def _digest_block(window: int, slices: int, block: pa.RecordBatch) -> Iterator[Parcel]:
-    """Send the block's first copy of each suspect window to its group. Its other copies are settled."""
+    """Send the block's first copy of each suspect window to its group. Its other copies are repeats."""
     words = Words(block["text"], AS_WRITTEN)
     starts = np.flatnonzero(_marked_words(block, words))
     digests = np.fromiter(map(xxhash.xxh3_128_digest, words.phrases(starts, window)), "S16", len(starts))
@@ -119,22 +115,31 @@ def _digest_block(window: int, slices: int, block: pa.RecordBatch) -> Iterator[P
     order = np.lexsort((low, high))
     first = np.empty(len(starts), bool)
     first[order] = run_heads(high[order], low[order])
-    high, low = high[first], low[first]
-    yield from _send("digests", high % slices, block, words, starts[first], high=high, low=low)
-    yield from _send_settled(slices, block, words, starts[~first])
+    places = vars(_places(block, words, starts[first]))
+    yield from parcels.scatter("digests", high[first] % slices, high=high[first], low=low[first], **places)
+    yield from _report(slices, _places(block, words, starts[~first]))
+
+
+def _later_copies(slices: int, inbox: Inbox) -> Iterator[Parcel]:
+    yield from inbox.unopened("found")
+    if copies := inbox.merged("digests"):
+        order = np.lexsort((copies.start, copies.text_key, copies.id_key, copies.low, copies.high))
+        yield from _report(
+            slices, _chosen(copies, np.sort(order[~run_heads(copies.high[order], copies.low[order])]))
+        )
+
 
+def _per_document(found: DataFrame) -> DataFrame:
+    """The row key of each document with reported windows, and their `starts`."""
 
-def _later_copies(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    parts = [
-        np.vstack([part.high.view(np.int64), part.low.view(np.int64), _places(part)])
-        for part in inbox.each("digests")
-    ]
-    if parts:
-        copies = np.hstack(parts)
-        order = np.lexsort(copies[::-1])
-        later = order[~run_heads(copies[0, order], copies[1, order])]
-        yield from _as_rows([copies[2:, np.sort(later)]])
-    yield from _as_rows(map(_places, inbox.each("settled")))
+    def gather(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        places = inbox.merged("found")
+        places = _chosen(places, np.lexsort((places.text_key, places.id_key)))
+        heads, lengths = runs(places.id_key, places.text_key)
+        keys = {name: getattr(places, name)[heads] for name in ROW_KEY}
+        yield pa.record_batch({**keys, "starts": as_lists(places.start, lengths)})
+
+    return checkpointed(parcels.to_rows(found, gather, f"{ROW_KEY_SCHEMA}, starts array<int>"), "windows")
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,40 +168,17 @@ def _marked_words(block: pa.RecordBatch, words: Words) -> np.ndarray:
     return marked
 
 
-def _send(
-    kind: str,
-    shards: np.ndarray,
-    block: pa.RecordBatch,
-    words: Words,
-    starts: np.ndarray,
-    **columns: np.ndarray,
-) -> Iterator[Parcel]:
-    """Parcels of windows that name each document once, from which `_places` tells where they start."""
-    keys = {name: block[name].to_numpy() for name in ROW_KEY}
-    for shard, rows in groups(shards):
-        texts = words.text_of[starts[rows]]
-        texts = texts[run_heads(texts)]
-        arrays = {name: key[texts] for name, key in keys.items()}
-        arrays |= {name: column[rows] for name, column in columns.items()}
-        yield parcels.parcel(kind, shard, word=starts[rows], first_word=words.first[texts], **arrays)
-
-
-def _send_settled(slices: int, block: pa.RecordBatch, words: Words, starts: np.ndarray) -> Iterator[Parcel]:
-    """Windows that are only passed on. They travel by document, so a frequent one crowds no slice."""
-    shard_of_text = mix(block["id_key"].to_numpy().view(np.uint64)) % slices
-    return _send("settled", shard_of_text[words.text_of[starts]], block, words, starts)
-
-
-def _places(part: SimpleNamespace, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """Three rows: `id_key`, `text_key` and first word of the chosen windows of a parcel."""
-    word = part.word[chosen]
-    text = np.searchsorted(part.first_word, word, side="right") - 1
-    return np.stack([part.id_key[text], part.text_key[text], word - part.first_word[text]])
-
-
-def _as_rows(places: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for id_key, text_key, start in places:
-        heads, lengths = runs(id_key, text_key)
-        if len(heads):
-            starts = as_lists(start.astype(np.int32), lengths)
-            yield pa.record_batch({"id_key": id_key[heads], "text_key": text_key[heads], "starts": starts})
+def _places(block: pa.RecordBatch, words: Words, starts: np.ndarray) -> SimpleNamespace:
+    """The row key and the `start` within its document of each window."""
+    text = words.text_of[starts]
+    keys = {name: block[name].to_numpy()[text] for name in ROW_KEY}
+    return SimpleNamespace(**keys, start=(starts - words.first[text]).astype(np.int32))
+
+
+def _chosen(places: SimpleNamespace, rows: np.ndarray) -> SimpleNamespace:
+    return SimpleNamespace(**{name: getattr(places, name)[rows] for name in (*ROW_KEY, "start")})
+
+
+def _report(slices: int, places: SimpleNamespace) -> Iterator[Parcel]:
+    """Findings travel by document, so a frequent window crowds no shard."""
+    return parcels.scatter("found", parcels.shard_of_document(places.id_key, slices), **vars(places))
