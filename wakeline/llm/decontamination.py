@@ -20,6 +20,7 @@ from wakeline.llm.arrays import as_lists, runs
 from wakeline.llm.documents import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
+    broadcast_if_few,
     checkpointed,
     keyed_texts,
     whole_text,
@@ -51,7 +52,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     scan_schema = f"doc_id bigint, {ROW_KEY_SCHEMA}, n_words bigint, hits array<struct<{_HIT}>>"
     scanned = checkpointed(keyed_texts(docs).mapInArrow(scan, scan_schema), "fingerprints")
 
-    fingerprints = windows.select("fingerprint", "size").distinct()
+    fingerprints = broadcast_if_few(windows.select("fingerprint", "size").distinct())
     hits = scanned.select(*ROW_KEY, F.inline("hits")).join(fingerprints, fingerprints.columns, "left_semi")
     shared = _extend(hits).join(windows.select("phrase", "item_id").distinct(), "phrase")
     found = shared.groupBy(*ROW_KEY).agg(
