@@ -89,7 +89,7 @@ def test_each_language_has_its_own_limit(classifier):
 
 
 def test_odd_rows_get_a_verdict_each_and_blank_ones_go(spark, classifier):
-    verdicts = classifier.judge(documents(spark, odd_rows() + [document(9001, "")])).collect()
+    verdicts = classifier.assess(documents(spark, odd_rows() + [document(9001, "")])).collect()
     assert len(verdicts) == len(odd_rows()) + 1
     kept = {row.doc_id for row in verdicts if row.kept}
     assert kept >= {9005, 9006, 9007, 9100, 9101, None} and not kept & {9000, 9001, 9002, 2**62}

@@ -234,11 +234,11 @@ def _train_part(shared: Broadcast, idf: np.ndarray, training: Training, part: pa
 def _calibrate(model: LanguageIdentifier, sample: DataFrame) -> float:
     width = len(model.languages)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             logits = as_lists(model.logits(block["text"]).ravel(), np.full(block.num_rows, width))
             yield pa.record_batch({"label": block["label"], "logits": logits})
 
-    judged = sample.mapInArrow(judge, "label int, logits array<double>").toArrow()
-    logits = judged["logits"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return best_temperature(logits, judged["label"].to_numpy())
+    assessed = sample.mapInArrow(assess, "label int, logits array<double>").toArrow()
+    logits = assessed["logits"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    return best_temperature(logits, assessed["label"].to_numpy())

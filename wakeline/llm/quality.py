@@ -31,7 +31,7 @@ class QualityClassifier:
     general_limit: float | None
     leeway: float
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """For each row `doc_id`, the row key, `lang`, `n_tokens`, `perplexity`, `max_perplexity` and `kept`.
 
         A text that is null or has no words is not kept. A null or rare language has the general limit.
@@ -55,7 +55,7 @@ class QualityClassifier:
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The kept rows, with all their columns."""
-        return without_rows(docs, self.judge(docs).where("NOT kept"))
+        return without_rows(docs, self.assess(docs).where("NOT kept"))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted ones, and whether it is good enough to keep."""
     docs = read_table(spark, data_dir, "documents")
-    return labelled_quality_classifier(spark, data_dir).judge(docs).drop(*ROW_KEY)
+    return labelled_quality_classifier(spark, data_dir).assess(docs).drop(*ROW_KEY)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
