@@ -35,6 +35,10 @@ class Likeness:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
+    def holds(self, left: set, right: set) -> bool:
+        """Whether two full sets of shingles are alike."""
+        return self.allows(len(left) + len(right), len(left) + len(right) - 2 * len(left & right))
+
     def allows(self, sizes: np.ndarray | int, unshared: np.ndarray | int) -> np.ndarray | bool:
         """Whether two sets are alike if their `sizes` add up so and so many shingles are in only one."""
         return 100 * (sizes - unshared) >= self.percent * (sizes + unshared)

@@ -1,9 +1,10 @@
 """Grouping near copies with circulant MinHash, banding and exact Jaccard verification.
 
 Texts with the same words become one node first. Within a band's bucket each node is then held against
-one leader, which links a group of copies of any size with one comparison for each. Only where that
-leaves a bucket divided are its nodes searched further, in tiles of bounded size, and never against
-nodes of their own group. So no bucket is capped and none is expanded into all its pairs.
+the smallest, which has least beside what they all share. That links a group of copies of any size with
+one comparison for each. Only where a bucket is left divided are its nodes searched further, in tiles of
+bounded size that return one link for each two groups they join. So no bucket is capped, and none is
+expanded into its pairs.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from wakeline.llm.documents import (
     ROW_KEY_SCHEMA,
     broadcast_if_few,
     checkpointed,
+    hash_fraction,
     keyed_texts,
     row_key,
     same_row,
@@ -28,9 +30,11 @@ from wakeline.llm.minhash import SKETCH_SCHEMA, Likeness, fold, sketch_texts
 from wakeline.llm.words import as_bytes
 from wakeline.operators.components import connected_components
 
-TILE_SIDE = 2000
+TILE_SIDE = 256
 
 _PAIR_SCHEMA = "a bigint, b bigint"
+_TILE = ["bucket", "tile"]
+_BY_SIZE = [("n_shingles", "ascending"), ("node", "ascending")]
 
 
 def group_near_duplicates(
@@ -54,12 +58,10 @@ def group_near_duplicates(
     )
     components = connected_components(_confirm(plausible, nodes, texts, likeness))
 
-    tiles = _tiles(_labelled(followers.where("size > 2"), components), tile_side)
-    members = tiles.join(nodes.select("node", "n_shingles", "bitmap"), "node")
-    others = members.groupBy("band", "tile").applyInArrow(
-        lambda tile: _search_tile(likeness, tile), _PAIR_SCHEMA
+    suspects = _with_plausible_partner(
+        _labelled(followers.where("size > 2"), components), nodes, likeness, tile_side
     )
-    more_links = _confirm(others.distinct(), nodes, texts, likeness)
+    more_links = _link_suspects(suspects, nodes, texts, likeness, tile_side // 2)
     if not more_links.isEmpty():
         components = connected_components(more_links.union(components))
 
@@ -100,10 +102,13 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 
 def _bucket_followers(nodes: DataFrame) -> DataFrame:
     """`band` and `node`, with the bucket's `leader` and `size`, for each node that is not the leader."""
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = broadcast_if_few(buckets.where("size > 1"))
-    return checkpointed(members.join(shared, "band").where("node != leader"), "buckets")
+    members = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    # The fraction breaks ties alike in all bands, so that a group of copies has few leaders.
+    leader = F.min_by("node", F.col("n_shingles") + hash_fraction("node", "leader")).alias("leader")
+    shared = broadcast_if_few(
+        members.groupBy("band").agg(leader, F.count("*").alias("size")).where("size > 1")
+    )
+    return checkpointed(members.drop("n_shingles").join(shared, "band").where("node != leader"), "buckets")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -128,39 +133,63 @@ def _filter_by_bitmaps(likeness: Likeness, batches: Iterator[pa.RecordBatch]) ->
         yield pairs.select(["a", "b"]).filter(likeness.allows(sizes, np.fromiter(bounds, np.int64)))
 
 
+def _texts_of(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """`node` and `text` of each node that occurs in `wanted`."""
+    keys = broadcast_if_few(
+        nodes.select("node", *ROW_KEY).join(wanted.select("node").distinct(), "node", "semi")
+    )
+    return checkpointed(texts.join(keys, ROW_KEY).select("node", "text").distinct(), "candidate-texts")
+
+
 def _confirm(candidates: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The candidate pairs whose full sets of shingles are alike."""
     pairs = checkpointed(candidates, "candidates")
     if pairs.isEmpty():
         return pairs
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = broadcast_if_few(nodes.join(ends, "node").select("node", *ROW_KEY))
-    node_texts = checkpointed(
-        texts.join(wanted, ROW_KEY).select("node", "text").distinct(), "candidate-texts"
-    )
+    node_texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, texts)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=8)(likeness.shingles)
         for batch in batches:
             sets = zip(map(shingles, as_bytes(batch["text_a"])), map(shingles, as_bytes(batch["text_b"])))
-            alike = [likeness.allows(len(left) + len(right), len(left ^ right)) for left, right in sets]
+            alike = [likeness.holds(left, right) for left, right in sets]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     return checkpointed(_with_both_ends(pairs, node_texts, "text").mapInArrow(compare, _PAIR_SCHEMA), "links")
 
 
-def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """Deal the nodes of divided buckets into tiles, so that any two of different groups share one.
+def _with_plausible_partner(members: DataFrame, nodes: DataFrame, likeness: Likeness, side: int) -> DataFrame:
+    """The nodes that may be linked to another group of their bucket, judged by their sketches alone.
+
+    The buckets of one leader are merged here, so that a text need not travel once for each band.
+    """
+    tiles = _tiles(members.selectExpr("band AS bucket", "leader", "node", "component"), nodes, side)
+    thinned = tiles.groupBy(_TILE).applyInArrow(lambda tile: _thin_tile(likeness, tile), tiles.schema)
+    return checkpointed(thinned.selectExpr("leader AS bucket", "node", "component").distinct(), "suspects")
+
+
+def _link_suspects(
+    suspects: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness, side: int
+) -> DataFrame:
+    """Confirmed links that join the groups within each tile of suspects."""
+    if suspects.isEmpty():
+        return suspects.selectExpr("node AS a", "node AS b")
+    tiles = _tiles(suspects, nodes.join(_texts_of(suspects, nodes, texts), "node"), side).groupBy(_TILE)
+    return checkpointed(tiles.applyInArrow(lambda tile: _link_tile(likeness, tile), _PAIR_SCHEMA), "links")
+
+
+def _tiles(members: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
+    """Deal the nodes of each divided `bucket` into tiles, so that any two of different groups share one.
 
     The bucket's largest group and the outsiders are each cut into parts of about `side` nodes. A tile is
     a part of the outsiders with one more part, so the largest group is never held against itself.
     """
-    groups = members.groupBy("band", "component").count()
-    buckets = groups.groupBy("band").agg(
+    groups = members.groupBy("bucket", "component").count()
+    buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total")
     )
     divided = buckets.where("total > largest.count").selectExpr(
-        "band",
+        "bucket",
         "largest.component AS largest",
         f"ceil((total - largest.count) / {side}) AS outer_parts",
         f"ceil(largest.count / {side}) AS inner_parts",
@@ -169,28 +198,48 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
                  pmod(hash(node), outer_parts))"""
     partners = "sequence(0, outer_parts + IF(component = largest, 0, inner_parts) - 1)"
     return (
-        members.join(checkpointed(divided, "divided-buckets"), "band")
-        .selectExpr("band", "node", "component", f"{part} AS part", f"explode({partners}) AS partner")
+        members.join(checkpointed(divided, "divided-buckets"), "bucket")
+        .join(nodes.drop(*ROW_KEY, "digest", "least_id", "bands"), "node")
+        .selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
         .where("part != partner")
         .withColumn("tile", F.expr("shiftleft(least(part, partner), 32) + greatest(part, partner)"))
-        .drop("part", "partner")
+        .drop("part", "partner", *divided.columns[1:])
     )
 
 
-def _search_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
-    """The pairs of different groups that neither their sizes nor their bitmaps rule out."""
-    tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-    node, component, size = (tile[name].to_numpy() for name in ("node", "component", "n_shingles"))
-    bitmaps = tile["bitmap"].to_pylist()
+def _thin_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
+    tile = tile.sort_by(_BY_SIZE)
+    has_partner = np.zeros(tile.num_rows, bool)
+    for row, partners in _plausible_partners(likeness, tile, tile["component"].to_numpy()):
+        has_partner[row] = has_partner[partners] = True
+    return tile.filter(has_partner)
+
+
+def _link_tile(likeness: Likeness, tile: pa.Table) -> pa.Table:
+    tile = tile.sort_by(_BY_SIZE)
+    group, links = tile["component"].to_numpy().copy(), []
+    shingles = lru_cache(maxsize=32)(
+        lambda row: likeness.shingles(tile["text"][row].as_buffer().to_pybytes())
+    )
+    for row, partners in _plausible_partners(likeness, tile, group):
+        for other in partners.tolist():
+            if group[other] != group[row] and likeness.holds(shingles(row), shingles(other)):
+                links.append((group[row], group[other]))
+                group[group == group[other]] = group[row]
+    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+
+
+def _plausible_partners(
+    likeness: Likeness, tile: pa.Table, group: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For rows in order of size, the later rows of another group that neither size nor bitmap rules out."""
+    size, bitmaps, width = tile["n_shingles"].to_numpy(), tile["bitmap"].to_pylist(), 0
     beyond = np.searchsorted(size * likeness.percent, size * 100, side="right")
-    left, right, width = [], [], 0
-    for row in np.flatnonzero(beyond > np.arange(len(node)) + 1).tolist():
+    for row in np.flatnonzero(beyond > np.arange(len(size)) + 1).tolist():
         if len(bitmaps[row]) != width:
             width, base = len(bitmaps[row]), row
             folded = np.stack([fold(bitmap, width) for bitmap in bitmaps[row:]])
-        others = row + np.flatnonzero(component[row : beyond[row]] != component[row])
+        others = row + np.flatnonzero(group[row : beyond[row]] != group[row])
         unshared = np.bitwise_count(folded[others - base] ^ folded[row - base]).sum(axis=1, dtype=np.int64)
-        partners = node[others[likeness.allows(size[row] + size[others], unshared)]].tolist()
-        left += [node[row]] * len(partners)
-        right += partners
-    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+        if len(partners := others[likeness.allows(size[row] + size[others], unshared)]):
+            yield row, partners
