@@ -87,6 +87,11 @@ def clean_raw_folder(raw_dir: str, table: PartitionedTable, rebuild: bool = Fals
     show("Rows before and after cleaning", account.fillna("total"), len(present) + 1)
 
 
+def load_files(raw_dir: str, table: PartitionedTable) -> None:
+    """`clean_raw_folder` without its report, for a folder that may well be empty."""
+    plan_load(table, records_of(table).parse(raw_dir)).run()
+
+
 @dataclass(frozen=True)
 class Load:
     """The parsed `files` that a table has yet to take in, among the `current` versions of all files.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.changes import changed_reports
-from wakeline.plans.cleaning import plan_load, records_of
+from wakeline.plans.cleaning import Load, plan_load, records_of
 from wakeline.plans.landing import Landing, is_safe_name, land_deliveries
 from wakeline.sources.deliveries import DeliverySource
 from wakeline.sources.raw_files import holds_file
@@ -40,16 +40,16 @@ def land_revisions(deliveries: DataFrame, source: DeliverySource, revised_dir: s
     return land_deliveries(deliveries.where(F.col("delivery_id").isin(due)), source, f"{root.path}/{latest}")
 
 
-def parse_revisions(revised_dir: str, table: PartitionedTable) -> None:
-    """Make the landed revisions the newest versions of their files, for the next load of the table."""
+def plan_revisions(revised_dir: str, table: PartitionedTable) -> Load:
+    """Parse the landed revisions as the newest versions of their files, and plan their load."""
     for name in sorted(Folder(table.spark, revised_dir).names(), key=int):
         records_of(table).parse(f"{revised_dir}/{name}")
+    return plan_load(table)
 
 
 def reload_revised_files(revised_dir: str, table: PartitionedTable) -> DataFrame:
     """Let the landed revisions replace their namesakes in the table; returns the changed reports."""
-    parse_revisions(revised_dir, table)
-    load = plan_load(table)
+    load = plan_revisions(revised_dir, table)
     stored = table.read(load.revised_dates)
     changes = materialize(changed_reports(stored, load.revise(stored)), "changed-reports")
     load.run()

@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 
 from wakeline.console import show, tell
 from wakeline.operators.cleaning import movements
-from wakeline.plans.cleaning import (
-    clean_raw_folder,
-    cleaned_table,
-    loaded_files,
-    plan_load,
-    read_cleaned,
-    records_of,
-)
+from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, loaded_files, read_cleaned, records_of
 from wakeline.plans.clustering import SUMMARY, cluster_and_store, read_cluster_sizes, read_labels
 from wakeline.plans.landing import Landing, land_deliveries
 from wakeline.plans.profiling import profile_records
-from wakeline.plans.redelivery import land_revisions, parse_revisions
+from wakeline.plans.redelivery import land_revisions, plan_revisions
 from wakeline.plans.reports import REPORTS, build_reports, export_reports, read_export, read_report
 from wakeline.session import local_frame, union_all
 from wakeline.sources.deliveries import DeliverySource
@@ -126,8 +119,7 @@ class Workflow:
         """Clean the daily files that the cleaned table lacks, then take in the landed revisions."""
         table = self.cleaned
         clean_raw_folder(self.layout.raw, table, self.rebuild)
-        parse_revisions(self.layout.revised, table)
-        plan_load(table).run()
+        plan_revisions(self.layout.revised, table).run()
 
     def cluster(self) -> None:
         """Learn the movement clusters and label every movement."""

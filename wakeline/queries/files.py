@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import audits
-from wakeline.plans.cleaning import read_cleaned
+from wakeline.plans.cleaning import load_files, read_cleaned
 from wakeline.plans.profiling import profile_raw_folder
 from wakeline.plans.redelivery import land_revisions, reload_revised_files
 from wakeline.queries.inputs import new_workflow
@@ -90,7 +90,8 @@ UNION ALL SELECT 'clustered_records', count(*) FROM cleaned
 def reload_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first deliveries, swap in the revised ones, and list the reports that changed."""
     workflow = new_workflow(spark, data_dir)
-    workflow.run(["land", "clean"])
+    workflow.land()
+    load_files(workflow.layout.raw, workflow.cleaned)
     land_revisions(workflow.deliveries, workflow.source, workflow.layout.revised)
     return reload_revised_files(workflow.layout.revised, workflow.cleaned)
 

@@ -1,19 +1,18 @@
 """Keeping stored tables right as corrections and further periods come in."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.measures import mean_speed
 from wakeline.plans.archive import add_period, start_history, store_typed_archive
-from wakeline.plans.cleaning import store_cleaned
+from wakeline.plans.cleaning import load_files, store_cleaned
 from wakeline.plans.corrections import (
     apply_batches,
     daily_report_table,
     refresh_daily_report,
     store_daily_report,
 )
+from wakeline.plans.redelivery import land_revisions, plan_revisions
 from wakeline.queries.inputs import new_workflow
 from wakeline.queries.quality import clean_reports
 from wakeline.queries.sql_parts import (
@@ -73,9 +72,11 @@ def maintain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table after the archive, daily files, corrections and revised files, with each row's origin."""
     workflow = new_workflow(spark, data_dir)
     history = start_history(archived_reports(spark, data_dir), workflow.layout.cleaned)
-    workflow.run(["land", "clean"])
+    workflow.land()
+    load_files(workflow.layout.raw, history)
     apply_batches(history, resent_reports(spark, data_dir))
-    replace(workflow, take_revisions=True).run(["land", "clean"])
+    land_revisions(workflow.deliveries, workflow.source, workflow.layout.revised)
+    plan_revisions(workflow.layout.revised, history).run()
     origin = "CASE WHEN resend_id IS NOT NULL THEN 'resend' WHEN from_file THEN 'file' ELSE 'archive' END"
     return history.read().selectExpr(
         *REPORT_COLUMNS, "event_ts", "event_date", f"{origin} AS origin", "resend_id"
