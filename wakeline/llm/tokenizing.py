@@ -16,21 +16,25 @@ ID_BYTES = 4
 MAX_CACHED_WORDS = 600_000
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_PROBE = "  The Fox's den,\tit's 1984!\n\nÉté: Straße (x2) don't  stop?! a.b ΟΔΟΣ 漢字 é ".encode()
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([!#$%&*,.:;?]*)")
+_PROBE = "  The Fox's den,\tit's 1984!\n\nÉté: Straße (x2) don't  stop?! a.b ΟΔΟΣ 漢字 e\u0301 ".encode()
 
 
 class TextEncoder(dict):
     """Encodes UTF-8 texts as little-endian 32-bit ids, remembering the ids of the words it has met.
 
     Words are encoded on their own only if the tokenizer is found to ignore blanks and case and to
-    split off punctuation. Any other tokenizer is given each text whole.
+    split off punctuation; plain words then go straight to its model. Any other tokenizer is given
+    each text whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): self._as_model_reads(letter) for letter in _PLAIN_LETTERS}
         self._is_wordwise = self._by_words(_PROBE) == self._whole(_PROBE.decode())
 
     def encode(self, text: bytes) -> bytes:
@@ -42,18 +46,25 @@ class TextEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         plain = _PLAIN_WORD.fullmatch(text)
-        if plain and (stem := plain[1].lower()) != text:
-            self[word] = self[stem.encode()] + self[plain[2].encode()]
+        if not plain:
+            ids = self._whole(text)
+        elif (stem := plain[1].lower()) != text:
+            ids = self[stem.encode()] + self[plain[2].encode()]
         else:
-            self[word] = self._whole(text)
-        return self[word]
+            ids = _pack_ids([token.id for token in self._model.tokenize(stem.translate(self._spelling))])
+        self[word] = ids
+        return ids
+
+    def _as_model_reads(self, letter: str) -> str:
+        if self._tokenizer.pre_tokenizer is None:
+            return letter
+        return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(letter))
 
     def _by_words(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
     def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
@@ -64,9 +75,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     any other. The tokenizer file is read where the job is submitted and sent to the executors.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    ending = struct.pack("<I", end_id)
+    ending = _pack_ids([end_id])
     schema = pa.schema(
-        {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+        {
+            "doc_id": pa.int64(),
+            "piece": pa.int32(),
+            "start": pa.int64(),
+            "length": pa.int64(),
+            "ids": pa.binary(),
+        }
     )
 
     def cut(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -82,3 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
             yield pa.record_batch([list(column) for column in zip(*pieces)], schema=schema)
 
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(encode, PIECE_SCHEMA)
+
+
+def _pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
