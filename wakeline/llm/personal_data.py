@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import ROW_KEY, checkpointed, keyed_texts, same_row
+from wakeline.llm.documents import ROW_KEY, broadcast_if_few, checkpointed, keyed_texts, same_row
 from wakeline.llm.identifier_rules import rule_spans
 from wakeline.llm.text_spans import locate_matches, replace_spans
 
@@ -105,7 +105,8 @@ def spread_belief(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -
         seeds.groupBy("kind").agg((F.count("*") / instances).alias("base_rate")), "rates"
     )
     for _ in range(bootstrap.iterations):
-        extracted = edges.join(trusted_patterns(edges, beliefs, base_rates, bootstrap), "pattern")
+        trusted = broadcast_if_few(trusted_patterns(edges, beliefs, base_rates, bootstrap))
+        extracted = edges.join(trusted, "pattern")
         any_is_right = 1 - F.exp(F.sum(F.log1p(-F.col("confidence"))))
         votes = extracted.groupBy("instance", "kind").agg(F.round(any_is_right, 9).alias("belief"))
         unseen = _strongest_kind(votes).join(seeds, "instance", "left_anti")
