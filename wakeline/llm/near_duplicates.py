@@ -67,7 +67,8 @@ def group_near_duplicates(
 
     labelled = _labelled(nodes.select("node", "digest", "least_id"), components)
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    grouped = sketches.join(labelled.join(least, "component"), "digest")
+    # Spark splits a skewed join only if neither side comes straight from an aggregation on its key.
+    grouped = sketches.join(labelled.join(checkpointed(least, "groups"), "component"), "digest")
     by_row = grouped.select(*ROW_KEY, "n_shingles", "component_id").distinct()
     component_id = F.coalesce("component_id", "doc_id")
     return texts.join(by_row, ROW_KEY, "left").select(
