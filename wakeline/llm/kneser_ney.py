@@ -78,11 +78,12 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A trained model: a parcel of trigram `counts` for each shard."""
+    """A trained model: a parcel of trigram `counts` for each shard, and their `shares` of all tokens."""
 
     vocabulary: Vocabulary
     smoothing: Smoothing
     counts: DataFrame
+    shares: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each `id_key` its `n_texts`, `n_tokens` (words and ends) and `log_perplexity` in nats.
@@ -90,7 +91,8 @@ class KneserNeyModel:
         A null text is an empty one. Rows with the same id are scored together.
         """
         texts = keyed_texts(docs)
-        copies = F.lit(1 + text_bytes(texts) // (SHARDS * TEXT_BYTES_PER_TASK))
+        tasks = text_bytes(texts) / TEXT_BYTES_PER_TASK
+        copies = F.lit([1 + int(tasks * share) for share in self.shares])[F.col("shard")]
         postings = parcels.from_texts(texts, SHARDS, partial(_send_postings, self.vocabulary))
         look_up = partial(_score_shard, self.smoothing, self.vocabulary.spelling_cost)
         schema = "id_key bigint, n_texts bigint, n_tokens bigint, cost double"
@@ -115,16 +117,17 @@ def train_kneser_ney(docs: DataFrame, max_words: int = 16_000) -> KneserNeyModel
     counted = checkpointed(parcels.exchange(partial_counts, SHARDS, _merge_counts), "trigrams")
 
     trigram_spectrum, bigram_spectrum = np.zeros((2, 6), np.int64)
-    followed = np.zeros(len(vocabulary.spelling_cost), np.int64)
+    followed, sizes = np.zeros(len(vocabulary.spelling_cost), np.int64), np.ones(SHARDS)
     for summary in Inbox(parcels.of_kind(counted, "summary").toArrow()).each("summary"):
         trigram_spectrum += summary.trigram_spectrum
         bigram_spectrum += summary.bigram_spectrum
         followed[: len(summary.followed)] += summary.followed
+        sizes += summary.sizes
     seen = np.flatnonzero(followed).astype(np.uint64)
     lowest = _Level(seen, followed[seen], discounts(_spectrum(followed[seen])))
     unigrams = lowest.interpolate(np.arange(len(followed), dtype=np.uint64), 1 / len(followed))
     smoothing = Smoothing(discounts(trigram_spectrum), discounts(bigram_spectrum), unigrams)
-    return KneserNeyModel(vocabulary, smoothing, parcels.of_kind(counted, "counts"))
+    return KneserNeyModel(vocabulary, smoothing, parcels.of_kind(counted, "counts"), sizes / sizes.sum())
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -213,6 +216,7 @@ def _merge_counts(inbox: Inbox) -> Iterator[Parcel]:
         inbox.shard,
         trigram_spectrum=_spectrum(counts),
         bigram_spectrum=_spectrum(continuations),
+        sizes=(np.arange(SHARDS) == inbox.shard) * counts.sum(),
         followed=np.bincount((bigrams & _TOKEN_MASK).view(np.int64)),
     )
 
