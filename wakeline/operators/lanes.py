@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import earth_centred
 from wakeline.functions.rules import MAX_REALISTIC_KNOTS, is_moving
-from wakeline.functions.times import seconds_between
 from wakeline.operators.proximity import CubeGrid
 from wakeline.operators.segments import PIECE, RUN, chain_pieces, number_pieces
 from wakeline.operators.tracks import is_sailed, measured_legs
@@ -64,13 +63,17 @@ def trip_shapes(fixes: DataFrame, min_reach_nm: float) -> DataFrame:
 
     A trip is a longest chain of legs under way, from leaving one call to reaching the next. It goes on
     across a silence if the vessel is next heard about as far on as its speed would have taken it.
+    A silence that begins or ends at rest may also hold part of the call.
     """
     usual_knots = F.expr("greatest(from_sog, to_sog)")
     fastest = F.least(usual_knots / MIN_PROGRESS, F.lit(MAX_REALISTIC_KNOTS))
-    kept_going = F.col("implied_knots").between(MIN_PROGRESS * usual_knots, fastest)
+    slowest = F.when(is_moving("from_sog") & is_moving("to_sog"), MIN_PROGRESS * usual_knots).otherwise(0)
+    kept_going = F.col("implied_knots").between(slowest, fastest)
+    under_way = F.when(slowest > 0, F.col("seconds")).otherwise(3600 * F.col("distance_nm") / usual_knots)
     sailed = (
         measured_legs(fixes.where("sog IS NOT NULL"), ["sog"])
         .where((is_moving("from_sog") | is_moving("to_sog")) & (is_sailed() | kept_going))
+        .withColumn("seconds", F.greatest(under_way, F.lit(1)))
         .withColumnsRenamed({"from_ts": "start_ts", "to_ts": "end_ts"})
         # In whole metres the legs tile their trip exactly, so each point falls on exactly one.
         .withColumn("metres", F.expr(f"greatest(1, ceil(distance_nm * {_METRES_PER_NM}))"))
@@ -136,12 +139,13 @@ def _trip_of_each_piece(numbered: DataFrame) -> DataFrame:
         F.expr("min(start_ts) AS start_ts"),
         F.expr("max(end_ts) AS end_ts"),
         F.expr("sum(metres) AS metres"),
+        F.expr("sum(seconds) AS seconds"),
     )
     trip = Window.partitionBy(*RUN)
     return chain_pieces(pieces, _follows_on).select(
         *PIECE,
         F.min("start_ts").over(trip).alias("trip_start"),
-        F.sum(seconds_between("start_ts", "end_ts")).over(trip).alias("trip_seconds"),
+        F.sum("seconds").over(trip).alias("trip_seconds"),
         F.sum("metres").over(trip).alias("trip_metres"),
         (F.sum("metres").over(trip.orderBy("start_ts")) - F.col("metres")).alias("metres_before"),
     )
