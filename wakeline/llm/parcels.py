@@ -9,6 +9,7 @@ With very many shards a parcel would hold only a word or two. So no sender addre
 parcels and deals them out again.
 """
 
+import io
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
@@ -38,7 +39,7 @@ _ARROW_SCHEMA = pa.schema(
         "arrays": pa.map_(pa.string(), pa.binary()),
     }
 )
-_HEADER = "<3s?Bq"
+_HEADER = "<3s?q"
 _DISTINCT = " values"
 _PARCELS_PER_BATCH = 256
 
@@ -46,35 +47,47 @@ Parcel = dict
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress numbers: as differences if they are sorted, and one byte position at a time."""
-    integers = values.view(f"<u{values.itemsize}")
+    """Compress numbers, as differences if they are sorted.
+
+    First come the lowest bytes of all numbers and a bitmap of those that have more, then the same for those.
+    """
     ascending = bool(np.all(values[1:] >= values[:-1]))
-    bits = integers.astype("<u8")
+    bits = values.view(f"<u{values.itemsize}")
     if ascending:
-        bits = np.diff(bits, prepend=np.uint64(0))
-    width = (int(bits.max(initial=0)).bit_length() + 7) // 8
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(bits))
-    pieces = [struct.pack(_HEADER, values.dtype.str.encode(), ascending, width, len(bits))]
-    for plane in bits.view(np.uint8).reshape(-1, 8).T[:width]:
-        pieces.append(stream.compress(np.ascontiguousarray(plane)))
-        pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        bits = np.diff(bits, prepend=bits.dtype.type(0))
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    pieces = [struct.pack(_HEADER, values.dtype.str.encode(), ascending, len(bits))]
+    while len(bits):
+        has_more = bits > 0xFF
+        for plane in (bits.astype(np.uint8), np.packbits(has_more)):
+            pieces += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        bits = np.compress(has_more, bits) >> 8
     return b"".join([*pieces, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The array that `pack` was given."""
-    type_code, ascending, width, count = struct.unpack_from(_HEADER, packed)
-    planes = np.frombuffer(zstandard.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8)
-    bits, dtype = np.zeros(count, "<u8"), np.dtype(type_code.decode())
-    for target, plane in zip(bits.view(np.uint8).reshape(-1, 8).T, planes.reshape(width, count)):
-        target[:] = plane
-    return (np.cumsum(bits) if ascending else bits).astype(f"<u{dtype.itemsize}", copy=False).view(dtype)
+    type_code, ascending, count = struct.unpack_from(_HEADER, packed)
+    stream = io.BytesIO(
+        zstandard.ZstdDecompressor().decompressobj().decompress(packed[struct.calcsize(_HEADER) :])
+    )
+    dtype, planes = np.dtype(type_code.decode()), []
+    while count:
+        lowest, bitmap = (np.frombuffer(stream.read(size), np.uint8) for size in (count, (count + 7) // 8))
+        longer = np.flatnonzero(np.unpackbits(bitmap).view(bool))
+        planes.append((lowest, longer))
+        count = len(longer)
+    bits = np.empty(0, f"<u{dtype.itemsize}")
+    for lowest, longer in reversed(planes):
+        higher, bits = bits << 8, lowest.astype(bits.dtype)
+        bits[longer] |= higher
+    return (np.cumsum(bits, dtype=bits.dtype) if ascending else bits).view(dtype)
 
 
 def parcel(kind: str, shard: int, span: int = 1, /, **arrays: np.ndarray) -> Parcel:
     """One parcel. Arrays of the `ROW_KEY` repeat a few values many times, and list each only once."""
     for name in arrays.keys() & ROW_KEY:
-        arrays[name], arrays[name + _DISTINCT] = pd.factorize(arrays[name])
+        arrays[name], arrays[name + _DISTINCT] = pd.factorize(arrays[name], sort=name == "id_key")
     packed = [(name, pack(arrays[name])) for name in sorted(arrays)]
     return {"kind": kind, "shard": shard, "span": span, "arrays": packed}
 
