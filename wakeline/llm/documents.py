@@ -46,10 +46,14 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(unwanted, same_row(docs, unwanted), "left_anti")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Store and count narrow rows. If they are few, a join with them leaves its other side in place."""
+def broadcast_if_few(keys: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Store and count narrow rows. If they are few, a join with them leaves its other side in place.
+
+    A row that holds a list counts as its number of `entries`.
+    """
     stored = checkpointed(keys, "keys")
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+    count = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
 
 
 def checkpointed(rows: DataFrame, label: str) -> DataFrame:

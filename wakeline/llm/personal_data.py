@@ -82,7 +82,7 @@ def redact_personal_data(
 
     spans = F.transform(F.concat("ruled", "discovered"), labelled).alias("spans")
     found = find_personal_data(docs, seeds, bootstrap).select(*ROW_KEY, spans)
-    found = checkpointed(found.where("size(spans) > 0").dropDuplicates(ROW_KEY), "personal-data")
+    found = broadcast_if_few(found.where("size(spans) > 0").dropDuplicates(ROW_KEY), F.size("spans"))
     redacted = F.when(found["spans"].isNotNull(), replace_spans(docs["text"], found["spans"]))
     rows = docs.join(found, same_row(docs, found), "left").select(
         F.struct(docs["*"]).alias("doc"), redacted.alias("redacted")
