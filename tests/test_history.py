@@ -154,6 +154,15 @@ def test_new_keys_and_losing_repeats_rewrite_no_stored_file(spark, site):
     assert site.speeds() == [(1, 10), (1, 10)]
 
 
+def test_correction_with_nan_and_null_values_changes_no_file_when_it_comes_again(site):
+    site.store(on(1))
+    odd = on(1, cog=float("nan"), heading=None, vessel_name=" lower case ")
+    site.correct(odd)
+    before = data_files(site.layout.cleaned)
+    site.correct(odd)
+    assert data_files(site.layout.cleaned) == before
+
+
 def test_file_with_swapped_columns_is_reported(site, capsys):
     write_daily_file(site.raw / "usual.csv", [on(1)])
     (site.raw / "swapped.csv").write_text(CSV_HEADER.replace("longitude,latitude", "latitude,longitude"))

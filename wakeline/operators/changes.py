@@ -29,7 +29,9 @@ def upsert(old: DataFrame, new: DataFrame, key: Sequence[str], **values: str) ->
     )
 
 
-def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False) -> DataFrame:
+def merge_reports(
+    stored: DataFrame, incoming: DataFrame, replace: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Rows of a cleaned table together with further reports as received; again one row per key.
 
     The highest `resend_id` wins. Without one, a record `from_file` comes before any other report,
@@ -38,7 +40,7 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False)
     that is not a correction.
 
     A correction or replacement gets the `action` 'updated' if its key also came as an ordinary
-    report, else 'inserted'.
+    report, else 'inserted'. The `carry` columns of a stored row stay with its key, whichever report wins.
     """
     overrides = replace or "resend_id" in incoming.columns
     old = as_received(stored).withColumn("gives_way", F.lit(replace))
@@ -56,8 +58,11 @@ def merge_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False)
             F.expr(f"min({row}) AS winner"),
             F.expr(f"min({other}) AS other"),
             F.expr("bool_and(action <=> 'inserted') AS is_new_key"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in carry),
+        )
+        .selectExpr(
+            *REPORT_KEY, "winner.*", "IF(winner.from_file, other, NULL) AS displaced", "is_new_key", *carry
         )
-        .selectExpr(*REPORT_KEY, "winner.*", "IF(winner.from_file, other, NULL) AS displaced", "is_new_key")
         .withColumn("action", F.expr("IF(action IS NULL OR is_new_key, action, 'updated')"))
     )
     return with_event_time(normalise_reversibly(winners)).selectExpr(*stored.columns)

@@ -9,7 +9,7 @@ from wakeline.operators.changes import merge_reports
 from wakeline.operators.cleaning import with_event_time
 from wakeline.schema import REPORT_KEY
 from wakeline.storage.tables import PartitionedTable
-from wakeline.storage.updates import MAX_BROADCAST_KEYS, Keys, update_rows
+from wakeline.storage.updates import MAX_BROADCAST_KEYS, ORIGIN, Keys, upsert_rows
 
 
 def merge_into(
@@ -26,5 +26,5 @@ def merge_into(
     sizes = table.partitions_of(with_event_time(valid))
     if sizes:
         keys = Keys(valid, REPORT_KEY, sum(sizes.values()), max_broadcast_keys)
-        update_rows(table, sizes, keys, lambda stored: merge_reports(stored, valid, replace))
+        upsert_rows(table, sizes, keys, lambda stored: merge_reports(stored, valid, replace, carry=ORIGIN))
     return list(sizes)

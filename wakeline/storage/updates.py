@@ -14,6 +14,9 @@ MAX_BROADCAST_KEYS = 1_000_000
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 MAX_SMALL_FILES = 8
 
+# The file that holds a key's row, and that row as it is stored.
+ORIGIN = ("file", "stored_row")
+
 
 class Keys:
     """The keys of at most `count` rows, by which the rows of another frame are picked or left out.
@@ -38,39 +41,58 @@ class Keys:
         return rows.join(self._hashes, self._matches, "anti")
 
 
+def upsert_rows(table: PartitionedTable, partitions: Iterable, keys: Keys, merge: Transform) -> None:
+    """In a table with one row per key, replace the rows with these keys by `merge(those rows)`, all or none.
+
+    The rows come with their `ORIGIN`, which `merge` hands on to the one row that it returns for each
+    key, and leaves null for a new key. So one scan and the merge's own shuffle tell what has changed.
+    Only files that lose a row are rewritten; new rows alone are appended.
+    """
+    table.recover()
+    row, folders = F.expr(f"struct({', '.join(table.schema.names)})"), _filled_folders(table, partitions)
+    merged = merge(keys.pick(table.read_files(folders, with_file=True)).withColumn("stored_row", row))
+    if not folders:
+        table.append(merged.select(table.schema.names))
+        return
+    is_changed = ~row.eqNullSafe(F.col("stored_row"))
+    _settle(table, keys, merged.withColumns({"changed": is_changed, "stays": F.lit(True)}).drop("stored_row"))
+
+
 def update_rows(
     table: PartitionedTable, partitions: Iterable, keys: Keys, change: Transform, label: str | None = None
 ) -> None:
     """Replace the rows with these keys in these partitions by `change(those rows)`, all or none.
 
-    Only files that lose a row are rewritten; new rows alone are appended. The table has no equal rows.
+    Unlike `upsert_rows`, a key may have any number of rows before and after, but no two equal ones.
     An update whose `label` the table already bears is skipped, so it may safely be offered twice.
     """
     table.recover()
     if label is not None and table.has_label(label):
         return
-    columns, stored = table.schema.names, table.files(partitions)
-    if not stored:
+    columns, folders = table.schema.names, _filled_folders(table, partitions)
+    if not folders:
         table.swap([], table.rebalance(change(table.read_files([])).select(columns)), label)
         return
-    before = keys.pick(table.read_files({name.partition("/")[0] for name in stored}, with_file=True))
+    before = keys.pick(table.read_files(folders, with_file=True))
     after = change(before.drop("file")).selectExpr(*columns, "NULL AS file")
-    fates = before.union(after).groupBy(columns).agg(
-        F.expr("max(file) AS file"), F.expr("bool_or(file IS NULL) AS stays")
+    fates = (
+        before.union(after)
+        .groupBy(columns)
+        .agg(F.expr("max(file) AS file"), F.expr("bool_or(file IS NULL) AS stays"))
     )
-    with cached(fates):
-        changed = {
-            file for (file,) in fates.where("NOT stays OR file IS NULL").select("file").distinct().collect()
-        }
-        if changed:
-            losing = sorted(changed - {None})
-            arriving = fates.where(F.col("stays") & (F.isnull("file") | F.col("file").isin(losing)))
-            rows = keys.leave_out(table.read_files(losing)).union(arriving.select(columns))
-            table.swap(losing, table.rebalance(rows), label)
+    _settle(table, keys, fates.withColumn("changed", F.expr("NOT stays OR file IS NULL")), label)
 
 
-def gather_small_files(table: PartitionedTable, partitions: Iterable, most: int = MAX_SMALL_FILES) -> None:
-    """Merge the small files of each of these partitions that has more than `most` of them."""
+def gather_small_files(
+    table: PartitionedTable,
+    partitions: Iterable,
+    most: int = MAX_SMALL_FILES,
+    condense: Transform = lambda rows: rows,
+) -> None:
+    """Merge the small files of each of these partitions that has more than `most` of them.
+
+    `condense` may put fewer rows that mean the same in the place of theirs.
+    """
     table.recover()
     gathered = []
     for partition in partitions:
@@ -78,4 +100,18 @@ def gather_small_files(table: PartitionedTable, partitions: Iterable, most: int
             small = [name for name in files if table.folder.usage(name)[1] < SMALL_FILE_BYTES]
             gathered += small if len(small) > most else []
     if gathered:
-        table.swap(gathered, table.rebalance(table.read_files(gathered)))
+        table.swap(gathered, table.rebalance(condense(table.read_files(gathered))))
+
+
+def _filled_folders(table: PartitionedTable, partitions: Iterable) -> set[str]:
+    return {name.partition("/")[0] for name in table.files(partitions)}
+
+
+def _settle(table: PartitionedTable, keys: Keys, fates: DataFrame, label: str | None = None) -> None:
+    """Rewrite each `file` with a `changed` row. A row that `stays` is written unless its file is kept."""
+    with cached(fates):
+        if changed := {file for (file,) in fates.where("changed").select("file").distinct().collect()}:
+            losing = sorted(changed - {None})
+            arriving = fates.where(F.col("stays") & (F.isnull("file") | F.col("file").isin(losing)))
+            rows = keys.leave_out(table.read_files(losing)).union(arriving.selectExpr(*table.schema.names))
+            table.swap(losing, table.rebalance(rows), label)
