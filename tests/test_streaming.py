@@ -193,6 +193,21 @@ def test_log_of_many_small_files_is_compacted(spark, tmp_path, job):
     assert len(log.files()) == 1
 
 
+def test_map_appends_to_its_totals_and_sums_them_up_once_they_lie_in_many_files(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveTrafficMap)
+    feed.send([report(mmsi=f"2000000{n:02d}") for n in range(40)])
+    feed.run()
+    totals = feed.new_job().totals
+    totals.rewrite(totals.partitions(), lambda rows: rows.repartition(MAX_SMALL_FILES - 1), rebalance=False)
+    feed.send([report(mmsi="200000007", base_date_time=at(minutes=1))])
+    with table_traffic() as traffic:
+        feed.run()
+    assert traffic.rows_written == 3, "one row each for the log, the totals and the map"
+    feed.send([report(mmsi="200000007", base_date_time=at(minutes=2))])
+    assert_equals_batch_form(feed, LiveTrafficMap)
+    assert (len(totals.files()), totals.read().count()) == (1, 40)
+
+
 def test_width_of_the_position_state_is_a_parameter(spark, tmp_path):
     feed = Feed(spark, tmp_path, partial(LivePositions, state_partitions=3, vessel_buckets=2))
     feed.send([report(mmsi=f"2000000{n:02d}") for n in range(20)])

@@ -26,9 +26,10 @@ _READING = "struct(longitude, latitude, sog)"
 class LiveTrafficMap(MergingJob):
     """Ends equal to the batch map, although a late repeat can move a report to another cell.
 
-    The batch's keys are looked up in a log of the winning readings. Each new winner is added to, and
-    the one it displaces taken from, totals per cell and vessel, from which the changed cells follow.
-    The log is written last, and the totals note the batch, so a repeated batch counts once.
+    The batch's keys are looked up in a log of the winning readings. What each new winner adds to a
+    cell and vessel, less what the one it displaces had added, is appended to the totals, and only the
+    changed cells are summed anew. The log is written last, and the totals note the batch, so a
+    repeated batch counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -66,6 +67,7 @@ class LiveTrafficMap(MergingJob):
                 self._add(differences, bands, str(batch_id))
                 self.log.append(winners.select(*REPORT_KEY, "now.*", "event_date"))
         gather_small_files(self.log, dates)
+        gather_small_files(self.totals, bands, condense=_summed)
 
     def result(self) -> DataFrame:
         return self.cells.read().drop("latitude_band")
@@ -83,16 +85,11 @@ class LiveTrafficMap(MergingJob):
 
     def _add(self, differences: DataFrame, bands: dict[int, int], batch: str) -> None:
         if not self.totals.has_label(batch):
-            both = self.totals.read(bands).unionByName(differences).groupBy(*CELL, "mmsi", "latitude_band")
-            totals = both.agg(
-                F.expr("sum(reports) AS reports"),
-                F.expr(f"CAST(sum(speed_sum) AS {SUM_TYPE}) AS speed_sum"),
-                F.expr("sum(speed_count) AS speed_count"),
-            )
-            self.totals.swap(self.totals.files(bands), self.totals.rebalance(totals), batch)
+            self.totals.swap([], self.totals.rebalance(differences), batch)
+        # The earth has 6.5 million cells, which bounds the side that Spark may choose to broadcast.
+        touched = self.totals.read(bands).join(differences.select(*CELL).distinct(), list(CELL), "semi")
         fresh = (
-            self.totals.read(bands)
-            .join(differences.select(*CELL).distinct(), list(CELL))
+            _summed(touched)
             .groupBy(*CELL, "latitude_band")
             .agg(
                 F.expr("sum(reports) AS total_records"),
@@ -103,6 +100,15 @@ class LiveTrafficMap(MergingJob):
         self.cells.rewrite(bands, lambda stored: upsert(stored, fresh, CELL).where("total_records > 0"))
 
 
+def _summed(totals: DataFrame) -> DataFrame:
+    """The same totals in one row per cell and vessel."""
+    return totals.groupBy(*CELL, "mmsi", "latitude_band").agg(
+        F.expr("sum(reports) AS reports"),
+        F.expr(f"CAST(sum(speed_sum) AS {SUM_TYPE}) AS speed_sum"),
+        F.expr("sum(speed_count) AS speed_count"),
+    )
+
+
 def _differences(winners: DataFrame) -> DataFrame:
     """What the new winners add to each cell and vessel, less what the displaced ones had added."""
     signed = winners.selectExpr(
@@ -116,7 +122,7 @@ def _differences(winners: DataFrame) -> DataFrame:
         .groupBy(*map_cell(), "mmsi")
         .agg(
             F.expr("sum(sign) AS reports"),
-            exact_sum("sog").alias("speed_sum"),
+            exact_sum("sog").cast(SUM_TYPE).alias("speed_sum"),
             F.expr("sum(IF(sog IS NULL, 0, sign)) AS speed_count"),
         )
         .withColumn("latitude_band", F.expr(_BAND))
