@@ -27,10 +27,12 @@ def sample_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+def run_sql(
+    sql: str, data_dir: str, tables: Collection[str] = TABLES
+) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         cursor = connection.execute(sql)
         columns = [(name, _SPARK_TYPES.get(str(kind))) for name, kind, *_ in cursor.description]
