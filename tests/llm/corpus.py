@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.building import frame
+from tests.comparing import run_sql
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -78,6 +79,11 @@ def sample_rows(data_dir: str, table: str = "documents") -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives for a query on the corpus tables."""
+    return run_sql(sql, data_dir, ("documents", "benchmark"))[1]
+
+
 def words_of(text: str | None, lower: bool = True, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
     """The words of a text, found the plain way."""
     text = re.sub("[A-Z]+", lambda match: match[0].lower(), text or "") if lower else text or ""

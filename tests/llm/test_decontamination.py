@@ -8,9 +8,9 @@ import pytest
 
 from tests.building import frame, values
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, numbered, odd_rows, sample_rows, windows_of, words_of
+from tests.llm.corpus import documents, numbered, odd_rows, sample_rows, sql_rows, windows_of, words_of
 from wakeline.llm.decontamination import drop_contaminated, find_contamination
-from wakeline.llm.queries import benchmark_contamination
+from wakeline.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEM_SCHEMA = "item_id bigint, text string"
@@ -66,4 +66,6 @@ def test_query_equals_a_plain_search(spark, sample_dir):
         )
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(benchmark_contamination(spark, sample_dir).collect(), expected)
+    result = benchmark_contamination(spark, sample_dir).collect()
+    assert_same_rows(result, expected)
+    assert_same_rows(result, sql_rows(BENCHMARK_CONTAMINATION_SQL, sample_dir))

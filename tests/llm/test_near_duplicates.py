@@ -7,10 +7,19 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import document, documents, numbered, odd_rows, sample_rows, windows_of, words_of
+from tests.llm.corpus import (
+    document,
+    documents,
+    numbered,
+    odd_rows,
+    sample_rows,
+    sql_rows,
+    windows_of,
+    words_of,
+)
 from wakeline.llm.minhash import Likeness, circulant_minhash, fold, parity_bitmap
 from wakeline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from wakeline.llm.queries import near_duplicate_groups
+from wakeline.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 
 RESULT = ["doc_id", "n_shingles", "component_id", "kept"]
 
@@ -86,6 +95,6 @@ def test_bitmaps_never_overstate_a_difference():
 
 
 def test_query_equals_all_pairs(spark, sample_dir):
-    assert_same_rows(
-        near_duplicate_groups(spark, sample_dir).collect(), plain_groups(sample_rows(sample_dir), 2)
-    )
+    result = near_duplicate_groups(spark, sample_dir).collect()
+    assert_same_rows(result, plain_groups(sample_rows(sample_dir), 2))
+    assert_same_rows(result, sql_rows(NEAR_DUPLICATE_GROUPS_SQL, sample_dir))

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, windows_of, words_of
+from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, sql_rows, windows_of, words_of
 from wakeline.llm import parcels
-from wakeline.llm.queries import repeated_passage_removal
+from wakeline.llm.queries import REPEATED_PASSAGE_REMOVAL_SQL, repeated_passage_removal
 from wakeline.llm.repeated_passages import CountMinSketch, remove_repeated_passages
 
 
@@ -65,4 +65,6 @@ def test_query_equals_a_plain_pass_over_the_corpus(spark, sample_dir):
         (*row[:3], sha256(" ".join(row[3]).encode()).hexdigest())
         for row in plain_removal(sample_rows(sample_dir), 20)
     ]
-    assert_same_rows(repeated_passage_removal(spark, sample_dir).collect(), expected)
+    result = repeated_passage_removal(spark, sample_dir).collect()
+    assert_same_rows(result, expected)
+    assert_same_rows(result, sql_rows(REPEATED_PASSAGE_REMOVAL_SQL, sample_dir))

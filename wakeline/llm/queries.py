@@ -1,6 +1,10 @@
-"""Ready-made corpus queries. Each takes a session and the folder of the tables."""
+"""Ready-made corpus queries. Each takes a session and the folder of the tables.
+
+Where every value of a result is fixed, DuckDB SQL beside the query states it the plain way.
+"""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,8 @@ SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
+_LOWERED_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data: counts and a digest of the ruled spans, then all spans."""
@@ -52,6 +58,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(docs, Likeness(shingle_words=2)).drop(*ROW_KEY)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE
+split AS (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+paired AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(words[2:]) AS follower
+           FROM split),
+shingles AS (SELECT DISTINCT doc_id, concat_ws(' ', word, follower) AS shingle
+             FROM paired WHERE follower IS NOT NULL OR n_words = 1),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (SELECT a.doc_id AS here, b.doc_id AS there FROM sized a JOIN sized b USING (shingle)
+          WHERE 100 * least(a.size, b.size) >= 80 * greatest(a.size, b.size)
+          GROUP BY a.doc_id, b.doc_id, a.size, b.size
+          HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents
+                           UNION SELECT doc_id, there FROM reached JOIN links ON here = other),
+sizes AS (SELECT DISTINCT doc_id, size FROM sized)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, size"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a Pitman-Yor model of six sevenths of the corpus."""
     docs = read_table(spark, data_dir, "documents")
@@ -110,6 +135,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (SELECT doc_id, text FROM documents
+               UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark),
+split AS (SELECT doc_id, item_id, row_number() OVER () AS text_no,
+                 regexp_extract_all({_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM texts),
+sizes AS (SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE doc_id IS NULL AND len(words) > 0),
+placed AS (SELECT * EXCLUDE (words), len(words) AS n, unnest(words) AS word, unnest(range(n)) AS start
+           FROM split),
+runs AS (SELECT *, list(word) OVER ahead AS run FROM placed
+         WINDOW ahead AS (PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)),
+windows AS (SELECT doc_id, item_id, size, start, array_to_string(run[:size], ' ') AS phrase
+            FROM runs JOIN sizes ON start + size <= n AND (doc_id IS NOT NULL OR size = least(n, 10))),
+hits AS (SELECT own.doc_id, item.item_id, unnest(range(own.start, own.start + own.size)) AS place
+         FROM windows own JOIN windows item USING (phrase)
+         WHERE own.doc_id IS NOT NULL AND item.doc_id IS NULL),
+counted AS (SELECT doc_id, len(words) AS n_words FROM split WHERE doc_id IS NOT NULL)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM counted LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
@@ -122,6 +169,21 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGE_REMOVAL_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM split),
+windows AS (SELECT *, CASE WHEN place + 20 <= n THEN string_agg(word, ' ') OVER ahead END AS phrase
+            FROM placed
+            WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+marked AS (SELECT *, phrase IS NOT NULL AND row_number() OVER copies > 1 AS is_repeat
+           FROM windows WINDOW copies AS (PARTITION BY phrase ORDER BY doc_id, place)),
+covered AS (SELECT *, bool_or(is_repeat) OVER recent AS removed
+            FROM marked WINDOW recent AS (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def labelled_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """A classifier that trusts the documents which the table `labels` calls good."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
