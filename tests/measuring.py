@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from wakeline.operators.changes import merge_reports
 from wakeline.storage.tables import PartitionedTable
 
 
@@ -41,6 +42,20 @@ def table_traffic() -> Iterator[Traffic]:
         yield traffic
 
 
+@contextmanager
+def compared_reports(module: str) -> Iterator[list[tuple[int, int]]]:
+    """The numbers of stored and of incoming rows in each call of `merge_reports` by this module."""
+    calls = []
+
+    def merge(stored, incoming, *arguments, **options):
+        calls.append((stored.count(), incoming.count()))
+        return merge_reports(stored, incoming, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(f"{module}.merge_reports", merge)
+        yield calls
+
+
 def _rows_under(path: Path) -> int:
     return sum(
         pq.read_metadata(file).num_rows for file in ([path] if path.is_file() else path.rglob("*.parquet"))

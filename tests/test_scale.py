@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, report
+from tests.measuring import compared_reports
 from wakeline.operators.audits import repeated_keys
 from wakeline.operators.cleaning import clean, fixes, rejected
 from wakeline.operators.fleet import vessel_register
 from wakeline.operators.maps import geographic_traffic
 from wakeline.operators.segments import stops_and_trips
 from wakeline.operators.tracks import coverage_gaps, daily_distance
+from wakeline.plans.cleaning import store_cleaned
+from wakeline.plans.merging import merge_into
 from wakeline.queries import clusters, fleet, maps, quality, tracks, traffic
 
 ROWS = 240_000
@@ -119,3 +122,25 @@ def test_copies_of_a_hot_key_are_spread_even_where_all_are_needed(spark, setting
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffles = shuffles_of(operator(skewed(spark, one_instant=True)))
     assert max(map(max, shuffles)) < max(map(sum, shuffles)) / 5
+
+
+def test_large_merge_compares_only_shared_keys_and_shuffles_no_large_file(spark, settings, tmp_path):
+    reports = skewed(spark, one_instant=False).where("base_date_time < '2025-11-02'")
+    old, new = (reports.where(f"base_date_time {side} '2025-11-01 23'") for side in ("<", ">="))
+    winner = old.where("base_date_time = '2025-11-01 00:00:00'").withColumn("longitude", F.lit(-1.0))
+    table = store_cleaned(clean(old), str(tmp_path / "table"))
+    whole_table = sum(map(sum, shuffles_of(table.rebalance(table.read()))))
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    shuffled, swap = [], table.swap
+
+    def measured_swap(files, rows, label=None):
+        shuffled.extend(map(sum, shuffles_of(rows)))
+        swap(files, rows, label)
+
+    table.swap = measured_swap
+    with compared_reports("wakeline.plans.merging") as compared:
+        merge_into(table, new.union(winner), max_broadcast_keys=100)
+    assert compared == [(1, 1)]
+    assert 0 < sum(shuffled) < whole_table / 4
+    expected = clean(reports.union(winner))
+    assert sorted(table.read().select(expected.columns).collect()) == sorted(expected.collect())

@@ -12,7 +12,7 @@ from wakeline.storage.csv_export import read_csv, read_header, write_csv
 from wakeline.storage.folders import Folder
 from wakeline.storage.scratch import materialize, scratch_dir
 from wakeline.storage.tables import REPLACED, PartitionedTable
-from wakeline.storage.updates import Keys, update_rows
+from wakeline.storage.updates import MAX_SMALL_FILES, Keys, gather_small_files, update_rows
 
 FIRST, SECOND = date(2025, 11, 1), date(2025, 11, 2)
 
@@ -75,6 +75,29 @@ def test_labelled_update_is_applied_once(table):
     assert values(table.read(), "n") == [2, 3, 100]
 
 
+@pytest.mark.parametrize(("max_broadcast", "most_picked"), [(0, 5000), (100, 600)])
+def test_many_keys_split_rows_without_a_shuffled_join(spark, settings, capsys, max_broadcast, most_picked):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, keys = spark.range(5000), Keys(spark.range(500), ["id"], 500, max_broadcast)
+    picked = values(keys.pick(rows), "id")
+    assert picked[:500] == list(range(500)) and len(picked) <= most_picked
+    assert sorted(picked + values(keys.leave_out(rows), "id")) == list(range(5000))
+    keys.pick(rows).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_files_as_large_as_a_task_writes_them_are_not_gathered(spark, table, settings):
+    rows = spark.range(0, 20_000, 1, MAX_SMALL_FILES + 1)
+    table.swap([], rows.selectExpr("hash(id) AS n", f"DATE '{FIRST}' AS event_date"))
+    before = table.files()
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    gather_small_files(table, [FIRST])
+    assert table.files() == before
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    gather_small_files(table, [FIRST])
+    assert len(table.files([FIRST])) == 1
+
+
 def test_rewrite_that_fails_in_a_task_changes_nothing(table):
     with pytest.raises(Exception, match="task is lost"):
         table.rewrite([FIRST], lambda rows: rows.where("raise_error('task is lost') IS NULL"))

@@ -42,11 +42,8 @@ def merge_reports(
     A correction or replacement gets the `action` 'updated' if its key also came as an ordinary
     report, else 'inserted'. The `carry` columns of a stored row stay with its key, whichever report wins.
     """
-    overrides = replace or "resend_id" in incoming.columns
     old = as_received(stored).withColumn("gives_way", F.lit(replace))
-    new = incoming.where(is_valid()).withColumns(
-        {"gives_way": F.lit(False), "action": F.lit("inserted" if overrides else None)}
-    )
+    new = _with_action(incoming, replace).withColumn("gives_way", F.lit(False))
     # The least row wins, so false comes before true and the ids count downwards.
     precedence = "isnull(resend_id), ~resend_id, gives_way, isnull(from_file)"
     values = ", ".join(DISPLACED_TYPES)
@@ -68,6 +65,12 @@ def merge_reports(
     return with_event_time(normalise_reversibly(winners)).selectExpr(*stored.columns)
 
 
+def unopposed_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False) -> DataFrame:
+    """The rows that `merge_reports` adds for reports whose keys no other row has, made with no shuffle."""
+    new = stored.limit(0).unionByName(_with_action(incoming, replace), allowMissingColumns=True)
+    return with_event_time(normalise_reversibly(new)).selectExpr(*stored.columns)
+
+
 def without_file_records(stored: DataFrame) -> DataFrame:
     """Rows of a cleaned table as they would be had no daily file come."""
     displaced = stored.where("displaced IS NOT NULL").select(
@@ -108,3 +111,8 @@ def changed_reports(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where("change IS NOT NULL")
     )
+
+
+def _with_action(incoming: DataFrame, replace: bool) -> DataFrame:
+    overrides = replace or "resend_id" in incoming.columns
+    return incoming.where(is_valid()).withColumn("action", F.lit("inserted" if overrides else None))

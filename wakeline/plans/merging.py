@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wakeline.functions.rules import is_valid
-from wakeline.operators.changes import merge_reports
+from wakeline.operators.changes import merge_reports, unopposed_reports
 from wakeline.operators.cleaning import with_event_time
 from wakeline.schema import REPORT_KEY
-from wakeline.storage.tables import PartitionedTable
-from wakeline.storage.updates import MAX_BROADCAST_KEYS, ORIGIN, Keys, upsert_rows
+from wakeline.storage.tables import PartitionedTable, Transform
+from wakeline.storage.updates import MAX_BROADCAST_KEYS, ORIGIN, Keys, shared_keys, upsert_rows
 
 
 def merge_into(
@@ -20,11 +20,22 @@ def merge_into(
 ) -> list[date | None]:
     """Apply `merge_reports` to the stored rows with these keys; returns the dates that were looked at.
 
-    No other date is read, and a stored file is rewritten only if one of its rows loses.
+    No other date is read, and a stored file is rewritten only if one of its rows loses. Of a large
+    batch, only the reports that share their key with another row are sorted and compared.
     """
     valid = reports.where(is_valid())
     sizes = table.partitions_of(with_event_time(valid))
-    if sizes:
-        keys = Keys(valid, REPORT_KEY, sum(sizes.values()), max_broadcast_keys)
-        upsert_rows(table, sizes, keys, lambda stored: merge_reports(stored, valid, replace, carry=ORIGIN))
+
+    def merge(incoming: DataFrame) -> Transform:
+        return lambda stored: merge_reports(stored, incoming, replace, carry=ORIGIN)
+
+    if (count := sum(sizes.values())) > max_broadcast_keys:
+        table.recover()
+        stored = table.read(sizes)
+        both = stored.select(*REPORT_KEY).union(valid.select(*REPORT_KEY))
+        with shared_keys(both, REPORT_KEY, max_broadcast_keys) as keys:
+            unopposed = unopposed_reports(stored, keys.leave_out(valid), replace)
+            upsert_rows(table, sizes, keys, merge(keys.pick(valid)), unopposed)
+    elif count:
+        upsert_rows(table, sizes, Keys(valid, REPORT_KEY, count, max_broadcast_keys), merge(valid))
     return list(sizes)

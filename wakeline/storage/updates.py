@@ -1,19 +1,26 @@
 """Changing single rows of a partitioned table at the cost of the files that hold them."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import cached
+from wakeline.session import cached, setting
 from wakeline.storage.tables import PartitionedTable, Transform
 
-# Each key is broadcast as a hash of eight bytes.
+# Each key is broadcast as a hash of eight bytes. More keys share as many words of 64 bits.
 MAX_BROADCAST_KEYS = 1_000_000
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 MAX_SMALL_FILES = 8
 
+# A task that writes to no more partitions than this need not sort its rows, and so spills none.
+_MAX_OPEN_FILES = 16
+# Parquet takes about a quarter of a row's shuffled size, and a file is small below a quarter of that.
+_SMALL_FILES_PER_TASK = 16
+
 # The file that holds a key's row, and that row as it is stored.
 ORIGIN = ("file", "stored_row")
 
@@ -21,16 +28,25 @@ ORIGIN = ("file", "stored_row")
 class Keys:
     """The keys of at most `count` rows, by which the rows of another frame are picked or left out.
 
-    Keys are compared by their hash, so on rare occasions another row is picked too. Few keys are
-    broadcast, and the other frame is then not shuffled; the rows are the same either way.
+    The other frame is never shuffled. Few keys are broadcast as hashes, so on rare occasions another
+    key is picked too. Many are folded into a Bloom filter of `max_broadcast` rows, which picks more
+    other keys the fuller it is. Either way, all rows of a key are treated alike in every frame.
     """
 
     def __init__(
         self, rows: DataFrame, key: Sequence[str], count: int, max_broadcast: int = MAX_BROADCAST_KEYS
     ):
-        hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
-        self._hashes = F.broadcast(hashes) if count <= max_broadcast else hashes.distinct()
-        self._matches = F.xxhash64(*key) == F.col("key_hash")
+        """The rows have the `key` columns, or their `xxhash64` as `key_hash`."""
+        own = F.xxhash64(*key)
+        hashes = rows.select("key_hash" if "key_hash" in rows.columns else own.alias("key_hash"))
+        if count <= max_broadcast:
+            self._hashes, self._matches = F.broadcast(hashes), own == F.col("key_hash")
+            return
+        word, bits = _place_in_filter(F.col("key_hash"), max_broadcast)
+        words = hashes.groupBy(word.alias("key_word")).agg(F.bit_or(bits).alias("key_bits"))
+        word, bits = _place_in_filter(own, max_broadcast)
+        self._hashes = F.broadcast(words)
+        self._matches = (word == F.col("key_word")) & (bits.bitwiseAND(F.bitwise_not("key_bits")) == 0)
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -41,21 +57,39 @@ class Keys:
         return rows.join(self._hashes, self._matches, "anti")
 
 
-def upsert_rows(table: PartitionedTable, partitions: Iterable, keys: Keys, merge: Transform) -> None:
+@contextmanager
+def shared_keys(
+    rows: DataFrame, key: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+) -> Iterator[Keys]:
+    """For the length of a block, the keys that several of the rows have. Only hashes are shuffled."""
+    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    with cached(counts.where("count > 1").drop("count")) as hashes:
+        yield Keys(hashes, key, hashes.count(), max_broadcast)
+
+
+def upsert_rows(
+    table: PartitionedTable,
+    partitions: Iterable,
+    keys: Keys,
+    merge: Transform,
+    adding: DataFrame | None = None,
+) -> None:
     """In a table with one row per key, replace the rows with these keys by `merge(those rows)`, all or none.
 
     The rows come with their `ORIGIN`, which `merge` hands on to the one row that it returns for each
     key, and leaves null for a new key. So one scan and the merge's own shuffle tell what has changed.
-    Only files that lose a row are rewritten; new rows alone are appended.
+    Only files that lose a row are rewritten; new rows alone are appended. `adding` holds finished rows
+    of further new keys, which arrive in the same swap.
     """
     table.recover()
     row, folders = F.expr(f"struct({', '.join(table.schema.names)})"), _filled_folders(table, partitions)
     merged = merge(keys.pick(table.read_files(folders, with_file=True)).withColumn("stored_row", row))
     if not folders:
-        table.append(merged.select(table.schema.names))
+        _swap_rows(table, keys, [], merged.select(table.schema.names), adding)
         return
     is_changed = ~row.eqNullSafe(F.col("stored_row"))
-    _settle(table, keys, merged.withColumns({"changed": is_changed, "stays": F.lit(True)}).drop("stored_row"))
+    fates = merged.withColumns({"changed": is_changed, "stays": F.lit(True)}).drop("stored_row")
+    _settle(table, keys, fates, adding=adding)
 
 
 def update_rows(
@@ -97,7 +131,7 @@ def gather_small_files(
     gathered = []
     for partition in partitions:
         if len(files := table.files([partition])) > most:
-            small = [name for name in files if table.folder.usage(name)[1] < SMALL_FILE_BYTES]
+            small = _small_files(table, files)
             gathered += small if len(small) > most else []
     if gathered:
         table.swap(gathered, table.rebalance(condense(table.read_files(gathered))))
@@ -107,11 +141,54 @@ def _filled_folders(table: PartitionedTable, partitions: Iterable) -> set[str]:
     return {name.partition("/")[0] for name in table.files(partitions)}
 
 
-def _settle(table: PartitionedTable, keys: Keys, fates: DataFrame, label: str | None = None) -> None:
+def _place_in_filter(key_hash: Column, words: int) -> tuple[Column, Column]:
+    """A key's word in a Bloom filter, and its three bits there. A shift counts only its last six bits."""
+    one = F.lit(1).cast("bigint")
+    a, b, c = (F.call_function("shiftleft", one, F.hash(key_hash, F.lit(n))) for n in range(3))
+    return F.pmod(key_hash, F.lit(max(words, 1))), a.bitwiseOR(b).bitwiseOR(c)
+
+
+def _small_files(table: PartitionedTable, files: Iterable[str]) -> list[str]:
+    """The files that rebalancing would make much larger. Any others would come out of it as they went in."""
+    advised = table.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.search(r"(\d+)([kmgtp]?)", advised.lower()).groups()
+    task_bytes = int(number) * 1024 ** "bkmgtp".index(unit)
+    limit = min(SMALL_FILE_BYTES, task_bytes // _SMALL_FILES_PER_TASK)
+    return [name for name in files if table.folder.usage(name)[1] < limit]
+
+
+def _settle(
+    table: PartitionedTable,
+    keys: Keys,
+    fates: DataFrame,
+    label: str | None = None,
+    adding: DataFrame | None = None,
+) -> None:
     """Rewrite each `file` with a `changed` row. A row that `stays` is written unless its file is kept."""
     with cached(fates):
-        if changed := {file for (file,) in fates.where("changed").select("file").distinct().collect()}:
+        changed = {file for (file,) in fates.where("changed").select("file").distinct().collect()}
+        if changed or adding is not None:
             losing = sorted(changed - {None})
             arriving = fates.where(F.col("stays") & (F.isnull("file") | F.col("file").isin(losing)))
-            rows = keys.leave_out(table.read_files(losing)).union(arriving.selectExpr(*table.schema.names))
-            table.swap(losing, table.rebalance(rows), label)
+            _swap_rows(table, keys, losing, arriving.selectExpr(*table.schema.names), adding, label)
+
+
+def _swap_rows(
+    table: PartitionedTable,
+    keys: Keys,
+    files: list[str],
+    arriving: DataFrame,
+    adding: DataFrame | None = None,
+    label: str | None = None,
+) -> None:
+    """Take the rows with these keys out of the files, and bring in the others.
+
+    What is left of a large file is written by the task that reads it, with no shuffle and no sort.
+    """
+    small = _small_files(table, files)
+    rows = keys.leave_out(table.read_files(small)).union(arriving) if small else arriving
+    rows = table.rebalance(rows if adding is None else rows.union(adding))
+    if large := set(files).difference(small):
+        rows = keys.leave_out(table.read_files(large)).union(rows)
+    with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
+        table.swap(files, rows, label)
