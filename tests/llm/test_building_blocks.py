@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 from tests.llm.corpus import words_of
 from wakeline.llm.parcels import pack, unpack
 from wakeline.llm.ranking import number_within
-from wakeline.llm.words import LOWER_CASE, Words, text_blocks
+from wakeline.llm.words import LOWER_CASE, Words, full_text_blocks, text_blocks
 
 QUICKLY = settings(deadline=None, database=None, derandomize=True)
 
@@ -46,6 +46,13 @@ def test_blocks_are_bounded_and_never_cut_a_text():
     assert blocks == [["aa", "", "bbb"], ["c" * 50], ["d"]]
 
 
+def test_full_blocks_do_not_depend_on_the_batches():
+    batch = pa.record_batch({"text": ["aa", "", "bbb", "c" * 50, "d"]})
+    for cut in range(6):
+        blocks = full_text_blocks([batch[:cut], batch[cut:]], max_bytes=5)
+        assert [block["text"].to_pylist() for block in blocks] == [["aa", "", "bbb"], ["c" * 50], ["d"]]
+
+
 def test_numbers_have_no_gaps_and_do_not_depend_on_partitioning(spark):
     rows = spark.range(3000).selectExpr("IF(id < 2000, 0, id % 5) AS key", "id DIV 2 AS lane")
     first, second = (sorted(number_within(rows.repartition(n), "key", "n").collect()) for n in (1, 7))

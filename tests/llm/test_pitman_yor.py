@@ -119,6 +119,23 @@ def test_odd_rows_are_counted_exactly_also_when_shards_are_many_and_shared(spark
     )
 
 
+def test_tasks_get_their_texts_a_block_at_a_time(spark):
+    most = parcels.BLOCK_BYTES
+
+    def bounded(batches):
+        for batch in batches:
+            if batch.nbytes > most:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    before = spark.conf.getAll
+    docs = spark.range(0, 600, 1, 1).selectExpr("id AS doc_id", "repeat('x', 10000) AS text")
+    docs = docs.mapInArrow(bounded, docs.schema)
+    scores = score_documents(train_pitman_yor(docs, BRIEFLY), docs).collect()
+    assert sorted((row.doc_id, row.n_known) for row in scores) == [(n, 2) for n in range(600)]
+    assert spark.conf.getAll == before
+
+
 def test_model_of_nothing_knows_no_token(spark):
     rows = numbered(["a b", None])
     model = train_pitman_yor(documents(spark, []), BRIEFLY)

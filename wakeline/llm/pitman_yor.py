@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm import parcels
-from wakeline.llm.arrays import factorize, sum_by
+from wakeline.llm.arrays import factorize, runs, sum_by
 from wakeline.llm.documents import checkpointed, keyed_texts
 from wakeline.llm.parcels import Inbox, Parcel
 from wakeline.llm.seating import sample_tables
@@ -81,7 +82,11 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
     """
     if sampling.samples < 1 or sampling.strength <= 0:
         raise ValueError("samples and strength must be positive")
-    texts = keyed_texts(docs)
+    with parcels.small_buffers(docs.sparkSession):
+        return _train(keyed_texts(docs), sampling)
+
+
+def _train(texts: DataFrame, sampling: Sampling) -> PitmanYorModel:
     layout = plan_layout(texts, sampling.shard_bytes)
     sent = parcels.from_texts(texts, layout.shards, partial(_send_pairs, layout))
     pairs = checkpointed(parcels.exchange(sent, layout.shards, partial(_merge_pairs, layout)), "pairs")
@@ -137,12 +142,21 @@ def _index_words(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.
     return codes, places[context_places], places[len(contexts) :][word_places]
 
 
+def _summed_pairs(received: SimpleNamespace) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes, a key for each distinct pair of their places, and its count. Uses up its input."""
+    codes, keys, word = _index_words(vars(received).pop("context"), vars(received).pop("word"))
+    keys *= len(codes)
+    keys += word
+    del word
+    order = np.argsort(keys)
+    keys = keys[order]
+    heads, _ = runs(keys)
+    return codes, keys[heads], np.add.reduceat(received.count[order], heads)
+
+
 def _merge_pairs(layout: PairLayout, inbox: Inbox) -> Iterator[Parcel]:
     """Sum a shard's pairs. Tell the owners of their words the totals, and which words it will ask about."""
-    received = inbox.merged("pairs")
-    codes, context, word = _index_words(received.context, received.word)
-    keys, places = np.unique(context * len(codes) + word, return_inverse=True)
-    count = sum_by(places, received.count, len(keys))
+    codes, keys, count = _summed_pairs(inbox.merged("pairs"))
     context, word = np.divmod(keys, len(codes))
     yield parcels.parcel("pairs", inbox.shard, context=codes[context], word=codes[word], count=count)
     yield parcels.tally(

@@ -38,16 +38,30 @@ def score_documents(
 
     `score` is the log10 probability of the text, with each token's predictive probability averaged
     over the samples. `base_score` is the same under an add-one unigram model, for comparison. A null
-    text is only an end. Rows with the same id, or with none, are summed as one document.
+    text is only an end. Rows with the same id, or with none, are summed as one document. The sums are
+    computed and stored at once.
     """
-    texts = keyed_texts(docs)
+    with parcels.small_buffers(docs.sparkSession):
+        sums = checkpointed(_document_sums(model, keyed_texts(docs), tokens_per_task), "scores")
+    log_total = float(np.log10(model.tokens + model.distinct_tokens + 1))
+    return sums.select(
+        F.nullif("id_key", F.lit(NULL_ID)).alias("doc_id"),
+        "n_tokens",
+        "n_known",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+    )
+
+
+def _document_sums(model: PitmanYorModel, texts: DataFrame, tokens_per_task: int) -> DataFrame:
     layout = model.layout
     requests = parcels.from_texts(texts, layout.shards, partial(_request_profiles, layout))
     is_about_words = (F.col("kind") == "words") | F.col("kind").startswith("parent")
     asked = model.state.where(is_about_words).unionByName(requests)
     answers = parcels.exchange(asked, layout.shards, partial(_send_profiles, layout, len(model.parents)))
     profiles = checkpointed(answers, "profiles")
-    common = docs.sparkSession.sparkContext.broadcast(parcels.of_kind(profiles, "common").toArrow())
+    common = texts.sparkSession.sparkContext.broadcast(parcels.of_kind(profiles, "common").toArrow())
 
     both_sides = parcels.salted(
         model.state.where(~is_about_words).unionByName(parcels.of_kind(profiles, "profiles")),
@@ -58,16 +72,7 @@ def score_documents(
     parts = parcels.exchange(
         both_sides, shards, partial(_score_shard, model.prior, model.parents, common, shards)
     )
-    sums = parcels.to_rows(parts, _sum_parts, _SUMS_SCHEMA)
-    log_total = float(np.log10(model.tokens + model.distinct_tokens + 1))
-    return sums.select(
-        F.nullif("id_key", F.lit(NULL_ID)).alias("doc_id"),
-        "n_tokens",
-        "n_known",
-        "score",
-        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-    )
+    return parcels.to_rows(parts, _sum_parts, _SUMS_SCHEMA)
 
 
 def _request_profiles(layout: PairLayout, block: pa.RecordBatch) -> Iterator[Parcel]:

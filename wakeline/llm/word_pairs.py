@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wakeline.llm import parcels
 from wakeline.llm.arrays import factorize, mix, runs
 from wakeline.llm.documents import text_bytes
-from wakeline.llm.words import LOWER_CASE, Words, text_blocks
+from wakeline.llm.words import LOWER_CASE, Words, full_text_blocks
 
 # The code that ends a text, and stands before its first word.
 BOUNDARY = 0
@@ -81,7 +81,7 @@ def plan_layout(texts: DataFrame, shard_bytes: int) -> PairLayout:
     length = min(max(4 * shards, MIN_COMMON_WORDS), MAX_COMMON_WORDS) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, parcels.BLOCK_BYTES):
+        for block in full_text_blocks(batches, parcels.BLOCK_BYTES):
             hashes, counts = np.unique(Words(block["text"], LOWER_CASE).hashes(), return_counts=True)
             common = counts > max(1, counts.sum() / (4 * length))
             yield pa.record_batch({"word": hashes[common].view(np.int64), "count": counts[common]})

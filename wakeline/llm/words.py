@@ -41,6 +41,16 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) ->
             row += size
 
 
+def full_text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """`text_blocks` as if all rows had come in one batch."""
+    unfinished = []
+    for batch in filter(len, batches):
+        *full, last = text_blocks([pa.concat_batches([*unfinished, batch])], max_bytes)
+        yield from full
+        unfinished = [last]
+    yield from unfinished
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text."""
     return texts.cast(pa.large_binary()).to_pylist()
