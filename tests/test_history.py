@@ -15,7 +15,7 @@ from tests.building import (
     values,
     write_daily_file,
 )
-from tests.measuring import table_traffic
+from tests.measuring import compared_reports, table_traffic
 from tests.stopping import stopped_at
 from wakeline.operators.cleaning import clean, clean_reversibly
 from wakeline.plans.archive import add_period
@@ -146,6 +146,15 @@ def test_merge_writes_each_row_once_and_only_where_a_stored_row_loses(site, max_
     assert [files for files, _ in site.table.usage().values()] == [1, 2]
 
 
+def test_revision_compares_only_the_keys_that_it_changes(site):
+    others = [on(1, mmsi=f"3000000{n:02d}") for n in range(50)]
+    site.clean(a=[on(1, 1.0), *others])
+    with compared_reports("wakeline.plans.cleaning") as compared:
+        site.clean(a=[on(1, 2.0), *others], b=[on(1, 3.0, mmsi="200000002")])
+    assert compared == [(0, 1)]
+    assert site.speeds() == [(1, 2), (1, 3)] + [(1, 10)] * 50
+
+
 def test_new_keys_and_losing_repeats_rewrite_no_stored_file(spark, site):
     site.store(on(1))
     before = data_files(site.layout.cleaned)

@@ -66,9 +66,9 @@ def merge_reports(
 
 
 def unopposed_reports(stored: DataFrame, incoming: DataFrame, replace: bool = False) -> DataFrame:
-    """The rows that `merge_reports` adds for reports whose keys no other row has, made with no shuffle."""
+    """The rows that `merge_reports` adds for dated reports whose keys no other row has, with no shuffle."""
     new = stored.limit(0).unionByName(_with_action(incoming, replace), allowMissingColumns=True)
-    return with_event_time(normalise_reversibly(new)).selectExpr(*stored.columns)
+    return normalise_reversibly(new).selectExpr(*stored.columns)
 
 
 def without_file_records(stored: DataFrame) -> DataFrame:

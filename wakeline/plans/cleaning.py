@@ -21,9 +21,11 @@ from wakeline.operators.changes import in_one_only, merge_reports, without_file_
 from wakeline.operators.cleaning import clean_reversibly, rejected
 from wakeline.plans.merging import merge_into
 from wakeline.plans.records import ParsedFile, RecordStore
-from wakeline.schema import CLEANED_SCHEMA, MERGE_COLUMNS, REPORT_COLUMNS
+from wakeline.schema import CLEANED_SCHEMA, MERGE_COLUMNS, REPORT_COLUMNS, REPORT_KEY
 from wakeline.session import local_frame
+from wakeline.storage.scratch import materialize
 from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.updates import Keys, replace_rows
 
 _LOADS = "_loads"
 
@@ -96,8 +98,8 @@ def load_files(raw_dir: str, table: PartitionedTable) -> None:
 class Load:
     """The parsed `files` that a table has yet to take in, among the `current` versions of all files.
 
-    It holds no version of the `new_files`. On the `revised_dates`, an earlier version of a file may
-    have left rows that must go.
+    It holds no version of the `new_files`. Under the `revised_keys`, which lie on the `revised_dates`,
+    an earlier version of a file may have left rows that must go.
     """
 
     table: PartitionedTable
@@ -105,21 +107,27 @@ class Load:
     current: list[ParsedFile]
     new_files: list[ParsedFile]
     revised_dates: set[date | None]
+    revised_keys: Keys | None
 
-    def revise(self, stored: DataFrame) -> DataFrame:
-        """The stored rows of the revised dates as they would be had only the current versions come."""
+    def revise(self, stored: DataFrame, keys: Keys | None = None) -> DataFrame:
+        """The stored rows of the revised dates as they would be had only the current versions come.
+
+        With `keys`, only the rows that those pick are given and returned.
+        """
         records = records_of(self.table).read(self.current, self.revised_dates)
+        records = keys.pick(records) if keys else records
         return merge_reports(without_file_records(stored), _from_files(records))
 
     def run(self) -> None:
         """Change the table. The note comes last, so a stopped load is simply repeated."""
         if not self.files:
             return
-        self.table.rewrite(self.revised_dates, self.revise)
-        dates = _dates_of(self.new_files) - self.revised_dates
+        if keys := self.revised_keys:
+            replace_rows(self.table, self.revised_dates, keys, lambda stored: self.revise(stored, keys))
+        dates = _dates_of(self.new_files)
         records = records_of(self.table).read(self.new_files, dates)
         if self.table.files(dates):
-            merge_into(self.table, _from_files(records))
+            merge_into(self.table, _from_files(records), dated=True)
         elif dates:
             self.table.append(_from_files(clean_reversibly(records)))
         _note_load(self.table, self.files, dates | self.revised_dates)
@@ -139,12 +147,17 @@ def plan_load(table: PartitionedTable, present: Sequence[ParsedFile] = ()) -> Lo
 
     # A version between the held and the newest one may have been merged just before a stop.
     doubtful = {file.name for file in unseen if file != due[file.name]}
-    dates = _dates_of([file for file in [*held.values(), *unseen] if file.name in doubtful])
-    if revised := held.keys() & due.keys():
+    revised = held.keys() & due.keys()
+    dates, keys = {}, None
+    if doubtful or revised:
+        versions = [file for file in [*held.values(), *unseen] if file.name in doubtful]
         before, after = (records.read(map(files.get, revised)).where(is_valid()) for files in (held, due))
-        dates |= table.partitions_of(in_one_only(before, after)).keys()
+        changes = records.read(versions).unionByName(in_one_only(before, after))
+        changes = materialize(changes.select(*REPORT_KEY, "event_date"), "revised-keys", records.folder.path)
+        if dates := table.partitions_of(changes):
+            keys = Keys(changes, REPORT_KEY, sum(dates.values()))
     new_files = [file for name, file in due.items() if name not in held]
-    return Load(table, list(due.values()), list((held | due).values()), new_files, dates)
+    return Load(table, list(due.values()), list((held | due).values()), new_files, set(dates), keys)
 
 
 def loaded_files(table: PartitionedTable) -> list[ParsedFile]:

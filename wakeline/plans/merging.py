@@ -17,14 +17,16 @@ def merge_into(
     reports: DataFrame,
     replace: bool = False,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    dated: bool = False,
 ) -> list[date | None]:
     """Apply `merge_reports` to the stored rows with these keys; returns the dates that were looked at.
 
     No other date is read, and a stored file is rewritten only if one of its rows loses. Of a large
-    batch, only the reports that share their key with another row are sorted and compared.
+    batch, only the reports that share their key with another row are sorted and compared. `dated`
+    reports bring their `event_ts` and `event_date`.
     """
-    valid = reports.where(is_valid())
-    sizes = table.partitions_of(with_event_time(valid))
+    valid = (reports if dated else with_event_time(reports)).where(is_valid())
+    sizes = table.partitions_of(valid)
 
     def merge(incoming: DataFrame) -> Transform:
         return lambda stored: merge_reports(stored, incoming, replace, carry=ORIGIN)

@@ -8,21 +8,21 @@ from wakeline.storage.folders import WorkFolder
 from wakeline.storage.tables import read_parquet
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
+def scratch_dir(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    folder = WorkFolder(spark, _shared_root(spark), f"wakeline-{label}")
+    folder = WorkFolder(spark, parent or _shared_root(spark), f"wakeline-{label}")
     folder.discard_at_exit()
     return folder.path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, parent: str | None = None) -> DataFrame:
     """The same rows, computed once and read from Parquet from then on.
 
     This cuts the lineage, survives the loss of executors and lets each later pass read only the
-    columns it needs.
+    columns it needs. `parent` may name another shared folder to work in.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, label)}/rows"
+    path = f"{scratch_dir(spark, label, parent)}/rows"
     rows.write.parquet(path)
     return read_parquet(spark, path, rows.schema)
 

@@ -117,6 +117,14 @@ def update_rows(
     _settle(table, keys, fates.withColumn("changed", F.expr("NOT stays OR file IS NULL")), label)
 
 
+def replace_rows(table: PartitionedTable, partitions: Iterable, keys: Keys, change: Transform) -> None:
+    """`update_rows` for keys that are known to change: each file that holds one is rewritten unchecked."""
+    table.recover()
+    holding = keys.pick(table.read_files(_filled_folders(table, partitions), with_file=True))
+    files = sorted(file for (file,) in holding.select("file").distinct().collect())
+    _swap_rows(table, keys, files, change(keys.pick(table.read_files(files))).select(table.schema.names))
+
+
 def gather_small_files(
     table: PartitionedTable,
     partitions: Iterable,
