@@ -5,12 +5,14 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, numbered, odd_rows, sample_rows
+from wakeline.llm import tokenizing
 from wakeline.llm.packing import assemble_sequences, pack_pieces, plan_best_fit
 from wakeline.llm.queries import TOKENIZER_FILE, packed_sequences
 from wakeline.llm.tokenizing import TextEncoder, token_pieces
@@ -87,6 +89,23 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
         assert encoder.encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_long_words_are_forgotten_before_they_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_BYTES", 10_000, raising=False)
+    tokenizer, rng = Tokenizer.from_file(tokenizer_path()), random.Random(25)
+    encoder = TextEncoder(tokenizer.to_str())
+    for _ in range(100):
+        text = rng.randbytes(100).hex()
+        assert encoder.encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert sum(len(word) + len(ids) for word, ids in encoder.items()) <= 11_000
+
+
+def test_encoders_of_one_process_load_their_tokenizer_once(monkeypatch):
+    loader, definition = Mock(wraps=Tokenizer), Tokenizer.from_file(tokenizer_path()).to_str()
+    monkeypatch.setattr(tokenizing, "Tokenizer", loader)
+    assert len({TextEncoder(definition).encode(b"the same words") for _ in range(3)}) == 1
+    assert loader.from_str.call_count <= 1
+
+
 def test_odd_rows_survive_the_round_trip_through_sequences(spark):
     rows = odd_rows() + numbered("a " * words for words in (62, 63, 64, 127))
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_path(), 1, 64), 64)

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.building import arrow_table, values
 from tests.llm.corpus import DOCUMENT_SCHEMA, documents, numbered, odd_rows, prose
-from wakeline.llm import queries
+from wakeline.llm import parcels, queries
 from wakeline.llm.documents import checkpointed
 
 
@@ -44,6 +44,23 @@ def test_each_stage_catches_its_planted_case_and_leaves_clean_documents_alone(sp
     assert values(pieces, "doc_id") == values(docs, "doc_id")
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "best_fit_packing"])
+def test_python_workers_get_their_texts_a_block_at_a_time(spark, tmp_path, name):
+    most = parcels.BLOCK_BYTES
+
+    def bounded(batches):
+        for batch in batches:
+            if batch.nbytes > most:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    before = spark.conf.getAll
+    data_dir = write_corpus(tmp_path, items=[prose(random.Random(24), 30)])
+    docs = spark.range(0, 600, 1, 1).selectExpr("id AS doc_id", "rpad(id, 10000) AS text", "'aa' AS lang")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs.mapInArrow(bounded, docs.schema), data_dir)
+    assert "doc_id" in result.columns and spark.conf.getAll == before
+
+
 @pytest.mark.parametrize(
     "query",
     [

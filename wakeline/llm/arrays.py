@@ -81,3 +81,12 @@ def sum_by(places: np.ndarray, counts: np.ndarray | int, size: int) -> np.ndarra
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """An Arrow column whose rows are consecutive stretches of the values."""
     return pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), values)
+
+
+def release_freed_memory() -> None:
+    """Give the system back what Arrow and numpy have freed.
+
+    Spark reuses its Python workers, which would otherwise keep the peak of every job they have served.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

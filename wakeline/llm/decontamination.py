@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import as_lists, runs
+from wakeline.llm.arrays import as_lists, release_freed_memory, runs
 from wakeline.llm.documents import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -110,6 +110,7 @@ def _scan(
     sizes: list[int], gram: int, bitmap: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each text's fingerprints that pass the filter, with the words of all windows that chose them."""
+    release_freed_memory()
     for block in text_blocks(batches):
         words = Words(block["text"], WITHOUT_PUNCTUATION)
         found = [np.empty((4, 0), np.int64)]

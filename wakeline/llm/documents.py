@@ -1,5 +1,8 @@
 """Tables of documents: reading them, naming their rows and keeping intermediate results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ ROW_KEY = ["id_key", "text_key"]
 ROW_KEY_SCHEMA = "id_key bigint, text_key bigint"
 NULL_ID = -(1 << 63)
 MAX_BROADCAST_KEYS = 500_000
+BLOCK_BYTES = 4 << 20
+
+_ROWS_PER_READ = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,9 +62,30 @@ def broadcast_if_few(keys: DataFrame, entries: Column | None = None) -> DataFram
     return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
 
 
+@contextmanager
+def small_buffers(spark: SparkSession) -> Iterator[None]:
+    """Within the block, texts and parcels pass through an executor about `BLOCK_BYTES` at a time.
+
+    Spark's defaults suit short rows. With long ones they hold a task's whole input several times over,
+    much of it outside the heap, where nothing bounds it.
+    """
+    with (
+        # A batch ends with the row that takes it over the limit, and should still fit one block.
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BLOCK_BYTES * 31 // 32)),
+        setting(spark, "spark.sql.parquet.columnarReaderBatchSize", str(_ROWS_PER_READ)),
+        # A vectored read fetches each column chunk whole, through a native buffer of its size.
+        setting(spark, "parquet.hadoop.vectored.io.enabled", "false"),
+    ):
+        yield
+
+
 def checkpointed(rows: DataFrame, label: str) -> DataFrame:
-    """The rows, stored in the shared folder. The shuffle files that led to them are freed at once."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """The rows, computed with `small_buffers` and stored in the shared folder.
+
+    The shuffle files that led to them are freed at once.
+    """
+    spark = rows.sparkSession
+    with small_buffers(spark), setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return materialize(rows, label)
 
 

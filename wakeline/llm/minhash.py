@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from wakeline.llm.arrays import GOLDEN, as_lists, mix, offsets, run_heads
+from wakeline.llm.arrays import GOLDEN, as_lists, mix, offsets, release_freed_memory, run_heads
 from wakeline.llm.words import LOWER_CASE, Words, text_blocks
 
 SKETCH_SCHEMA = "digest binary, n_shingles bigint, bands array<bigint>, bitmap binary"
@@ -75,6 +75,7 @@ def fold(bitmap: bytes, width: int) -> np.ndarray:
 
 def sketch_texts(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows that have words, with `SKETCH_SCHEMA` for `text`. Equal words have an equal `digest`."""
+    release_freed_memory()
     for block in text_blocks(batches, max_bytes=1 << 19):
         words = Words(block["text"], LOWER_CASE)
         filled = np.flatnonzero(words.counts)

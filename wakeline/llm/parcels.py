@@ -12,7 +12,6 @@ parcels and deals them out again.
 import io
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from itertools import batched
 from types import SimpleNamespace
 
@@ -21,16 +20,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import groups, mix
-from wakeline.llm.documents import ROW_KEY
+from wakeline.llm.documents import BLOCK_BYTES, ROW_KEY
 from wakeline.llm.words import text_blocks
-from wakeline.session import setting
 
 PARCEL_SCHEMA = "kind string, shard int, span int, arrays map<string, binary>"
-BLOCK_BYTES = 4 << 20
 FAN_OUT = 256
 
 _ARROW_SCHEMA = pa.schema(
@@ -44,28 +41,10 @@ _ARROW_SCHEMA = pa.schema(
 _HEADER = "<3s?q"
 _DISTINCT = " values"
 _PARCELS_PER_BATCH = 256
-_ROWS_PER_READ = 64
 
 Parcel = dict
 
 
-@contextmanager
-def small_buffers(spark: SparkSession) -> Iterator[None]:
-    """Within the block, texts and parcels pass through an executor about `BLOCK_BYTES` at a time.
-
-    Spark's defaults suit short rows. With long ones they hold a task's whole input several times over,
-    much of it outside the heap, where nothing bounds it.
-    """
-    with (
-        # A batch ends with the row that takes it over the limit, and should still fit one block.
-        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BLOCK_BYTES * 31 // 32)),
-        setting(spark, "spark.sql.parquet.columnarReaderBatchSize", str(_ROWS_PER_READ)),
-        # A vectored read fetches each column chunk whole, through a native buffer of its size.
-        setting(spark, "parquet.hadoop.vectored.io.enabled", "false"),
-    ):
-        yield
-
-
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers, as differences if they are sorted.
 

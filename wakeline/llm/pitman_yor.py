@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import parcels
 from wakeline.llm.arrays import factorize, runs, sum_by
-from wakeline.llm.documents import checkpointed, keyed_texts
+from wakeline.llm.documents import checkpointed, keyed_texts, small_buffers
 from wakeline.llm.parcels import Inbox, Parcel
 from wakeline.llm.seating import sample_tables
 from wakeline.llm.word_pairs import PairLayout, plan_layout
@@ -82,7 +82,7 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
     """
     if sampling.samples < 1 or sampling.strength <= 0:
         raise ValueError("samples and strength must be positive")
-    with parcels.small_buffers(docs.sparkSession):
+    with small_buffers(docs.sparkSession):
         return _train(keyed_texts(docs), sampling)
 
 

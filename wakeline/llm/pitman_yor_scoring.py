@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import parcels
 from wakeline.llm.arrays import factorize, find, run_heads, runs, sum_by
-from wakeline.llm.documents import NULL_ID, checkpointed, keyed_texts
+from wakeline.llm.documents import NULL_ID, checkpointed, keyed_texts, small_buffers
 from wakeline.llm.parcels import Inbox, Parcel
 from wakeline.llm.pitman_yor import ParentSize, PitmanYorModel, Prior
 from wakeline.llm.word_pairs import MIN_SHARDS, PairLayout
@@ -41,7 +41,7 @@ def score_documents(
     text is only an end. Rows with the same id, or with none, are summed as one document. The sums are
     computed and stored at once.
     """
-    with parcels.small_buffers(docs.sparkSession):
+    with small_buffers(docs.sparkSession):
         sums = checkpointed(_document_sums(model, keyed_texts(docs), tokens_per_task), "scores")
     log_total = float(np.log10(model.tokens + model.distinct_tokens + 1))
     return sums.select(

@@ -3,17 +3,20 @@
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from wakeline.llm.arrays import release_freed_memory
 from wakeline.llm.documents import keyed_texts
 from wakeline.llm.words import as_bytes, text_blocks
 
 ID_BYTES = 4
 MAX_CACHED_WORDS = 600_000
+MAX_CACHED_BYTES = 16 << 20
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -30,17 +33,17 @@ class TextEncoder(dict):
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _load_tokenizer(definition)
         self._model = self._tokenizer.model
+        self._cached_bytes = 0
         self._spelling = {ord(letter): self._as_model_reads(letter) for letter in _PLAIN_LETTERS}
         self._is_wordwise = self._by_words(_PROBE) == self._whole(_PROBE.decode())
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text, without special tokens around it."""
-        if len(self) > MAX_CACHED_WORDS:
+        if len(self) > MAX_CACHED_WORDS or self._cached_bytes > MAX_CACHED_BYTES:
             self.clear()
+            self._cached_bytes = 0
         return self._by_words(text) if self._is_wordwise else self._whole(text.decode(errors="replace"))
 
     def __missing__(self, word: bytes) -> bytes:
@@ -53,6 +56,7 @@ class TextEncoder(dict):
         else:
             ids = _pack_ids([token.id for token in self._model.tokenize(stem.translate(self._spelling))])
         self[word] = ids
+        self._cached_bytes += len(word) + len(ids)
         return ids
 
     def _as_model_reads(self, letter: str) -> str:
@@ -92,6 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
             yield doc_id, piece, start, len(part) // ID_BYTES, part
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         encoder = TextEncoder(definition.value)
         for block in text_blocks(batches):
             rows = zip(block["doc_id"].to_pylist(), as_bytes(block["text"]))
@@ -101,5 +106,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(encode, PIECE_SCHEMA)
 
 
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer serves all tasks of a worker, as each that is discarded leaves megabytes behind."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
