@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wakeline.operators.changes import merge_reports
 from wakeline.storage.tables import PartitionedTable
@@ -42,6 +42,36 @@ def table_traffic() -> Iterator[Traffic]:
         yield traffic
 
 
+class RowCounter:
+    """Counts the rows that Spark takes from the watched frames, anew each time it computes one."""
+
+    def __init__(self, spark: SparkSession):
+        self._total = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._total.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        total = self._total
+
+        def counted(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(counted, rows.schema)
+
+
+@contextmanager
+def rows_taken(spark: SparkSession, owner, name: str) -> Iterator[RowCounter]:
+    """Watch every frame that `owner.name` returns within the block."""
+    counter, read = RowCounter(spark), getattr(owner, name)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, lambda *arguments, **options: counter.watch(read(*arguments, **options)))
+        yield counter
+
+
 @contextmanager
 def compared_reports(module: str) -> Iterator[list[tuple[int, int]]]:
     """The numbers of stored and of incoming rows in each call of `merge_reports` by this module."""

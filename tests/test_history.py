@@ -15,12 +15,13 @@ from tests.building import (
     values,
     write_daily_file,
 )
-from tests.measuring import compared_reports, table_traffic
+from tests.measuring import compared_reports, rows_taken, table_traffic
 from tests.stopping import stopped_at
 from wakeline.operators.cleaning import clean, clean_reversibly
 from wakeline.plans.archive import add_period
-from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, store_cleaned
+from wakeline.plans.cleaning import clean_raw_folder, cleaned_table, load_files, store_cleaned
 from wakeline.plans.merging import merge_into
+from wakeline.plans.records import RecordStore
 from wakeline.plans.workflow import Layout, Workflow
 from wakeline.schema import CSV_HEADER
 from wakeline.sources.deliveries import LineLog
@@ -155,6 +156,29 @@ def test_revision_compares_only_the_keys_that_it_changes(site):
     assert site.speeds() == [(1, 2), (1, 3)] + [(1, 10)] * 50
 
 
+@pytest.mark.parametrize(("count", "scans"), [(10, 3), (30_000, 1)])
+def test_load_recounts_no_records_and_scans_them_once_if_little_is_stored(spark, site, count, scans):
+    site.store(on(1, 1.0), on(1, 2.0, mmsi="200000002"), report(base_date_time=None, sog=3.0))
+    odd = [on(1, 5.0), on(1, 5.0), report(base_date_time=None, sog=6.0), on(1, mmsi=None), on(2, 200.0)]
+    write_daily_file(site.raw / "a.csv", odd + [on(1, mmsi=f"3{n:08d}") for n in range(count)])
+    with rows_taken(spark, RecordStore, "read") as taken:
+        load_files(str(site.raw), site.table)
+    assert site.speeds() == [(None, 6), (1, 2), (1, 5)] + [(1, 10)] * count
+    assert taken.rows == scans * (count + len(odd))
+
+
+def test_revision_scans_stored_rows_once_to_find_them_and_once_to_rewrite_their_files(spark, site):
+    site.store(on(1, 1.0), report(base_date_time=None, sog=3.0))
+    site.clean(a=[on(1, 2.0), on(1, mmsi="200000002"), report(base_date_time=None, sog=4.0)])
+    write_daily_file(site.raw / "a.csv", [on(1, 5.0), on(1, 5.0), on(1, mmsi="200000002"), on(1, mmsi=None)])
+    table = site.table
+    with rows_taken(spark, table, "read_files") as taken:
+        load_files(str(site.raw), table)
+    assert site.speeds() == [(None, 3), (1, 5), (1, 10)]
+    # The third scan counts the rows for the load's note.
+    assert taken.rows == 3 * 3
+
+
 def test_new_keys_and_losing_repeats_rewrite_no_stored_file(spark, site):
     site.store(on(1))
     before = data_files(site.layout.cleaned)

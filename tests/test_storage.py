@@ -2,6 +2,7 @@
 
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from wakeline.storage.csv_export import read_csv, read_header, write_csv
 from wakeline.storage.folders import Folder
 from wakeline.storage.scratch import materialize, scratch_dir
 from wakeline.storage.tables import REPLACED, PartitionedTable
-from wakeline.storage.updates import MAX_SMALL_FILES, Keys, gather_small_files, update_rows
+from wakeline.storage.updates import MAX_SMALL_FILES, Keys, gather_small_files, replace_rows, update_rows
 
 FIRST, SECOND = date(2025, 11, 1), date(2025, 11, 2)
 
@@ -86,6 +87,16 @@ def test_many_keys_split_rows_without_a_shuffled_join(spark, settings, capsys, m
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
+def test_small_and_large_files_that_lose_a_row_are_rewritten_in_one_scan(spark, table, settings, monkeypatch):
+    table.swap([], spark.range(4, 2000, 1, 1).selectExpr("int(id) AS n", f"DATE '{FIRST}' AS event_date"))
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    monkeypatch.setattr(table, "read_files", Mock(wraps=table.read_files))
+    keys = Keys(spark.sql("VALUES (3), (1999) AS t(n)"), ["n"], 2)
+    replace_rows(table, [FIRST, None], keys, tenfold)
+    assert table.read_files.call_count == 2
+    assert values(table.read(), "n") == sorted([1, 2, 30, *range(4, 1999), 19990])
+
+
 def test_files_as_large_as_a_task_writes_them_are_not_gathered(spark, table, settings):
     rows = spark.range(0, 20_000, 1, MAX_SMALL_FILES + 1)
     table.swap([], rows.selectExpr("hash(id) AS n", f"DATE '{FIRST}' AS event_date"))

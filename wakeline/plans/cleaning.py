@@ -19,7 +19,7 @@ from wakeline.functions.rules import is_valid
 from wakeline.operators.audits import with_removed
 from wakeline.operators.changes import in_one_only, merge_reports, without_file_records
 from wakeline.operators.cleaning import clean_reversibly, rejected
-from wakeline.plans.merging import merge_into
+from wakeline.plans.merging import Outline, merge_into
 from wakeline.plans.records import ParsedFile, RecordStore
 from wakeline.schema import CLEANED_SCHEMA, MERGE_COLUMNS, REPORT_COLUMNS, REPORT_KEY
 from wakeline.session import local_frame
@@ -127,7 +127,8 @@ class Load:
         dates = _dates_of(self.new_files)
         records = records_of(self.table).read(self.new_files, dates)
         if self.table.files(dates):
-            merge_into(self.table, _from_files(records), dated=True)
+            outline = Outline(records.where(is_valid()), dates, sum(file.records for file in self.new_files))
+            merge_into(self.table, _from_files(records), dated=True, outline=outline)
         elif dates:
             self.table.append(_from_files(clean_reversibly(records)))
         _note_load(self.table, self.files, dates | self.revised_dates)

@@ -1,6 +1,9 @@
 """Merging further reports into a stored cleaned table."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +12,27 @@ from wakeline.operators.changes import merge_reports, unopposed_reports
 from wakeline.operators.cleaning import with_event_time
 from wakeline.schema import REPORT_KEY
 from wakeline.storage.tables import PartitionedTable, Transform
-from wakeline.storage.updates import MAX_BROADCAST_KEYS, ORIGIN, Keys, shared_keys, upsert_rows
+from wakeline.storage.updates import (
+    MAX_BROADCAST_KEYS,
+    ORIGIN,
+    AllKeys,
+    Keys,
+    key_hashes,
+    shared_keys,
+    upsert_rows,
+)
+
+
+@dataclass(frozen=True)
+class Outline:
+    """What a merge must know of the valid reports before it looks at their values.
+
+    `keys` has a row for each of them. They lie on no other `dates`, and are at most `count`.
+    """
+
+    keys: DataFrame
+    dates: Collection[date | None]
+    count: int
 
 
 def merge_into(
@@ -18,26 +41,44 @@ def merge_into(
     replace: bool = False,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
     dated: bool = False,
+    outline: Outline | None = None,
 ) -> list[date | None]:
     """Apply `merge_reports` to the stored rows with these keys; returns the dates that were looked at.
 
     No other date is read, and a stored file is rewritten only if one of its rows loses. Of a large
     batch, only the reports that share their key with another row are sorted and compared. `dated`
-    reports bring their `event_ts` and `event_date`.
+    reports bring their `event_ts` and `event_date`. An `outline` saves the scan that would make one.
     """
     valid = (reports if dated else with_event_time(reports)).where(is_valid())
-    sizes = table.partitions_of(valid)
+    outline = outline or outline_of(table, valid)
+    dates, count = outline.dates, outline.count
 
     def merge(incoming: DataFrame) -> Transform:
         return lambda stored: merge_reports(stored, incoming, replace, carry=ORIGIN)
 
-    if (count := sum(sizes.values())) > max_broadcast_keys:
+    if count > max_broadcast_keys:
         table.recover()
-        stored = table.read(sizes)
-        both = stored.select(*REPORT_KEY).union(valid.select(*REPORT_KEY))
+        stored = table.read(dates)
+        both = key_hashes(stored, REPORT_KEY).union(key_hashes(outline.keys, REPORT_KEY))
         with shared_keys(both, REPORT_KEY, max_broadcast_keys) as keys:
             unopposed = unopposed_reports(stored, keys.leave_out(valid), replace)
-            upsert_rows(table, sizes, keys, merge(keys.pick(valid)), unopposed)
+            upsert_rows(table, dates, keys, merge(keys.pick(valid)), unopposed)
     elif count:
-        upsert_rows(table, sizes, Keys(valid, REPORT_KEY, count, max_broadcast_keys), merge(valid))
-    return list(sizes)
+        # A stored row is shuffled with a copy of itself, each about four times its size in Parquet. So
+        # merging one stored byte moves as much as broadcasting one key's hash of eight bytes.
+        is_worth_picking = _holds_more_bytes(table, dates, count)
+        keys = Keys(outline.keys, REPORT_KEY, count, max_broadcast_keys) if is_worth_picking else AllKeys()
+        upsert_rows(table, dates, keys, merge(valid))
+    return list(dates)
+
+
+def outline_of(table: PartitionedTable, keys: DataFrame) -> Outline:
+    """Count valid reports, given by their `event_date` and their key or its `key_hash`."""
+    sizes = table.partitions_of(keys)
+    return Outline(keys, list(sizes), sum(sizes.values()))
+
+
+def _holds_more_bytes(table: PartitionedTable, dates: Collection[date | None], limit: int) -> bool:
+    table.recover()
+    sizes = (table.folder.usage(name)[1] for name in table.files(dates))
+    return any(total > limit for total in accumulate(sizes))

@@ -25,6 +25,12 @@ _SMALL_FILES_PER_TASK = 16
 ORIGIN = ("file", "stored_row")
 
 
+def key_hashes(rows: DataFrame, key: Sequence[str], *others: str) -> DataFrame:
+    """Each row's `key_hash`, made from its `key` unless it brings one, and its `others` columns."""
+    key_hash = "key_hash" if "key_hash" in rows.columns else F.xxhash64(*key).alias("key_hash")
+    return rows.select(key_hash, *others)
+
+
 class Keys:
     """The keys of at most `count` rows, by which the rows of another frame are picked or left out.
 
@@ -37,8 +43,7 @@ class Keys:
         self, rows: DataFrame, key: Sequence[str], count: int, max_broadcast: int = MAX_BROADCAST_KEYS
     ):
         """The rows have the `key` columns, or their `xxhash64` as `key_hash`."""
-        own = F.xxhash64(*key)
-        hashes = rows.select("key_hash" if "key_hash" in rows.columns else own.alias("key_hash"))
+        own, hashes = F.xxhash64(*key), key_hashes(rows, key)
         if count <= max_broadcast:
             self._hashes, self._matches = F.broadcast(hashes), own == F.col("key_hash")
             return
@@ -57,12 +62,25 @@ class Keys:
         return rows.join(self._hashes, self._matches, "anti")
 
 
+class AllKeys(Keys):
+    """Picks every row, for a frame so small that telling its rows apart would cost more than it saves."""
+
+    def __init__(self):
+        """There is nothing to broadcast."""
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def leave_out(self, rows: DataFrame) -> DataFrame:
+        return rows.limit(0)
+
+
 @contextmanager
 def shared_keys(
     rows: DataFrame, key: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> Iterator[Keys]:
     """For the length of a block, the keys that several of the rows have. Only hashes are shuffled."""
-    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    counts = key_hashes(rows, key).groupBy("key_hash").count()
     with cached(counts.where("count > 1").drop("count")) as hashes:
         yield Keys(hashes, key, hashes.count(), max_broadcast)
 
@@ -121,8 +139,9 @@ def replace_rows(table: PartitionedTable, partitions: Iterable, keys: Keys, chan
     """`update_rows` for keys that are known to change: each file that holds one is rewritten unchecked."""
     table.recover()
     holding = keys.pick(table.read_files(_filled_folders(table, partitions), with_file=True))
-    files = sorted(file for (file,) in holding.select("file").distinct().collect())
-    _swap_rows(table, keys, files, change(keys.pick(table.read_files(files))).select(table.schema.names))
+    with cached(holding):
+        files = sorted(file for (file,) in holding.select("file").distinct().collect())
+        _swap_rows(table, keys, files, change(holding.drop("file")).select(table.schema.names))
 
 
 def gather_small_files(
@@ -191,12 +210,14 @@ def _swap_rows(
 ) -> None:
     """Take the rows with these keys out of the files, and bring in the others.
 
-    What is left of a large file is written by the task that reads it, with no shuffle and no sort.
+    The files take one scan. If all are small, what is left of them joins the arriving rows. Otherwise
+    it is written by the tasks that read it, with no shuffle and no sort.
     """
-    small = _small_files(table, files)
-    rows = keys.leave_out(table.read_files(small)).union(arriving) if small else arriving
-    rows = table.rebalance(rows if adding is None else rows.union(adding))
-    if large := set(files).difference(small):
-        rows = keys.leave_out(table.read_files(large)).union(rows)
+    left = keys.leave_out(table.read_files(files))
+    rows = arriving if adding is None else arriving.union(adding)
+    if _small_files(table, files) == files:
+        rows = table.rebalance(left.union(rows) if files else rows)
+    else:
+        rows = left.union(table.rebalance(rows))
     with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
         table.swap(files, rows, label)
