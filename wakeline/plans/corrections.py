merge_resent_reports: let later batches pass by the rows none of them names

Symptom: Every batch of corrections read the touched dates twice and rewrote nearly all their rows, and scanned the resent reports four times.
Evidence: On the large input, each of four batches of 32,000 to 42,000 corrections read about 1.9 million stored rows and wrote about 970,000.
Fix: Plan all batches from one scan of their keys. The first batch to rewrite a file puts the rows that no later batch names into files of their own, which the later batches skip. Each batch is still committed in turn.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 1180 s, shuffle 4.48 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.37 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6321 -> 5516 s, shuffle 32.04 -> 30.35 GB, spill 6.13 -> 6.13 GB, read 36.57 -> 21.81 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1194 -> 1144 s, shuffle 4.45 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 3.21 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,20 +6,40 @@ from pyspark.sql import functions as F
 from wakeline.functions.rules import is_valid
 from wakeline.functions.times import date_text, first_date_in
 from wakeline.operators.changes import corrected_speeds, upsert
+from wakeline.operators.cleaning import with_event_time
 from wakeline.operators.traffic import daily_traffic
-from wakeline.plans.merging import merge_into
+from wakeline.plans.merging import Outline, merge_into
 from wakeline.plans.reports import TRAFFIC_SCHEMA
+from wakeline.schema import REPORT_KEY
+from wakeline.session import cached
+from wakeline.storage.series import UpdateSeries
 from wakeline.storage.tables import PartitionedTable
+from wakeline.storage.updates import MAX_BROADCAST_KEYS, Keys, key_hashes
 
 DAILY_REPORT_SCHEMA = (
     f"date string, records_before bigint, refreshed boolean, {TRAFFIC_SCHEMA}, event_date date"
 )
 
+# With eight bits a key, a Bloom filter picks about 4% of all other keys.
+_KEYS_PER_FILTER_WORD = 8
+
 
 def apply_batches(table: PartitionedTable, resent: DataFrame) -> None:
-    """Merge resent reports one `batch_no` after the other. The highest `resend_id` of a key wins."""
-    for (batch_no,) in sorted(resent.select("batch_no").distinct().collect()):
-        merge_into(table, resent.where(F.col("batch_no") == batch_no))
+    """Merge resent reports one `batch_no` after the other. The highest `resend_id` of a key wins.
+
+    One scan finds the dates and keys of all batches. So a batch that rewrites a stored file can set
+    aside the rows that no later batch names, and the later ones pass these by.
+    """
+    valid = with_event_time(resent).where(is_valid())
+    series = UpdateSeries(table)
+    with cached(key_hashes(valid, REPORT_KEY, "batch_no", "event_date")) as keys:
+        sizes = table.partitions_of(keys, per="batch_no")
+        for batch_no in sorted(sizes):
+            own, in_batch = sizes.pop(batch_no), F.col("batch_no") == batch_no
+            later = table.within(own, keys.where(F.col("batch_no") > batch_no))
+            series.upcoming = _roughly(later, sum(each.get(day, 0) for each in sizes.values() for day in own))
+            outline = Outline(keys.where(in_batch), list(own), sum(own.values()))
+            merge_into(series, valid.where(in_batch), dated=True, outline=outline)
 
 
 def daily_report_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -51,5 +71,11 @@ def refresh_daily_report(
     report.rewrite(partitions, lambda stored: upsert(stored, days, ["date"], **marks))
 
 
+def _roughly(keys: DataFrame, count: int) -> Keys | None:
+    """A Bloom filter of these keys, if there are any. A row that it picks by mistake is only read again."""
+    words = min(count // _KEYS_PER_FILTER_WORD + 1, MAX_BROADCAST_KEYS)
+    return Keys(keys, REPORT_KEY, count, words) if count else None
+
+
 def _by_real_date(days: DataFrame) -> DataFrame:
     return days.withColumn("event_date", first_date_in("date"))

@@ -58,9 +58,17 @@ class PartitionedTable:
         table.overwrite(rows)
         return table
 
-    def partitions_of(self, rows: DataFrame) -> dict:
-        """The partitions that these rows belong to, each with their number. None is the null partition."""
-        return dict(rows.groupBy(self.partition_column).count().collect())
+    def partitions_of(self, rows: DataFrame, per: str | None = None) -> dict:
+        """The partitions that these rows belong to, each with their number. None is the null partition.
+
+        With `per`, the same for each value of that column.
+        """
+        if per is None:
+            return dict(rows.groupBy(self.partition_column).count().collect())
+        groups = {}
+        for value, partition, count in rows.groupBy(per, self.partition_column).count().collect():
+            groups.setdefault(value, {})[partition] = count
+        return groups
 
     def within(self, partitions: Iterable, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong to these partitions."""

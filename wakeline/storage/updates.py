@@ -61,6 +61,13 @@ class Keys:
         """The rows that `pick` does not return."""
         return rows.join(self._hashes, self._matches, "anti")
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that is true for those that `pick` returns."""
+        # A Bloom filter has each word once, but a hash may come twice and would double its rows.
+        entries = F.broadcast(self._hashes.distinct()) if "key_hash" in self._hashes.columns else self._hashes
+        is_picked = F.isnotnull(entries.columns[0]).alias(name)
+        return rows.join(entries, self._matches, "left").select(*rows.columns, is_picked)
+
 
 class AllKeys(Keys):
     """Picks every row, for a frame so small that telling its rows apart would cost more than it saves."""
@@ -74,6 +81,9 @@ class AllKeys(Keys):
     def leave_out(self, rows: DataFrame) -> DataFrame:
         return rows.limit(0)
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, F.lit(True))
+
 
 @contextmanager
 def shared_keys(
