@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import awkward_reports
 from tests.building import arrow_table, at, data_files, frame, report, values, write_daily_file
 from tests.comparing import assert_same_rows
-from tests.measuring import table_traffic
+from tests.measuring import RowCounter, table_traffic
 from tests.stopping import stopped_at
 from wakeline.clustering.model import STANDARD_MODEL
 from wakeline.functions.rules import is_valid
@@ -93,6 +93,21 @@ def assert_equals_batch_form(feed, job):
     assert_same_rows(result.collect(), expected.collect())
 
 
+@pytest.mark.parametrize(("max_broadcast_keys", "scans"), [(100, 2), (3, 3)])
+def test_cleaned_table_scans_a_batch_only_once_for_its_keys(spark, tmp_path, max_broadcast_keys, scans):
+    job, counter = LiveCleanedTable(spark, str(tmp_path)), RowCounter(spark)
+    job.max_broadcast_keys = max_broadcast_keys
+    first = [report(), report(base_date_time=None), report(base_date_time="")]
+    second = [report(sog=1.0), report(sog=1.0), report(base_date_time=None, sog=None), report(mmsi=None)]
+    second += [report(base_date_time="", sog=20.0), report(base_date_time=at(days=1))]
+    for rows in ([], first):
+        job.merge(job.prepare(frame(spark, rows)), 0)
+    job.merge(counter.watch(job.prepare(frame(spark, second))), 1)
+    assert counter.rows == scans * (len(second) - 1)
+    expected = clean(frame(spark, first + second)).select(*job.result().columns)
+    assert_same_rows(job.result().collect(), expected.collect())
+
+
 @pytest.mark.parametrize("job", BATCH_FORMS)
 def test_result_is_current_after_every_batch_also_one_offered_twice(spark, tmp_path, job):
     rows, feed = awkward_reports(random.Random(9), 600), Feed(spark, tmp_path, job)

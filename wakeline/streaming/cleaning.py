@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.rules import is_valid
+from wakeline.operators.cleaning import with_event_time
 from wakeline.plans.cleaning import cleaned_table, mark_complete
-from wakeline.plans.merging import merge_into
-from wakeline.schema import REPORT_COLUMNS
-from wakeline.storage.updates import gather_small_files
+from wakeline.plans.merging import merge_into, outline_of
+from wakeline.schema import REPORT_COLUMNS, REPORT_KEY
+from wakeline.session import cached
+from wakeline.storage.updates import gather_small_files, key_hashes
 from wakeline.streaming.job import MergingJob
 
 
@@ -25,7 +27,10 @@ class LiveCleanedTable(MergingJob):
         return reports.where(is_valid())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        dates = merge_into(self.table, batch, max_broadcast_keys=self.max_broadcast_keys)
+        # Every use of a micro-batch reads all its columns from the source again, even to get just the keys.
+        with cached(key_hashes(with_event_time(batch), REPORT_KEY, "event_date")) as keys:
+            outline = outline_of(self.table, keys)
+            dates = merge_into(self.table, batch, max_broadcast_keys=self.max_broadcast_keys, outline=outline)
         gather_small_files(self.table, dates)
         mark_complete(self.table)
 
